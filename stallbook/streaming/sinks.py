@@ -1,0 +1,75 @@
+"""Running a stream into stored tables, such that a replayed batch does no harm."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from stallbook.operators.keyed import join_groups, last_by
+from stallbook.sources.stored import Outputs, StoredTable
+
+_BATCH = "batch_id"
+
+# A keyed table is rewritten as a whole once it is spread over this many folders.
+COMPACT_AFTER = 32
+
+
+def run(writer: DataStreamWriter, outputs: Outputs, name: str, interval: str | None) -> None:
+    """Run a stream until it has caught up or, given an ``interval``, until it is stopped."""
+    start(writer, outputs, name, interval).awaitTermination()
+
+
+def start(
+    writer: DataStreamWriter, outputs: Outputs, name: str, interval: str | None
+) -> StreamingQuery:
+    """Start a stream. Its checkpoint lies beside its tables, since they only make sense together."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    checkpoint = outputs.path(f"checkpoints/{name}")
+    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+
+
+def holds_batch(table: StoredTable, batch_id: int) -> bool:
+    """Whether ``append_batch`` has already stored this batch."""
+    return table.note().get(_BATCH, -1) >= batch_id
+
+
+def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch unless it is being replayed after a stop."""
+    if not holds_batch(table, batch_id):
+        table.append(rows, {_BATCH: batch_id})
+
+
+def read_or_empty(table: StoredTable, schema: StructType | str) -> DataFrame:
+    """The table's rows, or none if no batch has reached it yet."""
+    return table.read() if table.exists() else table.spark.createDataFrame([], schema).limit(0)
+
+
+class KeyedTable:
+    """A stored table with one current row per key.
+
+    An upsert appends only the changed rows, and readers take each key from its newest batch. So
+    a batch costs what it changes, not what the table holds, apart from a compaction now and then.
+    """
+
+    def __init__(self, table: StoredTable, keys: Sequence[str], schema: StructType | str):
+        self.stored = table
+        self._keys = keys
+        self._schema = schema
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the new rows for their keys. Storing the same batch again changes nothing."""
+        if len(self.stored.folders()) >= COMPACT_AFTER:
+            self.stored.write(self._newest(self.stored.read()), self.stored.note())
+        self.stored.append(rows.withColumn(_BATCH, F.lit(batch_id).cast("long")), {_BATCH: batch_id})
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with ``matching`` in its key columns."""
+        rows = read_or_empty(self.stored, self._schema)
+        if matching is not None:
+            rows = join_groups(rows, matching, matching.columns, "left_semi")
+        return self._newest(rows).drop(_BATCH)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return last_by(rows, self._keys, [_BATCH]) if len(self.stored.folders()) > 1 else rows
