@@ -94,17 +94,17 @@ def approx_best_selling_products(items: DataFrame, min_share: float) -> DataFram
     So every product at or above the share is reported, and none below half of it.
     """
     tracked, reported = math.ceil(8 / min_share), math.ceil(2 / min_share)
-    partial = items.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
-        F.call_function("approx_top_k_accumulate", F.col("product_id"), F.lit(tracked)).alias("top"),
-        F.count("*").alias("n_units"),
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("top"), F.lit(tracked)).alias("top"),
-        F.sum("n_units").alias("total_units"),
-    ).where(F.col("total_units") > 0)
-    leaders = F.call_function("approx_top_k_estimate", F.col("top"), F.lit(reported))
+
+    def top_k(step: str, column: str, size: int) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(size))
+
+    # The last merge has a constant key, so that no units give no row rather than a null sketch.
     return (
-        merged.select(F.inline(leaders), "total_units")
+        items.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(top_k("accumulate", "product_id", tracked).alias("top"), F.count("*").alias("n_units"))
+        .groupBy(F.lit(True))
+        .agg(top_k("combine", "top", tracked).alias("top"), F.sum("n_units").alias("total_units"))
+        .select(F.inline(top_k("estimate", "top", reported)), "total_units")
         .toDF("product_id", "approx_units", "total_units")
         .where(F.col("approx_units") / F.col("total_units") >= min_share)
     )

@@ -20,6 +20,10 @@ LEGACY_OPENING_DAY = 10
 ONE_DAY = timedelta(days=1)
 
 
+class PeriodError(ValueError):
+    """A day, month or period given as a parameter is malformed."""
+
+
 def parse_day(text: str) -> date:
     """Read a day written as yyyyMMdd."""
     return _parse(str(text), f"{text!r} is not a valid day (yyyyMMdd)")
@@ -32,11 +36,11 @@ def parse_month(text: str) -> date:
 
 def _parse(digits: str, complaint: str) -> date:
     if not re.fullmatch(r"[0-9]{8}", digits):
-        raise ValueError(complaint)
+        raise PeriodError(complaint)
     try:
         return date(int(digits[:4]), int(digits[4:6]), int(digits[6:]))
     except ValueError as error:
-        raise ValueError(complaint) from error
+        raise PeriodError(complaint) from error
 
 
 def month_end(day: date) -> date:
@@ -65,7 +69,7 @@ class ReportingPeriod:
         """Build the period from job parameters, refusing any that are malformed."""
         start, cutoff = parse_month(start_month), parse_day(cutoff_day)
         if cutoff < start:
-            raise ValueError(f"cut-off day {cutoff_day} lies before start month {start_month}")
+            raise PeriodError(f"cut-off day {cutoff_day} lies before start month {start_month}")
         return cls(start.replace(day=LEGACY_OPENING_DAY) if legacy_boundary else start, cutoff)
 
     @classmethod

@@ -25,10 +25,14 @@ from stallbook.sources.scratch import staged
 from stallbook.sources.stored import Outputs, StoredTable
 
 
+def orders_table(outputs: Outputs) -> StoredTable:
+    """Where the orders are stored in their latest state, month by month."""
+    return outputs.table("orders", partition_by="refym")
+
+
 def orders_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the stored orders, which start as a copy of the export."""
-    sources = Sources(spark, source_dir)
-    table = Outputs(spark, output_dir).table("orders", partition_by="refym")
+    sources, table = Sources(spark, source_dir), orders_table(Outputs(spark, output_dir))
     if not table.exists():
         table.write(_with_month(changes.never_updated(sources.orders)))
     merge_orders(table, sources.updates)

@@ -6,17 +6,31 @@ source tables, for clarity and not for speed, and the tests hold the Spark job t
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 from string import Template
 
 _PACKAGES = ("stallbook.plans", "stallbook.streaming")
 
 
+def _source(name: str) -> Traversable | None:
+    candidates = (files(package) / "sql" / f"{name}.sql" for package in _PACKAGES)
+    return next((candidate for candidate in candidates if candidate.is_file()), None)
+
+
+def is_specified(name: str) -> bool:
+    """Whether there is a statement called ``name``. Estimates and models have none."""
+    return _source(name) is not None
+
+
 def specification(name: str) -> str:
     """The complete SQL statement called ``name``."""
-    for package in _PACKAGES:
-        source = files(package) / "sql" / f"{name}.sql"
-        if source.is_file():
-            template = Template(source.read_text(encoding="utf-8"))
-            parts = {part: specification(part) for part in template.get_identifiers()}
-            return template.substitute(parts)
-    raise KeyError(f"no SQL statement is called {name!r}")
+    source = _source(name)
+    if source is None:
+        raise KeyError(f"no SQL statement is called {name!r}")
+    return expand(source.read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """``sql`` with the statements that it names written out."""
+    template = Template(sql)
+    return template.substitute({part: specification(part) for part in template.get_identifiers()})

@@ -8,7 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from stallbook.sources.schemas import SCHEMAS
-from stallbook.specification import specification
+from stallbook.specification import expand, specification
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -24,6 +24,12 @@ def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_answer(source_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query, which may build on the library's SQL statements."""
+    with connect(source_dir) as connection:
+        return connection.sql(expand(sql)).fetchall()
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows equally often, in any order; floats may differ by rounding."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
