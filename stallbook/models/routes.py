@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stallbook.columns import CUSTOMER_ZIP, SELLER_ZIP
 from stallbook.operators.delivery import seller_to_customer_km
-from stallbook.operators.geolocation import padded_prefix, rough_centres, with_location
+from stallbook.operators.geolocation import padded_prefix, rough_centres, with_party_locations
 
 
 def routed_items(
@@ -15,14 +15,11 @@ def routed_items(
     Unlike the published reports, models take the best location to be had: lost leading zeros are
     put back and stray points are ignored.
     """
-    centres = rough_centres(points)
-
-    def located(parties: DataFrame, prefix: str, role: str) -> DataFrame:
-        return with_location(parties.withColumn(prefix, padded_prefix(prefix)), prefix, centres, role)
-
-    return (
-        orders.join(located(customers, CUSTOMER_ZIP, "cust"), "customer_id", "left")
+    rows = (
+        orders.join(customers, "customer_id", "left")
         .join(items, "order_id", "left")
-        .join(located(sellers, SELLER_ZIP, "seller"), "seller_id", "left")
-        .withColumn("km", seller_to_customer_km())
+        .join(sellers, "seller_id", "left")
+        .withColumns({prefix: padded_prefix(prefix) for prefix in (CUSTOMER_ZIP, SELLER_ZIP)})
     )
+    located = with_party_locations(rows, rough_centres(points))
+    return located.withColumn("km", seller_to_customer_km())

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.columns import ARRIVED, HANDED_OVER, LIMIT, PROMISED, PURCHASED
-from stallbook.functions.calendar import days_between, midnight, through
+from stallbook.columns import APPROVED, ARRIVED, HANDED_OVER, LIMIT, PROMISED, PURCHASED
+from stallbook.functions.calendar import days_between, through
 from stallbook.functions.status import is_lost
 from stallbook.operators.orders import shipments
 
@@ -14,50 +14,59 @@ from stallbook.operators.orders import shipments
 WORST_ORDERS_NAMED = 5
 
 
-def _live_orders(orders: DataFrame, cutoff: date) -> DataFrame:
-    """The orders placed by ``cutoff`` and not lost, without events that happened after it."""
-    known = {time: F.when(through(time, cutoff), F.col(time)) for time in (HANDED_OVER, ARRIVED)}
-    return orders.where(through(PURCHASED, cutoff) & ~is_lost()).withColumns(known)
+def _is_live(cutoff: date) -> Column:
+    """Whether an order was placed by ``cutoff`` and is not lost."""
+    return through(PURCHASED, cutoff) & ~is_lost()
 
 
-def _issue(name: str, due: str, until: Column | str) -> Column:
-    return F.struct(
-        F.lit(name).alias("issue"),
-        F.to_date(due).alias("due_date"),
-        days_between(due, until).alias("days_late"),
-    )
+def _as_known(time: str, cutoff: date) -> Column:
+    """The time of an event, null if it had not happened by ``cutoff``."""
+    return F.when(through(time, cutoff), F.col(time))
 
 
-def delivery_issue_alerts(orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
-    """One row per order, seller and missed deadline.
+def missed_deadlines(cutoff: date) -> dict[str, Column]:
+    """For each kind of issue, a shipment's issue, due_date and days_late; null if it has none.
 
     A delivery or a handover to the carrier is 'late' if it happened after its deadline, and
     'overdue' if the deadline has passed without it.
     """
-    live = _live_orders(orders, cutoff).select("order_id", HANDED_OVER, ARRIVED, PROMISED)
-    under_way = F.col(ARRIVED).isNull()
-    at_seller = under_way & F.col(HANDED_OVER).isNull()
-    issues = F.array(
-        _issue("late_delivery", PROMISED, ARRIVED),
-        _issue("overdue_delivery", PROMISED, F.when(under_way, F.lit(cutoff))),
-        _issue("late_handover", LIMIT, HANDED_OVER),
-        _issue("overdue_handover", LIMIT, F.when(at_seller, F.lit(cutoff))),
-    )
-    return (
-        shipments(live, items, keep_itemless=True)
-        .select("order_id", "seller_id", F.inline(issues))
-        .where(F.col("days_late") > 0)
-    )
+    arrived, handed_over = _as_known(ARRIVED, cutoff), _as_known(HANDED_OVER, cutoff)
+    deadlines = {
+        "late_delivery": (PROMISED, arrived),
+        "overdue_delivery": (PROMISED, F.when(arrived.isNull(), cutoff)),
+        "late_handover": (LIMIT, handed_over),
+        "overdue_handover": (LIMIT, F.when(arrived.isNull() & handed_over.isNull(), cutoff)),
+    }
+
+    def missed(issue: str, due: str, until: Column) -> Column:
+        days_late = days_between(due, until)
+        details = F.struct(
+            F.lit(issue).alias("issue"),
+            F.to_date(due).alias("due_date"),
+            days_late.alias("days_late"),
+        )
+        return F.when(_is_live(cutoff) & (days_late > 0), details)
+
+    return {issue: missed(issue, *deadline) for issue, deadline in deadlines.items()}
+
+
+def with_issues(shipped: DataFrame, cutoff: date) -> DataFrame:
+    """Each shipment once for every deadline that it missed, with issue, due_date and days_late."""
+    issues = F.array(*missed_deadlines(cutoff).values())
+    return shipped.select("*", F.inline(issues)).where(F.col("issue").isNotNull())
+
+
+def delivery_issue_alerts(orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
+    """One row per order, seller and missed deadline. An itemless order has a null seller."""
+    live = orders.where(_is_live(cutoff)).drop("customer_id", APPROVED)
+    alerts = with_issues(shipments(live, items, keep_itemless=True), cutoff)
+    return alerts.select("order_id", "seller_id", "issue", "due_date", "days_late")
 
 
 def seller_alert_digest(orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
     """One row per seller with overdue deliveries: how many, how late, their value and the worst."""
-    overdue = shipments(
-        _live_orders(orders, cutoff)
-        .where(F.col(ARRIVED).isNull() & (F.col(PROMISED) < midnight(cutoff)))
-        .select("order_id", days_between(PROMISED, F.lit(cutoff)).alias("days_late")),
-        items,
-    )
+    days_late = missed_deadlines(cutoff)["overdue_delivery"]["days_late"]
+    overdue = shipments(orders.select("order_id", days_late.alias("days_late")).dropna(), items)
     totals = overdue.groupBy("seller_id").agg(
         F.count("*").alias("n_overdue"),
         F.max("days_late").alias("max_days_late"),

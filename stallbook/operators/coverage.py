@@ -15,7 +15,7 @@ from stallbook.functions.geo import AXES, chord_km, position
 from stallbook.functions.money import or_zero, ratio
 from stallbook.operators.components import with_component
 from stallbook.operators.delivery import seller_to_customer_km
-from stallbook.operators.geolocation import with_location
+from stallbook.operators.geolocation import with_party_locations
 from stallbook.operators.keyed import join_groups
 from stallbook.operators.orders import delivered, shipments
 from stallbook.operators.proximity import box_in_reach, enclosing_box, nearest_site, sum_within
@@ -89,10 +89,9 @@ def seller_local_market_share(
         "n_orders",
         radius_km,
     ).withColumnRenamed("n_orders", "local_orders")
-    sold = shipments(_destinations(orders, customers), items)
+    sold = shipments(_destinations(orders, customers), items).join(sellers, "seller_id")
     won = (
-        with_location(sold, CUSTOMER_ZIP, locations, "cust")
-        .join(with_location(sellers, SELLER_ZIP, locations, "seller"), "seller_id")
+        with_party_locations(sold, locations)
         .where(seller_to_customer_km() <= radius_km)
         .groupBy("seller_id")
         .count()

@@ -3,28 +3,51 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.columns import CATEGORY, CATEGORY_ENGLISH, PERSON, PURCHASED
-from stallbook.functions.calendar import month_key
-from stallbook.functions.money import or_zero, ratio, total
+from stallbook.columns import (
+    APPROVED,
+    ARRIVED,
+    CATEGORY,
+    CATEGORY_ENGLISH,
+    CUSTOMER_ZIP,
+    PERSON,
+    PURCHASED,
+)
+from stallbook.functions.calendar import month_key, through
+from stallbook.functions.money import ratio, total
 from stallbook.functions.names import category_display_name, state_name
-from stallbook.functions.status import is_delivered, is_lost
+from stallbook.functions.status import arrived_late, delivery_days, is_delivered, is_lost
+from stallbook.operators.alerts import missed_deadlines, with_issues
+from stallbook.operators.categories import with_category
+from stallbook.operators.delivery import seller_to_customer_km
+from stallbook.operators.geolocation import with_party_locations
+from stallbook.operators.orders import shipments
+from stallbook.period import ReportingPeriod
 
 _SELLER_MONTH = ["seller_id", "refym"]
-_ISSUES = ("late_delivery", "overdue_delivery", "late_handover", "overdue_handover")
 
 
-def sold_items(ledger: DataFrame) -> DataFrame:
-    """The rows and columns of the purchase ledger that the screens draw on."""
-    shown = ["order_id", "order_status", PERSON, CATEGORY, CATEGORY_ENGLISH]
-    return ledger.dropna(subset=_SELLER_MONTH).select(*_SELLER_MONTH, *shown, "price", "freight_value")
+def dated_shipments(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each order with a purchase month, once per seller: what the overview and alerts draw on."""
+    buyers = customers.select("customer_id", PERSON, CUSTOMER_ZIP)
+    dated = orders.where(F.col(PURCHASED).isNotNull()).join(buyers, "customer_id", "left")
+    shipped = shipments(dated.drop("customer_id", APPROVED), items)
+    return shipped.withColumn("refym", month_key(PURCHASED))
 
 
-def category_mix(sold: DataFrame) -> DataFrame:
+def category_mix(
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    translations: DataFrame,
+    period: ReportingPeriod,
+) -> DataFrame:
     """The sales screen: what each category adds to a seller's month."""
+    reported = orders.where(period.is_reported()).withColumn("refym", month_key(PURCHASED))
     # A seller's month has at most one row per category here.
     month_amount = F.sum("amount").over(Window.partitionBy(*_SELLER_MONTH))
     return (
-        sold.groupBy(*_SELLER_MONTH, CATEGORY, CATEGORY_ENGLISH)
+        with_category(reported.join(items, "order_id"), products, translations)
+        .groupBy(*_SELLER_MONTH, CATEGORY, CATEGORY_ENGLISH)
         .agg(F.count("*").alias("n_units"), total("price").alias("amount"))
         .select(
             *_SELLER_MONTH,
@@ -37,50 +60,38 @@ def category_mix(sold: DataFrame) -> DataFrame:
     )
 
 
-def alert_list(alerts: DataFrame, orders: DataFrame) -> DataFrame:
-    """The alerts screen: a seller's delivery issues with each order's month and status."""
-    details = orders.select("order_id", month_key(PURCHASED).alias("refym"), "order_status")
-    listed = alerts.where(F.col("seller_id").isNotNull()).join(details, "order_id")
-    return listed.select(*_SELLER_MONTH, "order_id", "order_status", "issue", "due_date", "days_late")
+def alert_list(shipped: DataFrame, period: ReportingPeriod) -> DataFrame:
+    """The alerts screen: the delivery issues of ``dated_shipments``, with month and status."""
+    return with_issues(shipped, period.cutoff).select(
+        *_SELLER_MONTH, "order_id", "order_status", "issue", "due_date", "days_late"
+    )
 
 
 def overview(
-    sold: DataFrame, deliveries: DataFrame, alerts: DataFrame, sellers: DataFrame
+    shipped: DataFrame, sellers: DataFrame, locations: DataFrame, period: ReportingPeriod
 ) -> DataFrame:
-    """The home screen: one row per seller and purchase month with sales, shipping and alerts.
+    """The home screen: ``dated_shipments`` as sales, shipping and alerts per seller and month.
 
-    ``deliveries`` are delivered items with distances and ``alerts`` is the ``alert_list``.
-    Shipping figures count each order once, as a seller would.
+    Sales cover the orders of the purchase ledger. Shipping covers those delivered by the cut-off
+    and counts each order once, as a seller would.
     """
-    sales = sold.groupBy(*_SELLER_MONTH).agg(
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count_distinct(PERSON).alias("n_customers"),
-        total("price").alias("amount"),
-        total("price", ~is_delivered() & ~is_lost()).alias("pending_amount"),
-        total("price", is_lost()).alias("lost_amount"),
-        total("freight_value").alias("freight"),
-    )
-    shipping = (
-        deliveries.dropna(subset=_SELLER_MONTH)
-        .select(*_SELLER_MONTH, "order_id", "dlv_time", "estimate_dif", "dlv_km")
-        .distinct()
-        .groupBy(*_SELLER_MONTH)
+    is_sale, is_done = period.is_reported(), is_delivered() & through(ARRIVED, period.cutoff)
+    issues = missed_deadlines(period.cutoff)
+    shown = shipped.where(is_sale | is_done | F.coalesce(*issues.values()).isNotNull())
+    return (
+        with_party_locations(shown.join(sellers, "seller_id", "left"), locations)
+        .groupBy(*_SELLER_MONTH, "seller_city", state_name("seller_state").alias("state_name"))
         .agg(
-            F.count("*").alias("n_delivered"),
-            F.avg("dlv_time").alias("mean_days"),
-            F.avg("dlv_km").alias("mean_km"),
-            F.avg((F.col("estimate_dif") <= 0).cast("int")).alias("on_time_rate"),
+            F.count_if(is_sale).alias("n_orders"),
+            F.count_distinct(F.when(is_sale, F.col(PERSON))).alias("n_customers"),
+            total("amount", is_sale).alias("amount"),
+            total("amount", is_sale & ~is_delivered() & ~is_lost()).alias("pending_amount"),
+            total("amount", is_sale & is_lost()).alias("lost_amount"),
+            total("freight", is_sale).alias("freight"),
+            F.count_if(is_done).alias("n_delivered"),
+            F.avg(F.when(is_done, delivery_days())).alias("mean_days"),
+            F.avg(F.when(is_done, seller_to_customer_km())).alias("mean_km"),
+            F.avg(F.when(is_done, ~arrived_late()).cast("int")).alias("on_time_rate"),
+            *(F.count(missed).alias(f"n_{issue}") for issue, missed in issues.items()),
         )
     )
-    issues = alerts.groupBy(*_SELLER_MONTH).agg(
-        *(F.count_if(F.col("issue") == issue).alias(f"n_{issue}") for issue in _ISSUES)
-    )
-    joined = sales.join(shipping, _SELLER_MONTH, "full").join(issues, _SELLER_MONTH, "full")
-    measures = joined.columns[len(_SELLER_MONTH) :]
-    means = ("mean_days", "mean_km", "on_time_rate")
-    return joined.join(sellers, "seller_id", "left").select(
-        *_SELLER_MONTH,
-        "seller_city",
-        state_name("seller_state").alias("state_name"),
-        *(F.col(name) if name in means else or_zero(name).alias(name) for name in measures),
-    )

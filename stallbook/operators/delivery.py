@@ -20,8 +20,9 @@ from stallbook.columns import (
 from stallbook.functions.calendar import days_between, month_key
 from stallbook.functions.geo import great_circle_km
 from stallbook.functions.money import ratio
-from stallbook.operators.geolocation import with_location
-from stallbook.operators.orders import delivered
+from stallbook.operators.categories import with_category
+from stallbook.operators.geolocation import with_party_locations
+from stallbook.operators.orders import delivered, summarise_items
 
 # Each lead time is the signed number of calendar days from the first date to the second.
 LEAD_TIMES = {
@@ -70,13 +71,16 @@ def delivered_items(
     ``locations`` has one row per zip_prefix, so no lookup adds a row, and none drops one. An
     order without items keeps one row.
     """
-    parties = delivered(orders).join(
-        with_location(customers, CUSTOMER_ZIP, locations, "cust"), "customer_id", "left"
+    rows = (
+        delivered(orders)
+        .withColumns({time: F.to_date(time) for time in ORDER_TIMES})
+        .join(customers, "customer_id", "left")
+        .join(items.withColumn(LIMIT, F.to_date(LIMIT)), "order_id", "left")
+        .join(sellers, "seller_id", "left")
     )
+    # Coordinates and derived columns come last, so that no join has to shuffle them.
     return (
-        parties.join(items, "order_id", "left")
-        .join(with_location(sellers, SELLER_ZIP, locations, "seller"), "seller_id", "left")
-        .withColumns({time: F.to_date(time) for time in (*ORDER_TIMES, LIMIT)})
+        with_party_locations(rows, locations)
         .withColumns({name: days_between(*dates) for name, dates in LEAD_TIMES.items()})
         .withColumns(
             {"refym": month_key(PURCHASED), "price2": F.col("price") + F.col("freight_value")}
@@ -85,9 +89,18 @@ def delivered_items(
     )
 
 
-def delivery_fact(deliveries: DataFrame, catalogue: DataFrame) -> DataFrame:
+def delivery_fact(
+    orders: DataFrame,
+    items: DataFrame,
+    sellers: DataFrame,
+    products: DataFrame,
+    translations: DataFrame,
+    customers: DataFrame,
+    locations: DataFrame,
+) -> DataFrame:
     """The published delivery table: ``delivered_items`` with each product's category."""
-    return deliveries.join(catalogue, "product_id", "left").select(*FACT_COLUMNS)
+    described = with_category(items, products, translations)
+    return delivered_items(orders, described, sellers, customers, locations).select(*FACT_COLUMNS)
 
 
 def seller_to_customer_km() -> Column:
@@ -107,15 +120,20 @@ def seller_monthly_delivery(deliveries: DataFrame) -> DataFrame:
     Means are taken over item rows. Days per km and per unit of freight are means of each row's
     own ratio, and a row whose divisor is 0 or unknown is left out of them.
     """
-    return deliveries.groupBy("refym", "seller_state", "seller_city", "seller_id").agg(
-        *(F.avg(name).alias(name) for name in LEAD_TIMES),
-        F.avg(ratio("dlv_time", "dlv_km")).alias("dlv_time_km"),
-        F.avg(ratio("dlv_time", "freight_value")).alias("dlv_time_fv"),
-        F.count_distinct(PERSON).alias("cnt_cust"),
-        F.count_distinct("order_id").alias("cnt_ord"),
-        F.sum("price").alias("sum_amt"),
-        F.sum("price2").alias("sum_amt2"),
-        F.sum("freight_value").alias("freight_value"),
+    keys = ["refym", "seller_state", "seller_city", "seller_id"]
+    paces = {
+        "dlv_time_km": ratio("dlv_time", "dlv_km"),
+        "dlv_time_fv": ratio("dlv_time", "freight_value"),
+    }
+    amounts, means = ["price", "price2", "freight_value"], [*LEAD_TIMES, *paces]
+    return summarise_items(deliveries.withColumns(paces), keys, amounts, means).select(
+        *keys,
+        *means,
+        F.col("n_customers").alias("cnt_cust"),
+        F.col("n_orders").alias("cnt_ord"),
+        F.col("price").alias("sum_amt"),
+        F.col("price2").alias("sum_amt2"),
+        "freight_value",
     )
 
 

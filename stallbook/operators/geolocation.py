@@ -97,10 +97,12 @@ def rough_centres(points: DataFrame) -> DataFrame:
     return materialize(valid_points(points).groupBy("zip_prefix").agg(*middle))
 
 
-def with_location(rows: DataFrame, prefix: str, locations: DataFrame, role: str) -> DataFrame:
-    """Add ``<role>_lat`` and ``<role>_lng`` for the prefix in the column ``prefix``, if known."""
-    named = locations.select("zip_prefix", "lat", "lng").toDF(prefix, f"{role}_lat", f"{role}_lng")
-    return rows.join(named, prefix, "left")
+def with_party_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add cust_lat, cust_lng, seller_lat and seller_lng for both parties' prefixes, if known."""
+    places = locations.select("zip_prefix", "lat", "lng")
+    for prefix, party in ((CUSTOMER_ZIP, "cust"), (SELLER_ZIP, "seller")):
+        rows = rows.join(places.toDF(prefix, f"{party}_lat", f"{party}_lng"), prefix, "left")
+    return rows
 
 
 def zip_city_conflicts(points: DataFrame) -> DataFrame:

@@ -6,41 +6,34 @@ from pyspark.sql import functions as F
 from stallbook.columns import CATEGORY, CATEGORY_ENGLISH, PERSON, PURCHASED
 from stallbook.functions.calendar import clock_text, date_text
 from stallbook.functions.money import or_zero
-from stallbook.functions.names import category_display_name
+from stallbook.operators.categories import with_category
 from stallbook.operators.orders import with_person
 from stallbook.period import ReportingPeriod
 
 
-def products_with_category(products: DataFrame, translations: DataFrame) -> DataFrame:
-    """Each product with its category's translation and the name that sales reports show."""
-    return products.join(translations, CATEGORY, "left").select(
-        "product_id", CATEGORY, CATEGORY_ENGLISH, category_display_name().alias("display_name")
-    )
-
-
 def purchase_ledger(
     orders: DataFrame,
     items: DataFrame,
     sellers: DataFrame,
-    catalogue: DataFrame,
+    products: DataFrame,
+    translations: DataFrame,
     customers: DataFrame,
     period: ReportingPeriod,
 ) -> DataFrame:
     """Delivered history plus every order of the open period, item by item.
 
-    ``catalogue`` is the result of ``products_with_category``. An order without items keeps one
-    row. Missing amounts count as 0 in the open period and stay null in history. History and open
-    period share one pass over the sources, and buyers are looked up before items multiply the rows.
+    An order without items keeps one row. Missing amounts count as 0 in the open period and stay
+    null in history. History and open period share one pass over the sources, and buyers are looked
+    up before items multiply the rows.
     """
     purchases = with_person(orders.where(period.is_reported()), customers)
+    sold = purchases.join(items, "order_id", "left").join(sellers, "seller_id", "left")
     amounts = {
         name: F.when(period.is_open(), or_zero(name)).otherwise(F.col(name))
         for name in ("price", "freight_value")
     }
     return (
-        purchases.join(items, "order_id", "left")
-        .join(sellers, "seller_id", "left")
-        .join(catalogue, "product_id", "left")
+        with_category(sold, products, translations)
         .withColumns({**amounts, "day": date_text(PURCHASED, "yyyyMMdd")})
         .select(
             "order_id",

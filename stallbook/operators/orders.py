@@ -1,10 +1,12 @@
 """The views of orders and their items that most reports start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.columns import LIMIT, PERSON, PURCHASED
-from stallbook.functions.money import total
+from stallbook.functions.money import ratio, total
 from stallbook.functions.status import DELIVERED
 
 
@@ -30,12 +32,36 @@ def confirmed_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def shipments(orders: DataFrame, items: DataFrame, keep_itemless: bool = False) -> DataFrame:
-    """One row per order and seller, with the seller's ``amount`` and earliest shipping limit.
+    """One row per order and seller, with its ``amount``, ``freight`` and earliest shipping limit.
 
     All the columns of ``orders`` are carried along, so pass only those that are needed. Grouping
     after the join reuses its partitioning by order. An itemless order, if kept, has a null seller.
     """
     rows = orders.join(items, "order_id", "left" if keep_itemless else "inner")
     return rows.groupBy(*orders.columns, "seller_id").agg(
-        total("price").alias("amount"), F.min(LIMIT).alias(LIMIT)
+        total("price").alias("amount"),
+        total("freight_value").alias("freight"),
+        F.min(LIMIT).alias(LIMIT),
+    )
+
+
+def summarise_items(
+    rows: DataFrame, keys: Sequence[str], sums: Sequence[str], means: Sequence[str] = ()
+) -> DataFrame:
+    """Per group of item rows: distinct ``n_orders`` and ``n_customers``, with sums and means.
+
+    Sums and means keep the name of their column, ignore nulls and are null without a value.
+
+    Two distinct counts in one aggregate would make Spark copy every row three times. An order has
+    one buyer, so adding up each order's rows first leaves only buyers to be told apart.
+    """
+    by_order = rows.groupBy(*keys, PERSON, "order_id").agg(
+        *(F.sum(name).alias(name) for name in (*sums, *means)),
+        *(F.count(name).alias(f"{name}_count") for name in means),
+    )
+    return by_order.groupBy(*keys).agg(
+        F.count("order_id").alias("n_orders"),
+        F.count_distinct(PERSON).alias("n_customers"),
+        *(F.sum(name).alias(name) for name in sums),
+        *(ratio(F.sum(name), F.sum(f"{name}_count")).alias(name) for name in means),
     )

@@ -7,7 +7,7 @@ from stallbook.columns import CATEGORY, CATEGORY_ENGLISH, PERSON, PURCHASED
 from stallbook.functions.calendar import month_key
 from stallbook.functions.money import ratio, total
 from stallbook.functions.names import category_display_name, state_name
-from stallbook.operators.orders import with_person
+from stallbook.operators.orders import summarise_items, with_person
 from stallbook.period import ReportingPeriod
 from stallbook.sources.scratch import materialize
 
@@ -20,24 +20,18 @@ def seller_monthly_sales(ledger: DataFrame) -> DataFrame:
     those subtotals. Canceled orders of the open period show under their own status.
     """
     keys = ["refym", "seller_id", "order_status", "seller_state", "seller_city", CATEGORY]
-    measures = {
-        "cnt_order": F.count_distinct("order_id"),
-        "cnt_cust": F.count_distinct(PERSON),
-        "amt_1": F.sum("price"),
-        "amt_2": F.sum("price2"),
-        "f_value": F.sum("freight_value"),
-    }
-    return (
-        ledger.groupBy(*keys, CATEGORY_ENGLISH)
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .where(F.col("amt_1") > 0)
-        .select(
-            *keys,
-            category_display_name().alias(CATEGORY_ENGLISH),
-            state_name("seller_state").alias("id"),
-            *measures,
-            ratio("amt_1", "cnt_cust").alias("unit_amt"),
-        )
+    amounts = ["price", "price2", "freight_value"]
+    groups = summarise_items(ledger, [*keys, CATEGORY_ENGLISH], sums=amounts)
+    return groups.where(F.col("price") > 0).select(
+        *keys,
+        category_display_name().alias(CATEGORY_ENGLISH),
+        state_name("seller_state").alias("id"),
+        F.col("n_orders").alias("cnt_order"),
+        F.col("n_customers").alias("cnt_cust"),
+        F.col("price").alias("amt_1"),
+        F.col("price2").alias("amt_2"),
+        F.col("freight_value").alias("f_value"),
+        ratio("price", "n_customers").alias("unit_amt"),
     )
 
 

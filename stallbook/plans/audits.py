@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.money import amounts_as_doubles
 from stallbook.operators import audits, reconciliation
+from stallbook.operators.categories import products_with_category
 from stallbook.operators.geolocation import zip_centroids
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod, parse_month
-from stallbook.plans.sales import catalogue_of
 from stallbook.sources.catalog import Sources
 from stallbook.sources.scratch import materialize
 from stallbook.sources.stored import Outputs
@@ -15,9 +15,8 @@ from stallbook.sources.stored import Outputs
 def unmapped_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the states and categories that reports can't name, with the revenue behind each."""
     sources = Sources(spark, source_dir)
-    return amounts_as_doubles(
-        audits.unmapped_codes(sources.items, sources.sellers, catalogue_of(sources))
-    )
+    catalogue = products_with_category(sources.products, sources.translations)
+    return amounts_as_doubles(audits.unmapped_codes(sources.items, sources.sellers, catalogue))
 
 
 def join_row_count_audit(

@@ -6,7 +6,7 @@ from stallbook.functions.money import amounts_as_doubles
 from stallbook.operators import delivery, fulfilment, lanes
 from stallbook.operators.geolocation import CityRule, zip_centroids
 from stallbook.period import DEFAULT_CUTOFF_DAY, parse_day
-from stallbook.plans.sales import LEDGER_SOURCES, catalogue_of
+from stallbook.plans.sales import LEDGER_SOURCES
 from stallbook.sources.catalog import Sources
 from stallbook.sources.scratch import materialize
 from stallbook.sources.stored import Outputs, StoredTable
@@ -14,20 +14,19 @@ from stallbook.sources.stored import Outputs, StoredTable
 DELIVERY_SOURCES = (*LEDGER_SOURCES, "geolocation")
 
 
-def deliveries_of(
-    sources: Sources, orders: DataFrame, points: DataFrame, rule: CityRule = CityRule.FIRST
-) -> DataFrame:
-    """The delivered items of ``orders``, located by ``points``."""
-    centroids = materialize(zip_centroids(points, rule))
-    return delivery.delivered_items(
-        orders, sources.items, sources.sellers, sources.customers, centroids
-    )
+def deliveries_of(sources: Sources, orders: DataFrame) -> DataFrame:
+    """The delivered items of ``orders`` with their distances, for summaries without categories."""
+    centroids = materialize(zip_centroids(sources.points))
+    parties = (sources.sellers, sources.customers)
+    located = delivery.delivered_items(orders, sources.items, *parties, centroids)
+    return delivery.with_distance(located)
 
 
 def fact_of(sources: Sources, points: DataFrame, rule: CityRule = CityRule.FIRST) -> DataFrame:
     """The delivery table of ``sources``, located by ``points``."""
-    deliveries = deliveries_of(sources, sources.orders, points, rule)
-    return delivery.delivery_fact(deliveries, catalogue_of(sources))
+    centroids = materialize(zip_centroids(points, rule))
+    lookups = (sources.sellers, sources.products, sources.translations, sources.customers)
+    return delivery.delivery_fact(sources.orders, sources.items, *lookups, centroids)
 
 
 def export_table(outputs: Outputs) -> StoredTable:
@@ -89,8 +88,7 @@ def delivery_by_distance_band(
 ) -> DataFrame:
     """Show month by month how delivery time and freight grow with distance."""
     sources = Sources(spark, source_dir)
-    deliveries = delivery.with_distance(deliveries_of(sources, sources.orders, sources.points))
-    return delivery.delivery_by_distance_band(deliveries, band_km)
+    return delivery.delivery_by_distance_band(deliveries_of(sources, sources.orders), band_km)
 
 
 def _lane_shipments(sources: Sources) -> DataFrame:

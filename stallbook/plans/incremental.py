@@ -14,7 +14,7 @@ from stallbook.columns import PURCHASED
 from stallbook.functions.calendar import month_key
 from stallbook.functions.money import amounts_as_doubles
 from stallbook.operators import changes
-from stallbook.operators.delivery import seller_monthly_delivery, with_distance
+from stallbook.operators.delivery import seller_monthly_delivery
 from stallbook.operators.keyed import join_groups, last_by
 from stallbook.operators.orders import delivered
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod
@@ -98,8 +98,7 @@ def delivery_summary_upsert(
     """Merge the change feed into the stored delivery summary, which starts as the export's."""
     sources, table = Sources(spark, source_dir), summary_table(Outputs(spark, output_dir))
     if not table.exists():
-        deliveries = deliveries_of(sources, sources.orders, sources.points)
-        table.write(seller_monthly_delivery(with_distance(deliveries)))
+        table.write(seller_monthly_delivery(deliveries_of(sources, sources.orders)))
     merge_delivery_summary(table, sources)
     return amounts_as_doubles(table.read())
 
@@ -114,13 +113,13 @@ def merge_delivery_summary(table: StoredTable, sources: Sources) -> None:
     group, states = ["refym", "seller_id"], ["order_id", "order_status", PURCHASED]
     exported = sources.orders.join(sources.updates, "order_id", "left_semi")
     visits = _with_month(delivered(exported.select(*states).union(sources.updates.select(*states))))
-    visited = visits.distinct().join(sources.items, "order_id", "left").select(*group).distinct()
+    visits = visits.select("order_id", "refym").distinct()
+    visited = visits.join(sources.items, "order_id", "left").select(*group).distinct()
     with staged(table.spark, visited) as groups:
         months = _months(groups.select("refym"))
         orders = changes.apply_updates(sources.orders, changes.latest_updates(sources.updates))
         orders = orders.where(_in_months(months, month_key(PURCHASED)))
-        deliveries = deliveries_of(sources, orders, sources.points)
-        deliveries = with_distance(join_groups(deliveries, groups, group, "left_semi"))
+        deliveries = join_groups(deliveries_of(sources, orders), groups, group, "left_semi")
         kept = join_groups(table.read().where(_in_months(months)), groups, group, "left_anti")
         table.replace_partitions(kept.unionByName(seller_monthly_delivery(deliveries)), months)
 

@@ -2,14 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.columns import ARRIVED
-from stallbook.functions.calendar import through
 from stallbook.functions.money import amounts_as_doubles
 from stallbook.operators import alerts, dashboard
-from stallbook.operators.delivery import with_distance
+from stallbook.operators.geolocation import prefix_locations
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod, parse_day
-from stallbook.plans.delivery import DELIVERY_SOURCES, deliveries_of
-from stallbook.plans.sales import ledger_of
+from stallbook.plans.delivery import DELIVERY_SOURCES
 from stallbook.sources.catalog import Sources
 from stallbook.sources.scratch import staged
 from stallbook.sources.stored import Outputs
@@ -70,12 +67,11 @@ def seller_dashboard_feed(
         arranged = rows.sortWithinPartitions("seller_id", "refym")
         return outputs.table(f"dashboard/{screen}").write(arranged, period.as_note())
 
-    issues = alerts.delivery_issue_alerts(sources.orders, sources.items, period.cutoff)
-    listed = publish("alerts", dashboard.alert_list(issues, sources.orders))
-    arrived = sources.orders.where(through(ARRIVED, period.cutoff))
-    deliveries = with_distance(deliveries_of(sources, arrived, sources.points))
-    ledger = ledger_of(sources, sources.orders, period)
-    with staged(spark, dashboard.sold_items(ledger)) as sold:
-        publish("categories", dashboard.category_mix(sold))
-        overview = dashboard.overview(sold, deliveries, listed, sources.sellers)
+    trade = (sources.orders, sources.items)
+    mix = dashboard.category_mix(*trade, sources.products, sources.translations, period)
+    publish("categories", mix)
+    locations = prefix_locations(sources.points)
+    with staged(spark, dashboard.dated_shipments(*trade, sources.customers)) as shipped:
+        publish("alerts", dashboard.alert_list(shipped, period))
+        overview = dashboard.overview(shipped, sources.sellers, locations, period)
         return amounts_as_doubles(publish("overview", overview))

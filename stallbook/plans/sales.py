@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.money import amounts_as_doubles
-from stallbook.operators import baskets, ledger, rankings, sales, trends
+from stallbook.operators import baskets, categories, ledger, rankings, sales, trends
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod, parse_day
 from stallbook.sources.catalog import Sources
 from stallbook.sources.stored import Outputs, StoredTable
@@ -18,16 +18,10 @@ LEDGER_SOURCES = (
 )
 
 
-def catalogue_of(sources: Sources) -> DataFrame:
-    """The products of ``sources`` with their category names."""
-    return ledger.products_with_category(sources.products, sources.translations)
-
-
 def ledger_of(sources: Sources, orders: DataFrame, period: ReportingPeriod) -> DataFrame:
     """The purchase ledger of ``orders``, with items and lookups from ``sources``."""
-    return ledger.purchase_ledger(
-        orders, sources.items, sources.sellers, catalogue_of(sources), sources.customers, period
-    )
+    lookups = (sources.sellers, sources.products, sources.translations, sources.customers)
+    return ledger.purchase_ledger(orders, sources.items, *lookups, period)
 
 
 def ledger_table(outputs: Outputs) -> StoredTable:
@@ -103,7 +97,8 @@ def seller_monthly_sales(
 
 def products_with_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Name each product's category in English, and offer the result to SQL under this name."""
-    catalogue = catalogue_of(Sources(spark, source_dir))
+    sources = Sources(spark, source_dir)
+    catalogue = categories.products_with_category(sources.products, sources.translations)
     catalogue.createOrReplaceTempView("products_with_category")
     return catalogue
 

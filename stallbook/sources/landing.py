@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallbook.sources.scratch import materialize
+
 CSV_FILES_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every CSV file under ``folder``, as file_path, line_no and line_text.
 
-    Large files are read in parallel blocks. A first scan counts each block's lines, which tells
-    the second where the block's numbering starts, so no file has to pass through one task.
+    Large files are read in parallel blocks, and the lines counted per block tell where each one's
+    numbering starts, so no file has to pass through one task. The files are scanned once, into a
+    scratch table: a second scan might cut other blocks if executors came or went in between.
     """
-    lines = spark.read.load(folder, "text", lineSep="\n", **CSV_FILES_AT_ANY_DEPTH).select(
+    scanned = spark.read.load(folder, "text", lineSep="\n", **CSV_FILES_AT_ANY_DEPTH).select(
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
+    lines = materialize(scanned)
     up_to_block = Window.partitionBy("file_uri").orderBy("block")
     lines_before = F.sum("n_lines").over(up_to_block) - F.col("n_lines")
     blocks = (
