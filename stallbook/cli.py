@@ -12,7 +12,7 @@ from stallbook.jobs import JOBS
 from stallbook.period import PeriodError
 from stallbook.session import build_session
 from stallbook.sources.catalog import SourceError
-from stallbook.sources.stored import Outputs
+from stallbook.sources.outputs import Outputs
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -10,6 +10,7 @@ from stallbook.plans import (
     geography,
     incremental,
     ingestion,
+    layout,
     notifications,
     predictions,
     refresh,
@@ -61,6 +62,7 @@ _ALL = (
     ingestion.load_orders_csv,
     ingestion.load_geolocation_csv,
     ingestion.csv_to_seller_sales,
+    layout.bucket_sources,
     analyst.run_sql,
     analyst.open_period_daily_sales,
     audits.unmapped_codes,

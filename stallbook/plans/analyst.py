@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.functions.money import amounts_as_doubles
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod
 from stallbook.sources.catalog import Sources
+from stallbook.sources.outputs import Outputs
 
 _DAILY_SALES = """
 WITH open_orders AS (
@@ -37,15 +38,19 @@ def run_sql(
     source_dir: str,
     *,
     statement: str,
+    stored_in: str | None = None,
     cutoff_day: str = DEFAULT_CUTOFF_DAY,
     start_month: str = DEFAULT_START_MONTH,
 ) -> DataFrame:
     """Run Spark SQL over the source tables, with the dates :period_start and :cutoff_day bound.
 
-    The dates are passed as parameters and never pasted into the statement.
+    The dates are passed as parameters and never pasted into the statement. Given the output folder
+    of other jobs as ``stored_in``, the statement can name their tables too.
     """
     period = ReportingPeriod.parse(cutoff_day, start_month)
     Sources(spark, source_dir).register_views()
+    if stored_in:
+        Outputs(spark, stored_in).register_views()
     return spark.sql(statement, args={"period_start": period.start, "cutoff_day": period.cutoff})
 
 

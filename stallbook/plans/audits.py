@@ -8,8 +8,8 @@ from stallbook.operators.categories import products_with_category
 from stallbook.operators.geolocation import zip_centroids
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod, parse_month
 from stallbook.sources.catalog import Sources
+from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import materialize
-from stallbook.sources.stored import Outputs
 
 
 def unmapped_codes(spark: SparkSession, source_dir: str) -> DataFrame:

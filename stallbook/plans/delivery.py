@@ -8,8 +8,9 @@ from stallbook.operators.geolocation import CityRule, zip_centroids
 from stallbook.period import DEFAULT_CUTOFF_DAY, parse_day
 from stallbook.plans.sales import LEDGER_SOURCES
 from stallbook.sources.catalog import Sources
+from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import materialize
-from stallbook.sources.stored import Outputs, StoredTable
+from stallbook.sources.stored import StoredTable
 
 DELIVERY_SOURCES = (*LEDGER_SOURCES, "geolocation")
 

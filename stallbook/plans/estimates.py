@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.operators import sketches
 from stallbook.sources.catalog import Sources
-from stallbook.sources.stored import Outputs
+from stallbook.sources.outputs import Outputs
 
 
 def approx_seller_customers(

@@ -6,7 +6,8 @@ from stallbook.models import hubs
 from stallbook.operators import coverage, gazetteer, geolocation, median_centres
 from stallbook.operators.geolocation import CityRule, prefix_locations
 from stallbook.sources.catalog import Sources
-from stallbook.sources.stored import Outputs, StoredTable
+from stallbook.sources.outputs import Outputs
+from stallbook.sources.stored import StoredTable
 
 
 def points_table(outputs: Outputs, name: str = "canonical_geolocation") -> StoredTable:

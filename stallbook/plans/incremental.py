@@ -21,8 +21,9 @@ from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingP
 from stallbook.plans.delivery import deliveries_of, summary_table
 from stallbook.plans.sales import ledger_of, ledger_table
 from stallbook.sources.catalog import Sources
+from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import staged
-from stallbook.sources.stored import Outputs, StoredTable
+from stallbook.sources.stored import StoredTable
 
 
 def orders_table(outputs: Outputs) -> StoredTable:

@@ -8,8 +8,8 @@ from stallbook.operators.geolocation import prefix_locations
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod, parse_day
 from stallbook.plans.delivery import DELIVERY_SOURCES
 from stallbook.sources.catalog import Sources
+from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import staged
-from stallbook.sources.stored import Outputs
 
 
 def delivery_issue_alerts(

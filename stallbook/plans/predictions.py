@@ -12,7 +12,8 @@ from stallbook.models.linear import LinearModel
 from stallbook.models.routes import routed_items
 from stallbook.period import parse_day
 from stallbook.sources.catalog import Sources
-from stallbook.sources.stored import Outputs, Versions
+from stallbook.sources.outputs import Outputs
+from stallbook.sources.stored import Versions
 
 DEFAULT_AS_OF = "20180501"
 

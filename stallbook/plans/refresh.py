@@ -14,7 +14,8 @@ from stallbook.plans.delivery import DELIVERY_SOURCES, export_table, fact_of, su
 from stallbook.plans.geography import points_table
 from stallbook.plans.sales import ledger_of, ledger_table, sales_table
 from stallbook.sources.catalog import Sources
-from stallbook.sources.stored import Outputs, StoredTable
+from stallbook.sources.outputs import Outputs
+from stallbook.sources.stored import StoredTable
 
 
 def full_refresh(

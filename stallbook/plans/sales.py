@@ -6,7 +6,8 @@ from stallbook.functions.money import amounts_as_doubles
 from stallbook.operators import baskets, categories, ledger, rankings, sales, trends
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod, parse_day
 from stallbook.sources.catalog import Sources
-from stallbook.sources.stored import Outputs, StoredTable
+from stallbook.sources.outputs import Outputs
+from stallbook.sources.stored import StoredTable
 
 LEDGER_SOURCES = (
     "shop_orders",

@@ -1,18 +1,24 @@
-"""The source tables of one folder, whether they arrive as Parquet or as CSV."""
+"""The source tables, whether they arrive as Parquet, as CSV or as tables of a database."""
 
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
+from hashlib import sha256
 from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stallbook.session import apply_defaults
 from stallbook.sources import files
-from stallbook.sources.landing import CSV_FILES_AT_ANY_DEPTH, read_lines
+from stallbook.sources.landing import CSV_FILES_AT_ANY_DEPTH, read_lines, scan_lines
 from stallbook.sources.schemas import SCHEMAS
 
+# Put before the name of a database in Spark's catalog, this stands in for a source folder.
+DATABASE_PREFIX = "database:"
+
 # Quotes are escaped by doubling. A file whose header differs from its table's fails the job.
 _CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
@@ -30,10 +36,19 @@ class SourceError(ValueError):
 
 @dataclass(frozen=True)
 class _Location:
+    """Files of a format, or without one the name of a table in Spark's catalog."""
+
     path: str
-    file_format: str
+    file_format: str | None = None
     options: dict[str, str] = field(default_factory=dict)
 
+    def load(
+        self, reader: DataFrameReader | DataStreamReader, schema: StructType | None = None
+    ) -> DataFrame:
+        if self.file_format:
+            return reader.load(self.path, self.file_format, schema, **self.options)
+        return reader.table(self.path).to(schema) if schema else reader.table(self.path)
+
 
 def _table_property(name: str) -> cached_property:
     return cached_property(lambda sources: sources.table(name))
@@ -46,6 +61,8 @@ class Sources:
     headers: those in a folder ``<name>.csv``, or those at any depth that are named after it, such
     as ``sellers.csv``, ``sellers_dataset_2.csv`` or ``acme_sellers_dataset.csv``. CSV columns are
     found by name, further columns are ignored, and a value that misfits its type is null.
+
+    With ``database:shop`` for a folder, the tables are ``shop.<name>`` in Spark's catalog.
     """
 
     orders = _table_property("shop_orders")
@@ -60,33 +77,39 @@ class Sources:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_defaults(spark)
         self.folder = str(folder).rstrip("/")
+        self._is_database = self.folder.startswith(DATABASE_PREFIX)
 
     @cached_property
     def lines(self) -> DataFrame:
         """The raw landing files line by line: the table source_lines, or else the folder itself."""
-        if files.exists(self.spark, f"{self.folder}/source_lines.parquet"):
+        if self._is_database or self.has("source_lines"):
             return self.table("source_lines")
         return read_lines(self.spark, self.folder)
 
+    def has(self, name: str) -> bool:
+        """Whether there is a table ``name``."""
+        return self._find(name) is not None
+
     def table(self, name: str) -> DataFrame:
         """The table ``name``."""
         return self._load(self.spark.read, name, self._locate(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table ``name`` as a stream that picks up new files as they land."""
-        reader, location = self.spark.readStream, self._locate(name)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if not files.is_folder(self.spark, location.path):
+        location = self._locate(name)
+        if location.file_format and not files.is_folder(self.spark, location.path):
             # A file stream takes a folder or a pattern, but not the path of a single file.
             location = _Location(f"{self.folder}/{{{name}.parquet}}", "parquet")
-        return self._load(reader, name, location)
+        return self._load(self._stream_reader(files_per_batch), name, location)
+
+    def stream_files(self, files_per_batch: int | None = None) -> DataFrame:
+        """The ``scan_lines`` of the folder's CSV files, as a stream that picks up new ones."""
+        return scan_lines(self._stream_reader(files_per_batch), self.folder)
 
     def register_views(self) -> None:
-        """Make each table that the folder holds available to SQL under its name."""
-        for name in SCHEMAS:
-            if self._find(name):
-                self.table(name).createOrReplaceTempView(name)
+        """Make each table that there is available to SQL under its name."""
+        for name in filter(self.has, SCHEMAS):
+            self.table(name).createOrReplaceTempView(name)
 
     def verify(self, *names: str) -> None:
         """Fail unless these tables exist with all their columns.
@@ -98,16 +121,27 @@ class Sources:
 
     def fingerprint(self, *names: str) -> str:
         """Text that changes whenever a file of these tables is added, removed or rewritten."""
+        if self._is_database:
+            # Tables get new file names when written. One that names no files counts as changed.
+            paths = [sorted(self.table(name).inputFiles()) or uuid4() for name in names]
+            return sha256(repr(paths).encode()).hexdigest()
         listings = [
             self.spark.read.load(location.path, "binaryFile", **location.options).select(
                 F.xxhash64("path", "length", "modificationTime").alias("stamp")
             )
             for location in map(self._locate, names)
         ]
-        count, stamp = reduce(DataFrame.union, listings).agg(F.count("*"), F.bit_xor("stamp")).first()
+        stamps = reduce(DataFrame.union, listings)
+        count, stamp = stamps.agg(F.count("*"), F.bit_xor("stamp")).first()
         return f"{count}:{stamp}"
 
-    def _load(self, reader, name: str, location: _Location) -> DataFrame:
+    def _stream_reader(self, files_per_batch: int | None) -> DataStreamReader:
+        reader = self.spark.readStream
+        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, name: str, location: _Location
+    ) -> DataFrame:
         schema = declared = SCHEMAS[name]
         if location.file_format == "csv":
             schema = StructType(
@@ -116,12 +150,10 @@ class Sources:
                     for title in self._checked_columns(name, location)
                 ]
             )
-        rows = reader.load(location.path, location.file_format, schema, **location.options)
-        return rows.select(*declared.names)
+        return location.load(reader, schema).select(*declared.names)
 
     def _checked_columns(self, name: str, location: _Location) -> list[str]:
-        stored = self.spark.read.load(location.path, location.file_format, **location.options)
-        found = [column.lower() for column in stored.columns]
+        found = [column.lower() for column in location.load(self.spark.read).columns]
         missing = [column for column in SCHEMAS[name].names if column not in found]
         if missing:
             raise SourceError(f"{name} in {self.folder} lacks the columns {', '.join(missing)}")
@@ -134,11 +166,17 @@ class Sources:
         return location
 
     def _find(self, name: str) -> _Location | None:
+        if self._is_database:
+            table = f"{self.folder.removeprefix(DATABASE_PREFIX)}.{name}"
+            return _Location(table) if self.spark.catalog.tableExists(table) else None
         stem = f"{self.folder}/{name}"
         if files.exists(self.spark, f"{stem}.parquet"):
             return _Location(f"{stem}.parquet", "parquet")
         if files.is_folder(self.spark, f"{stem}.csv"):
             return _Location(f"{stem}.csv", "csv", _CSV_OPTIONS)
+        return self._find_csv_files(name)
+
+    def _find_csv_files(self, name: str) -> _Location | None:
         ending = f"_{_EXPORT_NAMES.get(name, name)}"
         alike = sorted(view for view in self._csv_views if f"_{view}".endswith(ending))
         views = [name] if name in self._csv_views else alike

@@ -1,7 +1,8 @@
 """Reading a landing folder of raw files as numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stallbook.sources.scratch import materialize
 
@@ -9,19 +10,31 @@ CSV_FILES_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.cs
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every CSV file under ``folder``, as file_path, line_no and line_text.
+    """Every line of every CSV file under ``folder``, as file_path, line_no and line_text."""
+    return number_lines(materialize(with_position(scan_lines(spark.read, folder))))
 
-    Large files are read in parallel blocks, and the lines counted per block tell where each one's
-    numbering starts, so no file has to pass through one task. The files are scanned once, into a
-    scratch table: a second scan might cut other blocks if executors came or went in between.
-    """
-    scanned = spark.read.load(folder, "text", lineSep="\n", **CSV_FILES_AT_ANY_DEPTH).select(
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines under ``folder``, each with its file and the block of it that it was read in."""
+    return reader.load(folder, "text", lineSep="\n", **CSV_FILES_AT_ANY_DEPTH).select(
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
-    lines = materialize(scanned)
+
+
+def with_position(scanned: DataFrame) -> DataFrame:
+    """Add to ``scan_lines`` a position that rises by one from line to line within a block."""
+    return scanned.withColumn("position", F.monotonically_increasing_id())
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Turn the positions of ``with_position`` into line numbers within each file.
+
+    Large files are read in parallel blocks, and the lines counted per block tell where each one's
+    numbering starts, so no file has to pass through one task. ``lines`` must be a written table:
+    a second scan of the files might cut other blocks if executors came or went in between.
+    """
     up_to_block = Window.partitionBy("file_uri").orderBy("block")
     lines_before = F.sum("n_lines").over(up_to_block) - F.col("n_lines")
     blocks = (

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stallbook.sources import files
-from stallbook.sources.scratch import scratch_folder
 
 _MANIFEST = "_manifest.json"
 _ANY_VERSION = "v" + "[0-9]" * 8
@@ -102,6 +101,10 @@ class StoredTable:
         """The folders that hold the current rows, relative to the root."""
         return (self._versions.current() or {}).get("folders", [])
 
+    def paths(self) -> list[str]:
+        """The full paths of those folders, for tools that read the plain files themselves."""
+        return [f"{self.root}/{folder}" for folder in self.folders()]
+
     def superseded(self) -> list[str]:
         """The paths of the earlier versions that hold no current rows."""
         manifest = self._versions.require_current()
@@ -128,6 +131,10 @@ class StoredTable:
         ]
         return reduce(DataFrame.unionByName, parts).select(*schema.names)
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The current rows, or none if no write has finished yet."""
+        return self.read() if self.exists() else self.spark.createDataFrame([], schema).limit(0)
+
     def write(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Replace the whole table and return it as stored."""
         self._add_version(rows, [], note)
@@ -169,25 +176,3 @@ class StoredTable:
 
 def _version_of(folder: str) -> str:
     return folder.partition("/")[0]
-
-
-class Outputs:
-    """A folder of named outputs; without ``folder``, a new one in scratch space."""
-
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark).path
-
-    def path(self, name: str) -> str:
-        """Where the output ``name`` lies."""
-        return f"{self.folder}/{name}"
-
-    def table(
-        self, name: str, partition_by: str | None = None, file_format: str = "parquet"
-    ) -> StoredTable:
-        """The table ``name``, to be written in the given layout."""
-        return StoredTable(self.spark, self.path(name), partition_by, file_format)
-
-    def read(self, name: str) -> DataFrame:
-        """The current rows of the table ``name``, whatever its layout."""
-        return self.table(name).read()

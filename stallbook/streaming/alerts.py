@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from stallbook.columns import ARRIVED, HANDED_OVER, LIMIT, PROMISED
 from stallbook.functions.calendar import days_between
 from stallbook.functions.status import arrived_late, is_delivered
+from stallbook.sources.batches import append_batch
 from stallbook.sources.catalog import Sources
+from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import staged
-from stallbook.sources.stored import Outputs
-from stallbook.streaming.sinks import append_batch, read_or_empty, run
+from stallbook.streaming.running import run
 
 _ALERT = (
     "order_id string, seller_id string, delivered_date date, estimated_date date, days_late int"
 )
 
+ITEMS_PER_BLOCK = 1000
+
 
 def late_deliveries(updates: DataFrame) -> DataFrame:
     """Each order, delivery day and earlier promised day, the first time that the feed shows it."""
@@ -32,23 +35,31 @@ def late_deliveries(updates: DataFrame) -> DataFrame:
 def address_to_sellers(late: DataFrame, items: DataFrame) -> DataFrame:
     """One alert per late delivery and seller in the order; an itemless order has a null seller."""
     days_late = days_between("estimated_date", "delivered_date").alias("days_late")
-    alerts = late.join(items, "order_id", "left")
-    return alerts.select("order_id", "seller_id", *late.columns[1:], days_late).distinct()
+    sellers = items.join(late, "order_id", "left_semi").select("order_id", "seller_id").distinct()
+    alerts = late.join(sellers, "order_id", "left")
+    return alerts.select("order_id", "seller_id", "delivered_date", "estimated_date", days_late)
 
 
 def late_handovers(items: DataFrame, updates: DataFrame) -> DataFrame:
     """Each item and day of handover after its shipping limit, whichever stream is ahead.
 
-    Both sides are cut down and freed of repeats before the join has to remember them.
+    Both sides are cut down and freed of repeats before a join has to remember them. Spark can't
+    split a hot key in a streaming join, so an order's items are dealt into blocks by their number.
+    A handover first finds its order's blocks and then meets each block's items in that one's task.
     """
-    limits = items.select(
-        "order_id", "order_item_id", "seller_id", F.to_date(LIMIT).alias("limit_date")
+    limits = items.where(F.col(LIMIT).isNotNull()).select(
+        "order_id",
+        F.floor(F.col("order_item_id") / ITEMS_PER_BLOCK).alias("block"),
+        "order_item_id",
+        "seller_id",
+        F.to_date(LIMIT).alias("limit_date"),
     )
     handovers = updates.select("order_id", F.to_date(HANDED_OVER).alias("carrier_date"))
     return (
-        limits.where(F.col("limit_date").isNotNull())
-        .dropDuplicates(["order_id", "order_item_id"])
-        .join(handovers.where(F.col("carrier_date").isNotNull()).dropDuplicates(), "order_id")
+        handovers.where(F.col("carrier_date").isNotNull())
+        .dropDuplicates()
+        .join(limits.select("order_id", "block").dropDuplicates(), "order_id")
+        .join(limits.dropDuplicates(["order_id", "order_item_id"]), ["order_id", "block"])
         .where(F.col("carrier_date") > F.col("limit_date"))
         .select(
             "order_id",
@@ -76,12 +87,11 @@ def stream_late_delivery_alerts(
     def notify(batch: DataFrame, batch_id: int) -> None:
         # An outer join within the stream would shuffle all items for every batch.
         with staged(spark, batch) as late:
-            items = sources.table("order_items").join(late, "order_id", "left_semi")
-            append_batch(outbox, address_to_sellers(late, items), batch_id)
+            append_batch(outbox, address_to_sellers(late, sources.table("order_items")), batch_id)
 
     late_orders = late_deliveries(sources.stream("order_updates", files_per_batch))
     run(late_orders.writeStream.foreachBatch(notify), outputs, "late_delivery_outbox", interval)
-    return read_or_empty(outbox, _ALERT)
+    return outbox.read_or_empty(_ALERT)
 
 
 def stream_late_handovers(

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.operators.geolocation import CityRule, city_totals, settle_cities
 from stallbook.sources.catalog import Sources
+from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import staged
-from stallbook.sources.stored import Outputs
-from stallbook.streaming.sinks import KeyedTable, run
+from stallbook.streaming.running import run
 
 
 def stream_zip_centroids(
@@ -24,8 +24,8 @@ def stream_zip_centroids(
     """
     outputs = Outputs(spark, output_dir)
     totals = city_totals(Sources(spark, source_dir).stream("geolocation", files_per_batch))
-    cities = KeyedTable(outputs.table("live_zip_cities"), ["zip_prefix", "city"], totals.schema)
-    lookup = KeyedTable(outputs.table("live_zip_centroids"), ["zip_prefix"], totals.schema)
+    cities = outputs.keyed_table("live_zip_cities", ["zip_prefix", "city"], totals.schema)
+    lookup = outputs.keyed_table("live_zip_centroids", ["zip_prefix"], totals.schema)
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         with staged(spark, batch) as changed:

@@ -4,14 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.ingest import ORIGIN, csv_lines, is_record
+from stallbook.sources.batches import append_batch, holds_batch
 from stallbook.sources.catalog import Sources
+from stallbook.sources.landing import number_lines, with_position
+from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import staged
-from stallbook.sources.stored import Outputs
-from stallbook.streaming.sinks import KeyedTable, append_batch, holds_batch, run
+from stallbook.streaming.running import run
 
+_FILE = ("file_path", "view_name")
 _ACCOUNT = "file_path string, view_name string, n_records bigint, last_line_no bigint"
 
 
+class LandedRecords:
+    """The stored records, one partition per view name, and the running account of each file."""
+
+    def __init__(self, outputs: Outputs):
+        self.records = outputs.table("landed_records", partition_by="view_name")
+        self.accounts = outputs.keyed_table("landed_file_accounts", ["file_path"], _ACCOUNT)
+        self._spark = outputs.spark
+
+    def add_files(self, scanned: DataFrame, batch_id: int) -> None:
+        """Store a batch of whole files, whose lines have yet to be numbered."""
+        with staged(self._spark, with_position(scanned)) as lines:
+            self.add_lines(number_lines(lines), batch_id)
+
+    def add_lines(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch of lines. Records go first, so an account never claims a missing one."""
+        if holds_batch(self.accounts.stored, batch_id):
+            return
+        lines = csv_lines(batch)
+        records = lines.where(is_record()).withColumnRenamed("text", "record")
+        append_batch(self.records, records.select(*ORIGIN, "record", "view_name"), batch_id)
+        per_file = lines.groupBy(*_FILE).agg(
+            F.count_if(is_record()).alias("n_records"),
+            F.max(F.when(is_record(), F.col("line_no"))).alias("last_line_no"),
+        )
+        with staged(self._spark, per_file) as added:
+            both = self.accounts.read(matching=added.select("file_path")).unionByName(added)
+            totals = both.groupBy(*_FILE).agg(
+                F.sum("n_records").alias("n_records"), F.max("last_line_no").alias("last_line_no")
+            )
+            self.accounts.upsert(totals, batch_id)
+
+
 def stream_landing_files(
     spark: SparkSession,
     source_dir: str,
@@ -22,29 +57,13 @@ def stream_landing_files(
 ) -> DataFrame:
     """Store each landed record once under its view name, and keep a running account per file.
 
-    Records go to landed_records, one partition per view name. A batch's records are stored before
-    its accounts, so an account never claims a record that isn't there.
+    The stream follows the table source_lines if there is one, and else the CSV files themselves.
     """
-    outputs = Outputs(spark, output_dir)
-    records = outputs.table("landed_records", partition_by="view_name")
-    accounts = KeyedTable(outputs.table("landed_file_accounts"), ["file_path"], _ACCOUNT)
-
-    def load(lines: DataFrame, batch_id: int) -> None:
-        if holds_batch(accounts.stored, batch_id):
-            return
-        landed = lines.where(is_record()).select(*ORIGIN, F.col("text").alias("record"), "view_name")
-        append_batch(records, landed, batch_id)
-        per_file = lines.groupBy("file_path", "view_name").agg(
-            F.count_if(is_record()).alias("n_records"),
-            F.max(F.when(is_record(), F.col("line_no"))).alias("last_line_no"),
-        )
-        with staged(spark, per_file) as added:
-            both = accounts.read(matching=added.select("file_path")).unionByName(added)
-            totals = both.groupBy("file_path", "view_name").agg(
-                F.sum("n_records").alias("n_records"), F.max("last_line_no").alias("last_line_no")
-            )
-            accounts.upsert(totals, batch_id)
-
-    lines = csv_lines(Sources(spark, source_dir).stream("source_lines", files_per_batch))
-    run(lines.writeStream.foreachBatch(load), outputs, "landed_records", interval)
-    return accounts.read()
+    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
+    landed = LandedRecords(outputs)
+    if sources.has("source_lines"):
+        stream, store = sources.stream("source_lines", files_per_batch), landed.add_lines
+    else:
+        stream, store = sources.stream_files(files_per_batch), landed.add_files
+    run(stream.writeStream.foreachBatch(store), outputs, "landed_records", interval)
+    return landed.accounts.read()

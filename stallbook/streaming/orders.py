@@ -12,8 +12,8 @@ from stallbook.functions.calendar import (
 )
 from stallbook.operators.changes import SEQUENCE
 from stallbook.sources.catalog import Sources
-from stallbook.sources.stored import Outputs
-from stallbook.streaming.sinks import KeyedTable, run
+from stallbook.sources.outputs import Outputs
+from stallbook.streaming.running import run
 
 
 def order_tracking(updates: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def stream_order_tracking(
     updates = Sources(spark, source_dir).stream("order_updates", files_per_batch)
     outputs = Outputs(spark, output_dir)
     tracking = order_tracking(updates)
-    table = KeyedTable(outputs.table("order_tracking"), ["order_id"], tracking.schema)
+    table = outputs.keyed_table("order_tracking", ["order_id"], tracking.schema)
     writer = tracking.writeStream.outputMode("update").foreachBatch(table.upsert)
     run(writer, outputs, "order_tracking", interval)
     return table.read()
@@ -85,7 +85,7 @@ def stream_hourly_status_counts(
     updates = Sources(spark, source_dir).stream("order_updates", files_per_batch)
     outputs = Outputs(spark, output_dir)
     counts, keys = hourly_status_counts(updates), ["hour_start", "order_status"]
-    table = KeyedTable(outputs.table("hourly_status_counts"), keys, counts.schema)
+    table = outputs.keyed_table("hourly_status_counts", keys, counts.schema)
     writer = counts.writeStream.outputMode("update").foreachBatch(table.upsert)
     run(writer, outputs, "hourly_status_counts", interval)
     return table.read()

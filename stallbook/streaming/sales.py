@@ -13,10 +13,11 @@ from stallbook.functions.calendar import month_key
 from stallbook.functions.money import amounts_as_doubles, total
 from stallbook.operators.changes import SEQUENCE
 from stallbook.operators.keyed import last_by
+from stallbook.sources.batches import holds_batch
 from stallbook.sources.catalog import Sources
+from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import staged
-from stallbook.sources.stored import Outputs
-from stallbook.streaming.sinks import KeyedTable, holds_batch, run
+from stallbook.streaming.running import run
 
 _GROUP = ["refym", "seller_id", "order_status"]
 _MEASURES = {"n_orders": "bigint", "amount": "decimal(38,2)", "freight": "decimal(38,2)"}
@@ -60,8 +61,8 @@ class LiveSales:
     """The stored summary, and the state of each order that it reflects."""
 
     def __init__(self, outputs: Outputs, sources: Sources):
-        self.summary = KeyedTable(outputs.table("live_seller_sales"), _GROUP, _SUMMARY)
-        self.orders = KeyedTable(outputs.table("live_seller_sales_orders"), ["order_id"], _STATE)
+        self.summary = outputs.keyed_table("live_seller_sales", _GROUP, _SUMMARY)
+        self.orders = outputs.keyed_table("live_seller_sales_orders", ["order_id"], _STATE)
         self._sources = sources
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
@@ -88,11 +89,8 @@ class LiveSales:
         sums = [F.sum(name).cast(data_type).alias(name) for name, data_type in _MEASURES.items()]
         with staged(self._sources.spark, summary_changes(moves, items)) as changes:
             before = self.summary.read(matching=changes.select(*_GROUP))
-            self.summary.upsert(before.unionByName(changes).groupBy(*_GROUP).agg(*sums), batch_id)
-
-    def read(self) -> DataFrame:
-        """The groups that have orders now."""
-        return self.summary.read().where(F.col("n_orders") > 0)
+            after = before.unionByName(changes).groupBy(*_GROUP).agg(*sums)
+            self.summary.upsert(after, batch_id, remove_if=F.col("n_orders") == 0)
 
 
 def stream_seller_monthly_sales(
@@ -108,4 +106,4 @@ def stream_seller_monthly_sales(
     sales = LiveSales(outputs, sources)
     writer = sources.stream("order_updates", files_per_batch).writeStream.foreachBatch(sales.apply)
     run(writer, outputs, "live_seller_sales", interval)
-    return amounts_as_doubles(sales.read())
+    return amounts_as_doubles(sales.summary.read())

@@ -14,9 +14,9 @@ from stallbook.functions.calendar import SECONDS_PER_HOUR, seconds_between
 from stallbook.functions.status import is_delivered, is_lost
 from stallbook.operators.changes import SEQUENCE
 from stallbook.sources.catalog import Sources
+from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import staged
-from stallbook.sources.stored import Outputs
-from stallbook.streaming.sinks import KeyedTable, read_or_empty, run
+from stallbook.streaming.running import run
 
 QUIET_DAYS = 7
 
@@ -63,8 +63,8 @@ class StallWatch:
     """The stored silences. Their clock is the latest change that the feed has shown."""
 
     def __init__(self, outputs: Outputs, activity_schema: StructType):
-        self.activity = KeyedTable(
-            outputs.table("stalled_orders_activity"), ["order_id", "week"], activity_schema
+        self.activity = outputs.keyed_table(
+            "stalled_orders_activity", ["order_id", "week"], activity_schema
         )
         self.silences = outputs.table("stalled_orders")
 
@@ -75,14 +75,14 @@ class StallWatch:
             clock = F.lit(self.silences.note().get("clock")).cast("timestamp_ntz")
             (now,) = changed.agg(F.greatest(F.max("last.changed_at"), clock).cast("string")).first()
             redone = open_silences(self.activity.read(matching=changed.select("order_id")))
-            others = read_or_empty(self.silences, _SILENCE).join(changed, "order_id", "left_anti")
+            others = self.silences.read_or_empty(_SILENCE).join(changed, "order_id", "left_anti")
             silences = redone.unionByName(others.select(*redone.columns))
             timed = timed_silences(silences, F.lit(now).cast("timestamp_ntz"))
             self.silences.write(timed, {"clock": now})
 
     def warnings(self) -> DataFrame:
         """The current warnings; those that have ended have a ``resumed_at``."""
-        return read_or_empty(self.silences, _SILENCE).where("is_warning").drop("is_warning")
+        return self.silences.read_or_empty(_SILENCE).where("is_warning").drop("is_warning")
 
 
 def stream_stalled_orders(

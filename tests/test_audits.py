@@ -4,7 +4,7 @@ import pytest
 
 from stallbook.operators.audits import RowCountError
 from stallbook.plans.audits import join_row_count_audit
-from stallbook.sources.stored import Outputs
+from stallbook.sources.outputs import Outputs
 from tests.builders import item, order, point
 
 

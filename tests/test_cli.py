@@ -4,7 +4,7 @@ import pytest
 
 from stallbook.cli import build_parser, main
 from stallbook.jobs import JOBS
-from stallbook.sources.stored import Outputs
+from stallbook.sources.outputs import Outputs
 from tests.builders import item, order
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from stallbook.functions.geo import great_circle_km
 from stallbook.plans import delivery, notifications
-from stallbook.sources.stored import Outputs
+from stallbook.sources.outputs import Outputs
 from tests.builders import add_file, item, order, point
 from tests.comparison import assert_same_rows
 

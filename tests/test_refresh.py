@@ -12,7 +12,7 @@ from stallbook.period import PeriodError
 from stallbook.plans import incremental
 from stallbook.plans.refresh import full_refresh
 from stallbook.sources.catalog import SourceError, Sources
-from stallbook.sources.stored import Outputs
+from stallbook.sources.outputs import Outputs
 from tests.builders import add_file, item, order, read_sources, update
 from tests.comparison import assert_as_specified
 

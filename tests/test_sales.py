@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.plans import analyst, sales
-from stallbook.sources.stored import Outputs
+from stallbook.sources.outputs import Outputs
 from tests.builders import item, order
 from tests.comparison import assert_same_rows
 

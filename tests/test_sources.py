@@ -10,8 +10,8 @@ from stallbook.jobs import JOBS
 from stallbook.plans import ingestion
 from stallbook.sources.catalog import SourceError, Sources
 from stallbook.sources.landing import read_lines
+from stallbook.sources.outputs import Outputs
 from stallbook.sources.schemas import SCHEMAS
-from stallbook.sources.stored import Outputs
 from tests.builders import file_lines, header, read_sources
 from tests.comparison import assert_as_specified, assert_same_rows
 

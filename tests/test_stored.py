@@ -9,8 +9,8 @@ from types import SimpleNamespace
 import pytest
 
 from stallbook.sources.files import TemporaryFolder
+from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import materialize, shared_folder, staged
-from stallbook.sources.stored import Outputs
 from tests.comparison import assert_same_rows
 
 

@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from stallbook import streaming
 from stallbook.jobs import JOBS
-from stallbook.sources.stored import Outputs
-from stallbook.streaming import sinks
+from stallbook.sources import batches
+from stallbook.sources.outputs import Outputs
 from tests.builders import add_file, file_lines, item, order, point, read_sources, update
 from tests.comparison import assert_as_specified, assert_same_rows
 
@@ -45,7 +45,7 @@ def _forget_last_commit(output_dir: str) -> None:
 def test_shuffled_batches_with_a_failure_and_a_replay(
     spark, market, odd_dir, output_dir, stop_before_publishing, monkeypatch, name, table, last_output
 ):
-    monkeypatch.setattr(sinks, "COMPACT_AFTER", 3)
+    monkeypatch.setattr(batches, "COMPACT_AFTER", 3)
     tables = read_sources(odd_dir)
     first, second, third, fourth = _shuffled_parts(tables[table], 4)
     source_dir = market(**{**tables, table: first})
@@ -125,7 +125,7 @@ def test_stream_with_an_interval_keeps_picking_up_files(spark, market, output_di
 
     def wait_for(batch_id: int) -> None:
         deadline = time.monotonic() + 120
-        while not sinks.holds_batch(lookup, batch_id):
+        while not batches.holds_batch(lookup, batch_id):
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.2)
 
