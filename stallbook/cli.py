@@ -2,13 +2,13 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from enum import Enum
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from stallbook.jobs import JOBS
+from stallbook.jobs import JOBS, Job
 from stallbook.period import PeriodError
 from stallbook.session import build_session
 from stallbook.sources.catalog import SourceError
@@ -23,9 +23,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--source", required=True, help="the folder with the source tables")
-        command.add_argument("--output", help="the folder to store in; without it, rows are shown")
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
+        command.add_argument("--source", required=True, help="a folder, or database:NAME")
+        command.add_argument("--output", help="the folder to store in; without it, nothing is kept")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
@@ -47,7 +48,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line."""
+    """Run the job named on the command line and show the first rows of its result."""
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     job, source, output = JOBS[options.pop("job")], options.pop("source"), options.pop("output")
@@ -55,11 +56,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = _run(job, source, output, options)
     except (PeriodError, SourceError) as error:
         parser.error(str(error))
-    if not output:
-        result.show(truncate=40)
+    result.show(truncate=40)
 
 
-def _run(job: Callable[..., DataFrame], source: str, output: str | None, options: dict) -> DataFrame:
+def _run(job: Job, source: str, output: str | None, options: dict) -> DataFrame:
     """A job that stores tables is handed the output folder; a report is stored under its name."""
     spark = build_session()
     if "output_dir" in inspect.signature(job).parameters:

@@ -1,10 +1,12 @@
 """What an order's status and dates say about it. Status text is always compared exactly."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stallbook.columns import ARRIVED, PROMISED, PURCHASED
-from stallbook.functions.calendar import days_between
+from stallbook.functions.calendar import days_between, through
 
 DELIVERED = "delivered"
 LOST = ("canceled", "unavailable")
@@ -20,6 +22,16 @@ def is_lost() -> Column:
     return F.col("order_status").isNotNull() & F.col("order_status").isin(*LOST)
 
 
+def is_live(cutoff: date) -> Column:
+    """Whether the order was placed by ``cutoff`` and is not lost."""
+    return through(PURCHASED, cutoff) & ~is_lost()
+
+
+def as_known(time: str, cutoff: date) -> Column:
+    """The time of an event, null if it had not happened by ``cutoff``."""
+    return F.when(through(time, cutoff), F.col(time))
+
+
 def delivery_days() -> Column:
     """Signed calendar days from purchase to arrival at the customer."""
     return days_between(PURCHASED, ARRIVED)

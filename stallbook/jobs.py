@@ -1,5 +1,9 @@
 """Every job of the library by name."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
 from stallbook import streaming
 from stallbook.plans import (
     analyst,
@@ -17,7 +21,9 @@ from stallbook.plans import (
     sales,
 )
 
-_ALL = (
+Job = Callable[..., DataFrame]
+
+_ALL: tuple[Job, ...] = (
     sales.purchase_ledger,
     sales.purchase_ledger_legacy_boundary,
     sales.seller_monthly_sales,
@@ -29,6 +35,7 @@ _ALL = (
     sales.seller_sales_growth,
     sales.top_sellers_by_category,
     sales.seller_product_abc,
+    sales.seller_price_position,
     sales.products_bought_together,
     geography.canonical_geolocation,
     geography.canonical_geolocation_modal,
@@ -48,6 +55,7 @@ _ALL = (
     delivery.delivery_distance_export,
     delivery.seller_monthly_delivery,
     delivery.delivery_by_distance_band,
+    delivery.delivery_time_curve,
     delivery.shipping_lane_performance,
     delivery.slow_delivery_outliers,
     delivery.seller_on_time_scorecard,
@@ -73,6 +81,8 @@ _ALL = (
     audits.month_close_restatement,
     audits.sales_delivery_reconciliation,
     audits.legacy_boundary_impact,
+    audits.city_rule_impact,
+    audits.export_feed_differences,
     incremental.orders_upsert,
     incremental.ledger_incremental_refresh,
     incremental.delivery_summary_upsert,
@@ -83,6 +93,8 @@ _ALL = (
     customers.seller_lapsed_customers,
     customers.repurchase_after_late_delivery,
     notifications.delivery_issue_alerts,
+    notifications.deadline_reminders,
+    notifications.slow_transit_warnings,
     notifications.seller_alert_digest,
     notifications.seller_dashboard_feed,
     estimates.approx_seller_customers,

@@ -70,9 +70,11 @@ class DeliveryModel:
         orders = materialize(model._orders(history))
         model = replace(model, days=fit_value(orders, _day_features(), F.col("actual_days")))
         orders = model._with_mean_days(orders)
-        # Delays grow with the length of the journey, so both quantiles scale the mean.
-        factors = orders.select((F.col("actual_days") / F.col("mean_days")).alias("factor"))
-        median, promise = factors.approxQuantile("factor", [0.5, PROMISE_KEPT], 0.001) or (1.0, 1.0)
+        # Delays grow with the length of the journey, so both quantiles scale the mean. Rounded
+        # factors take few values, which makes exact quantiles cheap and the fit repeatable.
+        factor = F.round(F.col("actual_days") / F.col("mean_days"), 2)
+        (factors,) = orders.agg(F.percentile(factor, [0.5, PROMISE_KEPT])).first()
+        median, promise = factors or (1.0, 1.0)
         labelled = orders.where(F.col("was_late").isNotNull())
         return replace(
             model,

@@ -62,4 +62,5 @@ def _fit(
         _log.warning("there is no history to learn from, so all rows get the same answer")
         return LinearModel(0.0, {})
     fitted = estimator.fit(table)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))

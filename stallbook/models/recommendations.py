@@ -56,7 +56,7 @@ def product_recommendations(
 
 
 def _loyalty(owned: DataFrame) -> float:
-    """Of the products that persons first bought on a return visit, the share from a known seller."""
+    """Of the products first bought on a return visit, the share from a seller the buyer knew."""
 
     def after_first_day(*keys: str) -> int:
         days = owned.groupBy(*keys, "day").count()
@@ -67,7 +67,7 @@ def _loyalty(owned: DataFrame) -> float:
 
 
 def _shelf_visits(shelved: DataFrame, loyalty: float, places: int) -> DataFrame:
-    """Per person, shelf and page to read: the chance of turning to the shelf, and how deep to go."""
+    """Per person, shelf and page: the chance of turning to the shelf, and how deep to read it."""
     visits = shelved.groupBy(PERSON, "shelf").agg(F.count("*").alias("n_owned"))
     sizes = visits.groupBy(PERSON).agg(F.max("n_owned").alias("n_owned_in_all"))
     to_seller = loyalty * F.col("n_owned") / F.col("n_owned_in_all")
@@ -82,7 +82,7 @@ def _shelf_visits(shelved: DataFrame, loyalty: float, places: int) -> DataFrame:
 
 
 def _shelf_pages(shelved: DataFrame) -> DataFrame:
-    """Each shelf in pages of products, with their position and their share of the shelf's buyers."""
+    """Each shelf in pages of products, with their position and their share of its buyers."""
     buyers = shelved.groupBy("shelf", "product_id").count()
     ranked = OrderedGroups.of(buyers, ["shelf"], [F.desc("count"), "product_id"])
     ranked = ranked.with_running_sums(position=F.lit(1), buyers=F.col("count")).rows()

@@ -106,7 +106,8 @@ def seller_order_forecast(orders: DataFrame, items: DataFrame, first_day: date)
 
 def _smoothed_rate(before_week: int, decay: float) -> Column:
     weights = {before_week - 1 - age: decay**age for age in range(HISTORY_WEEKS)}
-    return sum(F.col(str(week)) * weight for week, weight in weights.items()) / sum(weights.values())
+    weighted = sum(F.col(str(week)) * weight for week, weight in weights.items())
+    return weighted / sum(weights.values())
 
 
 def _lean_to_median(rate: Column, lean: Column) -> Column:

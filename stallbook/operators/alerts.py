@@ -5,32 +5,23 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.columns import APPROVED, ARRIVED, HANDED_OVER, LIMIT, PROMISED, PURCHASED
-from stallbook.functions.calendar import days_between, through
-from stallbook.functions.status import is_lost
+from stallbook.columns import APPROVED, ARRIVED, HANDED_OVER, LIMIT, PROMISED
+from stallbook.functions.calendar import days_between
+from stallbook.functions.status import as_known, is_live
 from stallbook.operators.orders import shipments
+from stallbook.sources.scratch import materialize
 
 # How many overdue orders a notification names.
 WORST_ORDERS_NAMED = 5
 
 
-def _is_live(cutoff: date) -> Column:
-    """Whether an order was placed by ``cutoff`` and is not lost."""
-    return through(PURCHASED, cutoff) & ~is_lost()
-
-
-def _as_known(time: str, cutoff: date) -> Column:
-    """The time of an event, null if it had not happened by ``cutoff``."""
-    return F.when(through(time, cutoff), F.col(time))
-
-
 def missed_deadlines(cutoff: date) -> dict[str, Column]:
     """For each kind of issue, a shipment's issue, due_date and days_late; null if it has none.
 
     A delivery or a handover to the carrier is 'late' if it happened after its deadline, and
     'overdue' if the deadline has passed without it.
     """
-    arrived, handed_over = _as_known(ARRIVED, cutoff), _as_known(HANDED_OVER, cutoff)
+    arrived, handed_over = as_known(ARRIVED, cutoff), as_known(HANDED_OVER, cutoff)
     deadlines = {
         "late_delivery": (PROMISED, arrived),
         "overdue_delivery": (PROMISED, F.when(arrived.isNull(), cutoff)),
@@ -45,7 +36,7 @@ def missed_deadlines(cutoff: date) -> dict[str, Column]:
             F.to_date(due).alias("due_date"),
             days_late.alias("days_late"),
         )
-        return F.when(_is_live(cutoff) & (days_late > 0), details)
+        return F.when(is_live(cutoff) & (days_late > 0), details)
 
     return {issue: missed(issue, *deadline) for issue, deadline in deadlines.items()}
 
@@ -58,15 +49,36 @@ def with_issues(shipped: DataFrame, cutoff: date) -> DataFrame:
 
 def delivery_issue_alerts(orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
     """One row per order, seller and missed deadline. An itemless order has a null seller."""
-    live = orders.where(_is_live(cutoff)).drop("customer_id", APPROVED)
+    live = orders.where(is_live(cutoff)).drop("customer_id", APPROVED)
     alerts = with_issues(shipments(live, items, keep_itemless=True), cutoff)
     return alerts.select("order_id", "seller_id", "issue", "due_date", "days_late")
 
 
+def deadline_reminders(
+    orders: DataFrame, items: DataFrame, cutoff: date, notice_days: int
+) -> DataFrame:
+    """One row per order, seller and open deadline that falls within the next ``notice_days``."""
+    under_way = orders.where(is_live(cutoff) & as_known(ARRIVED, cutoff).isNull()).select(
+        "order_id", PROMISED, as_known(HANDED_OVER, cutoff).isNull().alias("is_with_seller")
+    )
+    deadlines = {
+        "handover": F.when(F.col("is_with_seller"), F.to_date(LIMIT)),
+        "delivery": F.to_date(PROMISED),
+    }
+    return (
+        shipments(under_way, items)
+        .withColumns(deadlines)
+        .unpivot(["order_id", "seller_id", "amount"], list(deadlines), "deadline", "due_date")
+        .withColumn("days_left", days_between(F.lit(cutoff), "due_date"))
+        .where(F.col("days_left").between(0, notice_days))
+    )
+
+
 def seller_alert_digest(orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
     """One row per seller with overdue deliveries: how many, how late, their value and the worst."""
     days_late = missed_deadlines(cutoff)["overdue_delivery"]["days_late"]
-    overdue = shipments(orders.select("order_id", days_late.alias("days_late")).dropna(), items)
+    overdue_orders = orders.select("order_id", days_late.alias("days_late")).dropna()
+    overdue = materialize(shipments(overdue_orders, items).drop("freight", LIMIT))
     totals = overdue.groupBy("seller_id").agg(
         F.count("*").alias("n_overdue"),
         F.max("days_late").alias("max_days_late"),

@@ -39,7 +39,9 @@ def unmapped_codes(items: DataFrame, sellers: DataFrame, catalogue: DataFrame) -
     """The state and category codes that reports can't name, with the sales behind each."""
 
     def weigh(kind: str, holders: DataFrame, key: str, code: str) -> DataFrame:
-        sales = items.groupBy(key).agg(F.count("*").alias("n_items"), total("price").alias("amount"))
+        sales = items.groupBy(key).agg(
+            F.count("*").alias("n_items"), total("price").alias("amount")
+        )
         return (
             holders.join(sales, key, "left")
             .groupBy(F.lit(kind).alias("kind"), F.col(code).alias("code"))
@@ -119,8 +121,6 @@ def broken_references(
     """Each key value that points at nothing, with the number of rows that hold it."""
     prefixes = points.select(POINT_ZIP).distinct()
     references = {
-        "item_without_order": (items, "order_id", orders.select("order_id")),
-        "order_without_items": (orders, "order_id", items.select("order_id").distinct()),
         "unknown_seller": (items, "seller_id", sellers.select("seller_id")),
         "unknown_product": (items, "product_id", products.select("product_id")),
         "unknown_customer": (orders, "customer_id", customers.select("customer_id")),
@@ -134,7 +134,21 @@ def broken_references(
         .select(F.lit(problem).alias("problem"), "key_value", "n_rows")
         for problem, (rows, key, targets) in references.items()
     ]
-    return reduce(DataFrame.union, dangling)
+    return reduce(DataFrame.union, dangling, _unpaired_orders(orders, items))
+
+
+def _unpaired_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Items without an order and orders without items, from one shuffle of the two tables."""
+    counts = items.groupBy("order_id").agg(F.count("*").alias("n_items"))
+    known = orders.select("order_id", F.lit(1).alias("n_orders"))
+    is_orphan, is_itemless = F.col("n_orders").isNull(), F.col("n_items").isNull()
+    problem = F.when(is_orphan, "item_without_order").otherwise("order_without_items")
+    return (
+        known.join(counts, "order_id", "full")
+        .where(is_orphan | is_itemless)
+        .select(problem, "order_id", F.coalesce("n_items", "n_orders"))
+        .toDF("problem", "key_value", "n_rows")
+    )
 
 
 def order_timeline_violations(orders: DataFrame) -> DataFrame:

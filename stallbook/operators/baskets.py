@@ -9,7 +9,7 @@ occurs twice either occurs in an ordinary basket or lies in the overlap of two b
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import or_zero, ratio
+from stallbook.functions.money import or_zero, ratio, total
 from stallbook.operators.keyed import join_groups
 from stallbook.sources.scratch import materialize
 
@@ -68,7 +68,8 @@ def _count_and_split(sizes: DataFrame) -> tuple[int, int]:
     """
     at_least = F.sum("count").over(Window.orderBy(F.desc("size")))
     histogram = sizes.groupBy("size").count().withColumn("at_least", at_least)
-    return histogram.agg(or_zero(F.sum("count")), or_zero(F.max(F.least("size", "at_least")))).first()
+    h_index = F.max(F.least("size", "at_least"))
+    return histogram.agg(total("count"), or_zero(h_index)).first()
 
 
 def _later_elements(array: str, place: str) -> Column:

@@ -55,12 +55,11 @@ def nearest_category_seller(
         .join(products.where(F.col(CATEGORY).isNotNull()), "product_id")
     )
     # One pass over the items yields both who buys and who offers each category.
-    sides = F.array(
-        F.struct(F.col(CUSTOMER_ZIP).alias("zip_prefix"), "order_id", F.lit(None).alias("seller_id")),
-        F.struct(F.lit(None).alias("zip_prefix"), F.lit(None).alias("order_id"), "seller_id"),
-    )
+    blank = F.lit(None)
+    buyer = F.struct(F.col(CUSTOMER_ZIP).alias("zip_prefix"), "order_id", blank.alias("seller_id"))
+    seller = F.struct(blank.alias("zip_prefix"), blank.alias("order_id"), "seller_id")
     trade = materialize(
-        sold.select(CATEGORY, F.inline(sides))
+        sold.select(CATEGORY, F.inline(F.array(buyer, seller)))
         .groupBy("zip_prefix", CATEGORY, "seller_id")
         .agg(F.count_distinct("order_id").alias("n_orders"))
     )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.columns import ARRIVED, PERSON, PURCHASED
@@ -51,12 +51,12 @@ def customer_rfm_scores(
     quintiles = F.array(*(quantile("merit", percent) for percent in _FIFTHS))
     by_score = distribution(stacked, ["score"], "merit").groupBy("score").agg(quintiles)
     boundaries = dict(by_score.collect())
-    return persons.withColumns(
-        {
-            score: sum(((merit > F.lit(b)).cast("int") for b in boundaries.get(score, [])), F.lit(1))
-            for score, merit in merits.items()
-        }
-    )
+
+    def scored(score: str) -> Column:
+        passed = [merits[score] > F.lit(boundary) for boundary in boundaries.get(score, [])]
+        return sum((is_above.cast("int") for is_above in passed), F.lit(1))
+
+    return persons.withColumns({score: scored(score) for score in merits})
 
 
 def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:

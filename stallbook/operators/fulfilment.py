@@ -13,7 +13,7 @@ from stallbook.functions.calendar import (
     seconds_between,
 )
 from stallbook.functions.money import or_zero, ratio
-from stallbook.functions.status import arrived_late, is_delivered, is_lost
+from stallbook.functions.status import arrived_late, as_known, is_delivered, is_live, is_lost
 from stallbook.operators.keyed import join_groups
 from stallbook.operators.ordered import OrderedGroups
 from stallbook.operators.orders import delivered, shipments
@@ -86,6 +86,29 @@ def order_fulfilment_funnel(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def delivery_time_curve(orders: DataFrame, cutoff: date) -> DataFrame:
+    """Per purchase month, the share of orders that arrive within each number of days.
+
+    A mean over delivered orders flatters recent months, whose slow orders are still under way.
+    This Kaplan-Meier estimate lets each of those count for the days it has been waited for.
+    Delivered orders without a date of arrival, or with one before the purchase, are left out.
+    """
+    arrived = F.to_date(as_known(ARRIVED, cutoff))
+    days = days_between(PURCHASED, F.coalesce(arrived, F.lit(cutoff)))
+    is_undated = is_delivered() & F.col(ARRIVED).isNull()
+    month = Window.partitionBy("refym")
+    still_waiting = F.product(1 - ratio("n_arrived", "n_under_way")).over(month.orderBy("days"))
+    return (
+        orders.where(is_live(cutoff) & ~is_undated & (days >= 0))
+        .groupBy(month_key(PURCHASED).alias("refym"), days.alias("days"))
+        .agg(F.count("*").alias("n_orders"), F.count(arrived).alias("n_arrived"))
+        .withColumn("n_under_way", F.sum("n_orders").over(month.orderBy(F.desc("days"))))
+        .withColumn("share_arrived", 1 - still_waiting)
+        .where(F.col("n_arrived") > 0)
+        .select("refym", "days", "n_under_way", "n_arrived", "share_arrived")
+    )
+
+
 def seller_late_streaks(orders: DataFrame, items: DataFrame, min_length: int) -> DataFrame:
     """The runs of at least ``min_length`` consecutive shipments that missed their limit.
 
@@ -199,10 +222,11 @@ def _backlog_changes(orders: DataFrame, items: DataFrame, cutoff: date) -> DataF
             day.alias("day"), F.lit(waiting).alias("waiting"), F.lit(past_limit).alias("past_limit")
         )
 
+    gone = F.to_date(F.coalesce(HANDED_OVER, ARRIVED))
     waits = orders.where(~is_lost()).select(
         "order_id",
         F.to_date(APPROVED).alias("starts"),
-        F.least(F.to_date(F.coalesce(HANDED_OVER, ARRIVED)), F.lit(cutoff + ONE_DAY)).alias("leaves"),
+        F.least(gone, F.lit(cutoff + ONE_DAY)).alias("leaves"),
     )
     starts, leaves, after_limit = F.col("starts"), F.col("leaves"), F.date_add(F.to_date(LIMIT), 1)
     overstays = after_limit < leaves

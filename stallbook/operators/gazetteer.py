@@ -111,9 +111,9 @@ def _typo_links(mentions: DataFrame, names: DataFrame) -> DataFrame:
     left out. They are grouped by those shortened forms, and each is compared with the best of its
     group alone. A name that no prefix's points bear out is looked up in its whole state.
     """
-    whole_state = F.lit(None).cast("string").alias("area")
+    in_whole_state = names.select("name_id", F.lit(None).cast("string").alias("area"))
     attested = mentions.where((F.col("n_points") > 0) & F.col("area").isNotNull())
-    scopes = attested.select("name_id", "area").distinct().union(names.select("name_id", whole_state))
+    scopes = attested.select("name_id", "area").distinct().union(in_whole_state)
     shortened = F.transform(
         F.sequence(F.lit(1), F.length("name") + 1),
         lambda place: F.xxhash64(F.overlay("name", F.lit(""), place, 1)),

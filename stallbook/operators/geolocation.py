@@ -6,12 +6,11 @@ prefix and city before anything is chosen, and are only ever joined, never windo
 
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.columns import CUSTOMER_ZIP, POINT_ZIP, SELLER_ZIP
 from stallbook.functions.geo import great_circle_km, is_finite, on_globe
-from stallbook.functions.money import or_zero
 from stallbook.functions.text import folded
 from stallbook.operators.components import with_component
 from stallbook.operators.keyed import join_groups, last_by
@@ -107,26 +106,23 @@ def with_party_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
 
 def zip_city_conflicts(points: DataFrame) -> DataFrame:
     """The prefixes with several cities or states, and the city that each rule would choose."""
-    named = plain_points(points).dropna(subset=["zip_prefix", "city"])
-    # A set of state codes is small however many points there are.
-    cities = (
-        named.groupBy("zip_prefix", "city", "state")
-        .count()
-        .groupBy("zip_prefix", "city")
-        .agg(F.sum("count").alias("n_points"), F.collect_set("state").alias("states"))
-    )
-    places = cities.select("*", F.posexplode_outer("states").alias("state_no", "state"))
-    once_per_city = or_zero("state_no") == 0
     choices = [
         rule.pick(column).alias(f"{rule}_{name}")
         for rule in CityRule
         for column, name in (("city", "city"), ("n_points", "points"))
     ]
+    # The window sees one row per state that a prefix's city is said to lie in.
+    city_points = F.sum("count").over(Window.partitionBy("zip_prefix", "city"))
     return (
-        places.groupBy("zip_prefix")
+        plain_points(points)
+        .dropna(subset=["zip_prefix", "city"])
+        .groupBy("zip_prefix", "city", "state")
+        .count()
+        .withColumn("n_points", city_points)
+        .groupBy("zip_prefix")
         .agg(
-            F.sum(F.when(once_per_city, F.col("n_points"))).alias("n_points"),
-            F.count_if(once_per_city).alias("n_cities"),
+            F.sum("count").alias("n_points"),
+            F.count_distinct("city").alias("n_cities"),
             F.count_distinct("state").alias("n_states"),
             *choices,
         )
@@ -181,13 +177,14 @@ def missing_zip_coordinates(
     Prefixes are numbered by region, so the fallback is the mean location of those that share the
     longest run of leading characters with it, once lost leading zeros have been put back.
     """
+    sells = F.col("sells")
     uses = customers.select(F.col(CUSTOMER_ZIP).alias("zip_prefix"), F.lit(False).alias("sells"))
     missing = (
         uses.union(sellers.select(SELLER_ZIP, F.lit(True)))
         .where(F.col("zip_prefix").isNotNull())
         .join(locations, "zip_prefix", "left_anti")
         .groupBy("zip_prefix")
-        .agg(F.count_if(~F.col("sells")).alias("n_customers"), F.count_if("sells").alias("n_sellers"))
+        .agg(F.count_if(~sells).alias("n_customers"), F.count_if(sells).alias("n_sellers"))
     )
     donors = (
         _with_stems(locations, F.col("zip_prefix"))

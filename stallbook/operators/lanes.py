@@ -1,11 +1,14 @@
 """Delivery times per shipping lane, the route from a seller's state to a customer's state."""
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.columns import ARRIVED, PURCHASED
+from stallbook.columns import ARRIVED, HANDED_OVER, PROMISED, PURCHASED
+from stallbook.functions.calendar import days_between, midnight, within_days
 from stallbook.functions.money import ratio
-from stallbook.functions.status import arrived_late, delivery_days
+from stallbook.functions.status import arrived_late, as_known, delivery_days, is_live
 from stallbook.operators.keyed import join_groups
 from stallbook.operators.orders import delivered, shipments
 from stallbook.operators.quantiles import day_distribution, quantile
@@ -13,25 +16,33 @@ from stallbook.sources.scratch import materialize
 
 LANE = ("seller_state", "customer_state")
 
-# Quartiles of fewer shipments than this say too little about what is usual on a lane.
+# Fewer shipments than this say too little about what is usual on a lane.
 MIN_LANE_SHIPMENTS = 10
 
 # Tukey's fence: an outlier exceeds the upper quartile by this many interquartile ranges.
 FENCE = 1.5
 
+# A parcel is slow once it has been under way longer than this percentage of recent arrivals.
+USUAL_TRANSIT_PERCENT = 90
+
+
+def _on_lanes(
+    orders: DataFrame, items: DataFrame, sellers: DataFrame, customers: DataFrame, **facts: Column
+) -> DataFrame:
+    """Each order and seller with its lane and these ``facts`` about the order."""
+    addressed = orders.withColumns(facts).join(customers, "customer_id", "left")
+    shipped = shipments(addressed.select("order_id", "customer_state", *facts), items)
+    return shipped.join(sellers, "seller_id", "left").select("order_id", "seller_id", *LANE, *facts)
+
 
 def lane_shipments(
     orders: DataFrame, items: DataFrame, sellers: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Each delivered order and seller with its lane, its days under way and whether it was late."""
-    timed = (
-        delivered(orders, PURCHASED, ARRIVED)
-        .withColumns({"dlv_time": delivery_days(), "is_late": arrived_late()})
-        .join(customers, "customer_id", "left")
-        .select("order_id", "customer_state", "dlv_time", "is_late")
+    timed = delivered(orders, PURCHASED, ARRIVED)
+    return _on_lanes(
+        timed, items, sellers, customers, dlv_time=delivery_days(), is_late=arrived_late()
     )
-    routed = shipments(timed, items).join(sellers, "seller_id", "left")
-    return routed.select("order_id", "seller_id", *LANE, "dlv_time", "is_late")
 
 
 def shipping_lane_performance(routed: DataFrame) -> DataFrame:
@@ -63,3 +74,37 @@ def slow_delivery_outliers(routed: DataFrame) -> DataFrame:
     )
     fence = F.col("q3_days") + FENCE * (F.col("q3_days") - F.col("q1_days"))
     return join_groups(routed, quartiles, LANE).where(F.col("dlv_time") > fence)
+
+
+def slow_transit_warnings(
+    orders: DataFrame,
+    items: DataFrame,
+    sellers: DataFrame,
+    customers: DataFrame,
+    cutoff: date,
+    record_days: int,
+) -> DataFrame:
+    """The parcels that are not overdue yet, but have been with the carrier for unusually long.
+
+    ``usual_days`` is what nine in ten parcels needed that arrived on the same lane in the last
+    ``record_days``. Nothing that happened after ``cutoff`` is used.
+    """
+    arrived = as_known(ARRIVED, cutoff)
+    days_in_transit = days_between(HANDED_OVER, F.coalesce(F.to_date(arrived), F.lit(cutoff)))
+    is_recent = within_days(ARRIVED, cutoff - timedelta(days=record_days - 1), cutoff)
+    is_awaited = arrived.isNull() & (F.col(PROMISED) >= midnight(cutoff))
+    carried = orders.where(is_live(cutoff) & (days_in_transit >= 0) & (is_recent | is_awaited))
+    facts = {
+        "days_in_transit": days_in_transit,
+        "days_left": F.when(is_awaited, days_between(F.lit(cutoff), PROMISED)),
+    }
+    parcels = materialize(_on_lanes(carried, items, sellers, customers, **facts))
+    has_arrived = F.col("days_left").isNull()
+    usual = (
+        day_distribution(parcels.where(has_arrived), LANE, "days_in_transit")
+        .where(F.col("group_size") >= MIN_LANE_SHIPMENTS)
+        .groupBy(*LANE)
+        .agg(quantile("days_in_transit", USUAL_TRANSIT_PERCENT).alias("usual_days"))
+    )
+    judged = join_groups(parcels.where(~has_arrived), usual, LANE)
+    return judged.where(F.col("days_in_transit") > F.col("usual_days"))

@@ -31,6 +31,9 @@ _INNERMOST_RING = 1e-7
 _MAX_GRIDS = 25
 _MAX_STEPS = 1000
 
+# Keeps a cell right under the centre from pulling infinitely hard.
+_LEAST_DISTANCE = 1e-15
+
 
 def zip_median_centres(points: DataFrame) -> DataFrame:
     """Each prefix's number of points, their geometric median and their mean distance from it."""
@@ -83,33 +86,51 @@ def _improve(points: DataFrame) -> DataFrame:
 
 
 def _median_of_cells(cells: Column) -> Column:
-    """Where the median of (weight, north, east, variance) cells lies, and whether it is proven."""
+    """Where the median of (weight, north, east, variance) cells lies, and whether it is proven.
+
+    Places are complex numbers, and an ``offset`` leads from the current centre to each cell. The
+    helpers are nested so that they travel with the task, and executors need not have this package.
+    """
+
+    def pulls(weight: np.ndarray, offset: np.ndarray) -> tuple[int, np.ndarray]:
+        """The nearest cell, and each other cell's weight divided by its distance."""
+        distance = np.abs(offset)
+        nearest, pull = distance.argmin(), weight / np.maximum(distance, _LEAST_DISTANCE)
+        pull[nearest] = 0.0
+        return nearest, pull
+
+    def least_possible(weight: np.ndarray, offset: np.ndarray) -> float:
+        """A mean distance that no centre can beat.
+
+        Any vectors no longer than 1 that cancel out give such a bound. Each cell takes its own
+        direction, the nearest opposes their force, and what remains is taken off all evenly.
+        """
+        nearest, pull = pulls(weight, offset)
+        force = pull @ offset
+        opposed = force * weight[nearest] / max(abs(force), weight[nearest])
+        remaining = force - opposed
+        loss = opposed.conjugate() * offset[nearest] + remaining.conjugate() * (weight @ offset)
+        return (pull @ np.abs(offset) ** 2 - loss.real) / (1 + abs(remaining))
+
+    def step(weight: np.ndarray, offset: np.ndarray) -> complex:
+        """Weiszfeld's step, but exact for the nearest cell, so that it can land right on it."""
+        nearest, pull = pulls(weight, offset)
+        tug = pull @ (offset - offset[nearest])
+        if abs(tug) <= weight[nearest]:
+            return offset[nearest]
+        return offset[nearest] + tug * (1 - weight[nearest] / abs(tug)) / pull.sum()
 
     def solve(flat: np.ndarray) -> tuple[float, float, bool]:
-        weight, north, east, variance = flat.reshape(-1, 4).T
-        weight, place, centre = weight / weight.sum(), north + 1j * east, 0j
+        count, north, east, variance = flat.reshape(-1, 4).T
+        weight, place, centre = count / count.sum(), north + 1j * east, 0j
         for _ in range(_MAX_STEPS):
             offset = place - centre
-            distance = np.abs(offset)
-            nearest = distance.argmin()
-            pull = weight / np.maximum(distance, 1e-15)
-            pull[nearest] = 0.0
-            force = pull @ offset
-            # Unit vectors that cancel out give a lower bound. The nearest cell's is free to
-            # oppose the others, and whatever force remains is taken off all of them evenly.
-            held = force * weight[nearest] / max(abs(force), weight[nearest])
-            spare = force - held
-            work = held.conjugate() * offset[nearest] + spare.conjugate() * (weight @ offset)
-            lower = (pull @ distance**2 - work.real) / (1 + abs(spare))
+            lower = least_possible(weight, offset)
             allowed = lower * RELATIVE_TOLERANCE + ABSOLUTE_TOLERANCE
-            if weight @ distance <= lower + allowed / 2:
-                upper = weight @ np.sqrt(distance**2 + variance)
+            if weight @ np.abs(offset) <= lower + allowed / 2:
+                upper = weight @ np.sqrt(np.abs(offset) ** 2 + variance)
                 return centre.real, centre.imag, upper <= lower + allowed
-            # Weiszfeld's step, but exact for the nearest cell, so that it can land right on it.
-            tug = force - pull.sum() * offset[nearest]
-            centre = place[nearest]
-            if abs(tug) > weight[nearest]:
-                centre += tug * (1 - weight[nearest] / abs(tug)) / pull.sum()
+            centre += step(weight, offset)
         return centre.real, centre.imag, False
 
     @F.pandas_udf("north double, east double, is_proven boolean")

@@ -130,7 +130,9 @@ def _levels(
 ) -> list[DataFrame]:
     """The occupied cells of each size, with their parent, enclosing box and total weight."""
     nesting = [
-        F.struct(F.lit(size).alias("degrees"), _cell(above).alias("parent"), _cell(size).alias("cell"))
+        F.struct(
+            F.lit(size).alias("degrees"), _cell(above).alias("parent"), _cell(size).alias("cell")
+        )
         for above, size in zip((None, *cell_degrees), cell_degrees)
     ]
     cells = materialize(

@@ -1,4 +1,4 @@
-"""Who and what sells most, by confirmed revenue."""
+"""Who and what sells most, and at what price, among confirmed sales."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,3 +64,33 @@ def seller_product_abc(orders: DataFrame, items: DataFrame) -> DataFrame:
         .otherwise("C")
         .alias("abc_class"),
     )
+
+
+def seller_price_position(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """A seller's mean price for a product beside that of its other sellers in the same month.
+
+    The others' figures are the product's totals less the seller's own, so sellers are never
+    paired. Units without a positive price are left out, and so are products with one seller.
+    """
+    market = ["refym", "product_id"]
+    offers = materialize(
+        confirmed_items(orders, items.where(F.col("price") > 0))
+        .groupBy(month_key(PURCHASED).alias("refym"), "product_id", "seller_id")
+        .agg(F.count("*").alias("n_units"), F.sum("price").alias("amount"))
+    )
+    markets = offers.groupBy(*market).agg(
+        (F.count("*") - 1).alias("n_rivals"),
+        F.sum("n_units").alias("all_units"),
+        F.sum("amount").alias("all_amount"),
+    )
+    own = ratio("amount", "n_units")
+    rivals = ratio(F.col("all_amount") - F.col("amount"), F.col("all_units") - F.col("n_units"))
+    return join_groups(offers, markets.where(F.col("n_rivals") > 0), market).select(
+        *market,
+        "seller_id",
+        "n_units",
+        own.alias("mean_price"),
+        "n_rivals",
+        rivals.alias("rival_price"),
+        (own / rivals).alias("price_ratio"),
+    )

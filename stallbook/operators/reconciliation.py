@@ -5,14 +5,26 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.columns import PURCHASED
-from stallbook.functions.calendar import month_key, within_days
-from stallbook.functions.money import or_zero, total
-from stallbook.functions.status import is_delivered
-from stallbook.operators.changes import SEQUENCE
+from stallbook.columns import CUSTOMER_ZIP, PURCHASED, SELLER_ZIP
+from stallbook.functions.calendar import midnight, month_key, within_days
+from stallbook.functions.money import or_zero, ratio, total
+from stallbook.functions.status import delivery_days, is_delivered
+from stallbook.operators.changes import SEQUENCE, latest_updates
+from stallbook.operators.delivery import seller_to_customer_km
+from stallbook.operators.geolocation import (
+    CityRule,
+    city_totals,
+    settle_cities,
+    with_party_locations,
+)
 from stallbook.operators.keyed import last_by
-from stallbook.operators.orders import shipments
+from stallbook.operators.orders import delivered, shipments
 from stallbook.period import LEGACY_OPENING_DAY, ONE_DAY, ReportingPeriod, month_end
+from stallbook.sources.schemas import ORDER_COLUMNS
+from stallbook.sources.scratch import materialize
+
+# Distances that differ by no more than this count as the same.
+SAME_WITHIN_KM = 1.0
 
 
 def month_close_restatement(
@@ -99,3 +111,61 @@ def legacy_boundary_impact(orders: DataFrame, items: DataFrame, month: date) ->
             F.when(is_delivered(), "null_amount").otherwise("lost").alias("effect"),
         )
     )
+
+
+def city_rule_impact(
+    orders: DataFrame, items: DataFrame, sellers: DataFrame, customers: DataFrame, points: DataFrame
+) -> DataFrame:
+    """The seller months whose distances depend on how prefixes are settled on a city.
+
+    ``n_changed`` counts the delivered items whose distance differs between the two rules, or is
+    known under just one. Mean distance and days per km are given under both.
+    """
+    totals = materialize(city_totals(points))
+    trips = (
+        delivered(orders)
+        .withColumns({"refym": month_key(PURCHASED), "days": delivery_days()})
+        .join(customers, "customer_id", "left")
+        .join(items, "order_id")
+        .join(sellers, "seller_id")
+        .select("refym", "seller_id", "days", CUSTOMER_ZIP, SELLER_ZIP)
+    )
+    for rule in CityRule:
+        located = with_party_locations(trips, materialize(settle_cities(totals, rule)))
+        trips = located.select(*trips.columns, seller_to_customer_km().alias(f"{rule}_km"))
+    first, modal = F.col("first_km"), F.col("modal_km")
+    differs = (first.isNull() != modal.isNull()) | (F.abs(first - modal) > SAME_WITHIN_KM)
+    return (
+        trips.groupBy("refym", "seller_id")
+        .agg(
+            F.count("*").alias("n_items"),
+            F.count_if(differs).alias("n_changed"),
+            *(F.avg(f"{rule}_km").alias(f"{rule}_mean_km") for rule in CityRule),
+            *(F.avg(ratio("days", f"{rule}_km")).alias(f"{rule}_days_per_km") for rule in CityRule),
+        )
+        .where(F.col("n_changed") > 0)
+    )
+
+
+def export_feed_differences(orders: DataFrame, updates: DataFrame, export_day: date) -> DataFrame:
+    """One row per order and column in which the export and the change feed disagree.
+
+    The feed is taken as it stood when ``export_day`` began. A difference means that an update was
+    lost or that the export lags. An order that the export lacks differs in order_id alone.
+    """
+    fed = latest_updates(updates.where(F.col("changed_at") < midnight(export_day)))
+    both = fed.alias("feed").join(
+        orders.alias("export"), F.col("feed.order_id") == F.col("export.order_id"), "left"
+    )
+    values = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(f"export.{name}").cast("string").alias("in_export"),
+            F.col(f"feed.{name}").cast("string").alias("in_feed"),
+        )
+        for name in ORDER_COLUMNS
+    ]
+    is_exported = F.col("export.order_id").isNotNull()
+    compared = F.when(is_exported, F.array(*values)).otherwise(F.array(values[0]))
+    pairs = both.select("feed.order_id", "update_id", F.inline(compared))
+    return pairs.where(~F.col("in_export").eqNullSafe(F.col("in_feed")))

@@ -71,11 +71,8 @@ def approx_rolling_customers(orders: DataFrame, customers: DataFrame) -> DataFra
 
 def approx_delivery_percentiles(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each seller's median and tail seconds from purchase to arrival."""
-    timed = (
-        delivered(orders)
-        .where(F.col(ARRIVED) >= F.col(PURCHASED))
-        .select("order_id", F.floor(seconds_between(PURCHASED, ARRIVED)).cast("long").alias("seconds"))
-    )
+    seconds = F.floor(seconds_between(PURCHASED, ARRIVED)).cast("long").alias("seconds")
+    timed = delivered(orders).where(F.col(ARRIVED) >= F.col(PURCHASED)).select("order_id", seconds)
     estimates = F.percentile_approx("seconds", [p / 100 for p in PERCENTILES], PERCENTILE_ACCURACY)
     return (
         shipments(timed, items)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.money import amounts_as_doubles
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod
+from stallbook.plans.ingestion import load_source_folder
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
 
@@ -39,15 +40,19 @@ def run_sql(
     *,
     statement: str,
     stored_in: str | None = None,
+    all_files: bool = False,
     cutoff_day: str = DEFAULT_CUTOFF_DAY,
     start_month: str = DEFAULT_START_MONTH,
 ) -> DataFrame:
     """Run Spark SQL over the source tables, with the dates :period_start and :cutoff_day bound.
 
-    The dates are passed as parameters and never pasted into the statement. Given the output folder
-    of other jobs as ``stored_in``, the statement can name their tables too.
+    The dates are passed as parameters and never pasted into the statement. The statement can also
+    name the tables that jobs have stored in the folder ``stored_in`` and, with ``all_files``, any
+    CSV file in the source folder.
     """
     period = ReportingPeriod.parse(cutoff_day, start_month)
+    if all_files:
+        load_source_folder(spark, source_dir)
     Sources(spark, source_dir).register_views()
     if stored_in:
         Outputs(spark, stored_in).register_views()

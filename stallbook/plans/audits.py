@@ -6,7 +6,13 @@ from stallbook.functions.money import amounts_as_doubles
 from stallbook.operators import audits, reconciliation
 from stallbook.operators.categories import products_with_category
 from stallbook.operators.geolocation import zip_centroids
-from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod, parse_month
+from stallbook.period import (
+    DEFAULT_CUTOFF_DAY,
+    DEFAULT_START_MONTH,
+    ReportingPeriod,
+    parse_day,
+    parse_month,
+)
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import materialize
@@ -97,3 +103,20 @@ def legacy_boundary_impact(
     return amounts_as_doubles(
         reconciliation.legacy_boundary_impact(sources.orders, sources.items, month)
     )
+
+
+def city_rule_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how each seller's distances would change if prefixes took their most frequent city."""
+    sources = Sources(spark, source_dir)
+    return reconciliation.city_rule_impact(
+        sources.orders, sources.items, sources.sellers, sources.customers, sources.points
+    )
+
+
+def export_feed_differences(
+    spark: SparkSession, source_dir: str, *, export_day: str = "20180918"
+) -> DataFrame:
+    """Find where the order export and the change feed disagree, which points to lost updates."""
+    day = parse_day(export_day)
+    sources = Sources(spark, source_dir)
+    return reconciliation.export_feed_differences(sources.orders, sources.updates, day)

@@ -92,6 +92,13 @@ def delivery_by_distance_band(
     return delivery.delivery_by_distance_band(deliveries_of(sources, sources.orders), band_km)
 
 
+def delivery_time_curve(
+    spark: SparkSession, source_dir: str, *, cutoff_day: str = DEFAULT_CUTOFF_DAY
+) -> DataFrame:
+    """Show how fast each month's orders arrive, allowing for those that are still under way."""
+    return fulfilment.delivery_time_curve(Sources(spark, source_dir).orders, parse_day(cutoff_day))
+
+
 def _lane_shipments(sources: Sources) -> DataFrame:
     return lanes.lane_shipments(sources.orders, sources.items, sources.sellers, sources.customers)
 

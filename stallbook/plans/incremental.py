@@ -41,7 +41,7 @@ def orders_upsert(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def merge_orders(table: StoredTable, updates: DataFrame) -> None:
-    """Merge a batch of updates. Batches may repeat and come in any order: the newest update wins."""
+    """Merge a batch of updates. Batches may repeat and come in any order: the newest wins."""
     stored = table.read()
     with staged(table.spark, _with_month(changes.latest_updates(updates))) as latest:
         affected = stored.join(latest, "order_id", "left_semi")

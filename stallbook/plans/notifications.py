@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.money import amounts_as_doubles
-from stallbook.operators import alerts, dashboard
+from stallbook.operators import alerts, dashboard, lanes
 from stallbook.operators.geolocation import prefix_locations
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod, parse_day
 from stallbook.plans.delivery import DELIVERY_SOURCES
@@ -29,6 +29,39 @@ def delivery_issue_alerts(
     return table.write(alerts.delivery_issue_alerts(sources.orders, sources.items, cutoff))
 
 
+def deadline_reminders(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff_day: str = DEFAULT_CUTOFF_DAY,
+    notice_days: int = 3,
+) -> DataFrame:
+    """Store the day's list of handovers and deliveries that fall due soon and can still be met."""
+    cutoff = parse_day(cutoff_day)
+    sources = Sources(spark, source_dir)
+    due = alerts.deadline_reminders(sources.orders, sources.items, cutoff, notice_days)
+    table = Outputs(spark, output_dir).table(f"deadline_reminders/{cutoff}")
+    return amounts_as_doubles(table.write(due))
+
+
+def slow_transit_warnings(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff_day: str = DEFAULT_CUTOFF_DAY,
+    record_days: int = 365,
+) -> DataFrame:
+    """Store the day's list of parcels that seem stuck with the carrier but aren't overdue yet."""
+    cutoff = parse_day(cutoff_day)
+    sources = Sources(spark, source_dir)
+    slow = lanes.slow_transit_warnings(
+        sources.orders, sources.items, sources.sellers, sources.customers, cutoff, record_days
+    )
+    return Outputs(spark, output_dir).table(f"slow_transit_warnings/{cutoff}").write(slow)
+
+
 def seller_alert_digest(
     spark: SparkSession,
     source_dir: str,

@@ -172,6 +172,12 @@ def seller_product_abc(spark: SparkSession, source_dir: str) -> DataFrame:
     return amounts_as_doubles(rankings.seller_product_abc(sources.orders, sources.items))
 
 
+def seller_price_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set each seller's monthly prices beside what others charge for the same products."""
+    sources = Sources(spark, source_dir)
+    return rankings.seller_price_position(sources.orders, sources.items)
+
+
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the pairs of products that keep being ordered together, for bundles."""
     return baskets.products_bought_together(Sources(spark, source_dir).items)

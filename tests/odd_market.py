@@ -130,10 +130,14 @@ def _order(dice: _Dice, order_id: str) -> tuple:
     times = [dice.maybe(dice.after(bought, *span)) for span in spans]
     if dice.random() < 0.02:
         times[3] = dice.after(bought, 80, 120)
+    if dice.random() < 0.03:
+        times[3:] = [None, dice.after(bought, 60, 600)]
     return (order_id, dice.maybe(f"c-{order_id}"), dice.maybe(dice.choice(STATUSES)), *times)
 
 
-def _items(dice: _Dice, orders: list[tuple], products: list[str], sellers: list[str]) -> list[tuple]:
+def _items(
+    dice: _Dice, orders: list[tuple], products: list[str], sellers: list[str]
+) -> list[tuple]:
     rows = []
     for place, (order_id, _, _, bought, *_) in enumerate(orders):
         for number in range(1, 1 + (70 if place % 150 == 9 else dice.choice([0, 1, 1, 2, 2, 4]))):
@@ -161,8 +165,13 @@ def _points(dice: _Dice, prefixes: list[str]) -> list[tuple]:
         city = dice.choice(CITIES) if prefix in prefixes[:12] else town
         row = tuple(map(dice.maybe, (prefix, lat, lng, city, dice.choice(["SP"] * 5 + STATES))))
         rows += [row] * dice.choice([1, 1, 1, 2])
-    not_finite = [(prefixes[20], math.nan, 1.0, "!", "SP"), (prefixes[21], 1.0, math.inf, "!", "SP")]
-    return rows + not_finite + [(prefixes[22], None, 1.0, "!", "SP"), ("99999", 1.0, 1.0, None, "SP")]
+    return [
+        *rows,
+        (prefixes[20], math.nan, 1.0, "!", "SP"),
+        (prefixes[21], 1.0, math.inf, "!", "SP"),
+        (prefixes[22], None, 1.0, "!", "SP"),
+        ("99999", 1.0, 1.0, None, "SP"),
+    ]
 
 
 def _updates(dice: _Dice, orders: list[tuple]) -> list[tuple]:
@@ -172,7 +181,7 @@ def _updates(dice: _Dice, orders: list[tuple]) -> list[tuple]:
         state = list(exported if dice.random() < 0.8 else _order(dice, exported[0]))
         state[2] = dice.maybe(dice.choice(STATUSES[9:]))
         # Whole days make for changes at the same time and for silences of exactly one week.
-        changed = datetime(2018, 10, 1, 0, 30) + timedelta(days=dice.randrange(40))
+        changed = datetime(2018, 10, 1, 0, 30) + timedelta(days=dice.randrange(-20, 40))
         changed += timedelta(seconds=dice.choice([0, 0, 0.5, 4000]))
         lag = timedelta(seconds=dice.choice([1, 3600, 3600.9, 3601, 900000, -0.5]))
         rows += [(update_id, *state, changed, changed + lag)] * dice.choice([1, 1, 1, 2])
@@ -194,8 +203,8 @@ def _landing(dice: _Dice, tables: dict[str, list[tuple]]) -> list[tuple]:
 
     lines = []
     for table in ("shop_orders", "order_items", "shop_customers", "geolocation"):
-        paths = [f"in/a/{table}.csv", f"in/a/again/{table}_dataset_2.csv", f"in/B/{table}_dataset.csv"]
-        for place, path in enumerate(paths):
+        for place, name in enumerate(["a/{}", "a/again/{}_dataset_2", "B/{}_dataset"]):
+            path = f"in/{name.format(table)}.csv"
             body = [line(row, place == 1) for row in dice.choices(tables[table], k=300)]
             body += ["", "\r", "\r\r", None, header(table), header(table) + "\r"]
             dice.shuffle(body)
@@ -205,7 +214,9 @@ def _landing(dice: _Dice, tables: dict[str, list[tuple]]) -> list[tuple]:
         *file_lines("in/sellers.csv", header("sellers") + "\r"),
         *file_lines("in/shop_orders.csv.bak", header("shop_orders"), "x"),
         *file_lines("in/shop_orders.csv/NOTES.CSV", "x", "y"),
-        *file_lines("in/odd name.v2.csv.csv", 'a,,"b,c",a,A', "1,2.5,2018-01-01 00:00:00,x,", "-0,1,,,"),
+        *file_lines(
+            "in/odd name.v2.csv.csv", 'a,,"b,c",a,A', "1,2.5,2018-01-01 00:00:00,x,", "-0,1,,,"
+        ),
         *file_lines("in/misquoted.csv", 'a,"b', "1,2"),
         *file_lines("in/headless.csv", None, "1,2"),
         *file_lines("in/z/headless.csv", "a,b_zip_code_prefix", "1" * 19 + ",2"),

@@ -1,11 +1,11 @@
-"""The row count audit catches a lookup table whose key repeats."""
+"""The audits catch a lookup table whose key repeats, and an export at odds with the feed."""
 
 import pytest
 
 from stallbook.operators.audits import RowCountError
-from stallbook.plans.audits import join_row_count_audit
+from stallbook.plans.audits import export_feed_differences, join_row_count_audit
 from stallbook.sources.outputs import Outputs
-from tests.builders import item, order, point
+from tests.builders import item, order, point, update
 
 
 def test_repeated_keys_fail_the_audit_and_the_stored_counts_show_where(spark, market, output_dir):
@@ -30,3 +30,19 @@ def test_repeated_keys_fail_the_audit_and_the_stored_counts_show_where(spark, ma
         "customer_geo": (7, 5),
         "seller_geo": (7, 1),
     }
+
+
+def test_export_is_compared_with_the_feed_as_it_stood_then(spark, market):
+    source_dir = market(
+        shop_orders=[order("agrees", status="shipped"), order("lost update"), order("not in feed")],
+        order_updates=[
+            update(1, order("agrees", status="shipped"), "2018-09-17 23:59:59"),
+            update(2, order("agrees"), "2018-09-18"),
+            update(3, order("lost update", status=None), "2018-09-01"),
+            update(4, order("not exported"), "2018-09-01"),
+        ],
+    )
+    assert sorted(export_feed_differences(spark, source_dir).collect()) == [
+        ("lost update", 3, "order_status", "delivered", None),
+        ("not exported", 4, "order_id", None, "not exported"),
+    ]

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from stallbook.cli import build_parser, main
@@ -17,6 +19,11 @@ def test_help_lists_every_job():
     assert set(JOBS) <= set(build_parser().format_help().split())
 
 
+def test_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 @pytest.mark.parametrize("name", ["seller_monthly_sales", "state_monthly_sales"])
 def test_options_reach_the_job_and_its_result_is_stored(spark, source_dir, output_dir, name):
     period = ["--cutoff-day", "20190110", "--start-month", "201901"]

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from stallbook.functions.geo import great_circle_km
-from stallbook.plans import delivery, notifications
+from stallbook.plans import audits, delivery, notifications
 from stallbook.sources.outputs import Outputs
 from tests.builders import add_file, item, order, point
 from tests.comparison import assert_same_rows
@@ -74,6 +74,56 @@ def test_zero_divisors_drop_out_of_the_means(spark, one_seller, city_rule, km):
     assert (row.dlv_time_km, row.dlv_time_fv, row.cnt_ord) == pytest.approx((7 / km, 3.5, 2))
 
 
+def test_city_rule_impact_gives_the_distances_under_both_rules(spark, one_seller):
+    (row,) = audits.city_rule_impact(spark, one_seller).collect()
+    assert (row.n_items, row.n_changed) == (2, 1)
+    assert (row.first_mean_km, row.modal_mean_km) == pytest.approx((111.19508 / 2, 111.19508))
+
+
+def test_orders_under_way_hold_the_delivery_curve_down(spark, market):
+    source_dir = market(
+        shop_orders=[
+            order("quick", "2018-08-01", arrived="2018-08-03"),
+            order("slow", "2018-08-01", arrived="2018-08-21"),
+            order("awaited for 3 days", "2018-08-31", "shipped"),
+            order("arrives after the cut-off", "2018-08-01", arrived="2018-09-04"),
+            order("lost", "2018-08-01", "canceled"),
+            order("undated", "2018-08-01"),
+        ]
+    )
+    assert_same_rows(
+        delivery.delivery_time_curve(spark, source_dir).collect(),
+        [("201808", 2, 4, 1, 0.25), ("201808", 20, 2, 1, 0.625)],
+    )
+
+
+def test_reminders_name_only_deadlines_that_are_near_and_still_open(spark, market):
+    orders = [
+        order("waiting", promised="2018-09-06"),
+        order("handed over", handed_over="2018-09-02", promised="2018-09-07"),
+        order("arrived", arrived="2018-09-03 23:00", promised="2018-09-04"),
+        order("overdue", handed_over="2018-09-01", promised="2018-09-02"),
+    ]
+    items = [item(row[0], limit="2018-09-03 18:00") for row in orders]
+    due = notifications.deadline_reminders(spark, market(shop_orders=orders, order_items=items))
+    assert_same_rows(
+        due.select("order_id", "deadline", "days_left").collect(),
+        [("waiting", "handover", 0), ("waiting", "delivery", 3)],
+    )
+
+
+def test_parcel_is_slow_once_it_outlasts_nine_in_ten_on_its_lane(spark, market):
+    orders = [
+        *(order(str(n), handed_over="2018-07-31", arrived=f"2018-08-{n:02}") for n in range(1, 11)),
+        order("usual", handed_over="2018-08-25", promised="2018-09-10"),
+        order("slow", handed_over="2018-08-24", arrived="2018-09-04", promised="2018-09-10"),
+        order("overdue", handed_over="2018-08-01", promised="2018-09-02"),
+    ]
+    source_dir = market(shop_orders=orders, order_items=[item(row[0]) for row in orders])
+    warnings = notifications.slow_transit_warnings(spark, source_dir)
+    assert warnings.collect() == [("slow", "s", None, None, 10, 7, 9)]
+
+
 def test_backlog_follows_the_oldest_waiting_order(spark, market):
     source_dir = market(
         shop_orders=[

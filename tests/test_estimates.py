@@ -83,7 +83,7 @@ def test_delivery_percentiles(spark, source_dir):
 @pytest.mark.parametrize("partitions", [1, 300])
 def test_best_sellers_among_far_more_products_than_the_sketch_tracks(spark, partitions):
     total, place = 600_000, F.col("id")
-    # The first third holds products of 1, 3, 5, ... units; every later unit is a product of its own.
+    # The first third holds products of 1, 3, 5, ... units; each later product has one unit.
     product = F.when(place < total / 3, F.floor(F.sqrt(place))).otherwise(place).cast("string")
     items = spark.range(total, numPartitions=partitions).select(product.alias("product_id"))
     exact = dict(items.groupBy("product_id").count().where("count > 1").collect())

@@ -19,7 +19,8 @@ from tests.comparison import assert_same_rows
 def _km(a: tuple[float, float], b: tuple[float, float]) -> float:
     lat_a, lng_a, lat_b, lng_b = map(math.radians, (*a, *b))
     north, east = math.sin((lat_b - lat_a) / 2), math.sin((lng_b - lng_a) / 2)
-    return 2 * 6371.0088 * math.asin(math.sqrt(north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2))
+    haversine = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
+    return 2 * 6371.0088 * math.asin(math.sqrt(haversine))
 
 
 def _scatter(dice: random.Random, count: int) -> list[tuple[float, float]]:
@@ -141,7 +142,8 @@ def test_median_centres_are_within_a_thousandth_of_the_best(spark, market):
         "strays": cloud(-23, -46, 0.01, 3000) + [(0.0, 0.0), (23.0, -46.0), (95.0, 0.0)] * 5,
         **{f"random {n}": cloud(0, 0, 10 ** dice.uniform(-5, 1), 3 + n) for n in range(15)},
     }
-    source_dir = market(geolocation=[point(p, None, *at) for p, each in shapes.items() for at in each])
+    rows = [point(prefix, None, *at) for prefix, each in shapes.items() for at in each]
+    source_dir = market(geolocation=rows)
     usable = valid_points(Sources(spark, source_dir).points).toPandas().groupby("zip_prefix")
     centres = geography.zip_median_centres(spark, source_dir).collect()
     assert sorted(row.zip_prefix for row in centres) == sorted(shapes)

@@ -52,7 +52,8 @@ def test_refresh_writes_nothing_if_parameters_or_sources_are_wrong(spark, market
     source_dir = market()
     with pytest.raises(PeriodError):
         full_refresh(spark, source_dir, output_dir, cutoff_day="20180931")
-    pq.write_table(pa.table({"seller_id": ["s"]}), f"{source_dir}/sellers.parquet/part-0000.parquet")
+    only_ids = pa.table({"seller_id": ["s"]})
+    pq.write_table(only_ids, f"{source_dir}/sellers.parquet/part-0000.parquet")
     with pytest.raises(SourceError, match="seller_city"):
         full_refresh(spark, source_dir, output_dir)
     assert not Path(output_dir).exists()
@@ -111,5 +112,6 @@ def test_merge_survives_a_stop_and_rewrites_only_touched_months(
 @pytest.mark.parametrize("name", [name for name, _ in MERGES])
 def test_later_merge_undoes_what_an_earlier_one_stored(spark, changing_market, output_dir, name):
     JOBS[name](spark, changing_market, output_dir)
-    add_file(changing_market, "order_updates", [update(5, order("mar", "2018-05-15"), "2018-10-03")])
+    moved_again = update(5, order("mar", "2018-05-15"), "2018-10-03")
+    add_file(changing_market, "order_updates", [moved_again])
     assert_as_specified(JOBS[name](spark, changing_market, output_dir), name, changing_market)

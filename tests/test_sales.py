@@ -92,6 +92,30 @@ def test_every_level_of_the_cube_adds_up_to_the_ledger(spark, small_dir):
     assert_same_rows(levels.collect(), [(level, total) for level in range(8)])
 
 
+def test_prices_are_compared_with_the_other_sellers_alone(spark, market):
+    prices = [("a", "10"), ("a", "20"), ("a", None), ("b", "30"), ("c", "60"), ("gift", "0")]
+    items = [item("o", n, seller=seller, price=price) for n, (seller, price) in enumerate(prices)]
+    source_dir = market(shop_orders=[order("o")], order_items=[*items, item("o", 9, "unrivalled")])
+    assert_same_rows(
+        sales.seller_price_position(spark, source_dir).drop("refym", "product_id").collect(),
+        [
+            ("a", 2, 15.0, 2, 45.0, 1 / 3),
+            ("b", 1, 30.0, 2, 30.0, 1.0),
+            ("c", 1, 60.0, 2, 20.0, 3.0),
+        ],
+    )
+
+
+def test_sql_sees_the_stored_outputs(spark, market, output_dir):
+    source_dir = market(shop_orders=[order("o")], order_items=[item("o")])
+    sales.seller_monthly_sales(spark, source_dir, output_dir)
+    statement = "SELECT price, amt_2 FROM seller_monthly_sales JOIN purchase_ledger USING (refym)"
+    found = analyst.run_sql(
+        spark.newSession(), source_dir, statement=statement, stored_in=output_dir
+    )
+    assert found.collect() == [(10, 11)]
+
+
 def test_sql_sees_the_sources_in_any_case_and_gets_the_dates_as_parameters(spark, market):
     source_dir = market(shop_orders=[order("in", "2019-02-10 23:00"), order("out", "2019-02-11")])
     found = analyst.run_sql(

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook import streaming
 from stallbook.operators.keyed import join_groups
 from stallbook.operators.ordered import OrderedGroups
 from stallbook.operators.orders import shipments
 from stallbook.period import ReportingPeriod
-from stallbook.plans import delivery, sales
+from stallbook.plans import delivery, layout, refresh, sales
 from stallbook.sources.catalog import Sources
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_as_specified, assert_same_rows
 
 
 @pytest.fixture
@@ -39,7 +40,8 @@ def skewed(spark, configure, as_if_large) -> DataFrame:
         }
     )
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 500)
-    return spark.range(30_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("n"))
+    rows = spark.range(30_000, numPartitions=8)
+    return rows.select(key.alias("key"), F.xxhash64("id").alias("n"))
 
 
 def test_join_to_an_aggregate_splits_the_hot_key(skewed, plan_of):
@@ -53,6 +55,7 @@ def test_shipments_split_a_hot_order(spark, skewed, plan_of):
         F.coalesce("key", F.lit(-1)).alias("order_id"),
         (F.col("n") % 3).alias("seller_id"),
         (F.col("n") % 100).alias("price"),
+        (F.col("n") % 10).alias("freight_value"),
         F.col("n").alias("shipping_limit_date"),
     )
     shipped = shipments(spark.range(-1, 500).toDF("order_id").repartition(3), items)
@@ -93,6 +96,17 @@ def test_shipments_shuffle_each_table_once(spark, small_dir, as_if_large, plan_o
     assert plan_of(shipments(sources.orders, sources.items)).count("Exchange") == 2
 
 
+def test_bucketed_sources_give_the_same_results_without_shuffling_items(
+    spark, small_dir, as_if_large, plan_of
+):
+    copied = layout.bucket_sources(spark, small_dir, database="bucketed", n_buckets=4)
+    assert dict(copied.collect())["bucketed.order_items"] == Sources(spark, small_dir).items.count()
+    sources = Sources(spark, "database:bucketed")
+    assert "Exchange" not in plan_of(shipments(sources.orders, sources.items))
+    for job in (refresh.full_refresh, streaming.stream_seller_monthly_sales):
+        assert_as_specified(job(spark, "database:bucketed"), job.__name__, small_dir)
+
+
 def test_delivery_table_needs_neither_python_nor_forced_broadcasts(
     spark, small_dir, as_if_large, plan_of
 ):

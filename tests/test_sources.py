@@ -2,12 +2,13 @@
 
 import csv
 from datetime import datetime
+from itertools import chain
 from pathlib import Path
 
 import pytest
 
 from stallbook.jobs import JOBS
-from stallbook.plans import ingestion
+from stallbook.plans import analyst, ingestion
 from stallbook.sources.catalog import SourceError, Sources
 from stallbook.sources.landing import read_lines
 from stallbook.sources.outputs import Outputs
@@ -84,10 +85,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configu
         _write(tmp_path, name, "".join(f"{line}\n" for line in lines))
     _write(tmp_path, "notes.txt", "skipped\n")
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
-    assert_same_rows(
-        read_lines(spark, str(tmp_path)).collect(),
-        [row for name, each in files.items() for row in file_lines(f"file:{tmp_path}/{name}", *each)],
-    )
+    expected = [file_lines(f"file:{tmp_path}/{name}", *lines) for name, lines in files.items()]
+    assert_same_rows(read_lines(spark, str(tmp_path)).collect(), chain(*expected))
 
 
 def test_landing_folder_becomes_typed_views(spark, tmp_path):
@@ -102,6 +101,13 @@ def test_landing_folder_becomes_typed_views(spark, tmp_path):
     )
 
 
+def test_sql_can_name_any_csv_file_of_the_folder(spark, tmp_path):
+    _write(tmp_path, "acme_reviews_dataset.csv", "order_id,score\no1,5\no2,2\n")
+    statement = "SELECT sum(score) FROM ACME_REVIEWS"
+    found = analyst.run_sql(spark, str(tmp_path), statement=statement, all_files=True)
+    assert found.collect() == [(7,)]
+
+
 def test_quarantine_gives_the_first_reason_and_counts_per_file(spark, market, output_dir):
     # These broken lines are made up for the test.
     verdicts = {

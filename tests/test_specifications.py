@@ -7,7 +7,8 @@ from stallbook.specification import is_specified
 from tests.comparison import assert_as_specified
 
 EXACT_JOBS = [name for name in JOBS if is_specified(name)]
-OTHER_JOBS = [name for name in JOBS if name not in EXACT_JOBS and name != "run_sql"]
+TOOLS = ["run_sql", "bucket_sources"]
+OTHER_JOBS = [name for name in JOBS if name not in EXACT_JOBS + TOOLS]
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from stallbook.sources.files import TemporaryFolder
@@ -43,6 +44,14 @@ def test_replacing_partitions_leaves_the_others_in_place(spark, output_dir):
     assert first.count() == 4
 
 
+def test_current_rows_are_plain_parquet_files(spark, output_dir):
+    table = Outputs(spark, output_dir).table("t")
+    table.write(spark.range(5))
+    table.write(spark.range(2))
+    (path,) = table.paths()
+    assert sorted(pq.read_table(path)["id"].to_pylist()) == [0, 1]
+
+
 def test_unfinished_write_is_never_read(spark, output_dir, stop_before_publishing):
     table = Outputs(spark, output_dir).table("t")
     with pytest.raises(FileNotFoundError):

@@ -41,9 +41,9 @@ def _forget_last_commit(output_dir: str) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(("name", "table", "last_output"), STREAMS)
+@pytest.mark.parametrize(("name", "table", "output"), STREAMS)
 def test_shuffled_batches_with_a_failure_and_a_replay(
-    spark, market, odd_dir, output_dir, stop_before_publishing, monkeypatch, name, table, last_output
+    spark, market, odd_dir, output_dir, stop_before_publishing, monkeypatch, name, table, output
 ):
     monkeypatch.setattr(batches, "COMPACT_AFTER", 3)
     tables = read_sources(odd_dir)
@@ -51,7 +51,7 @@ def test_shuffled_batches_with_a_failure_and_a_replay(
     source_dir = market(**{**tables, table: first})
     add_file(source_dir, table, second)
 
-    stop_before_publishing(last_output, after=1)
+    stop_before_publishing(output, after=1)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         JOBS[name](spark, source_dir, output_dir, files_per_batch=1)
     assert_as_specified(JOBS[name](spark, source_dir, output_dir), name, source_dir)
@@ -62,7 +62,8 @@ def test_shuffled_batches_with_a_failure_and_a_replay(
     assert_as_specified(JOBS[name](spark, source_dir, output_dir, files_per_batch=1), name, odd_dir)
 
 
-def test_handovers_match_whichever_stream_is_ahead(spark, market, odd_dir, output_dir):
+def test_handovers_match_whichever_stream_is_ahead(spark, market, odd_dir, output_dir, monkeypatch):
+    monkeypatch.setattr(streaming.alerts, "ITEMS_PER_BLOCK", 2)
     tables = read_sources(odd_dir)
     items, updates = (_shuffled_parts(tables[t], 2) for t in ("order_items", "order_updates"))
     source_dir = market(order_items=items[0], order_updates=updates[0])
@@ -97,7 +98,8 @@ def test_order_leaves_its_group_and_an_older_update_does_not_bring_it_back(
         change = update(update_id, order("o", status=status), "2018-08-01")
         add_file(source_dir, "order_updates", [change])
         summary = streaming.stream_seller_monthly_sales(spark, source_dir, output_dir)
-        assert summary.collect() == [("201807", "s", shown, 1, 10.0, 1.0)]
+        stored = Outputs(spark, output_dir).read("live_seller_sales")
+        assert summary.collect() == stored.collect() == [("201807", "s", shown, 1, 10.0, 1.0)]
 
 
 def test_landed_records_are_stored_once_under_their_view_name(spark, market, output_dir):
@@ -109,10 +111,29 @@ def test_landed_records_are_stored_once_under_their_view_name(spark, market, out
     streaming.stream_landing_files(spark, source_dir, output_dir)
     assert_same_rows(
         Outputs(spark, output_dir).read("landed_records").collect(),
-        [("a/x_dataset.csv", 2, "1", "x"), ("a/x_dataset.csv", 4, "1", "x"), ("y.csv", 2, "2", "y")],
+        [
+            ("a/x_dataset.csv", 2, "1", "x"),
+            ("a/x_dataset.csv", 4, "1", "x"),
+            ("y.csv", 2, "2", "y"),
+        ],
     )
 
 
+def test_files_are_loaded_as_they_land_in_a_folder(spark, tmp_path, output_dir, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
+    landing = tmp_path / "landing"
+    (landing / "drop").mkdir(parents=True)
+    (landing / "x.csv").write_text("".join(f"{n}\n" for n in range(1, 1001)))
+    (landing / "notes.txt").write_text("a\nb\n")
+    streaming.stream_landing_files(spark, str(landing), output_dir)
+    _forget_last_commit(output_dir)
+    (landing / "drop/x_dataset.csv").write_bytes(b"1\r\n\r\n3\r\n")
+    accounts = streaming.stream_landing_files(spark, str(landing), output_dir)
+    assert_same_rows(accounts.drop("file_path").collect(), [("x", 999, 1000), ("x", 1, 3)])
+    records = Outputs(spark, output_dir).read("landed_records").select("line_no", "record")
+    assert_same_rows(records.collect(), [(n, str(n)) for n in (*range(2, 1001), 3)])
+
+
 def test_stream_that_has_seen_no_file_returns_no_rows(spark, tmp_path, output_dir):
     (tmp_path / "geolocation.parquet").mkdir()
     lookup = streaming.stream_zip_centroids(spark, str(tmp_path), output_dir)
