@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from stallbook.columns import CUSTOMER_ZIP, SELLER_ZIP
 from stallbook.operators.delivery import seller_to_customer_km
 from stallbook.operators.geolocation import padded_prefix, rough_centres, with_party_locations
+from stallbook.operators.orders import padded_items
 
 
 def routed_items(
@@ -17,7 +18,7 @@ def routed_items(
     """
     rows = (
         orders.join(customers, "customer_id", "left")
-        .join(items, "order_id", "left")
+        .join(padded_items(items, orders), "order_id")
         .join(sellers, "seller_id", "left")
         .withColumns({prefix: padded_prefix(prefix) for prefix in (CUSTOMER_ZIP, SELLER_ZIP)})
     )

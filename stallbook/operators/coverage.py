@@ -33,9 +33,12 @@ def _destinations(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def prefix_demand(orders: DataFrame, customers: DataFrame, locations: DataFrame) -> DataFrame:
     """The zip_prefix, n_orders, lat and lng of each located prefix with a delivered order."""
     return materialize(
-        _destinations(orders, customers)
+        delivered(orders)
+        .groupBy("customer_id")
+        .count()
+        .join(customers, "customer_id")
         .groupBy(F.col(CUSTOMER_ZIP).alias("zip_prefix"))
-        .agg(F.count("*").alias("n_orders"))
+        .agg(F.sum("count").alias("n_orders"))
         .join(locations, "zip_prefix")
     )
 

@@ -33,13 +33,14 @@ def customer_rfm_scores(
     in for three global rankings.
     """
     bought = of_known_persons(delivered(orders).where(through(PURCHASED, cutoff)), customers)
+    amounts = items.groupBy("order_id").agg(F.sum("price").alias("amount"))
     persons = materialize(
-        bought.join(items, "order_id", "left")
+        bought.join(amounts, "order_id", "left")
         .groupBy(PERSON)
         .agg(
             days_between(F.max(PURCHASED), F.lit(cutoff)).alias("recency_days"),
-            F.count_distinct("order_id").alias("n_orders"),
-            total("price").alias("amount"),
+            F.count("*").alias("n_orders"),
+            total("amount").alias("amount"),
         )
     )
     merits = {

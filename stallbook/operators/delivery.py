@@ -22,7 +22,7 @@ from stallbook.functions.geo import great_circle_km
 from stallbook.functions.money import ratio
 from stallbook.operators.categories import with_category
 from stallbook.operators.geolocation import with_party_locations
-from stallbook.operators.orders import delivered, summarise_items
+from stallbook.operators.orders import delivered, padded_items, summarise_items
 
 # Each lead time is the signed number of calendar days from the first date to the second.
 LEAD_TIMES = {
@@ -71,11 +71,10 @@ def delivered_items(
     ``locations`` has one row per zip_prefix, so no lookup adds a row, and none drops one. An
     order without items keeps one row.
     """
+    dated = delivered(orders).withColumns({time: F.to_date(time) for time in ORDER_TIMES})
     rows = (
-        delivered(orders)
-        .withColumns({time: F.to_date(time) for time in ORDER_TIMES})
-        .join(customers, "customer_id", "left")
-        .join(items.withColumn(LIMIT, F.to_date(LIMIT)), "order_id", "left")
+        dated.join(customers, "customer_id", "left")
+        .join(padded_items(items.withColumn(LIMIT, F.to_date(LIMIT)), dated), "order_id")
         .join(sellers, "seller_id", "left")
     )
     # Coordinates and derived columns come last, so that no join has to shuffle them.

@@ -31,13 +31,24 @@ def confirmed_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     return delivered(orders, PURCHASED).join(items, "order_id")
 
 
+def padded_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """``items`` plus a blank item for each of ``orders`` that has none.
+
+    An inner join to these keeps every order, just as a left join to ``items`` would. But Spark
+    can't split the right side of a left join, where one order's items may be most of the table.
+    """
+    with_items = items.select("order_id").distinct()
+    itemless = orders.select("order_id").join(with_items, "order_id", "left_anti")
+    return items.unionByName(itemless, allowMissingColumns=True)
+
+
 def shipments(orders: DataFrame, items: DataFrame, keep_itemless: bool = False) -> DataFrame:
     """One row per order and seller, with its ``amount``, ``freight`` and earliest shipping limit.
 
     All the columns of ``orders`` are carried along, so pass only those that are needed. Grouping
     after the join reuses its partitioning by order. An itemless order, if kept, has a null seller.
     """
-    rows = orders.join(items, "order_id", "left" if keep_itemless else "inner")
+    rows = orders.join(padded_items(items, orders) if keep_itemless else items, "order_id")
     return rows.groupBy(*orders.columns, "seller_id").agg(
         total("price").alias("amount"),
         total("freight_value").alias("freight"),

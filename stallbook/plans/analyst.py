@@ -10,27 +10,26 @@ from stallbook.sources.outputs import Outputs
 
 _DAILY_SALES = """
 WITH open_orders AS (
-    SELECT order_id,
-           to_date(order_purchase_timestamp) AS purchase_date,
-           order_status,
-           count(order_item_id) AS n_items,
-           sum(price) AS amount,
-           sum(freight_value) AS freight
+    SELECT order_id, to_date(order_purchase_timestamp) AS purchase_date, order_status
     FROM shop_orders
-    LEFT JOIN order_items USING (order_id)
     WHERE to_date(order_purchase_timestamp) >= :period_start
       AND to_date(order_purchase_timestamp) <= :cutoff_day
-    GROUP BY ALL
+), sold AS (
+    SELECT order_id, count(*) AS n_items, sum(price) AS amount, sum(freight_value) AS freight
+    FROM open_orders
+    JOIN order_items USING (order_id)
+    GROUP BY order_id
 )
 SELECT purchase_date,
        order_status,
        count(*) AS n_orders,
-       count_if(n_items = 0) AS n_itemless,
-       sum(n_items) AS n_items,
+       count_if(n_items IS NULL) AS n_itemless,
+       coalesce(sum(n_items), 0) AS n_items,
        coalesce(sum(amount), 0) AS amount,
        coalesce(sum(freight), 0) AS freight
 FROM open_orders
-GROUP BY ALL
+LEFT JOIN sold USING (order_id)
+GROUP BY purchase_date, order_status
 """
 
 

@@ -16,7 +16,7 @@ from stallbook.functions.money import amounts_as_doubles
 from stallbook.operators import changes
 from stallbook.operators.delivery import seller_monthly_delivery
 from stallbook.operators.keyed import join_groups, last_by
-from stallbook.operators.orders import delivered
+from stallbook.operators.orders import delivered, padded_items
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod
 from stallbook.plans.delivery import deliveries_of, summary_table
 from stallbook.plans.sales import ledger_of, ledger_table
@@ -115,7 +115,7 @@ def merge_delivery_summary(table: StoredTable, sources: Sources) -> None:
     exported = sources.orders.join(sources.updates, "order_id", "left_semi")
     visits = _with_month(delivered(exported.select(*states).union(sources.updates.select(*states))))
     visits = visits.select("order_id", "refym").distinct()
-    visited = visits.join(sources.items, "order_id", "left").select(*group).distinct()
+    visited = visits.join(padded_items(sources.items, visits), "order_id").select(*group).distinct()
     with staged(table.spark, visited) as groups:
         months = _months(groups.select("refym"))
         orders = changes.apply_updates(sources.orders, changes.latest_updates(sources.updates))

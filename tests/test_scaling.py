@@ -50,7 +50,8 @@ def test_join_to_an_aggregate_splits_the_hot_key(skewed, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
-def test_shipments_split_a_hot_order(spark, skewed, plan_of):
+@pytest.mark.parametrize("keep_itemless", [False, True])
+def test_shipments_split_a_hot_order(spark, skewed, plan_of, keep_itemless):
     items = skewed.select(
         F.coalesce("key", F.lit(-1)).alias("order_id"),
         (F.col("n") % 3).alias("seller_id"),
@@ -58,7 +59,7 @@ def test_shipments_split_a_hot_order(spark, skewed, plan_of):
         (F.col("n") % 10).alias("freight_value"),
         F.col("n").alias("shipping_limit_date"),
     )
-    shipped = shipments(spark.range(-1, 500).toDF("order_id").repartition(3), items)
+    shipped = shipments(spark.range(-1, 500).toDF("order_id").repartition(3), items, keep_itemless)
     shipped.collect()
     assert "skew=true" in plan_of(shipped)
 
@@ -79,14 +80,14 @@ def test_ordered_groups_spread_the_hot_group_and_match_plain_windows(skewed):
     assert_same_rows(sliced.collect(), plain.collect())
 
 
-def test_ledger_scans_each_source_once_for_the_rows_and_columns_it_needs(
-    spark, small_dir, as_if_large, plan_of
-):
+def test_ledger_reads_only_the_rows_and_columns_it_needs(spark, small_dir, as_if_large, plan_of):
     sources = Sources(spark, small_dir)
     plan = plan_of(sales.ledger_of(sources, sources.orders, ReportingPeriod.parse()))
-    assert plan.count("FileScan") == 6
-    (orders_scan,) = re.findall(r"shop_orders\.parquet.*", plan)
-    assert "GreaterThanOrEqual(order_purchase_timestamp" in orders_scan
+    # Two further scans find the orders without items, and read nothing of an item but its order.
+    assert plan.count("FileScan") == 6 + 2
+    assert re.search(r"order_items\.parquet.*ReadSchema: struct<order_id:string>", plan)
+    orders_scans = re.findall(r"shop_orders\.parquet.*GreaterThanOrEqual\(order_purchase_t", plan)
+    assert len(orders_scans) == 2
     assert "order_approved_at" not in plan and "shipping_limit_date" not in plan
     assert "Broadcast" not in plan
 
