@@ -6,10 +6,10 @@ and two products share as many as their lists have in common. The counts are exa
 occurs twice either occurs in an ordinary basket or lies in the overlap of two bulk baskets.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import or_zero, ratio, total
+from stallbook.functions.money import ratio
 from stallbook.operators.keyed import join_groups
 from stallbook.sources.scratch import materialize
 
@@ -60,16 +60,16 @@ def products_bought_together(
 
 
 def _count_and_split(sizes: DataFrame) -> tuple[int, int]:
-    """The number of baskets, and the greatest h such that h of them hold h products or more.
+    """The number of baskets, and the least power of two that at most that many baskets exceed.
 
-    At most h baskets are larger than h, and h is at most the square root of the number of rows.
-    That bounds both an ordinary basket and a product's list of bulk baskets. The same root bounds
-    the number of distinct sizes, which is all that the window here sees.
+    It bounds both an ordinary basket and a product's list of bulk baskets, and is itself at most
+    twice the square root of the number of rows.
     """
-    at_least = F.sum("count").over(Window.orderBy(F.desc("size")))
-    histogram = sizes.groupBy("size").count().withColumn("at_least", at_least)
-    h_index = F.max(F.least("size", "at_least"))
-    return histogram.agg(total("count"), or_zero(h_index)).first()
+    by_power = dict(sizes.groupBy(F.ceil(F.log2("size"))).count().collect())
+    power = 0
+    while sum(n for larger, n in by_power.items() if larger > power) > 2**power:
+        power += 1
+    return sum(by_power.values()), 2**power
 
 
 def _later_elements(array: str, place: str) -> Column:

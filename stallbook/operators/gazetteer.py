@@ -82,20 +82,40 @@ def _mentions(points: DataFrame, sellers: DataFrame) -> DataFrame:
 
 
 def _with_place_state(mentions: DataFrame) -> DataFrame:
-    """Settle states: that of most rows of the prefix, else the row's own, else the name's usual."""
+    """Settle each row's state, given that either its state or its prefix may be wrong.
 
-    def with_usual_state(rows: DataFrame, key: str) -> DataFrame:
-        votes = mentions.dropna(subset=[key, "state_code"]).groupBy(key, "state_code")
-        winners = last_by(votes.agg(F.sum("n_uses").alias("n")), [key], ["n", "state_code"])
-        usual = winners.select(key, F.col("state_code").alias(f"{key}_state"))
-        return join_groups(rows, usual, [key], "left")
-
-    state = F.coalesce("area_state", "state_code", "name_state", F.lit(UNMAPPED_STATE))
-    return (
-        with_usual_state(with_usual_state(mentions, "area"), "name")
-        .withColumn("place_state", state)
-        .withColumn("name_id", F.concat_ws("/", "place_state", "name"))
-        .drop("area_state", "name_state")
+    Its own state stands if some prefix of that state has a city of its name. Failing that, it
+    takes the state of most rows of its prefix, its own after all, or the name's usual one.
+    """
+    own_state = F.col("state_code")
+    most_used = F.max_by(own_state, F.struct("n_uses", own_state))
+    areas = (
+        mentions.dropna(subset=["area", "state_code"])
+        .groupBy("area", own_state)
+        .agg(F.sum("n_uses").alias("n_uses"))
+        .groupBy("area")
+        .agg(most_used.alias("area_state"))
+    )
+    located = join_groups(mentions, areas, ["area"], "left")
+    names = (
+        located.where(own_state.isNotNull())
+        .groupBy("name", own_state)
+        .agg(
+            F.sum("n_uses").alias("n_uses"),
+            F.bool_or(own_state == F.col("area_state")).alias("is_borne_out"),
+        )
+        .groupBy("name")
+        .agg(
+            most_used.alias("name_state"),
+            F.collect_set(F.when(F.col("is_borne_out"), own_state)).alias("states_of_name"),
+        )
+    )
+    trusted = F.when(F.array_contains("states_of_name", own_state), own_state)
+    state = F.coalesce(trusted, "area_state", own_state, "name_state", F.lit(UNMAPPED_STATE))
+    return join_groups(located, names, ["name"], "left").select(
+        *mentions.columns,
+        state.alias("place_state"),
+        F.concat_ws("/", state, "name").alias("name_id"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.geo import AXES, chord_km, great_circle_km, position
 from stallbook.functions.money import total
+from stallbook.session import SHUFFLE_PARTITIONS
 from stallbook.sources.scratch import materialize
 
 # Powers of two, so that each cell lies in exactly one cell of the level above.
@@ -120,7 +121,7 @@ def _cell(degrees: float | None) -> Column:
 
 def _start(places: DataFrame) -> DataFrame:
     # Each place grows into dozens of rows, which adaptive execution can't foresee from its size.
-    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(places.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     spread = places.repartition(partitions, *places.columns)
     return spread.withColumns({**position("lat", "lng"), "parent": _cell(None)})
 

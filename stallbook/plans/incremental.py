@@ -3,6 +3,9 @@
 The tables are partitioned by purchase month, and changes cluster in recent months, so a merge
 rewrites a few partitions and leaves the rest alone. It takes effect in one step at its very end:
 until then readers see the table as it was, and a stopped merge can simply be run again.
+
+The stored orders can take the feed in pieces. The ledger and the delivery summary rebuild rows
+from the export, so they need all the changes since that export.
 """
 
 from collections.abc import Collection

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RUNTIME_DEFAULTS = {
     # Split a join's hot partitions even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -25,6 +27,11 @@ STARTUP_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the runtime defaults; whatever the session's owner has set stays as it is."""
     for key, value in RUNTIME_DEFAULTS.items():

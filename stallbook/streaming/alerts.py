@@ -10,6 +10,7 @@ from stallbook.sources.batches import append_batch
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import staged
+from stallbook.streaming.repeats import without_repeats
 from stallbook.streaming.running import run
 
 _ALERT = (
@@ -21,15 +22,12 @@ ITEMS_PER_BLOCK = 1000
 
 def late_deliveries(updates: DataFrame) -> DataFrame:
     """Each order, delivery day and earlier promised day, the first time that the feed shows it."""
-    return (
-        updates.where(is_delivered() & arrived_late())
-        .select(
-            "order_id",
-            F.to_date(ARRIVED).alias("delivered_date"),
-            F.to_date(PROMISED).alias("estimated_date"),
-        )
-        .dropDuplicates()
+    late = updates.where(is_delivered() & arrived_late()).select(
+        "order_id",
+        F.to_date(ARRIVED).alias("delivered_date"),
+        F.to_date(PROMISED).alias("estimated_date"),
     )
+    return without_repeats(late)
 
 
 def address_to_sellers(late: DataFrame, items: DataFrame) -> DataFrame:
@@ -56,10 +54,9 @@ def late_handovers(items: DataFrame, updates: DataFrame) -> DataFrame:
     )
     handovers = updates.select("order_id", F.to_date(HANDED_OVER).alias("carrier_date"))
     return (
-        handovers.where(F.col("carrier_date").isNotNull())
-        .dropDuplicates()
-        .join(limits.select("order_id", "block").dropDuplicates(), "order_id")
-        .join(limits.dropDuplicates(["order_id", "order_item_id"]), ["order_id", "block"])
+        without_repeats(handovers.where(F.col("carrier_date").isNotNull()))
+        .join(without_repeats(limits.select("order_id", "block")), "order_id")
+        .join(without_repeats(limits, "order_id", "order_item_id"), ["order_id", "block"])
         .where(F.col("carrier_date") > F.col("limit_date"))
         .select(
             "order_id",

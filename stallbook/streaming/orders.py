@@ -13,19 +13,20 @@ from stallbook.functions.calendar import (
 from stallbook.operators.changes import SEQUENCE
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
+from stallbook.streaming.repeats import without_repeats
 from stallbook.streaming.running import run
 
 
 def order_tracking(updates: DataFrame) -> DataFrame:
     """Each order's current status and promised day, and how far the promise has slipped."""
     state = F.struct(*SEQUENCE, "order_status", F.to_date(PROMISED).alias("estimated_date"))
+    changes = updates.select("order_id", *SEQUENCE, "order_status", PROMISED)
     return (
-        updates.select("update_id", "order_id", state.alias("state"))
-        .dropDuplicates(["update_id"])
+        without_repeats(changes, "update_id")
         .groupBy("order_id")
         .agg(
-            F.min("state").alias("first"),
-            F.max("state").alias("last"),
+            F.min(state).alias("first"),
+            F.max(state).alias("last"),
             F.count("*").alias("n_updates"),
         )
         .select(
@@ -44,8 +45,7 @@ def hourly_status_counts(updates: DataFrame) -> DataFrame:
     """The updates per hour and status, and how many took more than an hour to arrive."""
     lag = F.floor(seconds_between("changed_at", "received_at")).cast("long")
     return (
-        updates.select("update_id", "changed_at", "order_status", lag.alias("lag"))
-        .dropDuplicates(["update_id"])
+        without_repeats(updates.select(*SEQUENCE, "order_status", lag.alias("lag")), "update_id")
         .groupBy(hour_start("changed_at").alias("hour_start"), "order_status")
         .agg(
             F.count("*").alias("n_updates"),

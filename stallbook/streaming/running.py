@@ -1,7 +1,12 @@
 """Running a stream from its checkpoint."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from stallbook.session import SHUFFLE_PARTITIONS, is_local
 from stallbook.sources.outputs import Outputs
 
 
@@ -12,4 +17,19 @@ def run(writer: DataStreamWriter, outputs: Outputs, name: str, interval: str | N
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = outputs.path(f"checkpoints/{name}")
-    writer.trigger(**trigger).option("checkpointLocation", checkpoint).start().awaitTermination()
+    with _state_partitions(outputs.spark):
+        query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Unless told otherwise, keep one state store per core on a single machine instead of 200."""
+    is_ours = is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    if is_ours:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -168,6 +168,8 @@ def test_gazetteer_merges_variants_and_keeps_real_places_apart(spark, market):
         ("01001", "SP", "sao tmoe"): ("SP/sao tome", "typo"),
         ("09000", "SP", "sao tone"): ("SP/sao tone", "exact"),
         ("80000", "PR", "são tomé"): ("PR/sao tome", "exact"),
+        ("80001", "PR", "vila alta"): ("PR/vila alta", "exact"),
+        ("01000", "PR", "vila alta"): ("PR/vila alta", "exact"),
     }
     of_sellers = {
         ("1000", "XX", "Sao Tome - SP"): ("SP/sao tome", "annotated"),

@@ -12,7 +12,9 @@ from pyspark.errors import StreamingQueryException
 from stallbook import streaming
 from stallbook.jobs import JOBS
 from stallbook.sources import batches
+from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
+from stallbook.streaming.repeats import without_repeats
 from tests.builders import add_file, file_lines, item, order, point, read_sources, update
 from tests.comparison import assert_as_specified, assert_same_rows
 
@@ -134,6 +136,26 @@ def test_files_are_loaded_as_they_land_in_a_folder(spark, tmp_path, output_dir,
     assert_same_rows(records.collect(), [(n, str(n)) for n in (*range(2, 1001), 3)])
 
 
+def test_copies_are_thinned_out_before_they_meet_in_one_task(spark, market, tmp_path):
+    source_dir = market(order_items=[item("copied", limit=None)] * 30_000 + [item("other")])
+    once = without_repeats(Sources(spark, source_dir).stream("order_items"), "order_id")
+    writer = once.writeStream.format("noop").option("checkpointLocation", str(tmp_path))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 2
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_unconfigured_local_session_keeps_one_state_store_per_core(spark, market, output_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    streaming.stream_zip_centroids(session, market(geolocation=[point("1", "a")]), output_dir)
+    stores = list(Path(output_dir).glob("checkpoints/*/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_stream_that_has_seen_no_file_returns_no_rows(spark, tmp_path, output_dir):
     (tmp_path / "geolocation.parquet").mkdir()
     lookup = streaming.stream_zip_centroids(spark, str(tmp_path), output_dir)
