@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from enum import Enum
 from typing import get_args
@@ -49,6 +50,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line and show the first rows of its result."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("stallbook").setLevel(logging.INFO)
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     job, source, output = JOBS[options.pop("job")], options.pop("source"), options.pop("output")

@@ -48,16 +48,17 @@ CATEGORY_OVERRIDES = {
 }
 
 
-def _look_up(names: Mapping[str, str], code: str) -> Column:
-    table = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+def look_up(values: Mapping[str, str | float], code: str) -> Column:
+    """The value for the code in the column ``code``, null if there is none."""
+    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
     return F.try_element_at(table, F.col(code))
 
 
 def state_name(code: str) -> Column:
     """The name of the state in the column ``code``; unknown and null codes give 'CHK'."""
-    return F.coalesce(_look_up(STATE_NAMES, code), F.lit(UNMAPPED_STATE))
+    return F.coalesce(look_up(STATE_NAMES, code), F.lit(UNMAPPED_STATE))
 
 
 def category_display_name() -> Column:
     """A category's name in sales reports: its override if it has one, else its translation."""
-    return F.coalesce(_look_up(CATEGORY_OVERRIDES, CATEGORY), CATEGORY_ENGLISH)
+    return F.coalesce(look_up(CATEGORY_OVERRIDES, CATEGORY), CATEGORY_ENGLISH)

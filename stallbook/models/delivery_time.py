@@ -1,12 +1,13 @@
 """How long an order will take and whether it will be late, judged at the moment of purchase.
 
-Days under way are a linear function of distance, destination state and how long the order's
-sellers usually take to hand over. The chance of being late follows from how those days compare
-with the days promised. Nothing that happens to an order after its purchase is a feature.
+Days under way are a linear function of distance, what is usual for the destination state, and how
+long the order's sellers usually take to hand over. The chance of being late follows from how those
+days compare with the days promised. Nothing that happens after an order's purchase is a feature.
 """
 
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from stallbook.columns import ARRIVED, HANDED_OVER, PROMISED, PURCHASED
 from stallbook.functions.calendar import days_between, midnight
 from stallbook.functions.money import or_zero
-from stallbook.functions.names import STATE_NAMES
+from stallbook.functions.names import STATE_NAMES, look_up
 from stallbook.functions.status import arrived_late, delivery_days, is_delivered
 from stallbook.models.linear import Features, LinearModel, fit_chance, fit_value
 from stallbook.sources.scratch import materialize
@@ -26,6 +27,8 @@ PROMISE_KEPT = 0.9
 # A seller's handling time is pulled towards the overall mean as if by this many average orders.
 _PRIOR_ORDERS = 3
 
+_ANYWHERE = ""
+
 
 def shipment_records(routed: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
     """From ``routed_items``, the shipments delivered before ``as_of`` and those bought since."""
@@ -47,12 +50,33 @@ def shipment_records(routed: DataFrame, as_of: date) -> tuple[DataFrame, DataFra
     return records.where(~F.col("is_new")), records.where("is_new")
 
 
+class Usual(NamedTuple):
+    """The mean days under way, distance and days until handover of some past shipments."""
+
+    days: float
+    km: float
+    handling: float
+
+
+def usual_by_destination(history: DataFrame) -> dict[str, Usual]:
+    """What is usual for each known state, and under the empty code for all shipments."""
+    state = F.col("customer_state")
+    codes = F.array_compact(F.array(F.when(state.isin(*STATE_NAMES), state), F.lit(_ANYWHERE)))
+    means = (
+        history.withColumn("code", F.explode(codes))
+        .groupBy("code")
+        .agg(*(or_zero(F.avg(name)) for name in ("actual_days", "km", "handling")))
+    )
+    found = {code: Usual(*values) for code, *values in means.collect()}
+    return found or {_ANYWHERE: Usual(0.0, 0.0, 0.0)}
+
+
 @dataclass(frozen=True)
 class DeliveryModel:
-    """Each seller's handling record, and the parameters that turn an order into predictions."""
+    """Records of sellers and destinations, and the parameters that turn them into predictions."""
 
     sellers: DataFrame
-    mean_handling: float
+    destinations: dict[str, Usual]
     days: LinearModel = LinearModel(0.0, {})
     lateness: LinearModel = LinearModel(0.0, {})
     median_factor: float = 1.0
@@ -66,8 +90,8 @@ class DeliveryModel:
             .groupBy("seller_id")
             .agg(F.sum("handling").alias("handling_sum"), F.count("handling").alias("n_handled"))
         )
-        model = cls(sellers, history.agg(or_zero(F.avg("handling"))).first()[0])
-        orders = materialize(model._orders(history))
+        model = cls(sellers, usual_by_destination(history))
+        orders = materialize(model._orders(history).drop("order_id"))
         model = replace(model, days=fit_value(orders, _day_features(), F.col("actual_days")))
         orders = model._with_mean_days(orders)
         # Delays grow with the length of the journey, so both quantiles scale the mean. Rounded
@@ -88,7 +112,8 @@ class DeliveryModel:
         """The model that ``save`` stored."""
         parameters = table.note()
         fitted = {name: LinearModel(*parameters[name]) for name in ("days", "lateness")}
-        return cls(table.read(), **{**parameters, **fitted})
+        destinations = {code: Usual(*means) for code, means in parameters["destinations"].items()}
+        return cls(table.read(), **{**parameters, **fitted, "destinations": destinations})
 
     def save(self, table: StoredTable) -> None:
         """Store the sellers' records as a table, with the parameters as its note."""
@@ -109,14 +134,20 @@ class DeliveryModel:
         # An order that is itself part of its seller's record is taken out of it again.
         others_sum = or_zero("handling_sum") - or_zero("handling")
         n_others = or_zero("n_handled") - F.col("handling").isNotNull().cast("int")
-        usual = (others_sum + _PRIOR_ORDERS * self.mean_handling) / (n_others + _PRIOR_ORDERS)
-        usual = F.when(F.col("seller_id").isNull(), self.mean_handling).otherwise(usual)
+        overall = self.destinations[_ANYWHERE].handling
+        handling = (others_sum + _PRIOR_ORDERS * overall) / (n_others + _PRIOR_ORDERS)
+        handling = F.when(F.col("seller_id").isNull(), overall).otherwise(handling)
         return (
             shipments.join(self.sellers, "seller_id", "left")
             .groupBy("order_id", "customer_state", "promised_days", "actual_days", "was_late")
-            .agg(F.avg("km").alias("km"), F.avg(usual).alias("usual_handling"))
+            .agg(F.avg("km").alias("km"), F.avg(handling).alias("usual_handling"))
+            .withColumns({f"usual_{name}": self._at_destination(name) for name in ("days", "km")})
         )
 
+    def _at_destination(self, measure: str) -> Column:
+        means = {code: getattr(usual, measure) for code, usual in self.destinations.items()}
+        return F.coalesce(look_up(means, "customer_state"), F.lit(means[_ANYWHERE]))
+
     def _with_mean_days(self, orders: DataFrame) -> DataFrame:
         mean_days = F.greatest(self.days.value(_day_features()), F.lit(1.0))
         return orders.withColumn("mean_days", mean_days)
@@ -130,9 +161,5 @@ class DeliveryModel:
 
 
 def _day_features() -> Features:
-    return {
-        "km": F.col("km"),
-        "km_unknown": F.col("km").isNull(),
-        "usual_handling": F.col("usual_handling"),
-        **{f"to_{code}": F.col("customer_state") == code for code in STATE_NAMES},
-    }
+    measures = {name: F.col(name) for name in ("km", "usual_handling", "usual_days", "usual_km")}
+    return {**measures, "km_unknown": F.col("km").isNull()}

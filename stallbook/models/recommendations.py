@@ -25,6 +25,9 @@ from stallbook.sources.scratch import materialize
 # Shelves are joined to persons in pages of this many products; most persons need just the first.
 _PAGE_SIZE = 16
 
+# Everyone reads the marketplace's first page, so it is dealt out over this many join keys.
+_FRONT_PAGE_COPIES = 4096
+
 
 def product_recommendations(
     orders: DataFrame, items: DataFrame, customers: DataFrame, as_of: date, places: int
@@ -42,14 +45,19 @@ def product_recommendations(
     # The marketplace's shelf is the one without a seller.
     shelved = owned.withColumn("shelf", F.explode(F.array("seller_id", F.lit(None))))
     visits = _shelf_visits(shelved, _loyalty(owned), places)
-    best_first = Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id")
-    return (
-        join_groups(visits, _shelf_pages(shelved), ["shelf", "page"])
+    offers = (
+        _read_pages(visits, _shelf_pages(shelved))
         .select(PERSON, "chance", "depth", F.inline("products"))
         .where(F.col("position") <= F.col("depth"))
+        .select(PERSON, "product_id", (F.col("chance") * F.col("share")).alias("score"))
+    )
+    # What a person owns enters without a score and strikes out any offer of the same product.
+    best_first = Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id")
+    return (
+        offers.unionByName(owned.select(PERSON, "product_id"), allowMissingColumns=True)
         .groupBy(PERSON, "product_id")
-        .agg(F.max(F.col("chance") * F.col("share")).alias("score"))
-        .join(owned, [PERSON, "product_id"], "left_anti")
+        .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("is_new"))
+        .where("is_new")
         .select(PERSON, F.row_number().over(best_first).alias("place"), "product_id", "score")
         .where(F.col("place") <= places)
     )
@@ -90,3 +98,12 @@ def _shelf_pages(shelved: DataFrame) -> DataFrame:
     return ranked.groupBy("shelf", F.ceil(F.col("position") / _PAGE_SIZE).alias("page")).agg(
         F.collect_list(F.struct("product_id", "position", share)).alias("products")
     )
+
+
+def _read_pages(visits: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each visit with the products on its page."""
+    is_front = F.col("shelf").isNull() & (F.col("page") == 1)
+    n_copies = F.when(is_front, _FRONT_PAGE_COPIES).otherwise(1)
+    readers = visits.withColumn("copy", F.pmod(F.hash(PERSON), n_copies))
+    copies = pages.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    return join_groups(readers, copies, ["shelf", "page", "copy"])

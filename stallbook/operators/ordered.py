@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import or_zero
 from stallbook.operators.keyed import join_groups
+from stallbook.session import SHUFFLE_PARTITIONS
 from stallbook.sources.scratch import materialize
 
 _SLICE = "_slice"
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def _has_outsized_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a group holds more than one shuffle partition's share of the rows."""
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    return bool(sizes.agg(F.max("_size") * partitions > F.sum("_size")).first()[0])
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups of rows in order, cut into slices of about equal size.
@@ -35,7 +43,10 @@ class OrderedGroups:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> "OrderedGroups":
-        """Slice ``rows``. ``order`` must tell any two rows of a group apart."""
+        """Slice ``rows`` if a group needs it. ``order`` must tell a group's rows apart."""
+        rows = materialize(rows)
+        if not _has_outsized_group(rows, keys):
+            return cls(rows.withColumn(_SLICE, F.lit(0)), rows.select(*keys).limit(0), keys, order)
         ranged = rows.repartitionByRange(*keys, *order)
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
         group = F.struct(*keys)

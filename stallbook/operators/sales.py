@@ -11,6 +11,9 @@ from stallbook.operators.orders import summarise_items, with_person
 from stallbook.period import ReportingPeriod
 from stallbook.sources.scratch import materialize
 
+# The dimensions of the cube, and what each adds to rolled_up when it is left out.
+_DIMENSION_BITS = {"refym": 4, "seller_state": 2, CATEGORY: 1}
+
 
 def seller_monthly_sales(ledger: DataFrame) -> DataFrame:
     """Each seller's orders, customers and revenue by month, status and category.
@@ -68,49 +71,41 @@ def sales_cube(
     """Exact subtotals for every subset of month, seller state and category.
 
     ``rolled_up`` adds 4 if the month is left out, 2 for the state and 1 for the category.
-
-    One cube with three distinct counts would copy each item row 32 times. Each count gets a cube
-    of its own instead, over as few rows as it allows: sellers are summed up first, and since an
-    order has one month, orders are counted per month and then simply added.
     """
-    dimensions = ["refym", "seller_state", CATEGORY]
     rows = materialize(
         _reported_items(with_person(orders, customers), items, sellers, period)
         .join(products, "product_id", "left")
-        .select(*dimensions, "order_id", PERSON, "seller_id", "price", "freight_value")
-    )
-    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
-    by_seller = (
-        rows.groupBy(*dimensions, "seller_id")
-        .agg(total("price").alias("amount"), total("freight_value").alias("freight"))
-        .cube(*dimensions)
-        .agg(
-            rolled_up,
-            F.count_distinct("seller_id").alias("n_sellers"),
-            F.sum("amount").alias("amount"),
-            F.sum("freight").alias("freight"),
-        )
+        .select(*_DIMENSION_BITS, "order_id", PERSON, "seller_id", "price", "freight_value")
     )
-    by_person = (
-        rows.select(*dimensions, PERSON)
-        .distinct()
-        .cube(*dimensions)
-        .agg(rolled_up, F.count_distinct(PERSON).alias("n_customers"))
+    counted = {"n_orders": "order_id", "n_customers": PERSON, "n_sellers": "seller_id"}
+    amounts = rows.groupBy(*_DIMENSION_BITS).agg(
+        F.sum("price").alias("amount"), F.sum("freight_value").alias("freight")
     )
-    within_month = [dimensions, ["refym", "seller_state"], ["refym", CATEGORY], ["refym"]]
-    monthly_orders = rows.groupingSets(within_month, *dimensions).agg(
-        rolled_up, F.count_distinct("order_id").alias("n_orders")
-    )
-    by_order = monthly_orders.withColumn("month_bit", F.explode(F.lit([0, 4]))).withColumns(
+    parts = _under_every_subset(amounts)
+    for name, column in counted.items():
+        parts = parts.unionByName(_distinct_counts(rows, column, name), allowMissingColumns=True)
+    measures = [total(name).alias(name) for name in (*counted, "amount", "freight")]
+    return parts.groupBy("rolled_up", *_DIMENSION_BITS).agg(*measures)
+
+
+def _under_every_subset(rows: DataFrame) -> DataFrame:
+    """Each row once for every value of ``rolled_up``, with the dimensions left out set to null."""
+    copies = rows.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_DIMENSION_BITS))))))
+    return copies.withColumns(
         {
-            "rolled_up": F.col("rolled_up") + F.col("month_bit"),
-            "refym": F.when(F.col("month_bit") == 0, F.col("refym")),
+            name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+            for name, bit in _DIMENSION_BITS.items()
         }
     )
-    measures = ("n_orders", "n_customers", "n_sellers", "amount", "freight")
-    return (
-        by_seller.unionByName(by_person, allowMissingColumns=True)
-        .unionByName(by_order, allowMissingColumns=True)
-        .groupBy("rolled_up", *dimensions)
-        .agg(*(total(name).alias(name) for name in measures))
-    )
+
+
+def _distinct_counts(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """The number of distinct values of ``column`` in each cell of the cube.
+
+    Spark's own cube would shuffle all eight copies of a row. Here a value's cells are brought
+    together first, so the copies are made and counted within one task. However many rows a value
+    has, it has no more cells than there are months, states and categories.
+    """
+    cells = rows.select(*_DIMENSION_BITS, column).distinct().repartition(column)
+    once_per_cell = _under_every_subset(cells).distinct()
+    return once_per_cell.groupBy("rolled_up", *_DIMENSION_BITS).agg(F.count(column).alias(name))

@@ -22,7 +22,7 @@ from stallbook.operators.keyed import join_groups, last_by
 from stallbook.operators.orders import delivered, padded_items
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod
 from stallbook.plans.delivery import deliveries_of, summary_table
-from stallbook.plans.sales import ledger_of, ledger_table
+from stallbook.plans.sales import LEDGER_SOURCES, ledger_of, ledger_table
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import staged
@@ -37,7 +37,9 @@ def orders_table(outputs: Outputs) -> StoredTable:
 def orders_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the stored orders, which start as a copy of the export."""
     sources, table = Sources(spark, source_dir), orders_table(Outputs(spark, output_dir))
+    sources.verify("order_updates")
     if not table.exists():
+        sources.verify("shop_orders")
         table.write(_with_month(changes.never_updated(sources.orders)))
     merge_orders(table, sources.updates)
     return table.read().drop("refym")
@@ -73,6 +75,7 @@ def ledger_incremental_refresh(
     period = ReportingPeriod.parse(cutoff_day, start_month)
     first_period = ReportingPeriod.parse(first_cutoff_day, first_start_month)
     sources, table = Sources(spark, source_dir), ledger_table(Outputs(spark, output_dir))
+    sources.verify(*LEDGER_SOURCES, "order_updates")
     if not table.exists():
         table.write(ledger_of(sources, sources.orders, first_period), first_period.as_note())
     roll_ledger(table, sources, period)
@@ -101,6 +104,9 @@ def delivery_summary_upsert(
 ) -> DataFrame:
     """Merge the change feed into the stored delivery summary, which starts as the export's."""
     sources, table = Sources(spark, source_dir), summary_table(Outputs(spark, output_dir))
+    sources.verify(
+        "shop_orders", "order_updates", "order_items", "sellers", "shop_customers", "geolocation"
+    )
     if not table.exists():
         table.write(seller_monthly_delivery(deliveries_of(sources, sources.orders)))
     merge_delivery_summary(table, sources)

@@ -1,5 +1,6 @@
 """The nightly refresh: the geolocation, sales and delivery jobs as one run that can be resumed."""
 
+import logging
 from collections.abc import Callable
 from functools import reduce
 
@@ -17,6 +18,8 @@ from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
 from stallbook.sources.stored import StoredTable
 
+_log = logging.getLogger(__name__)
+
 
 def full_refresh(
     spark: SparkSession,
@@ -58,7 +61,10 @@ def full_refresh(
 
 
 def _resume(table: StoredTable, note: dict, build: Callable[[], DataFrame]) -> DataFrame:
-    return table.read() if table.note() == note else table.write(build(), note)
+    if table.note() != note:
+        return table.write(build(), note)
+    _log.info("%s is up to date", table.root)
+    return table.read()
 
 
 def _measure(name: str, stored: DataFrame, amount: str | None) -> DataFrame:

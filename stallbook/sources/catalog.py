@@ -114,7 +114,7 @@ class Sources:
     def verify(self, *names: str) -> None:
         """Fail unless these tables exist with all their columns.
 
-        Spark reads a column that a Parquet file lacks as null, so jobs check before they write.
+        Spark reads a column that a Parquet file lacks as null, which must not reach a core table.
         """
         for name in names:
             self._checked_columns(name, self._locate(name))

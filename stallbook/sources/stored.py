@@ -15,6 +15,7 @@ A folder without a manifest is a write that never finished, and is ignored. Noth
 """
 
 import json
+import logging
 from collections.abc import Iterable
 from functools import reduce
 from itertools import groupby
@@ -42,6 +43,8 @@ _WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": 1_000_000}}
 # own spelling of null is something else, so it is given one made of Unicode noncharacters.
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\ufdd0null\ufdd0"}}
 
+_log = logging.getLogger(__name__)
+
 
 class Versions:
     """The numbered folders of one output."""
@@ -71,6 +74,7 @@ class Versions:
         """Declare ``version`` finished."""
         manifest = json.dumps({"version": version, **entries})
         files.publish_text(self.spark, f"{self.root}/{version}/{_MANIFEST}", manifest)
+        _log.info("stored %s/%s", self.root, version)
 
 
 class StoredTable:
