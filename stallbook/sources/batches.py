@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallbook.sources.stored import StoredTable
+from stallbook.sources.stored import Snapshot, StoredTable
 
 # A keyed table is rewritten as a whole once it is spread over this many folders.
 COMPACT_AFTER = 32
@@ -47,22 +47,23 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int, remove_if: Column | bool = False) -> None:
         """Store the new rows for their keys. Storing the same batch again changes nothing."""
         if len(self.stored.folders()) >= COMPACT_AFTER:
-            self.stored.write(self._newest(self.stored.read()), self.stored.note())
+            self.stored.write(self._newest(self.stored.snapshot()), self.stored.note())
         marks = {_BATCH: F.lit(batch_id).cast("long"), _REMOVED: F.lit(remove_if)}
         self.stored.append(rows.withColumns(marks), {_BATCH: batch_id, "keys": self._keys})
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with ``matching`` in its key columns."""
-        rows = self.stored.read_or_empty(self._schema)
-        if _BATCH not in rows.columns:
-            return rows
+        snapshot = self.stored.snapshot()
+        if snapshot is None:
+            return self.stored.spark.createDataFrame([], self._schema).limit(0)
+        return self._newest(snapshot, matching).drop(_BATCH, _REMOVED)
+
+    def _newest(self, snapshot: Snapshot, matching: DataFrame | None = None) -> DataFrame:
+        rows = snapshot.rows
         if matching is not None:
             wanted = matching.select(F.struct(*matching.columns).alias("wanted"))
             rows = rows.join(wanted, F.struct(*matching.columns) == F.col("wanted"), "left_semi")
-        return self._newest(rows).drop(_BATCH, _REMOVED)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        if len(self.stored.folders()) > 1:
+        if snapshot.n_folders > 1:
             # A key has at most one row in each folder.
             age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH)))
             rows = rows.withColumn("age", age).where(F.col("age") == 1).drop("age")

@@ -1,11 +1,13 @@
 """The source tables, whether they arrive as Parquet, as CSV or as tables of a database."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from hashlib import sha256
 from urllib.parse import unquote
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -116,8 +118,9 @@ class Sources:
 
         Spark reads a column that a Parquet file lacks as null, which must not reach a core table.
         """
-        for name in names:
-            self._checked_columns(name, self._locate(name))
+        check = inheritable_thread_target(self.spark)(self._checked_columns)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(check, names, [self._locate(name) for name in names]))
 
     def fingerprint(self, *names: str) -> str:
         """Text that changes whenever a file of these tables is added, removed or rewritten."""

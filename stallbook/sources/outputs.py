@@ -34,10 +34,16 @@ class Outputs:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of the table ``name``, whichever job wrote it."""
+        if self._is_file_sink(name):
+            return self.spark.read.parquet(self.path(name))
         return current_rows(self.table(name))
 
     def register_views(self) -> None:
         """Make each table at the top of the folder available to SQL under its name."""
         for name in files.names(self.spark, self.path("*")):
-            if name.isidentifier() and self.table(name).exists():
+            if name.isidentifier() and (self.table(name).exists() or self._is_file_sink(name)):
                 self.read(name).createOrReplaceTempView(name)
+
+    def _is_file_sink(self, name: str) -> bool:
+        """Whether Spark's own streaming sink wrote the table, keeping its own list of files."""
+        return files.exists(self.spark, self.path(f"{name}/_spark_metadata"))

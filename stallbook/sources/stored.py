@@ -19,6 +19,7 @@ import logging
 from collections.abc import Iterable
 from functools import reduce
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -77,6 +78,13 @@ class Versions:
         _log.info("stored %s/%s", self.root, version)
 
 
+class Snapshot(NamedTuple):
+    """A table's rows at one moment, and the number of folders that they lie in."""
+
+    rows: DataFrame
+    n_folders: int
+
+
 class StoredTable:
     """A Parquet, CSV or JSON output. Each write may leave a ``note`` on how it came about."""
 
@@ -116,24 +124,14 @@ class StoredTable:
         versions = files.names(self.spark, f"{self.root}/{_ANY_VERSION}")
         return [f"{self.root}/{v}" for v in versions if v < manifest["version"] and v not in needed]
 
+    def snapshot(self) -> Snapshot | None:
+        """The table as of one manifest, whatever its writer does meanwhile, if there is one."""
+        manifest = self._versions.current()
+        return manifest and Snapshot(self._rows_of(manifest), len(manifest["folders"]))
+
     def read(self) -> DataFrame:
         """The current rows, with the columns and types that they were written with."""
-        manifest = self._versions.require_current()
-        schema = StructType.fromJson(manifest["schema"])
-
-        def load(folders: Iterable[str], **options) -> DataFrame:
-            paths = [f"{self.root}/{folder}" for folder in folders]
-            options.update(_READ_OPTIONS.get(manifest["format"], {}))
-            return self.spark.read.load(paths, manifest["format"], schema, **options)
-
-        folders = sorted(manifest["folders"]) or [manifest["version"]]
-        if not manifest["partition_by"]:
-            return load(folders)
-        parts = [
-            load(partitions, basePath=f"{self.root}/{version}")
-            for version, partitions in groupby(folders, _version_of)
-        ]
-        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+        return self._rows_of(self._versions.require_current())
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The current rows, or none if no write has finished yet."""
@@ -156,6 +154,23 @@ class StoredTable:
         kept = [folder for folder in self.folders() if not folder.endswith(replaced)]
         self._add_version(rows, kept, note)
 
+    def _rows_of(self, manifest: dict) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+
+        def load(folders: Iterable[str], **options) -> DataFrame:
+            paths = [f"{self.root}/{folder}" for folder in folders]
+            options.update(_READ_OPTIONS.get(manifest["format"], {}))
+            return self.spark.read.load(paths, manifest["format"], schema, **options)
+
+        folders = sorted(manifest["folders"]) or [manifest["version"]]
+        if not manifest["partition_by"]:
+            return load(folders)
+        parts = [
+            load(partitions, basePath=f"{self.root}/{version}")
+            for version, partitions in groupby(folders, _version_of)
+        ]
+        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+
     def _add_version(self, rows: DataFrame, kept: list[str], note: dict | None) -> None:
         version = self._versions.next_name()
         path = f"{self.root}/{version}"

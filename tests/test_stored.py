@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from stallbook.sources import batches
 from stallbook.sources.files import TemporaryFolder
 from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import materialize, shared_folder, staged
@@ -52,6 +53,20 @@ def test_current_rows_are_plain_parquet_files(spark, output_dir):
     assert sorted(pq.read_table(path)["id"].to_pylist()) == [0, 1]
 
 
+def test_keyed_table_keeps_the_newest_row_per_key_across_compactions(
+    spark, output_dir, monkeypatch
+):
+    monkeypatch.setattr(batches, "COMPACT_AFTER", 2)
+    outputs, schema, expected = Outputs(spark, output_dir), "key string, n int", {}
+    table = outputs.keyed_table("t", ["key"], schema)
+    for batch_id, changes in enumerate([{"a": 1, None: 1}, {"a": 0, "b": 2}, {None: 3}, {"a": 4}]):
+        rows = spark.createDataFrame(list(changes.items()), schema)
+        table.upsert(rows, batch_id, remove_if=rows.n == 0)
+        expected = {key: n for key, n in (expected | changes).items() if n}
+        assert_same_rows(outputs.read("t").collect(), expected.items())
+        assert len(table.stored.folders()) <= 2
+
+
 def test_unfinished_write_is_never_read(spark, output_dir, stop_before_publishing):
     table = Outputs(spark, output_dir).table("t")
     with pytest.raises(FileNotFoundError):

@@ -75,6 +75,7 @@ def test_handovers_match_whichever_stream_is_ahead(spark, market, odd_dir, outpu
         add_file(source_dir, table, rows)
         matches = streaming.stream_late_handovers(spark, source_dir, output_dir)
         assert_as_specified(matches, "stream_late_handovers", source_dir)
+    assert_same_rows(Outputs(spark, output_dir).read("late_handovers").collect(), matches.collect())
 
 
 def test_warning_is_raised_by_time_alone_then_corrected_then_withdrawn(spark, market, output_dir):
