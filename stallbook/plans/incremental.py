@@ -18,7 +18,7 @@ from stallbook.functions.calendar import month_key
 from stallbook.functions.money import amounts_as_doubles
 from stallbook.operators import changes
 from stallbook.operators.delivery import seller_monthly_delivery
-from stallbook.operators.keyed import join_groups, last_by
+from stallbook.operators.keyed import join_groups
 from stallbook.operators.orders import delivered, padded_items
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod
 from stallbook.plans.delivery import deliveries_of, summary_table
@@ -46,16 +46,21 @@ def orders_upsert(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def merge_orders(table: StoredTable, updates: DataFrame) -> None:
-    """Merge a batch of updates. Batches may repeat and come in any order: the newest wins."""
+    """Merge a batch of updates. Batches may repeat and come in any order: the newest wins.
+
+    Updates that are no newer than what is stored touch no month, so a replay rewrites nothing.
+    """
     stored = table.read()
     with staged(table.spark, _with_month(changes.latest_updates(updates))) as latest:
-        affected = stored.join(latest, "order_id", "left_semi")
-        months = _months(affected.select("refym").union(latest.select("refym")))
-        merged = last_by(
-            affected.where(_in_months(months)).unionByName(latest), ["order_id"], changes.SEQUENCE
+        held = stored.join(latest, "order_id", "left_semi").select(
+            "order_id", F.struct(*changes.SEQUENCE).alias("held"), F.col("refym").alias("old_month")
         )
-        unaffected = stored.where(_in_months(months)).join(latest, "order_id", "left_anti")
-        table.replace_partitions(unaffected.unionByName(merged), months)
+        is_newer = F.col("held").isNull() | (F.struct(*changes.SEQUENCE) > F.col("held"))
+        with staged(table.spark, latest.join(held, "order_id", "left").where(is_newer)) as newer:
+            left = newer.where(F.col("held").isNotNull()).select("old_month")
+            months = _months(newer.select("refym").union(left))
+            kept = stored.where(_in_months(months)).join(newer, "order_id", "left_anti")
+            table.replace_partitions(kept.unionByName(newer.select(*stored.columns)), months)
 
 
 def ledger_incremental_refresh(

@@ -15,9 +15,16 @@ _BATCH = "batch_id"
 _REMOVED = "is_removed"
 
 
+class CheckpointError(RuntimeError):
+    """A stream is further back than its table, so its checkpoint must have been lost."""
+
+
 def holds_batch(table: StoredTable, batch_id: int) -> bool:
-    """Whether this batch has already been stored in ``table``."""
-    return table.note().get(_BATCH, -1) >= batch_id
+    """Whether this batch is being replayed, which only ever happens to the last one stored."""
+    last = table.note().get(_BATCH, -1)
+    if last > batch_id:
+        raise CheckpointError(f"{table.root} holds batch {last}, but its stream is at {batch_id}")
+    return last == batch_id
 
 
 def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
@@ -46,7 +53,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, remove_if: Column | bool = False) -> None:
         """Store the new rows for their keys. Storing the same batch again changes nothing."""
-        if len(self.stored.folders()) >= COMPACT_AFTER:
+        is_replay = holds_batch(self.stored, batch_id)
+        if not is_replay and len(self.stored.folders()) >= COMPACT_AFTER:
             self.stored.write(self._newest(self.stored.snapshot()), self.stored.note())
         marks = {_BATCH: F.lit(batch_id).cast("long"), _REMOVED: F.lit(remove_if)}
         self.stored.append(rows.withColumns(marks), {_BATCH: batch_id, "keys": self._keys})

@@ -86,6 +86,14 @@ def changing_market(market) -> str:
     )
 
 
+def test_replayed_feed_rewrites_no_month_of_the_orders(spark, changing_market, output_dir):
+    table = incremental.orders_table(Outputs(spark, output_dir))
+    incremental.orders_upsert(spark, changing_market, output_dir)
+    merged_once = table.folders()
+    incremental.orders_upsert(spark, changing_market, output_dir)
+    assert table.folders() == merged_once
+
+
 MERGES = [
     ("orders_upsert", "orders"),
     ("ledger_incremental_refresh", "purchase_ledger"),

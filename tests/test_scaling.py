@@ -1,4 +1,4 @@
-"""The plans have the shape that large and skewed tables need."""
+"""The plans have the shape that large and skewed tables, and executors that get lost, need."""
 
 import re
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook import streaming
+from stallbook.jobs import JOBS
 from stallbook.operators.keyed import join_groups
 from stallbook.operators.ordered import OrderedGroups
 from stallbook.operators.orders import shipments
@@ -118,3 +119,16 @@ def test_delivery_table_needs_neither_python_nor_forced_broadcasts(
 def test_top_sellers_are_cut_down_before_they_are_shuffled(spark, small_dir, plan_of):
     plan = plan_of(sales.top_sellers_by_category(spark, small_dir))
     assert re.search(r"WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize("name", ["seller_late_streaks", "zip_city_clusters", "sales_cube"])
+def test_results_can_be_rebuilt_after_everything_on_the_executors_is_lost(
+    spark, odd_dir, as_if_large, name
+):
+    result = JOBS[name](spark, odd_dir)
+    result.collect()
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_as_specified(result, name, odd_dir)

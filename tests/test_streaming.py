@@ -157,6 +157,13 @@ def test_unconfigured_local_session_keeps_one_state_store_per_core(spark, market
     assert session.conf.get("spark.sql.shuffle.partitions", None) is None
 
 
+def test_stream_without_its_checkpoint_refuses_a_table_that_is_ahead(spark, market, output_dir):
+    outbox = Outputs(spark, output_dir).table("late_delivery_outbox")
+    batches.append_batch(outbox, spark.range(1), batch_id=5)
+    with pytest.raises(StreamingQueryException, match="holds batch 5, but its stream is at 0"):
+        streaming.stream_late_delivery_alerts(spark, market(), output_dir)
+
+
 def test_stream_that_has_seen_no_file_returns_no_rows(spark, tmp_path, output_dir):
     (tmp_path / "geolocation.parquet").mkdir()
     lookup = streaming.stream_zip_centroids(spark, str(tmp_path), output_dir)
