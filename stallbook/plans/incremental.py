@@ -130,9 +130,12 @@ def merge_delivery_summary(table: StoredTable, sources: Sources) -> None:
     visits = _with_month(delivered(exported.select(*states).union(sources.updates.select(*states))))
     visits = visits.select("order_id", "refym").distinct()
     visited = visits.join(padded_items(sources.items, visits), "order_id").select(*group).distinct()
-    with staged(table.spark, visited) as groups:
+    with (
+        staged(table.spark, visited) as groups,
+        staged(table.spark, changes.latest_updates(sources.updates)) as latest,
+    ):
         months = _months(groups.select("refym"))
-        orders = changes.apply_updates(sources.orders, changes.latest_updates(sources.updates))
+        orders = changes.apply_updates(sources.orders, latest)
         orders = orders.where(_in_months(months, month_key(PURCHASED)))
         deliveries = join_groups(deliveries_of(sources, orders), groups, group, "left_semi")
         kept = join_groups(table.read().where(_in_months(months)), groups, group, "left_anti")
