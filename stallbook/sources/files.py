@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and the folder that Spark would take it to be in."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, target = _resolve(spark, path)
