@@ -10,12 +10,20 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm import secret_scan
+from stallbook.llm.decontamination import flag_contaminated
 from stallbook.llm.expressions import whole_text
+from stallbook.llm.extraction import extract_main_text
+from stallbook.llm.jaccard import jaccard_components
 from stallbook.llm.mixing import plan_mix, repeating_weights
+from stallbook.llm.pii import find_personal_data
+from stallbook.llm.pii_labelers import PATTERN_KINDS
 from stallbook.llm.quality import assess_quality
+from stallbook.llm.secret_scan import PATTERNS, find_secrets
 from stallbook.llm.sharding import assign_shards
+from stallbook.llm.substrings import remove_repeated_substrings
 from stallbook.llm.tables import read_table
+from stallbook.llm.tokens import Encoding, read_token_records, write_token_records
+from stallbook.sources.scratch import scratch_folder
 
 SHARDS = 24
 MIX = {
@@ -31,6 +39,18 @@ def statement(name: str) -> str:
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract each page's article, from the container that its host's pages agree on."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "path", "by_consensus")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose three-word shingles are at least 90% alike."""
+    return jaccard_components(read_table(spark, folder, "documents"), width=3, threshold=0.9)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document's quality signals, its probability of being good, and the verdict."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -45,10 +65,33 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def token_records(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Write the token ids as record files, then count and checksum them as they are read back."""
+    output_dir = output_dir or scratch_folder(spark).path
+    encoding = Encoding.load("word_bpe_49k.json", end_id=2, by_word=True)
+    write_token_records(read_table(spark, folder, "documents"), output_dir, encoding)
+    return read_token_records(spark, output_dir, packed=True).select(
+        "doc_id",
+        "start",
+        F.expr("octet_length(ids) DIV 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Count and locate the credentials in each document."""
-    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
-    return _span_report(found, secret_scan.PATTERNS)
+    return _span_report(find_secrets(read_table(spark, folder, "documents")), PATTERNS)
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure and digest what is left of each document without the passages of earlier ones."""
+    return remove_repeated_substrings(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +107,17 @@ def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "source")
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag the documents that hold a passage of a benchmark item, even slightly reworded."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and locate the personal data in each document."""
+    return _span_report(find_personal_data(read_table(spark, folder, "documents")), PATTERN_KINDS)
+
+
 def _span_report(found: DataFrame, base_kinds: Collection[str]) -> DataFrame:
     """A count for each kind that patterns find, a digest of those spans, and a list of all."""
 
