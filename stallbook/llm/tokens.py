@@ -7,14 +7,16 @@ The index is written last and names every file in use, so a folder without one i
 Tasks reach the folder through Arrow's file systems: local or mounted paths, HDFS, S3, GCS, Azure.
 """
 
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, filterfalse, islice, pairwise
+from itertools import chain, compress, pairwise
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,6 +38,8 @@ from stallbook.llm.tables import row_key, text_bytes, workspace
 from stallbook.sources import files
 
 _MAX_CACHED_WORDS = 1_000_000
+_WORDS_PER_CALL = 64
+_MARKER = "~"
 _READ_BYTES = 8 << 20
 
 _PROBE = "It's 3.14,\tsaid  Zoë \n\n (twice) — 東京 !"
@@ -80,25 +84,38 @@ class _Encoder:
         highest = max(encoding.end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if highest < 1 << 16 else "<u4")
         self._end = np.array([encoding.end_id], self.id_type).tobytes()
+        self._marker = self._ids(_MARKER)
         self._known: dict[str, bytes] = {}
 
     def payloads(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return [ids + self._end for ids in self._encode(texts.fill_null("").to_pylist())]
+            return [self._ids(text.as_py() or "").tobytes() + self._end for text in texts]
         distinct, words, bounds = split_words(texts)
-        new = list(filterfalse(self._known.__contains__, distinct))
-        self._known.update(zip(new, self._encode(new), strict=True))
-        encoded = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
-        while len(self._known) > _MAX_CACHED_WORDS:
-            self._known.popitem()
+        encoded = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        is_new = encoded.is_null()
+        new = list(compress(distinct, is_new.to_numpy(zero_copy_only=False).tolist()))
+        found = list(chain.from_iterable(map(self._word_ids, _batched(new, _WORDS_PER_CALL))))
+        self._known.update(zip(new[: _MAX_CACHED_WORDS - len(self._known)], found))
+        encoded = pc.replace_with_mask(encoded, is_new, pa.array(found, pa.large_binary()))
         data, offsets = flat_bytes(encoded.take(words))
         return [data[a:b].tobytes() + self._end for a, b in pairwise(offsets[bounds].tolist())]
 
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        remaining = iter(texts)
-        while batch := list(islice(remaining, 256)):
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            yield from (np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings)
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type)
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Encode words in one call with a marker after each, unless one holds the marker itself."""
+        ids = self._ids(f" {_MARKER} ".join([*words, ""]))
+        width, data = ids.itemsize, ids.tobytes()
+        marks = (width * np.flatnonzero(ids == self._marker[-1:])).tolist()
+        if len(self._marker) != 1 or len(marks) != len(words):
+            return [self._ids(word).tobytes() for word in words]
+        return [data[a + width : b] for a, b in pairwise([-width, *marks])]
+
+
+def _batched(values: list, size: int) -> Iterator[list]:
+    return (values[start : start + size] for start in range(0, len(values), size))
 
 
 def write_token_records(
@@ -142,7 +159,9 @@ def write_token_records(
                 )
         system.move(draft, f"{root}/{_file_name(part)}")
 
-    n_files = max(1, -(-text_bytes(docs, FRAME_BYTES) // text_bytes_per_file))
+    full_files = text_bytes(docs, FRAME_BYTES) / text_bytes_per_file
+    # Files may be up to eight times smaller than asked for, where that puts idle cores to work.
+    n_files = math.ceil(max(1, full_files, min(8 * full_files, spark.sparkContext.defaultParallelism)))
     keyed = docs.select(F.col("doc_id").cast("long"), row_key(), "text")
     ordered = keyed.repartitionByRange(n_files, "doc_id", "row_key")
     written = ordered.sortWithinPartitions("doc_id", "row_key").mapInArrow(
