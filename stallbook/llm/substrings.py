@@ -190,10 +190,12 @@ class _Search:
         text_lengths = np.bincount(text, lengths).astype(np.int64)
         # Texts of like length are sorted together, since a batch takes as many steps as its longest.
         order = np.lexsort((text, text_lengths[text]))
+        # A text of a single window has nothing to put in order.
+        order = order[text_lengths[text[order]] > self.window]
         firsts, n_excerpts = runs(text[order])
         text_lengths, text_bounds = text_lengths[text[order[firsts]]], bounds_of(n_excerpts)
 
-        earliest = np.empty(windows[-1], np.int64)
+        earliest = holders.repeat(counts)
         for start, end in stretches(text_lengths, _BATCH_BYTES):
             batch = order[text_bounds[start] : text_bounds[end]]
             data, bounds = flat_bytes(contents.take(batch))
