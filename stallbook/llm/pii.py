@@ -11,6 +11,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ _N_FEATURES = 1 << 18
 
 # Without evidence a span is not personal, so the intercept is fixed below zero and not learned.
 _INTERCEPT = -2.0
-_PENALTY = 0.1
+_PENALTY = 2.0
 _STEPS = 300
 _LEARNING_RATE = 0.5
 
@@ -43,7 +44,7 @@ class SpanClassifier:
 
     def probability(self, span: Candidate) -> float:
         """The chance that a span is personal data."""
-        log_odds = _INTERCEPT + self.weights[_features(span, _votes(span))].sum()
+        log_odds = _INTERCEPT + self.weights[_features(span) + _vote_features(_votes(span))].sum()
         return 1 / (1 + math.exp(-log_odds))
 
     def spans(self, text: str, min_probability: float) -> list[dict]:
@@ -126,10 +127,13 @@ def _votes(span: Candidate) -> list[int]:
     return [labeler(span) for labeler in LABELERS]
 
 
-def _features(span: Candidate, votes: list[int]) -> list[int]:
+def _vote_features(votes: list[int]) -> list[int]:
     names = [f"vote {voter} {vote}" for voter, vote in enumerate(votes) if vote]
-    names += ["voted"] * any(votes)
-    names += [f"{span.kind} before {word}" for word in span.before]
+    return list(map(_feature, names + ["voted"] * any(votes)))
+
+
+def _features(span: Candidate) -> list[int]:
+    names = [f"{span.kind} before {word}" for word in span.before]
     names += [f"{span.kind} after {word}" for word in span.after[:1]]
     if span.kind in ("person", "address"):
         names += [f"{span.kind} word {word}" for word in span.words]
@@ -149,7 +153,7 @@ def _voted_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     schema = pa.schema({"votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32())})
     for batch in batches:
         rows = [
-            {"votes": votes, "features": _features(span, votes)}
+            {"votes": votes, "features": _features(span)}
             for text in batch["text"]
             for span in candidates(text.as_py())
             if any(votes := _votes(span))
@@ -161,7 +165,8 @@ def _train(examples: pa.Table, labelers: LabelModel) -> np.ndarray:
     """Logistic regression on soft labels, by AdaGrad.
 
     It starts out equal to the label model and a ridge penalty pulls it back there, so a labeler
-    that had little to say about this corpus keeps its weight.
+    that had little to say about this corpus keeps its weight. Each example is also shown without
+    its votes, or the other features would have nothing left to explain.
     """
     weights = np.zeros(_N_FEATURES, np.float32)
     weights[_feature("voted")] = -_INTERCEPT
@@ -169,9 +174,11 @@ def _train(examples: pa.Table, labelers: LabelModel) -> np.ndarray:
         for vote in (1, -1):
             weights[_feature(f"vote {voter} {vote}")] = vote * weight
 
-    listed, labels = examples["features"].combine_chunks(), examples["label"].to_numpy()
-    used, feature = np.unique(listed.flatten().to_numpy(), return_inverse=True)
-    example = np.arange(len(labels)).repeat(listed.value_lengths().to_numpy())
+    plain, votes = (examples[name].to_pylist() for name in ("features", "votes"))
+    rows = plain + [own + _vote_features(cast) for own, cast in zip(plain, votes, strict=True)]
+    labels = np.tile(examples["label"].to_numpy(), 2)
+    used, feature = np.unique(np.fromiter(chain(*rows), np.intp), return_inverse=True)
+    example = np.arange(len(rows)).repeat(np.fromiter(map(len, rows), np.intp))
     change, squares = np.zeros(len(used)), np.ones(len(used))
     for _ in range(_STEPS):
         fitted = weights[used] + change
