@@ -50,8 +50,9 @@ def plan_mix(
     shards: int = 1,
     block_words: int = 2048,
     seed: int = 0,
+    carry: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add to each row what the mix takes of it.
+    """Per row, its ``doc_id`` and ``source``, what the mix takes of it, and the ``carry`` columns.
 
     The sources share ``budget_share`` times all words by weight, and one without a weight gets
     none. A ``target`` stops at ``max_passes`` times the ``source_size``, and the excess goes to the
@@ -63,12 +64,12 @@ def plan_mix(
 
     Null is a source of its own. A null or empty text has size 0 and is never taken, and a long one
     spans many blocks. Rows with null or equal ids are ordered by their text, and repeated rows
-    count separately. Columns with the added names are replaced, and no rows give no rows.
+    count separately. Further columns are ignored, and no rows give no rows.
     """
     if budget_share < 0 or min(max_passes, shards, block_words) < 1:
         raise ValueError("the budget can't be negative, nor passes, shards or blocks below 1")
     sized = docs.select(
-        whole_row(),
+        F.struct(*carry).alias("carried"),
         "doc_id",
         "source",
         count_matches(whole_text(), WORD).alias("size"),
@@ -100,32 +101,24 @@ def plan_mix(
 
     cut = join_groups(streams.rows, F.broadcast(plan), ["source"]).withColumn("pieces", _pieces())
     middle = F.expr("size DIV 2")
-    return unpack(
-        cut,
-        size=F.col("size"),
-        source_size=F.col("total"),
-        target=F.col("target"),
-        taken=total(F.transform("pieces", lambda piece: piece["end"] - piece["start"])),
-        copies=F.size(F.filter("pieces", lambda p: (p["start"] <= middle) & (middle < p["end"]))),
-        pieces=F.col("pieces"),
+    holding = F.filter("pieces", lambda piece: (piece["start"] <= middle) & (middle < piece["end"]))
+    return cut.select(
+        "doc_id",
+        "source",
+        "size",
+        F.col("total").alias("source_size"),
+        "target",
+        total(F.transform("pieces", lambda piece: piece["end"] - piece["start"])).alias("taken"),
+        F.size(holding).alias("copies"),
+        "pieces",
+        "carried.*",
     )
 
 
 def mix_documents(docs: DataFrame, weights: Weights | Weigher, **options) -> DataFrame:
     """The mix as whole documents: each row of ``docs`` as often as ``plan_mix`` gives it copies."""
-    planned = plan_mix(docs.select("doc_id", "source", "text", _others(docs)), weights, **options)
-    repeated = planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    others = planned.schema["others"].dataType.names
-    return repeated.select(
-        *((F.col("others")[c] if c in others else F.col(c)).alias(c) for c in docs.columns)
-    )
-
-
-def _others(docs: DataFrame) -> Column:
-    """The columns that mixing doesn't read, out of the way of those that it adds."""
-    read = ("doc_id", "source", "text")
-    others = [docs[i] for i, name in enumerate(docs.columns) if name.lower() not in read]
-    return F.struct(*others).alias("others")
+    planned = plan_mix(docs, weights, carry=[whole_row()], **options)
+    return unpack(planned.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")))
 
 
 def _apportion(

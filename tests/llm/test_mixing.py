@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from stallbook.llm.apportionment import capped_shares, sainte_lague
 from stallbook.llm.mixing import mix_documents, plan_mix, repeating_weights
+from tests.llm.brute_force import WORD
 from tests.llm.corpora import documents, odd_rows
 
 OPTIONS = {"budget_share": 1.5, "max_passes": 2, "shards": 6}
@@ -72,12 +73,15 @@ def test_the_seed_alone_decides(docs):
 
 def test_odd_rows(odd_docs):
     rows = plan_mix(odd_docs, WEIGHTS, **OPTIONS).collect()
-    assert Counter(tuple(row[:3]) for row in rows) == Counter(odd_rows())
-    assert all(row.taken <= 2 * row.size and row.offset == "mine" for row in rows)
+    sizes = Counter((i, source, len(WORD.findall(text or ""))) for i, text, source in odd_rows())
+    assert Counter(row[:3] for row in rows) == sizes
+    assert all(row.taken <= 2 * row.size for row in rows)
     mixed = mix_documents(odd_docs, WEIGHTS, **OPTIONS)
     assert mixed.columns == odd_docs.columns
-    expected = Counter((*row[:3], "mine") for row in rows for _ in range(row.copies))
-    assert Counter((*row[:3], row.size) for row in mixed.collect()) == expected
+    copies = mixed.collect()
+    assert {row[:3] for row in copies} <= set(odd_rows())
+    expected = Counter((row.doc_id, row.source, "mine") for row in rows for _ in range(row.copies))
+    assert Counter((row.doc_id, row.source, row.size) for row in copies) == expected
 
 
 def test_nothing_to_mix(spark, no_docs):
