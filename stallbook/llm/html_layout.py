@@ -7,6 +7,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -47,20 +48,22 @@ _IMPLIED_ENDS = {
 
 # Roles, and words in classes and ids, that mark what surrounds an article.
 _NOISE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _NOISE_WORDS = frozenset(
     """
-    ad ads adsbygoogle adv advert advertisement advertising adverts aside banner breadcrumb
-    breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer
-    gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo related replies reply respond share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget
+    ad ads adsbygoogle adv advert advertisement advertising adverts alert aside banner breadcrumb
+    breadcrumbs comment commentlist comments consent cookie cookies copyright discussion disqus foot
+    footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination
+    paywall popup promo rail recommended related replies reply respond responses share sharing side
+    sidebar signup social sponsor sponsored subscribe teaser teasers toolbar topbar widget
     """.split()
 )
 # A name with one of these words describes the layout or the topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
+
 # Deeper elements are read as part of their parent, which keeps the work per tag bounded.
 _MAX_DEPTH = 256
 _MAX_PATH_STEPS = 12
@@ -80,6 +83,8 @@ class Element:
     is_noise: bool = False
     is_article: bool = False
     holds_title: bool = False
+    owns_title: bool = False
+    n_blocks: int = 0
     in_article: bool = False
     in_link: bool = False
     state: int = _KEEP
@@ -98,8 +103,9 @@ class Element:
 
     @property
     def merit(self) -> float:
-        """How likely this container is to be the article."""
-        return self.score * (2 if self.is_article else 1) * (1.5 if self.holds_title else 1)
+        """How likely this container is to be the article: more so with text under its own title."""
+        is_titled = self.owns_title and self.n_blocks > 1
+        return self.score * (2 if self.is_article else 1) * (3 if is_titled else 1)
 
 
 class Page:
@@ -111,24 +117,36 @@ class Page:
         # Each piece is some text and its element. None stands between blocks.
         self._pieces: list[tuple[Element, str] | None] = []
         self._read(markup)
+        self._spare_wrappers()
         self._mark_noise()
         self._blocks = self._gather_blocks()
         self.containers = self._scored_containers()
 
     def text_of(self, container: Element) -> list[str]:
-        """The blocks within a container, in page order."""
-        return list(filter(None, self._blocks[container.first : container.last]))
+        """The blocks within a container, in page order, after any title that stands right above."""
+        blocks = list(filter(None, self._blocks[container.first : container.last]))
+        for index in range(container.first - 1, -1, -1):
+            element, text = self._pieces[index] or (None, "")
+            if text.strip() and not (element.state == _KEEP and _block_of(element).tag == "h1"):
+                break
+            if self._blocks[index]:
+                return [self._blocks[index], *blocks]
+        return blocks
 
     def _read(self, markup: str) -> None:
         parts = _MARKUP.split(markup)
-        self._pieces.append((self._open[-1], parts[0].lstrip("﻿")))
+        self._pieces.append((self._open[-1], parts[0].lstrip("\N{BYTE ORDER MARK}")))
         after_break = False
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             tag = tag and tag.lower()
             if tag == "br":
                 self._pieces.append(None if after_break else (self._open[-1], " "))
-            elif tag and tag not in ("html", "head", "body"):
-                self._end(tag) if slash else self._start(tag, attributes)
+            elif tag in (None, "html", "head", "body"):
+                pass
+            elif slash:
+                self._end(tag)
+            else:
+                self._start(tag, attributes)
             if text:
                 self._pieces.append((self._open[-1], text))
             after_break = tag == "br" and not text.strip()
@@ -174,27 +192,31 @@ class Page:
         """Whether an end tag such as </b> would cut short the block that it stands in."""
         return self._open[-1].tag in _BLOCKS and tag != "a"
 
-    def _mark_noise(self) -> None:
-        """Decide what is left out. Whatever its name, an element around the article stays."""
+    def _spare_wrappers(self) -> None:
+        """Whatever its name, an element around the article is not noise."""
+        lengths = list(accumulate((len(p[1]) if p else 0 for p in self._pieces), initial=0))
         for element in reversed(self._elements[1:]):
             element.holds_title |= element.tag == "h1"
             element.parent.holds_title |= element.holds_title
-            if element.tag == "main" or element.is_article and element.holds_title:
+            if element.tag == "main" or element.holds_title and _may_be_article(element, lengths):
                 while element:
                     element.is_noise &= element.tag in ("aside", "nav", "template")
                     element = element.parent
+
+    def _mark_noise(self) -> None:
+        """Decide what is left out. Of an article's own header, the title stays."""
         for element in self._elements[1:]:
             parent = element.parent
-            element.holds_title = False
             element.in_link |= parent.in_link
-            element.in_article = parent.in_article or element.is_article or element.tag == "main"
+            element.in_article = parent.in_article or element.is_article and element.holds_title
             element.state = parent.state
-            if element.is_noise:
+            # By convention, an article within an article is a reader's comment.
+            is_comment = element.tag == "article" and parent.in_article and not element.holds_title
+            if element.is_noise or is_comment:
                 is_heading = element.in_article and "header" in f"{element.tag} {element.label}"
                 element.state = max(parent.state, _TITLE_ONLY if is_heading else _SKIP)
             if element.tag == "h1" and element.state != _SKIP:
-                element.state, element.holds_title = _KEEP, True
-        self._elements[0].holds_title = False
+                element.state, element.owns_title = _KEEP, True
 
     def _gather_blocks(self) -> list[str | None]:
         """Each block's text at the index of its first piece. Its element is credited with it."""
@@ -213,20 +235,40 @@ class Page:
     def _scored_containers(self) -> list[Element]:
         """A container scores its own text in full, and half that of the containers within it.
 
-        Within an article, and through sections, nothing is lost. The innermost come first.
+        The parts of an article, bare sections and a bare div around one block count as their
+        parent's own text. The innermost containers come first.
         """
         containers = []
         for element in reversed(self._elements):
             is_container, parent = element.tag in _CONTAINERS, element.parent
             if is_container and element.score:
                 containers.append(element)
-            if parent:
-                is_part = not is_container or element.tag == "section" or parent.is_article
-                parent.score += element.score if is_part else element.score / 2
-                parent.holds_title |= element.holds_title
+            if not parent:
+                break
+            is_part = element.tag == "section" or element.tag == "div" and element.n_blocks == 1
+            if not is_container or parent.is_article or (is_part and not element.label):
+                parent.score += element.score
+                parent.n_blocks += element.n_blocks
+                parent.owns_title |= element.owns_title
+            else:
+                parent.score += element.score / 2
         return containers
 
 
+def _may_be_article(element: Element, lengths: list[int]) -> bool:
+    """Whether an element with a title is marked as content or holds most of the page's text."""
+    if element.is_article or not element.is_noise or element.tag == "header":
+        return element.is_article
+    is_named = any(_name_parts(name) <= _CONTENT_WORDS for name in element.label.split())
+    return is_named or lengths[element.last or -1] - lengths[element.first] > lengths[-1] / 2
+
+
+def _block_of(element: Element) -> Element:
+    while element.tag not in _BLOCKS:
+        element = element.parent
+    return element
+
+
 def _read_attributes(element: Element, source: str) -> None:
     values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(source)}
     element.in_link = element.tag == "a" and "href" in values
@@ -260,18 +302,17 @@ def _is_noise_name(name: str) -> bool:
 
 def _decoded(text: str) -> str:
     if "&#" in text:
-        text = _OVERLONG_REFERENCE.sub(lambda found: found[1] or "�", text)
+        text = _OVERLONG_REFERENCE.sub(lambda found: found[1] or "\N{REPLACEMENT CHARACTER}", text)
     return html.unescape(text)
 
 
 def _block_text(pieces: list[tuple[Element, str]]) -> str | None:
     """The block with its white space tidied, unless it is little else than links."""
     text = " ".join("".join([_decoded(piece) for _, piece in pieces]).split())
-    owner = pieces[0][0]
-    while owner.tag not in _BLOCKS:
-        owner = owner.parent
+    owner = _block_of(pieces[0][0])
     links = [len(piece.strip()) for element, piece in pieces if element.in_link]
     if sum(links) > 0.6 * len(text) and (owner.tag not in _PROSE or len(links) > 2):
         return None
     owner.score += max(len(text) - sum(links), bool(text))
+    owner.n_blocks += bool(text)
     return text

@@ -42,7 +42,15 @@ def test_pages_on_their_own(spark):
         '<div class="t">First part</div><div class="t">Then</div>': "First part\n\nThen",
         "<div><b>Bold<p>still</b> one block": "Bold\n\nstill one block",
         "<p>Cut off <a href='": "Cut off",
-        f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;": "� A",
+        f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;": "\ufffd A",
+        f"<div id=a><h1>Hi</h1><p>{prose(1, 20)}</div><div id=b><p>{prose(2, 50)}</div>": (
+            f"Hi\n\n{prose(1, 20)}"
+        ),
+        "<h1>A <i>title</i></h1><div id=a>The text below it.</div><div id=b>More</div>": (
+            "A title\n\nThe text below it."
+        ),
+        "<form><div class=sidebar-wrap><div><h1>Hi</h1>Text</div></div></form>": "Hi\n\nText",
+        "<article><h1>Hi</h1>Text<article>First!</article></article>": "Hi\n\nText",
         "<nav>Only a menu</nav>": "",
         "<div>" * 50_000 + "deep": "deep",
     }
@@ -52,7 +60,8 @@ def test_pages_on_their_own(spark):
 
 def test_the_host_overrules_a_page_whose_remarks_outweigh_its_article(spark):
     rows = [(i, f"https://www.Example.org:8080/{i}", post(i, 100, 10)) for i in range(8)]
-    rows += [(8, "http://example.org/8", post(8, 10, 100)), (9, "http://lone.org", post(8, 10, 100))]
+    debated = post(8, 10, 100)
+    rows += [(8, "http://example.org/8", debated), (9, "http://lone.org", debated)]
     rows += [(10, "http://example.org/about", "<main>About us</main>")]
     table = pages(spark, rows)
     assert list(map(tuple, winning_paths(table).collect())) == [
@@ -69,7 +78,7 @@ def test_the_host_overrules_a_page_whose_remarks_outweigh_its_article(spark):
 def test_odd_rows(spark):
     blocks = [prose(seed, 20) for seed in range(5000)]
     long = "<article>" + "".join(f"<p>{block}" for block in blocks)
-    rows = [(1, "http://a.org", None), (2, None, ""), (None, "?", "<p>x"), (3, "http://a.org", long)]
+    rows = [(1, "//a.org", None), (2, None, ""), (None, "?", "<p>x"), (3, "//a.org", long)]
     found = extract_main_text(with_clashing_columns(pages(spark, rows + rows))).collect()
     expected = [(0, "x"), (1, ""), (2, ""), (3, "\n\n".join(blocks))]
     assert sorted((row.page_id or 0, row.text) for row in found) == sorted(expected * 2)
