@@ -58,7 +58,7 @@ _RESULT = (
 def remove_repeated_substrings(
     docs: DataFrame, *, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Per row, ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` and the bytes ``kept``.
+    """Per row, ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` and what is ``kept``.
 
     A byte of a text's UTF-8 goes if it lies in a string of ``min_bytes`` bytes that a document with
     a smaller id also holds, judged on the input. Spans are maximal, the end excluded. A cut may
@@ -142,10 +142,11 @@ class _Search:
         return keys, {"anchors": anchors.astype(np.int32), "variants": variants.astype(np.int8)}
 
     def _shared(self, block: pa.Table, notes: Notes) -> tuple[Excerpts, pa.Array, np.ndarray]:
-        """The excerpts under shared anchors, their encoded contents, and each content's first row."""
+        """The excerpts under shared anchors, their contents, and each content's first excerpt."""
         excerpts, keys = self._excerpts(block, notes)
         sharing = notes["sharing"].repeat(runs(keys)[1])
-        excerpts, crowded = excerpts.take(sharing != _UNIQUE), sharing[sharing != _UNIQUE] == _CROWDED
+        is_shared = sharing != _UNIQUE
+        excerpts, crowded = excerpts.take(is_shared), sharing[is_shared] == _CROWDED
         is_single = crowded.repeat(np.where(crowded, excerpts.counts, 1))
         excerpts = excerpts.split(np.where(crowded, 1, excerpts.counts))
         anchors = excerpts.anchors.copy()
@@ -188,7 +189,7 @@ class _Search:
         lengths, windows = counts + self.window - 1, bounds_of(counts)
         _, text = np.unique(anchors, return_inverse=True)
         text_lengths = np.bincount(text, lengths).astype(np.int64)
-        # Texts of like length are sorted together, since a batch takes as many steps as its longest.
+        # Texts of like length go together, since a batch takes as many steps as its longest.
         order = np.lexsort((text, text_lengths[text]))
         # A text of a single window has nothing to put in order.
         order = order[text_lengths[text[order]] > self.window]
@@ -214,16 +215,20 @@ class _Search:
         excerpts, contents, firsts = self._shared(block, notes)
         content, holders = contents.indices.to_numpy(), _ids(block)[excerpts.texts]
         bits = np.where(holders > holders[firsts][content], -1, notes["earlier"][content])
-        places = ranges(np.zeros_like(excerpts.counts), excerpts.counts)
-        is_earlier = (bits.repeat(excerpts.counts) >> places & 1).astype(bool)
+        all_bits = (1 << excerpts.counts) - 1
+        is_whole = bits & all_bits == all_bits
+        is_partial = (bits != 0) & ~is_whole
+        whole, partial = excerpts.take(is_whole), excerpts.take(is_partial)
+        places = ranges(np.zeros_like(partial.counts), partial.counts)
+        is_earlier = bits[is_partial].repeat(partial.counts) >> places & 1 == 1
+        singles = ranges(partial.starts, partial.counts)[is_earlier]
 
         data, bounds = flat_bytes(block["text"])
-        lengths = np.diff(bounds)
-        copies = np.flatnonzero(_is_copy(block, notes) & (lengths >= self.window))
-        repeated = np.zeros(len(data), bool)
-        repeated[ranges(excerpts.starts, excerpts.counts)[is_earlier]] = True
-        repeated[ranges(bounds[copies], lengths[copies] - self.window + 1)] = True
-        return _without_windows(block["doc_id"], data, bounds, repeated, self.window)
+        copies = np.flatnonzero(_is_copy(block, notes) & (np.diff(bounds) >= self.window))
+        starts = np.concatenate((whole.starts, singles, bounds[copies]))
+        last_windows = np.concatenate((whole.starts + whole.counts - 1, singles))
+        ends = np.concatenate((last_windows + self.window, bounds[copies + 1]))
+        return _without_ranges(block["doc_id"], data, bounds, np.sort(starts), np.sort(ends))
 
 
 def _ids(block: pa.Table) -> np.ndarray:
@@ -234,12 +239,10 @@ def _is_copy(block: pa.Table, notes: Notes) -> np.ndarray:
     return np.isin(block["row_key"].to_numpy(), notes["copies"])
 
 
-def _without_windows(
-    ids: pa.ChunkedArray, data: np.ndarray, bounds: np.ndarray, repeated: np.ndarray, window: int
+def _without_ranges(
+    ids: pa.ChunkedArray, data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> pa.Table:
-    """Merge the windows that start at the ``repeated`` positions into spans, and cut those out."""
-    starts, counts = runs(repeated)
-    starts, ends = starts[repeated[starts]], (starts + counts + window - 1)[repeated[starts]]
+    """Merge ranges, given by their sorted starts and sorted ends, into spans, and cut those out."""
     texts = np.searchsorted(bounds, starts, "right") - 1
     is_break = np.ones(len(starts) + 1, bool)
     is_break[1:-1] = (starts[1:] > ends[:-1]) | (texts[1:] != texts[:-1])
@@ -249,7 +252,8 @@ def _without_windows(
     stays = (np.arange(len(edges) - 1) % 2 == 0).repeat(np.diff(edges))
     n_bytes = np.diff(bounds)
     n_removed = np.bincount(texts, ends - starts, len(n_bytes)).astype(np.int64)
-    spans = pa.StructArray.from_arrays([starts - bounds[texts], ends - bounds[texts]], ["start", "end"])
+    offsets = bounds[texts]
+    spans = pa.StructArray.from_arrays([starts - offsets, ends - offsets], ["start", "end"])
     return pa.table(
         {
             "doc_id": ids,
