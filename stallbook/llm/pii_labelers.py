@@ -26,13 +26,11 @@ _MASK = r" ?[\[(]{0}[\])] ?"
 _MASKED_EMAIL = re.compile(
     rf"(?<![\w.+-])[\w.+-]++{_MASK.format('at')}[\w-]++(?:(?:\.|{_MASK.format('dot')})[\w-]++)++"
 )
-_NUMERIC_FORMS = {
-    "account": re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
-    "birth_date": re.compile(r"[0-9](?<!\w.)(?:[0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]?[./][0-9]{1,2}[./][0-9]{4})\b"),
-    "number": re.compile(r"[0-9(](?<![\w.+-].)(?:[ ().-]{0,2}[0-9]){6,}+(?!\w)"),
-    "address": re.compile(rf"[0-9](?<![\w.].)[0-9]{{0,4}}(?: {_NAME}){{2,4}}"),
-}
-_DATE = _NUMERIC_FORMS["birth_date"]
+_ACCOUNT = re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_DATE = re.compile(r"[0-9](?<!\w.)(?:\d{3}-\d\d-\d\d|\d?[./]\d\d?[./]\d{4})\b")
+_NUMBER = re.compile(r"[0-9(](?<![\w.+-].)(?<![0-9] .)(?:[ ().-]{0,2}[0-9]){6,20}+(?!\w)")
+_ADDRESS = re.compile(rf"[0-9](?<![\w.].)[0-9]{{0,4}}(?: {_NAME}){{2,4}}")
+_NUMERIC_FORMS = {"account": _ACCOUNT, "birth_date": _DATE, "number": _NUMBER, "address": _ADDRESS}
 _PERSONAL_NUMBER = re.compile(r"\d{3}-\d{2}-\d{4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}")
 _QUANTITY = re.compile(r"\d+\.\d+|\d{1,3}(?:[ .]\d{3})+|\d+000|(?:19|20)\d\d ?- ?(?:19|20)\d\d")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -68,7 +66,9 @@ INSTITUTION_WORDS = STREET_WORDS.union(
     school service society software south states system union united university version
     """.split()
 )
-TITLES = frozenset("dear dr frau herr madame miss mme monsieur mr mrs ms prof señor señora sr sra".split())
+TITLES = frozenset(
+    "dear dr frau herr madame miss mme monsieur mr mrs ms prof señor señora sr sra".split()
+)
 
 # Words that, shortly before a span, announce personal data of its kind or something else.
 CUES = {
@@ -84,7 +84,7 @@ CUES = {
     "person": "author called contact name named patient regards signed sincerely",
 }
 COUNTER_CUES = frozenset(
-    "build doi invoice isbn model order published release released serial sku updated version".split()
+    "build doi invoice isbn model order published released serial sku updated version".split()
 )
 
 _CONTEXT_CHARS = 48
@@ -125,7 +125,8 @@ def _pattern_spans(text: str, has_digits: bool) -> Iterator[tuple[str, int, int]
     if has_digits:
         checks = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
         for kind, pattern, passes in checks:
-            yield from ((kind, *found.span()) for found in pattern.finditer(text) if passes(found[0]))
+            matches = pattern.finditer(text)
+            yield from ((kind, *found.span()) for found in matches if passes(found[0]))
 
 
 def _loose_spans(text: str, has_digits: bool) -> Iterator[tuple[str, int, int]]:

@@ -71,7 +71,7 @@ def test_the_classifier_finds_held_out_names_that_no_labeler_knows(spark, classi
 
 
 def test_long_runs_take_linear_time(spark, classifier):
-    texts = [run * 200_000 + " @ (at) 1" for run in ("a", "1", "1 ", "Ab")]
+    texts = [run * 200_000 + "1x @ (at)" for run in ("a", "1", "1 ", "Ab")]
     assert redacted(spark, texts, classifier) == texts
 
 
