@@ -30,6 +30,7 @@ BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_BUCKET = 4
 _ROW_BYTES = 64
 _ADDRESS = ("block", "bucket")
+_ADDRESS_SCHEMA = "block int, bucket int"
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,7 @@ class Blocks:
             arrays = {name: joined[name].to_numpy(zero_copy_only=False) for name in joined}
             return function(_in_order(block), arrays)
 
+        # Notes may stem from the same rows; fresh aliases keep the two sides apart.
         blocks = self.rows.select(*(F.col(c).alias(c) for c in self.rows.columns)).groupBy("block")
         if not notes:
             return blocks.applyInArrow(lambda block: function(_in_order(block), {}), schema)
@@ -102,8 +104,8 @@ class Blocks:
             answers = lists(answer(_joined(bucket)), bounds_of(lengths))
             return bucket.select(_ADDRESS).append_column(name, answers)
 
-        questions = self.apply(send, f"block int, bucket int, {question_schema}", *notes)
-        return questions.groupBy("bucket").applyInArrow(reply, f"block int, bucket int, {note_schema}")
+        questions = self.apply(send, f"{_ADDRESS_SCHEMA}, {question_schema}", *notes)
+        return questions.groupBy("bucket").applyInArrow(reply, f"{_ADDRESS_SCHEMA}, {note_schema}")
 
 
 def _block(n_blocks: int) -> Column:

@@ -76,7 +76,7 @@ class SpacedSeeds:
         is_suggested = np.zeros(len(document) + len(item), bool)
         for (_, found), (_, wanted) in zip(self.hashes(document), self.hashes(item), strict=True):
             order = found.argsort()
-            lows, highs = (np.searchsorted(found[order], wanted, side) for side in ("left", "right"))
+            lows, highs = (found.searchsorted(wanted, side, order) for side in ("left", "right"))
             for position in np.flatnonzero(highs > lows):
                 is_suggested[order[lows[position] : highs[position]] - position + len(item)] = True
         shifts = (np.flatnonzero(is_suggested) - len(item)).tolist()
@@ -90,8 +90,8 @@ class SpacedSeeds:
         allowed = self.max_substitutions if len(item) >= self.window else 0
         if len(item) < self.min_item_words or not len(equal):
             return None
-        needed = self.window - self.max_substitutions
-        is_dense = (equal[needed - 1 :] - equal[: max(0, len(equal) - needed + 1)] < self.window).any()
+        lasts = equal[self.window - self.max_substitutions - 1 :]
+        is_dense = (lasts - equal[: len(lasts)] < self.window).any()
         is_passage = is_dense and equal[-1] - equal[0] + 1 >= self.window
         if not is_passage and len(equal) < len(item) - allowed:
             return None
@@ -173,8 +173,10 @@ def _bit_filter(item_seeds: DataFrame) -> np.ndarray:
     return table.view(np.uint8)
 
 
-def _passing(hashes: np.ndarray, bit_filter: np.ndarray) -> np.ndarray:
-    """The indices of the hashes that may be in the filter."""
+def _passing(hashes: np.ndarray, bit_filter: np.ndarray | None) -> np.ndarray:
+    """The indices of the hashes that may be in the filter; without one, all."""
+    if bit_filter is None:
+        return np.arange(len(hashes))
 
     def is_set(halves: np.ndarray) -> np.ndarray:
         bits = halves.view(np.int64) & 8 * len(bit_filter) - 1
@@ -192,7 +194,7 @@ def _with_seeds(rows: DataFrame, seeds: SpacedSeeds, bit_filter: Broadcast | Non
             words, bounds = word_hashes(batch["text"], _normalised)
             texts, found = [], []
             for length, hashes in seeds.hashes(words):
-                starts = _passing(hashes, bit_filter.value) if bit_filter else np.arange(len(hashes))
+                starts = _passing(hashes, bit_filter and bit_filter.value)
                 text = np.searchsorted(bounds, starts, "right") - 1
                 fits = starts + length <= bounds[text + 1]
                 texts.append(text[fits])
@@ -220,9 +222,9 @@ def _verified(pairs: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = list(map(seeds.best_overlap, sequences(batch["words"]), sequences(batch["item"])))
-            columns = batch.select(keys).columns + pa.RecordBatch.from_pylist(best, _OVERLAP).columns
-            yield pa.record_batch(columns, keys + _OVERLAP.names)
+            best = map(seeds.best_overlap, sequences(batch["words"]), sequences(batch["item"]))
+            overlaps = pa.RecordBatch.from_pylist(list(best), _OVERLAP).columns
+            yield pa.record_batch(batch.select(keys).columns + overlaps, keys + _OVERLAP.names)
 
     found = dict.fromkeys(_OVERLAP.names, F.lit(None).cast("long"))
     schema = pairs.select(*keys).withColumns(found).schema

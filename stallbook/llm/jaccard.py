@@ -52,7 +52,7 @@ def jaccard_components(
         linkable = profiles.dropna(subset=["doc_id", "digest"])
         sets = stage(_distinct_sets(linkable))
         labels = _connect(sets, shingling.threshold, stage)
-        return materialize(_label_rows(profiles, linkable, labels, stage))
+        return materialize(_label_rows(profiles, linkable, labels))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -61,9 +61,10 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Of rows without an id, one stays for each different text.
     """
     later = jaccard_components(docs, **options).where(F.col("doc_id") != F.col("component_id"))
-    identity = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("row_key")).alias("text"))
-    keyed = docs.select(whole_row(), "doc_id", row_key()).withColumn("identity", identity)
-    dropped = later.withColumn("row_key", F.lit(None).cast("long")).select(identity.alias("identity"))
+    text_key = F.when(F.col("doc_id").isNull(), F.col("row_key"))
+    identity = F.array("doc_id", text_key).alias("identity")
+    keyed = docs.select(whole_row(), "doc_id", row_key()).select("*", identity)
+    dropped = later.select(F.array("doc_id", F.lit(None)).alias("identity"))
     place = F.row_number().over(Window.partitionBy("identity").orderBy("row_key"))
     firsts = keyed.join(dropped, "identity", "left_anti").withColumn("place", place)
     return unpack(firsts.where(F.col("place") == 1))
@@ -74,9 +75,7 @@ def _distinct_sets(linkable: DataFrame) -> DataFrame:
     return linkable.drop("doc_id").dropDuplicates(["digest"]).withColumnRenamed("digest", "node")
 
 
-def _label_rows(
-    profiles: DataFrame, linkable: DataFrame, labels: DataFrame, stage: Stage
-) -> DataFrame:
+def _label_rows(profiles: DataFrame, linkable: DataFrame, labels: DataFrame) -> DataFrame:
     """Name components by their smallest id, joining those that hold rows of the same id."""
     members = linkable.select("doc_id", F.col("digest").alias("node")).join(labels, "node")
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("smallest"))
@@ -144,7 +143,7 @@ def _open_buckets(postings: DataFrame) -> DataFrame:
 
 
 def _pivots(members: DataFrame, n_pivots: int) -> DataFrame:
-    """Up to ``n_pivots`` of a bucket's outsiders, preferring those with the fewest rare shingles."""
+    """Up to ``n_pivots`` of a bucket's outsiders, preferring those with few rare shingles."""
     all_fit = F.col("n_outsiders") <= n_pivots
     draw = F.struct(F.when(all_fit, F.col("node")), F.pmod(F.xxhash64("node"), F.lit(n_pivots)))
     slack = (F.col("reach") - F.col("size")).alias("slack")

@@ -87,7 +87,7 @@ def find_personal_data(
     min_probability: float = 0.5,
     redact: bool = False,
 ) -> DataFrame:
-    """Per row, ``doc_id`` and ``spans``: each (kind, start, end), by start and then as in ``KINDS``.
+    """Per row, ``doc_id`` and ``spans``: each (kind, start, end), by start, then as in ``KINDS``.
 
     Positions count code points, the end excluded. Email and IP addresses, card numbers that pass
     the Luhn check and international phone numbers are always reported. The ``classifier``, by

@@ -21,7 +21,12 @@ from stallbook.llm.blocks import Blocks, Notes
 
 _HASHES = pa.list_(pa.int64())
 _PROFILE = pa.schema(
-    {"digest": pa.binary(), "shared": _HASHES, "prefix": _HASHES, "other_prefixes": pa.list_(_HASHES)}
+    {
+        "digest": pa.binary(),
+        "shared": _HASHES,
+        "prefix": _HASHES,
+        "other_prefixes": pa.list_(_HASHES),
+    }
 )
 _PROFILE_COLUMNS = (
     "doc_id long, n_shingles long, digest binary, shared array<long>, prefix array<long>, "
@@ -79,7 +84,8 @@ class Shingling:
         _, reported = np.unique(np.concatenate(sets), return_inverse=True)
         grades = np.split(notes["grades"][reported], bounds_of(sizes)[1:-1])
         profiles = pa.Table.from_pylist(list(map(self._profile, sets, grades)), _PROFILE)
-        return profiles.add_column(0, "doc_id", block["doc_id"]).add_column(1, "n_shingles", [sizes])
+        names = ["doc_id", "n_shingles", *_PROFILE.names]
+        return pa.table([block["doc_id"], sizes, *profiles.columns], names)
 
     def _profile(self, shingles: np.ndarray, grades: np.ndarray) -> dict:
         least_overlap = -(-len(shingles) * self.threshold.numerator // self.threshold.denominator)

@@ -35,7 +35,8 @@ class _Groups:
     def __init__(self, data: np.ndarray, bounds: np.ndarray):
         n = len(data)
         self.of = np.empty(n, np.intp)
-        self._end, self._ending_at, self._list_start, self._list_length = np.empty((4, n + 1), np.intp)
+        self._end, self._ending_at = np.empty((2, n + 1), np.intp)
+        self._list_start, self._list_length = np.empty((2, n), np.intp)
         self._lists, self._listed = np.empty(2 * n, np.intp), 0
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         keys = np.sort((text << 8 | data) << 32 | np.arange(n))

@@ -50,7 +50,7 @@ class Encoding:
     """A tokenizer as the JSON of the tokenizers library, and the id that ends each document.
 
     ``by_word`` is for tokenizers that split at white space and drop it. Their ids for a text are
-    those of its words in turn, so each distinct word is encoded once, which is several times faster.
+    those of its words in turn, so each distinct word is encoded once, which is far quicker.
     """
 
     definition: str
@@ -161,7 +161,8 @@ def write_token_records(
 
     full_files = text_bytes(docs, FRAME_BYTES) / text_bytes_per_file
     # Files may be up to eight times smaller than asked for, where that puts idle cores to work.
-    n_files = math.ceil(max(1, full_files, min(8 * full_files, spark.sparkContext.defaultParallelism)))
+    cores = spark.sparkContext.defaultParallelism
+    n_files = math.ceil(max(1, full_files, min(8 * full_files, cores)))
     keyed = docs.select(F.col("doc_id").cast("long"), row_key(), "text")
     ordered = keyed.repartitionByRange(n_files, "doc_id", "row_key")
     written = ordered.sortWithinPartitions("doc_id", "row_key").mapInArrow(

@@ -60,7 +60,7 @@ def odd_rows() -> list[tuple]:
         (8, prose(2), "web"),
         (8, prose(3), "web"),
         (9, prose(3), "web"),
-        (10, "Ünïcödé 😀 東京 x " * 30, "web"),
+        (10, "Ünïcödé 😀 東京\xa0x " * 30, "web"),
         (11, "z" * 5000, "web"),
         (-12, "two words", "web"),
         (None, prose(1), "web"),

@@ -29,7 +29,7 @@ def test_accuracies_are_recovered_from_votes_alone():
 
 def test_counts_equal_plain_counting(spark):
     draw = random.Random(2)
-    parts = ["a", "b", "é😀", "#|", "a a a a", "\n", "\n", "\r\n", "\t", " "]
+    parts = ["a", "b", "é😀", "#|", "a a a a", "\n", "\n", "\r\n", "\t", "\xa0"]
     texts = [" ".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(200)]
     found = [tuple(row[name] for name in COUNTS) for row in verdicts(spark, texts)]
     assert found == list(map(quality_counts, texts))

@@ -52,7 +52,8 @@ def test_main_text_is_the_article(spark, sample_dir):
 def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, sample_dir, sample_texts):
     rows = {row.doc_id: row for row in native_rows(queries.quality_verdicts(spark, sample_dir))}
     assert all(rows[i][1:6] == quality_counts(text) for i, text in sample_texts.items())
-    judged = [label for label in table(sample_dir, "labels") if not rows[label["doc_id"]].base_failed]
+    labels = table(sample_dir, "labels")
+    judged = [label for label in labels if not rows[label["doc_id"]].base_failed]
     right = sum(rows[label["doc_id"]].kept == label["quality"] for label in judged)
     assert right >= 0.99 * len(judged)
 
@@ -79,7 +80,8 @@ def test_token_records_equal_encoding_each_text(spark, sample_dir, sample_texts)
 
 
 @pytest.mark.parametrize(
-    ("query", "kinds"), [(queries.secret_spans, SECRETS), (queries.personal_data_spans, PERSONAL_DATA)]
+    ("query", "kinds"),
+    [(queries.secret_spans, SECRETS), (queries.personal_data_spans, PERSONAL_DATA)],
 )
 def test_span_reports(spark, sample_dir, sample_texts, query, kinds):
     expected = []

@@ -30,7 +30,8 @@ def test_sources_interleave_by_fractional_rank(docs):
     ranks = [((r + 0.5) / n, source or "") for source, n in SIZES.items() for r in range(n)]
     assert [row.source or "" for row in rows] == [source for _, source in sorted(ranks)]
     counts = Counter((row.shard, row.source) for row in rows)
-    assert all(abs(counts[k, source] - n / 24) < 2 for source, n in SIZES.items() for k in range(24))
+    for source, n in SIZES.items():
+        assert all(abs(counts[shard, source] - n / 24) < 2 for shard in range(24))
 
 
 def test_the_seed_alone_decides(docs, configure):

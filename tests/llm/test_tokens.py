@@ -53,7 +53,7 @@ def test_the_layout_of_a_record():
     ("name", "by_word", "end_id"), [(WORD_BPE, True, 2), (BYTE_BPE, False, 70_000)]
 )
 def test_round_trip_over_several_files(spark, output_dir, name, by_word, end_id):
-    tricky = "It's ΟΔΟΣ İ é ́x<|endoftext|> a b c\x1cd\x85e 12,5%... 's\x00"
+    tricky = "It's ΟΔΟΣ İ e\u0301 \u0301x<|endoftext|> a\xa0b\u2003c\x1cd\x85e 1,5%. ~ 's\x00"
     texts = [tricky, *(prose(seed) for seed in range(40))]
     docs = documents(spark, reversed(list(enumerate(texts))))
     encoding = Encoding.load(name, end_id, by_word=by_word)
