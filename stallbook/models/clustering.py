@@ -13,7 +13,7 @@ Centres = list[list[float]]
 
 _STARTS = 3
 _MAX_STARTS = 12
-_MAX_STEPS = 300
+_FIRST_STEPS = 300
 
 
 def find_centres(
@@ -21,7 +21,8 @@ def find_centres(
 ) -> Centres:
     """``k`` centres in order, or the distinct points themselves if there are no more than that.
 
-    The search ends once no centre moves by more than ``tolerance``.
+    The search ends once no centre moves by more than ``tolerance``. A start that runs out of steps
+    before that doesn't count, and the next one is allowed twice as many.
     """
     weighted = rows.groupBy(*features).agg(F.sum(weight).alias("weight"))
     with staged(rows.sparkSession, weighted) as points:
@@ -29,18 +30,20 @@ def find_centres(
         if len(few) <= k:
             return sorted(map(list, few))
         vectors = points.select(array_to_vector(F.array(*features)).alias("features"), "weight")
-        search = KMeans(k=k, weightCol="weight", maxIter=_MAX_STEPS, tol=tolerance)
+        search = KMeans(k=k, weightCol="weight", maxIter=_FIRST_STEPS, tol=tolerance)
         found = []
         for seed in range(_MAX_STARTS):
             # A start that left a cluster empty is followed by one that samples more widely.
             model = search.setSeed(seed).setInitSteps(2 + seed - len(found)).fit(vectors)
-            if sum(size > 0 for size in model.summary.clusterSizes) == k:
+            if model.summary.numIter >= search.getMaxIter():
+                search.setMaxIter(2 * search.getMaxIter())
+            elif sum(size > 0 for size in model.summary.clusterSizes) == k:
                 centres = sorted(centre.tolist() for centre in model.clusterCenters())
                 found.append((model.summary.trainingCost, centres))
             if len(found) == _STARTS:
                 break
     if not found:
-        raise RuntimeError(f"none of {_MAX_STARTS} starts filled all {k} clusters")
+        raise RuntimeError(f"none of {_MAX_STARTS} starts settled with all {k} clusters filled")
     return min(found)[1]
 
 

@@ -1,8 +1,9 @@
 """A gazetteer: every way in which points and sellers write a city, mapped to one real place.
 
 A place is a name within a state, so cities of one name in different states stay apart. Case,
-accents, punctuation and appended remarks never tell places apart. A one-letter difference may:
-it counts as a typo only if the rarer name mostly turns up in prefixes that have the commoner one.
+accents, punctuation, remarks and an appended state code never tell places apart. A one-letter
+difference may: it counts as a typo only if the rarer name mostly turns up in prefixes that have the
+commoner one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,10 @@ from stallbook.sources.scratch import materialize
 # What follows a comma, slash, backslash, opening bracket or spaced dash is a remark on the name.
 _REMARK = r"(?s)(?<=\S)\s*(?:[,/\\(]|\s-\s).*"
 
-# In a shorter name, one letter more or less is too likely to make another real name.
-MIN_TYPO_LENGTH = 5
+# Below this length, one letter more or less often makes another real name. Such a name is a typo
+# only if the two share a prefix and the other is used at least so many times as often.
+SHORT_NAME_LENGTH = 5
+SHORT_NAME_RARITY = 10
 
 _AS_WRITTEN = ["zip_prefix", "state", "city"]
 
@@ -52,7 +55,7 @@ def city_gazetteer(points: DataFrame, sellers: DataFrame) -> DataFrame:
         "place_state",
         F.when(F.col("city") == F.col("place_name"), "exact")
         .when(F.col("name_id") != F.col("place_id"), "typo")
-        .when(F.col("city").rlike(_REMARK), "annotated")
+        .when(F.trim("city") != F.col("spelling"), "annotated")
         .otherwise("spelling")
         .alias("match"),
         "n_points",
@@ -96,7 +99,7 @@ def _with_place_state(mentions: DataFrame) -> DataFrame:
         .groupBy("area")
         .agg(most_used.alias("area_state"))
     )
-    located = join_groups(mentions, areas, ["area"], "left")
+    located = _without_state_suffix(join_groups(mentions, areas, ["area"], "left"))
     names = (
         located.where(own_state.isNotNull())
         .groupBy("name", own_state)
@@ -119,9 +122,21 @@ def _with_place_state(mentions: DataFrame) -> DataFrame:
     )
 
 
+def _without_state_suffix(mentions: DataFrame) -> DataFrame:
+    """Drop a last word that is the code of the row's state or its prefix's, as in "natal-rn"."""
+    suffix = F.upper(F.regexp_extract("name", r" (..)$", 1))
+    is_code = suffix.isin(F.col("state_code"), F.col("area_state"))
+
+    def bare(column: str) -> Column:
+        cut = F.regexp_replace(column, r"[\s\p{P}]++[A-Za-z]{2}[\s\p{P}]*+$", "")
+        return F.when(is_code, cut).otherwise(F.col(column))
+
+    return mentions.withColumns({column: bare(column) for column in ("name", "spelling")})
+
+
 def _standing() -> Column:
     """Orders the names by how well they are attested."""
-    return F.struct("n_areas", "n_uses", "name_id")
+    return F.struct("n_areas", "n_uses", "name_id", "name")
 
 
 def _typo_links(mentions: DataFrame, names: DataFrame) -> DataFrame:
@@ -132,25 +147,30 @@ def _typo_links(mentions: DataFrame, names: DataFrame) -> DataFrame:
     group alone. A name that no prefix's points bear out is looked up in its whole state.
     """
     in_whole_state = names.select("name_id", F.lit(None).cast("string").alias("area"))
-    attested = mentions.where((F.col("n_points") > 0) & F.col("area").isNotNull())
-    scopes = attested.select("name_id", "area").distinct().union(in_whole_state)
+    used = mentions.dropna(subset=["area"]).groupBy("name_id", "area")
+    used = used.agg((F.sum("n_points") > 0).alias("has_points"))
+    scopes = used.unionByName(in_whole_state.withColumn("has_points", F.lit(True)))
     shortened = F.transform(
         F.sequence(F.lit(1), F.length("name") + 1),
         lambda place: F.xxhash64(F.overlay("name", F.lit(""), place, 1)),
     )
     forms = (
-        scopes.join(names.where(F.length("name") >= MIN_TYPO_LENGTH), "name_id")
+        scopes.join(names.where(F.col("name") != ""), "name_id")
+        .where(F.col("has_points") | (F.col("n_areas") == 0))
         .withColumn("form", F.explode(F.array_distinct(shortened)))
         .withColumn("digits", F.regexp_replace("name", r"\D", ""))
     )
     block = ["place_state", "area", "digits", "form"]
     leaders = forms.groupBy(*block).agg(F.max(_standing()).alias("leader"))
+    is_short = F.least(F.length("name"), F.length("leader.name")) < SHORT_NAME_LENGTH
+    is_far_rarer = F.col("n_uses") * SHORT_NAME_RARITY <= F.col("leader.n_uses")
     candidates = (
         join_groups(forms, leaders, block)
         .where(F.col("leader.name_id") != F.col("name_id"))
-        .groupBy("name_id", "n_areas", "leader")
+        .groupBy("name_id", "name", "n_areas", "n_uses", "leader")
         .agg(F.count_distinct("area").alias("n_shared"))
         .where(F.col("n_shared") * 2 >= F.col("n_areas"))
+        .where(~is_short | (is_far_rarer & (F.col("n_shared") > 0)))
     )
     best = last_by(candidates, ["name_id"], ["n_shared", "leader"])
     return best.select("name_id", F.col("leader.name_id").alias("meant"))

@@ -9,7 +9,7 @@ from stallbook.columns import ARRIVED, HANDED_OVER, PROMISED, PURCHASED
 from stallbook.functions.calendar import days_between, midnight, within_days
 from stallbook.functions.money import ratio
 from stallbook.functions.status import arrived_late, as_known, delivery_days, is_live
-from stallbook.operators.keyed import join_groups
+from stallbook.operators.keyed import join_groups, last_by
 from stallbook.operators.orders import delivered, shipments
 from stallbook.operators.quantiles import day_distribution, quantile
 from stallbook.sources.scratch import materialize
@@ -25,6 +25,9 @@ FENCE = 1.5
 # A parcel is slow once it has been under way longer than this percentage of recent arrivals.
 USUAL_TRANSIT_PERCENT = 90
 
+# The arrivals that a parcel is compared with, from the most to the least specific.
+TRANSIT_BASES = {"lane": LANE, "destination": ("customer_state",), "marketplace": ()}
+
 
 def _on_lanes(
     orders: DataFrame, items: DataFrame, sellers: DataFrame, customers: DataFrame, **facts: Column
@@ -87,7 +90,8 @@ def slow_transit_warnings(
     """The parcels that are not overdue yet, but have been with the carrier for unusually long.
 
     ``usual_days`` is what nine in ten parcels needed that arrived on the same lane in the last
-    ``record_days``. Nothing that happened after ``cutoff`` is used.
+    ``record_days``. If the lane had too few, it is that of all parcels to the same state, or else
+    of the whole marketplace; ``basis`` says which. Nothing that happened after ``cutoff`` is used.
     """
     arrived = as_known(ARRIVED, cutoff)
     days_in_transit = days_between(HANDED_OVER, F.coalesce(F.to_date(arrived), F.lit(cutoff)))
@@ -100,11 +104,28 @@ def slow_transit_warnings(
     }
     parcels = materialize(_on_lanes(carried, items, sellers, customers, **facts))
     has_arrived = F.col("days_left").isNull()
+    arrivals = parcels.where(has_arrived).withColumn("scope", _transit_scopes())
+    is_enough = F.col("group_size") >= MIN_LANE_SHIPMENTS
     usual = (
-        day_distribution(parcels.where(has_arrived), LANE, "days_in_transit")
-        .where(F.col("group_size") >= MIN_LANE_SHIPMENTS)
-        .groupBy(*LANE)
+        day_distribution(arrivals, ["scope"], "days_in_transit")
+        .where(is_enough | (F.col("scope.basis") == "marketplace"))
+        .groupBy("scope")
         .agg(quantile("days_in_transit", USUAL_TRANSIT_PERCENT).alias("usual_days"))
     )
-    judged = join_groups(parcels.where(~has_arrived), usual, LANE)
-    return judged.where(F.col("days_in_transit") > F.col("usual_days"))
+    awaited = parcels.where(~has_arrived).withColumn("scope", _transit_scopes())
+    judged = last_by(join_groups(awaited, usual, ["scope"]), ["order_id", "seller_id"], ["scope"])
+    slow = judged.where(F.col("days_in_transit") > F.col("usual_days"))
+    return slow.select(*parcels.columns, "usual_days", "scope.basis")
+
+
+def _transit_scopes() -> Column:
+    """A row for each of a parcel's ``TRANSIT_BASES``; the more specific sort last."""
+    scopes = (
+        F.struct(
+            F.lit(len(keys)).alias("detail"),
+            F.lit(basis).alias("basis"),
+            F.array(*keys).cast("array<string>").alias("states"),
+        )
+        for basis, keys in TRANSIT_BASES.items()
+    )
+    return F.explode(F.array(*scopes))

@@ -2,6 +2,7 @@
 
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from stallbook.operators.proximity import nearest_site, sum_within
 from stallbook.plans import geography
 from stallbook.sources.catalog import Sources
 from tests.builders import point
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, exact_answer
 
 
 def _km(a: tuple[float, float], b: tuple[float, float]) -> float:
@@ -185,6 +186,39 @@ def test_gazetteer_merges_variants_and_keeps_real_places_apart(spark, market):
     assert {row.place_name for row in gazetteer if row.place_id == "SP/sao tome"} == {"são tomé"}
 
 
+def test_gazetteer_merges_rare_short_typos_and_state_suffixes(spark, market):
+    # The misspellings are made up for the test.
+    uses = {
+        ("59000", "RN", "natal"): (50, "RN/natal", "exact"),
+        ("59000", "RN", "natl"): (1, "RN/natal", "typo"),
+        ("59000", "RN", "natal-rn"): (1, "RN/natal", "annotated"),
+        ("59000", None, "Natal RN"): (1, "RN/natal", "annotated"),
+        ("13300", "SP", "itu"): (50, "SP/itu", "exact"),
+        ("13300", "SP", "ituu"): (1, "SP/itu", "typo"),
+        ("13300", "SP", "ita"): (20, "SP/ita", "exact"),
+        ("17200", "SP", "iau"): (1, "SP/iau", "exact"),
+        ("17200", "SP", "vila se"): (1, "SP/vila se", "exact"),
+    }
+    points = []
+    for (prefix, state, city), (count, *_) in uses.items():
+        points += [point(prefix, city, state=state)] * count
+    source_dir = market(geolocation=points, sellers=[("s", "13300", "iut", "SP")])
+    rows = geography.city_name_matching(spark, source_dir).collect()
+    found = {row[:3]: (row.n_points, row.place_id, row.match) for row in rows}
+    assert found == uses | {("13300", "SP", "iut"): (0, "SP/itu", "typo")}
+
+
+def test_nearest_sellers_are_whole_when_jobs_run_in_parallel_threads(spark, odd_dir, tmp_path):
+    def sizes(run: int) -> tuple[int, int, int]:
+        nearest = geography.nearest_category_seller(spark, odd_dir)
+        nearest.write.parquet(path := str(tmp_path / str(run)))
+        return nearest.count(), spark.read.parquet(path).count(), len(nearest.collect())
+
+    expected = len(exact_answer(odd_dir, "${nearest_category_seller}"))
+    with ThreadPoolExecutor(6) as pool:
+        assert set(pool.map(sizes, range(6))) == {(expected,) * 3}
+
+
 def test_gazetteer_accounts_for_every_named_point_and_seller(spark, odd_dir):
     sources = Sources(spark, odd_dir)
     gazetteer = geography.city_name_matching(spark, odd_dir).toPandas()
