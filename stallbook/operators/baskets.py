@@ -9,14 +9,15 @@ occurs twice either occurs in an ordinary basket or lies in the overlap of two b
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import ratio
+from stallbook.functions.money import ratio, total
 from stallbook.operators.keyed import join_groups
 from stallbook.sources.scratch import materialize
 
 # A basket of up to this many products is never treated as bulk.
 ORDINARY_BASKET_SIZE = 16
 
-# Products with the same bulk baskets are paired in batches of about this many.
+# Products with the same bulk baskets are paired in batches of about this many, and a basket's
+# batches are dealt to tasks in tiles of about as many.
 _BATCH_SIZE = 256
 
 _PAIR = ["product_a", "product_b"]
@@ -39,14 +40,15 @@ def products_bought_together(
         .where(F.col("n") >= 2)
     )
     ordinary = contents.where(F.col("bulk_id").isNull()).join(products, "product_id", "left_semi")
+    shared_bulk = F.size(F.array_intersect("bulk_a", "bulk_b"))
     pairs = (
         _ordinary_pairs(ordinary)
-        .unionByName(_bulk_overlap_pairs(products))
+        .unionByName(_bulk_overlap_pairs(products), allowMissingColumns=True)
         .groupBy(*_PAIR)
-        .agg(F.sum("n_ordinary").alias("n_ordinary"))
+        .agg(total("n_ordinary").alias("n_ordinary"), F.max("n_bulk").alias("n_bulk"))
         .join(products.toDF("product_a", "n_a", "bulk_a"), "product_a")
         .join(products.toDF("product_b", "n_b", "bulk_b"), "product_b")
-        .withColumn("n_both", F.col("n_ordinary") + F.size(F.array_intersect("bulk_a", "bulk_b")))
+        .withColumn("n_both", F.col("n_ordinary") + F.coalesce("n_bulk", shared_bulk))
     )
     return pairs.where(F.col("n_both") >= 2).select(
         *_PAIR,
@@ -91,27 +93,33 @@ def _bulk_overlap_pairs(products: DataFrame) -> DataFrame:
     """The pairs that share two bulk baskets, each once. All of them are part of the result.
 
     Products with the same list go through together, so a bulk order that is placed again and
-    again costs no more than its own pairs.
+    again costs no more than its own pairs. Two batches meet once for each basket that they share.
     """
     repeated = products.where(F.size("bulk") >= 2)
     n_batches = F.ceil(F.col("count") / _BATCH_SIZE)
-    batches = (
+    batches = materialize(
         join_groups(repeated, repeated.groupBy("bulk").count(), ["bulk"])
         .groupBy("bulk", F.pmod(F.xxhash64("product_id"), n_batches))
         .agg(F.min("product_id").alias("batch"), F.collect_list("product_id").alias("members"))
+        .select("batch", "bulk", "members")
     )
-    overlaps = batches.select("batch", "bulk", F.posexplode("bulk").alias("place", "first")).select(
-        "first", _later_elements("bulk", "place").alias("second"), "batch"
-    )
+    held = batches.select("batch", F.explode("bulk").alias("basket"))
+    held = join_groups(held, held.groupBy("basket").count(), ["basket"])
+    own_tile = F.pmod(F.xxhash64("batch"), n_batches).alias("tile")
+    every_tile = F.explode(F.sequence(F.lit(0), n_batches - 1)).alias("tile")
     members = batches.select("batch", "members")
     return (
-        overlaps.join(overlaps.withColumnRenamed("batch", "other"), ["first", "second"])
-        .select("batch", "other")
-        .distinct()
+        held.select("basket", own_tile, "batch")
+        .join(held.select("basket", every_tile, F.col("batch").alias("other")), ["basket", "tile"])
+        .where(F.col("batch") <= F.col("other"))
+        .groupBy("batch", "other")
+        .agg(F.count("*").alias("n_bulk"))
+        .where(F.col("n_bulk") >= 2)
         .join(members, "batch")
         .join(members.toDF("other", "other_members"), "other")
-        .select(F.explode("members").alias("product_a"), "other_members")
-        .select("product_a", F.explode("other_members").alias("product_b"))
-        .where(F.col("product_a") < F.col("product_b"))
-        .withColumn("n_ordinary", F.lit(0))
+        .withColumn("a", F.explode("members"))
+        .withColumn("b", F.explode("other_members"))
+        .where((F.col("batch") < F.col("other")) | (F.col("a") < F.col("b")))
+        .select(F.least("a", "b"), F.greatest("a", "b"), "n_bulk")
+        .toDF(*_PAIR, "n_bulk")
     )

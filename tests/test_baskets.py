@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from stallbook.operators import baskets as baskets_module
 from stallbook.operators.baskets import products_bought_together
 from stallbook.sources.catalog import Sources
 from tests.builders import item
@@ -40,3 +41,30 @@ def test_huge_basket_is_not_expanded_into_its_billions_of_pairs(spark):
     couples = spark.range(200_000).select(F.floor(F.col("id") / 2).cast("string"), product_id)
     pairs = products_bought_together(huge.union(couples))
     assert pairs.groupBy("n_both").count().collect() == [(2, 100_000)]
+
+
+def _overlapping(count: int) -> list[list[int]]:
+    dice = random.Random(count)
+    return [dice.sample(range(400), 200) for _ in range(count)]
+
+
+def test_many_overlapping_bulk_baskets(spark, market, monkeypatch):
+    monkeypatch.setattr(baskets_module, "_BATCH_SIZE", 64)
+    _check_against_all_pairs(spark, market, _overlapping(96))
+
+
+def test_work_grows_linearly_with_the_overlapping_bulk_baskets(spark, configure):
+    def most_rows(node) -> int:
+        metric, children = node.metrics().get("numOutputRows"), node.children()
+        below = (most_rows(children.apply(n)) for n in range(children.size()))
+        return max([metric.get().value() if metric.isDefined() else 0, *below])
+
+    def work(count: int) -> int:
+        rows = [(o, p) for o, basket in enumerate(_overlapping(count)) for p in basket]
+        pairs = products_bought_together(spark.createDataFrame(rows, ["order_id", "product_id"]))
+        total = pairs.agg(F.sum("n_both"))
+        total.collect()
+        return most_rows(total._jdf.queryExecution().executedPlan())
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert work(96) <= 3.1 * work(32)
