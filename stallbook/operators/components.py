@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.keyed import join_groups
-from stallbook.sources.scratch import materialize
+from stallbook.sources.scratch import Checkpoints
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -17,14 +17,15 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> D
 
     ``links`` has two columns, the ends of an undirected link. A node without links stands alone.
     """
-    edges = materialize(
+    checkpoints = Checkpoints()
+    edges = checkpoints.advance(
         links.toDF("a", "b")
         .where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = checkpoints.advance(_small_star(_large_star(edges)))
     labelled = join_groups(rows, edges.toDF(node, name), [node], "left")
     return labelled.withColumn(name, F.coalesce(name, node))
 

@@ -211,13 +211,16 @@ def seller_standard_city(sellers: DataFrame, points: DataFrame) -> DataFrame:
         F.col("zip_prefix").alias(SELLER_ZIP), F.col("city").alias("standard_city")
     )
     own, standard = F.col("seller_city"), F.col("standard_city")
-    return join_groups(sellers, usual, [SELLER_ZIP], "left").select(
+    paired = join_groups(sellers, materialize(usual), [SELLER_ZIP], "left")
+    differing = paired.where(own != standard).select(own, standard).distinct()
+    alike = differing.withColumn("is_alike", folded(own) == folded(standard))
+    return join_groups(paired, alike, differing.columns, "left").select(
         "seller_id",
         own,
         standard,
         F.when(own.isNull() | standard.isNull(), "unknown")
         .when(own == standard, "same")
-        .when(folded(own) == folded(standard), "spelling")
+        .when(F.col("is_alike"), "spelling")
         .otherwise("different")
         .alias("verdict"),
     )

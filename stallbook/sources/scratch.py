@@ -48,6 +48,21 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Checkpoints:
+    """The successive states of an iteration, of which only the newest is kept."""
+
+    def __init__(self):
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``; once ``rows`` are written, the state before them is removed."""
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession)
+        written = _write(rows.sparkSession, rows, self._folder)
+        if previous:
+            previous.remove()
+        return written
+
+
 def _write(spark: SparkSession, rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     path = f"{folder.path}/rows"
     rows.write.parquet(path)
