@@ -27,12 +27,14 @@ _ALL: tuple[Job, ...] = (
     sales.purchase_ledger,
     sales.purchase_ledger_legacy_boundary,
     sales.seller_monthly_sales,
+    sales.sales_publication_changes,
     sales.products_with_category,
     sales.state_monthly_sales,
     sales.sales_cube,
     sales.seller_month_to_date,
     sales.seller_daily_sales_trend,
     sales.seller_sales_growth,
+    sales.seller_revenue_bridge,
     sales.top_sellers_by_category,
     sales.seller_product_abc,
     sales.seller_price_position,
@@ -56,6 +58,7 @@ _ALL: tuple[Job, ...] = (
     delivery.seller_monthly_delivery,
     delivery.delivery_by_distance_band,
     delivery.delivery_time_curve,
+    delivery.regional_delivery_disruptions,
     delivery.shipping_lane_performance,
     delivery.slow_delivery_outliers,
     delivery.seller_on_time_scorecard,
@@ -66,6 +69,7 @@ _ALL: tuple[Job, ...] = (
     refresh.full_refresh,
     ingestion.load_source_folder,
     ingestion.infer_source_schemas,
+    ingestion.source_column_profile,
     ingestion.source_quarantine,
     ingestion.load_orders_csv,
     ingestion.load_geolocation_csv,
@@ -105,6 +109,7 @@ _ALL: tuple[Job, ...] = (
     predictions.delivery_days_estimate,
     predictions.freight_estimate,
     predictions.seller_churn_risk,
+    predictions.customer_value_forecast,
     predictions.seller_order_forecast,
     predictions.product_recommendations,
     predictions.seller_segments,

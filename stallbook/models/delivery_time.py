@@ -31,7 +31,10 @@ _ANYWHERE = ""
 
 
 def shipment_records(routed: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
-    """From ``routed_items``, the shipments delivered before ``as_of`` and those bought since."""
+    """From ``routed_items``, the shipments delivered before ``as_of`` and those bought since.
+
+    ``was_late`` is null for a shipment that was promised no day.
+    """
     is_new = F.col(PURCHASED) >= midnight(as_of)
     is_history = ~is_new & is_delivered() & (F.col(ARRIVED) < midnight(as_of))
     in_sequence = F.col(HANDED_OVER).between(F.col(PURCHASED), F.col(ARRIVED))

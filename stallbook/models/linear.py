@@ -1,12 +1,13 @@
 """Linear models that MLlib fits and that are then applied as plain column expressions."""
 
 import logging
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +47,20 @@ def fit_chance(examples: DataFrame, features: Features, outcome: Column) -> Line
     return _fit(LogisticRegression(regParam=_PENALTY, tol=1e-4), examples, features, outcome)
 
 
+def fit_rate(examples: DataFrame, features: Features, count: Column) -> LinearModel:
+    """Fit the logarithm of a count's mean by Poisson regression. Without any event, it is -inf."""
+    if examples.where(count > 0).isEmpty():
+        return LinearModel(-math.inf, {})
+    estimator = GeneralizedLinearRegression(family="poisson", regParam=_PENALTY, tol=1e-3)
+    return _fit(estimator, examples, features, count)
+
+
 def _number(feature: Column) -> Column:
     return or_zero(feature.cast("double"))
 
 
 def _fit(
-    estimator: LinearRegression | LogisticRegression,
+    estimator: LinearRegression | LogisticRegression | GeneralizedLinearRegression,
     examples: DataFrame,
     features: Features,
     label: Column,

@@ -5,20 +5,24 @@ from pyspark.sql import DataFrame
 from stallbook.columns import CUSTOMER_ZIP, SELLER_ZIP
 from stallbook.operators.delivery import seller_to_customer_km
 from stallbook.operators.geolocation import padded_prefix, rough_centres, with_party_locations
-from stallbook.operators.orders import padded_items
+from stallbook.operators.orders import with_items
 
 
 def routed_items(
-    orders: DataFrame, items: DataFrame, sellers: DataFrame, customers: DataFrame, points: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    sellers: DataFrame,
+    customers: DataFrame,
+    points: DataFrame,
+    keep_itemless: bool,
 ) -> DataFrame:
-    """Every order with its item rows, if any, both parties' details and their distance in ``km``.
+    """The orders with their item rows, both parties' details and their distance in ``km``.
 
     Unlike the published reports, models take the best location to be had: lost leading zeros are
     put back and stray points are ignored.
     """
     rows = (
-        orders.join(customers, "customer_id", "left")
-        .join(padded_items(items, orders), "order_id")
+        with_items(orders.join(customers, "customer_id", "left"), items, keep_itemless)
         .join(sellers, "seller_id", "left")
         .withColumns({prefix: padded_prefix(prefix) for prefix in (CUSTOMER_ZIP, SELLER_ZIP)})
     )

@@ -21,7 +21,7 @@ from stallbook.functions.money import total
 from stallbook.functions.names import UNMAPPED_STATE, state_name
 from stallbook.functions.status import is_delivered
 from stallbook.operators.keyed import join_groups
-from stallbook.operators.orders import delivered, padded_items
+from stallbook.operators.orders import delivered, with_items
 
 # Each violation names two times of which the second must not precede the first.
 _SEQUENCE_RULES = {
@@ -81,8 +81,7 @@ def join_row_count_audit(
         "customer_geo": prefixes.toDF(CUSTOMER_ZIP),
         "seller_geo": prefixes.toDF(SELLER_ZIP),
     }
-    rows = delivered(orders)
-    rows = rows.join(padded_items(items.withColumn("items", F.lit(1)), rows), "order_id")
+    rows = with_items(delivered(orders), items.withColumn("items", F.lit(1)))
     for stage, table in lookups.items():
         key = table.columns[0]
         match_no = F.row_number().over(Window.partitionBy(key).orderBy(*table.columns))

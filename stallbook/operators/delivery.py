@@ -22,7 +22,7 @@ from stallbook.functions.geo import great_circle_km
 from stallbook.functions.money import ratio
 from stallbook.operators.categories import with_category
 from stallbook.operators.geolocation import with_party_locations
-from stallbook.operators.orders import delivered, padded_items, summarise_items
+from stallbook.operators.orders import delivered, summarise_items, with_items
 
 # Each lead time is the signed number of calendar days from the first date to the second.
 LEAD_TIMES = {
@@ -72,11 +72,9 @@ def delivered_items(
     order without items keeps one row.
     """
     dated = delivered(orders).withColumns({time: F.to_date(time) for time in ORDER_TIMES})
-    rows = (
-        dated.join(customers, "customer_id", "left")
-        .join(padded_items(items.withColumn(LIMIT, F.to_date(LIMIT)), dated), "order_id")
-        .join(sellers, "seller_id", "left")
-    )
+    addressed = dated.join(customers, "customer_id", "left")
+    sold = with_items(addressed, items.withColumn(LIMIT, F.to_date(LIMIT)))
+    rows = sold.join(sellers, "seller_id", "left")
     # Coordinates and derived columns come last, so that no join has to shuffle them.
     return (
         with_party_locations(rows, locations)

@@ -7,7 +7,7 @@ from stallbook.columns import CATEGORY, CATEGORY_ENGLISH, PERSON, PURCHASED
 from stallbook.functions.calendar import clock_text, date_text
 from stallbook.functions.money import or_zero
 from stallbook.operators.categories import with_category
-from stallbook.operators.orders import padded_items, with_person
+from stallbook.operators.orders import with_items, with_person
 from stallbook.period import ReportingPeriod
 
 
@@ -26,12 +26,8 @@ def purchase_ledger(
     null in history. History and open period share one pass over the sources, and buyers are looked
     up before items multiply the rows.
     """
-    reported = orders.where(period.is_reported())
-    sold = (
-        with_person(reported, customers)
-        .join(padded_items(items, reported), "order_id")
-        .join(sellers, "seller_id", "left")
-    )
+    reported = with_person(orders.where(period.is_reported()), customers)
+    sold = with_items(reported, items).join(sellers, "seller_id", "left")
     amounts = {
         name: F.when(period.is_open(), or_zero(name)).otherwise(F.col(name))
         for name in ("price", "freight_value")

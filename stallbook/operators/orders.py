@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.columns import LIMIT, PERSON, PURCHASED
 from stallbook.functions.money import ratio, total
 from stallbook.functions.status import DELIVERED
+from stallbook.session import OUTSIZED_ORDERS, is_enabled
 
 
 def delivered(orders: DataFrame, *required: str) -> DataFrame:
@@ -31,15 +32,19 @@ def confirmed_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     return delivered(orders, PURCHASED).join(items, "order_id")
 
 
-def padded_items(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """``items`` plus a blank item for each of ``orders`` that has none.
+def with_items(orders: DataFrame, items: DataFrame, keep_itemless: bool = True) -> DataFrame:
+    """One row per order and item. An order without items, if kept, has one with null item columns.
 
-    An inner join to these keeps every order, just as a left join to ``items`` would. But Spark
-    can't split the right side of a left join, where one order's items may be most of the table.
+    Spark can't split the right side of a left join, so one order's items all go through one task.
+    With ``OUTSIZED_ORDERS``, the join is instead an inner one, which Spark can split, to the items
+    padded with a blank for each itemless order. That costs a second scan of both tables.
     """
-    with_items = items.select("order_id").distinct()
-    itemless = orders.select("order_id").join(with_items, "order_id", "left_anti")
-    return items.unionByName(itemless, allowMissingColumns=True)
+    if not keep_itemless:
+        return orders.join(items, "order_id")
+    if not is_enabled(orders.sparkSession, OUTSIZED_ORDERS):
+        return orders.join(items, "order_id", "left")
+    itemless = orders.select("order_id").subtract(items.select("order_id").distinct())
+    return orders.join(items.unionByName(itemless, allowMissingColumns=True), "order_id")
 
 
 def shipments(orders: DataFrame, items: DataFrame, keep_itemless: bool = False) -> DataFrame:
@@ -48,7 +53,7 @@ def shipments(orders: DataFrame, items: DataFrame, keep_itemless: bool = False)
     All the columns of ``orders`` are carried along, so pass only those that are needed. Grouping
     after the join reuses its partitioning by order. An itemless order, if kept, has a null seller.
     """
-    rows = orders.join(padded_items(items, orders) if keep_itemless else items, "order_id")
+    rows = with_items(orders, items, keep_itemless)
     return rows.groupBy(*orders.columns, "seller_id").agg(
         total("price").alias("amount"),
         total("freight_value").alias("freight"),

@@ -18,7 +18,7 @@ from stallbook.operators.geolocation import (
     with_party_locations,
 )
 from stallbook.operators.keyed import last_by
-from stallbook.operators.orders import delivered, padded_items, shipments
+from stallbook.operators.orders import delivered, shipments, with_items
 from stallbook.period import LEGACY_OPENING_DAY, ONE_DAY, ReportingPeriod, month_end
 from stallbook.sources.schemas import ORDER_COLUMNS
 from stallbook.sources.scratch import materialize
@@ -98,7 +98,7 @@ def legacy_boundary_impact(orders: DataFrame, items: DataFrame, month: date) ->
     lacks_amount = F.col("price").isNull() | F.col("freight_value").isNull()
     early = orders.where(within_days(PURCHASED, month, last_day))
     return (
-        early.join(padded_items(items, early), "order_id")
+        with_items(early, items)
         .where(~is_delivered() | lacks_amount)
         .select(
             "order_id",

@@ -38,6 +38,19 @@ def seller_monthly_sales(ledger: DataFrame) -> DataFrame:
     )
 
 
+def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of ``seller_monthly_sales`` that were 'added', 'changed' or 'removed'."""
+    key = F.struct("refym", "seller_id", "order_status", CATEGORY).alias("key")
+    figures = F.struct("cnt_order", "cnt_cust", "amt_1", "amt_2", "f_value")
+    both = old.select(key, figures.alias("old")).join(
+        new.select(key, figures.alias("new")), "key", "full"
+    )
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "key.*", change.alias("change"), "new.*", F.col("old.amt_1").alias("old_amt_1")
+    )
+
+
 def _reported_items(
     orders: DataFrame, items: DataFrame, sellers: DataFrame, period: ReportingPeriod
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from stallbook.functions.calendar import month_key, month_start, within_days
 from stallbook.functions.money import ratio, total
 from stallbook.operators.orders import confirmed_items, delivered, shipments, with_person
 from stallbook.period import ONE_DAY
+from stallbook.sources.scratch import materialize
 
 
 def seller_month_to_date(
@@ -90,3 +91,34 @@ def seller_sales_growth(orders: DataFrame, items: DataFrame) -> DataFrame:
             "year_ratio": ratio("amount", "prior_year_amount"),
         }
     )
+
+
+def seller_revenue_bridge(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Why each seller's revenue moved since the month before: prices, units, or its products.
+
+    Products sold in both months are kept. For them, ``price_index`` is a Paasche index and
+    ``volume_index`` a Laspeyres index, so the two multiply to the change in their revenue.
+    """
+    sold = materialize(
+        confirmed_items(orders, items.dropna(subset=["price"]))
+        .groupBy("seller_id", "product_id", month_start(PURCHASED).alias("month"))
+        .agg(F.sum("price").alias("amount"), F.count("*").alias("units"))
+    )
+    (last_month,) = sold.agg(F.max("month")).first()
+    prior = sold.withColumn("month", F.add_months("month", 1)).where(F.col("month") <= last_month)
+    prior = prior.withColumnsRenamed({"amount": "prior_amount", "units": "prior_units"})
+    is_kept = F.col("units").isNotNull() & F.col("prior_units").isNotNull()
+    revalued = total(ratio(F.col("units") * F.col("prior_amount"), "prior_units"))
+    return (
+        sold.join(prior, ["seller_id", "product_id", "month"], "full")
+        .groupBy("seller_id", month_key("month").alias("refym"))
+        .agg(
+            total("amount").alias("amount"),
+            total("prior_amount").alias("prior_amount"),
+            total("amount", ~is_kept).alias("gained_amount"),
+            total("prior_amount", ~is_kept).alias("lost_amount"),
+            revalued.alias("kept_at_prior_prices"),
+            ratio(total("amount", is_kept), revalued).alias("price_index"),
+            ratio(revalued, total("prior_amount", is_kept)).alias("volume_index"),
+        )
+    )

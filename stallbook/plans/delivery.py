@@ -3,33 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.money import amounts_as_doubles
-from stallbook.operators import delivery, fulfilment, lanes
+from stallbook.operators import delivery, disruptions, fulfilment, lanes
 from stallbook.operators.geolocation import CityRule, zip_centroids
 from stallbook.period import DEFAULT_CUTOFF_DAY, parse_day
 from stallbook.plans.sales import LEDGER_SOURCES
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
-from stallbook.sources.scratch import materialize
+from stallbook.sources.scratch import materialize, staged
 from stallbook.sources.stored import StoredTable
 
 DELIVERY_SOURCES = (*LEDGER_SOURCES, "geolocation")
 
 
-def deliveries_of(sources: Sources, orders: DataFrame) -> DataFrame:
+def deliveries_of(
+    sources: Sources, orders: DataFrame, items: DataFrame, centroids: DataFrame
+) -> DataFrame:
     """The delivered items of ``orders`` with their distances, for summaries without categories."""
-    centroids = materialize(zip_centroids(sources.points))
-    parties = (sources.sellers, sources.customers)
-    located = delivery.delivered_items(orders, sources.items, *parties, centroids)
+    located = delivery.delivered_items(orders, items, sources.sellers, sources.customers, centroids)
     return delivery.with_distance(located)
 
 
-def fact_of(sources: Sources, points: DataFrame, rule: CityRule = CityRule.FIRST) -> DataFrame:
-    """The delivery table of ``sources``, located by ``points``."""
-    centroids = materialize(zip_centroids(points, rule))
+def fact_of(sources: Sources, centroids: DataFrame) -> DataFrame:
+    """The delivery table of ``sources``, located by ``centroids``."""
     lookups = (sources.sellers, sources.products, sources.translations, sources.customers)
     return delivery.delivery_fact(sources.orders, sources.items, *lookups, centroids)
 
 
+def centroids_table(outputs: Outputs, rule: CityRule) -> StoredTable:
+    """Where the centroids behind the delivery summary are kept, for later merges into it."""
+    return outputs.table(f"delivery_centroids/{rule}")
+
+
+def rule_note(rule: CityRule) -> dict:
+    """The note that says which city rule a delivery summary follows."""
+    return {"city_rule": str(rule)}
+
+
 def export_table(outputs: Outputs) -> StoredTable:
     """Where the delivery table with distances is exported as CSV."""
     return outputs.table("delivery_distance_export", file_format="csv")
@@ -40,10 +49,8 @@ def summary_table(outputs: Outputs) -> StoredTable:
     return outputs.table("seller_monthly_delivery", partition_by="refym")
 
 
-def _run_export(sources: Sources, outputs: Outputs, rule: CityRule) -> DataFrame:
-    sources.verify(*DELIVERY_SOURCES)
-    fact = fact_of(sources, sources.points, rule)
-    exported = export_table(outputs).write(delivery.with_distance(fact))
+def _export(outputs: Outputs, deliveries: DataFrame) -> DataFrame:
+    exported = export_table(outputs).write(deliveries)
     exported.createOrReplaceTempView("delivery_distance_export")
     return exported
 
@@ -53,7 +60,7 @@ def delivery_fact(
 ) -> DataFrame:
     """List each delivered item with lead times and coordinates, and offer it to SQL by name."""
     sources = Sources(spark, source_dir)
-    fact = fact_of(sources, sources.points, city_rule)
+    fact = fact_of(sources, materialize(zip_centroids(sources.points, city_rule)))
     fact.createOrReplaceTempView("delivery_fact")
     return amounts_as_doubles(fact)
 
@@ -66,8 +73,11 @@ def delivery_distance_export(
     city_rule: CityRule = CityRule.FIRST,
 ) -> DataFrame:
     """Export the delivery table with distances as CSV, and return it as read back."""
-    exported = _run_export(Sources(spark, source_dir), Outputs(spark, output_dir), city_rule)
-    return amounts_as_doubles(exported)
+    sources = Sources(spark, source_dir)
+    sources.verify(*DELIVERY_SOURCES)
+    with staged(spark, zip_centroids(sources.points, city_rule)) as centroids:
+        deliveries = delivery.with_distance(fact_of(sources, centroids))
+        return amounts_as_doubles(_export(Outputs(spark, output_dir), deliveries))
 
 
 def seller_monthly_delivery(
@@ -78,10 +88,13 @@ def seller_monthly_delivery(
     city_rule: CityRule = CityRule.FIRST,
 ) -> DataFrame:
     """Export the delivery table, then store each seller's monthly lead times and totals."""
-    outputs = Outputs(spark, output_dir)
-    exported = _run_export(Sources(spark, source_dir), outputs, city_rule)
-    summary = summary_table(outputs).write(delivery.seller_monthly_delivery(exported))
-    return amounts_as_doubles(summary)
+    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
+    sources.verify(*DELIVERY_SOURCES)
+    centroids = centroids_table(outputs, city_rule).write(zip_centroids(sources.points, city_rule))
+    with staged(spark, delivery.with_distance(fact_of(sources, centroids))) as deliveries:
+        _export(outputs, deliveries)
+        summary = delivery.seller_monthly_delivery(deliveries)
+        return amounts_as_doubles(summary_table(outputs).write(summary, rule_note(city_rule)))
 
 
 def delivery_by_distance_band(
@@ -89,7 +102,9 @@ def delivery_by_distance_band(
 ) -> DataFrame:
     """Show month by month how delivery time and freight grow with distance."""
     sources = Sources(spark, source_dir)
-    return delivery.delivery_by_distance_band(deliveries_of(sources, sources.orders), band_km)
+    centroids = materialize(zip_centroids(sources.points))
+    deliveries = deliveries_of(sources, sources.orders, sources.items, centroids)
+    return delivery.delivery_by_distance_band(deliveries, band_km)
 
 
 def delivery_time_curve(
@@ -99,6 +114,15 @@ def delivery_time_curve(
     return fulfilment.delivery_time_curve(Sources(spark, source_dir).orders, parse_day(cutoff_day))
 
 
+def regional_delivery_disruptions(
+    spark: SparkSession, source_dir: str, *, cutoff_day: str = DEFAULT_CUTOFF_DAY
+) -> DataFrame:
+    """Find the weeks in which a customer state misses far more promised days than before."""
+    cutoff = parse_day(cutoff_day)
+    sources = Sources(spark, source_dir)
+    return disruptions.regional_delivery_disruptions(sources.orders, sources.customers, cutoff)
+
+
 def _lane_shipments(sources: Sources) -> DataFrame:
     return lanes.lane_shipments(sources.orders, sources.items, sources.sellers, sources.customers)
 

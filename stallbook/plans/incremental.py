@@ -1,27 +1,40 @@
 """Bringing stored tables up to date from the order change feed.
 
 The tables are partitioned by purchase month, and changes cluster in recent months, so a merge
-rewrites a few partitions and leaves the rest alone. It takes effect in one step at its very end:
+rewrites a few partitions and leaves the rest alone. It takes effect only at its very end:
 until then readers see the table as it was, and a stopped merge can simply be run again.
 
 The stored orders can take the feed in pieces. The ledger and the delivery summary rebuild rows
-from the export, so they need all the changes since that export.
+from the export, so they need all the changes since that export. They keep a list of the updates
+that they hold, and work only on the others.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.columns import PURCHASED
-from stallbook.functions.calendar import month_key
+from stallbook.functions.calendar import month_key, within_days
 from stallbook.functions.money import amounts_as_doubles
 from stallbook.operators import changes
 from stallbook.operators.delivery import seller_monthly_delivery
+from stallbook.operators.geolocation import CityRule, zip_centroids
 from stallbook.operators.keyed import join_groups
-from stallbook.operators.orders import delivered, padded_items
-from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod
-from stallbook.plans.delivery import deliveries_of, summary_table
+from stallbook.operators.orders import delivered, with_items
+from stallbook.period import (
+    DEFAULT_CUTOFF_DAY,
+    DEFAULT_START_MONTH,
+    ReportingPeriod,
+    month_end,
+    parse_month,
+)
+from stallbook.plans.delivery import centroids_table, deliveries_of, rule_note, summary_table
 from stallbook.plans.sales import LEDGER_SOURCES, ledger_of, ledger_table
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
@@ -29,6 +42,44 @@ from stallbook.sources.scratch import staged
 from stallbook.sources.stored import StoredTable
 
 
+class Feed(NamedTuple):
+    """Each order's latest update with ``is_pending``, and the note that a merge must leave."""
+
+    latest: DataFrame
+    note: dict
+
+    @property
+    def pending(self) -> DataFrame:
+        """The latest updates that the table doesn't hold yet."""
+        return self.latest.where("is_pending")
+
+
+@contextmanager
+def _feed_for(table: StoredTable, merged: StoredTable, sources: Sources) -> Iterator[Feed]:
+    """The feed for one merge into ``table``. Afterwards its updates are listed in ``merged``.
+
+    The list counts only while both notes name the same series of merges; building the table afresh
+    ends the series. After a stop between the two writes, the same updates are just merged again.
+    """
+    note = {"series": table.note().get("series") or uuid4().hex}
+    continues = merged.note() == note
+    held = merged.read() if continues else sources.updates.select("update_id").limit(0)
+    latest = changes.latest_updates(sources.updates)
+    marked = latest.join(held.withColumn("is_pending", F.lit(False)), "update_id", "left")
+    with staged(table.spark, marked.fillna(True, ["is_pending"])) as updates:
+        feed = Feed(updates, note)
+        yield feed
+        record = merged.append if continues else merged.write
+        record(feed.pending.select("update_id"), note)
+
+
+def purchased_in(months: Collection[str | None]) -> Column:
+    """Whether an order was bought in one of these months, as ranges that a scan can skip by."""
+    firsts = map(parse_month, sorted(filter(None, months)))
+    undated = F.col(PURCHASED).isNull() if None in months else F.lit(False)
+    return reduce(or_, (within_days(PURCHASED, day, month_end(day)) for day in firsts), undated)
+
+
 def orders_table(outputs: Outputs) -> StoredTable:
     """Where the orders are stored in their latest state, month by month."""
     return outputs.table("orders", partition_by="refym")
@@ -79,67 +130,80 @@ def ledger_incremental_refresh(
     """
     period = ReportingPeriod.parse(cutoff_day, start_month)
     first_period = ReportingPeriod.parse(first_cutoff_day, first_start_month)
-    sources, table = Sources(spark, source_dir), ledger_table(Outputs(spark, output_dir))
+    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
     sources.verify(*LEDGER_SOURCES, "order_updates")
+    table = ledger_table(outputs)
     if not table.exists():
         table.write(ledger_of(sources, sources.orders, first_period), first_period.as_note())
-    roll_ledger(table, sources, period)
+    with _feed_for(table, outputs.table("merged_updates/purchase_ledger"), sources) as feed:
+        roll_ledger(table, sources, feed, period)
     return amounts_as_doubles(table.read())
 
 
-def roll_ledger(table: StoredTable, sources: Sources, period: ReportingPeriod) -> None:
-    """Rewrite the months that the move to ``period`` or an update touches.
+def roll_ledger(table: StoredTable, sources: Sources, feed: Feed, period: ReportingPeriod) -> None:
+    """Rewrite the months that the move to ``period`` or a pending update touches.
 
     The former are built afresh. In the latter, only the updated orders are joined again.
     """
     stored = table.read()
     moved = period.months_changed_from(ReportingPeriod.from_note(table.note()))
-    with staged(table.spark, changes.latest_updates(sources.updates)) as latest:
-        left = stored.join(latest, "order_id", "left_semi").select("refym")
-        entered = latest.where(period.is_reported()).select(month_key(PURCHASED))
-        updated = _months(left.union(entered))
-        in_moved_months = sources.orders.where(_in_months(moved, month_key(PURCHASED)))
-        rebuilt = ledger_of(sources, changes.apply_updates(in_moved_months, latest), period)
-        kept = stored.where(_in_months(updated - moved)).join(latest, "order_id", "left_anti")
-        table.replace_partitions(kept.unionByName(rebuilt), updated | moved, period.as_note())
+    left = stored.join(feed.pending, "order_id", "left_semi").select("refym")
+    entered = feed.pending.where(period.is_reported()).select(month_key(PURCHASED))
+    updated = _months(left.union(entered))
+    in_moved_months = purchased_in(moved)
+    exported = sources.orders.where(in_moved_months).join(feed.latest, "order_id", "left_anti")
+    changed = feed.latest.where(F.col("is_pending") | in_moved_months).select(*exported.columns)
+    months = updated | moved
+    rebuilt = ledger_of(sources, exported.union(changed), period) if months else stored.limit(0)
+    kept = stored.where(_in_months(updated - moved)).join(feed.pending, "order_id", "left_anti")
+    table.replace_partitions(kept.unionByName(rebuilt), months, period.as_note() | feed.note)
 
 
 def delivery_summary_upsert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the change feed into the stored delivery summary, which starts as the export's."""
-    sources, table = Sources(spark, source_dir), summary_table(Outputs(spark, output_dir))
-    sources.verify(
-        "shop_orders", "order_updates", "order_items", "sellers", "shop_customers", "geolocation"
-    )
+    """Merge the change feed into the stored delivery summary, which starts as the export's.
+
+    The merge uses the city rule and the centroids that the stored summary was built with.
+    """
+    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
+    sources.verify("shop_orders", "order_updates", "order_items", "sellers", "shop_customers")
+    table = summary_table(outputs)
     if not table.exists():
-        table.write(seller_monthly_delivery(deliveries_of(sources, sources.orders)))
-    merge_delivery_summary(table, sources)
+        sources.verify("geolocation")
+        centroids = centroids_table(outputs, CityRule.FIRST).write(zip_centroids(sources.points))
+        deliveries = deliveries_of(sources, sources.orders, sources.items, centroids)
+        table.write(seller_monthly_delivery(deliveries), rule_note(CityRule.FIRST))
+    with _feed_for(table, outputs.table("merged_updates/seller_monthly_delivery"), sources) as feed:
+        merge_delivery_summary(outputs, sources, feed)
     return amounts_as_doubles(table.read())
 
 
-def merge_delivery_summary(table: StoredTable, sources: Sources) -> None:
-    """Recompute the seller months that an updated order enters or leaves.
+def merge_delivery_summary(outputs: Outputs, sources: Sources, feed: Feed) -> None:
+    """Recompute the seller months that an order with a pending update enters or leaves.
 
     Distinct counts can't be adjusted, so those groups are summarised again from all their orders.
-    Every delivered state in the feed counts as one that may be left, since an earlier merge may
-    have stored it.
+    Every delivered state of such an order counts as one that may be left, since an earlier merge
+    may have stored it.
     """
+    table = summary_table(outputs)
+    rule = CityRule(table.note()["city_rule"])
+    centroids = centroids_table(outputs, rule).read()
     group, states = ["refym", "seller_id"], ["order_id", "order_status", PURCHASED]
-    exported = sources.orders.join(sources.updates, "order_id", "left_semi")
-    visits = _with_month(delivered(exported.select(*states).union(sources.updates.select(*states))))
-    visits = visits.select("order_id", "refym").distinct()
-    visited = visits.join(padded_items(sources.items, visits), "order_id").select(*group).distinct()
-    with (
-        staged(table.spark, visited) as groups,
-        staged(table.spark, changes.latest_updates(sources.updates)) as latest,
-    ):
-        months = _months(groups.select("refym"))
-        orders = changes.apply_updates(sources.orders, latest)
-        orders = orders.where(_in_months(months, month_key(PURCHASED)))
-        deliveries = join_groups(deliveries_of(sources, orders), groups, group, "left_semi")
-        kept = join_groups(table.read().where(_in_months(months)), groups, group, "left_anti")
-        table.replace_partitions(kept.unionByName(seller_monthly_delivery(deliveries)), months)
+    ever = delivered(sources.orders.select(*states).union(sources.updates.select(*states)))
+    visited = _with_month(ever.join(feed.pending, "order_id", "left_semi"))
+    with staged(table.spark, visited.select("order_id", "refym").distinct()) as visits:
+        months = _months(visits.select("refym"))
+        orders = delivered(changes.apply_updates(sources.orders, feed.latest))
+        orders = orders.where(purchased_in(months))
+        concerned = orders.select("order_id").union(visits.select("order_id"))
+        needed = sources.items.join(concerned, "order_id", "left_semi").where(F.lit(bool(months)))
+        with staged(table.spark, needed) as items:
+            groups = with_items(visits, items).select(*group).distinct()
+            deliveries = deliveries_of(sources, orders, items, centroids)
+            redone = seller_monthly_delivery(join_groups(deliveries, groups, group, "left_semi"))
+            kept = join_groups(table.read().where(_in_months(months)), groups, group, "left_anti")
+            table.replace_partitions(kept.unionByName(redone), months, rule_note(rule) | feed.note)
 
 
 def order_status_history(
@@ -159,7 +223,6 @@ def _months(column: DataFrame) -> set[str | None]:
     return {month for (month,) in column.distinct().collect()}
 
 
-def _in_months(months: Collection[str | None], month: Column | None = None) -> Column:
-    month = F.col("refym") if month is None else month
-    is_listed = month.isin(sorted(filter(None, months)))
-    return is_listed | month.isNull() if None in months else is_listed
+def _in_months(months: Collection[str | None]) -> Column:
+    is_listed = F.col("refym").isin(sorted(filter(None, months)))
+    return is_listed | F.col("refym").isNull() if None in months else is_listed

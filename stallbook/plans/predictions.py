@@ -6,28 +6,25 @@ every run doubles as a test of the model.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.models import freight, recommendations, segments, seller_activity
+from stallbook.models import customer_value, freight, recommendations, segments, seller_activity
 from stallbook.models.delivery_time import DeliveryModel, shipment_records
 from stallbook.models.linear import LinearModel
 from stallbook.models.routes import routed_items
 from stallbook.period import parse_day
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
-from stallbook.sources.stored import Versions
+from stallbook.sources.stored import StoredTable
+from stallbook.sources.versions import Versions
 
 DEFAULT_AS_OF = "20180501"
 
 
-def _routed_items(sources: Sources) -> DataFrame:
-    return routed_items(
-        sources.orders, sources.items, sources.sellers, sources.customers, sources.points
-    )
+def _routed_items(sources: Sources, keep_itemless: bool = True) -> DataFrame:
+    parties = (sources.sellers, sources.customers)
+    return routed_items(sources.orders, sources.items, *parties, sources.points, keep_itemless)
 
 
-def _predict_deliveries(sources: Sources, outputs: Outputs, as_of: str) -> DataFrame:
-    day = parse_day(as_of)
-    history, new = shipment_records(_routed_items(sources), day)
-    table = outputs.table("models/delivery")
+def _predict_deliveries(history: DataFrame, new: DataFrame, table: StoredTable) -> DataFrame:
     DeliveryModel.fit(history).save(table)
     return DeliveryModel.load(table).predict(new)
 
@@ -39,8 +36,14 @@ def late_delivery_risk(
     *,
     as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Store the delivery model and give each new order its chance of arriving late."""
-    predicted = _predict_deliveries(Sources(spark, source_dir), Outputs(spark, output_dir), as_of)
+    """Store the lateness model and give each new order its chance of arriving late.
+
+    It learns only from orders that are known to have been late or on time.
+    """
+    day = parse_day(as_of)
+    history, new = shipment_records(_routed_items(Sources(spark, source_dir)), day)
+    table = Outputs(spark, output_dir).table("models/lateness")
+    predicted = _predict_deliveries(history.dropna(subset=["was_late"]), new, table)
     return predicted.select("order_id", "was_late", "risk")
 
 
@@ -52,7 +55,10 @@ def delivery_days_estimate(
     as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Store the delivery model and give each new order its likely days and a safe promise."""
-    predicted = _predict_deliveries(Sources(spark, source_dir), Outputs(spark, output_dir), as_of)
+    day = parse_day(as_of)
+    history, new = shipment_records(_routed_items(Sources(spark, source_dir)), day)
+    table = Outputs(spark, output_dir).table("models/delivery")
+    predicted = _predict_deliveries(history, new, table)
     return predicted.select("order_id", "actual_days", "expected_days", "promise_days")
 
 
@@ -66,7 +72,8 @@ def freight_estimate(
     """Store a tariff learned from weight and distance, and quote the freight of each new item."""
     day = parse_day(as_of)
     sources = Sources(spark, source_dir)
-    charged, new = freight.parcels(_routed_items(sources), sources.products, day)
+    routed = _routed_items(sources, keep_itemless=False)
+    charged, new = freight.parcels(routed, sources.products, day)
     tariffs = Versions(spark, Outputs(spark, output_dir).path("models/freight"))
     tariffs.publish(tariffs.next_name(), tariff=freight.fit_tariff(charged))
     return freight.quote(new, LinearModel(*tariffs.require_current()["tariff"]))
@@ -81,6 +88,15 @@ def seller_churn_risk(
     return seller_activity.seller_churn_risk(sources.orders, sources.items, day)
 
 
+def customer_value_forecast(
+    spark: SparkSession, source_dir: str, *, as_of: str = "20180601"
+) -> DataFrame:
+    """Forecast how often and for how much each buyer will order in the next 90 days."""
+    day = parse_day(as_of)
+    sources = Sources(spark, source_dir)
+    return customer_value.forecast(sources.orders, sources.items, sources.customers, day)
+
+
 def seller_order_forecast(
     spark: SparkSession, source_dir: str, *, as_of: str = "20180806"
 ) -> DataFrame:

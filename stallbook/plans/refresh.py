@@ -2,20 +2,29 @@
 
 import logging
 from collections.abc import Callable
-from functools import reduce
+from contextlib import ExitStack
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.delivery import seller_monthly_delivery, with_distance
-from stallbook.operators.geolocation import canonical_points
+from stallbook.operators.geolocation import CityRule, canonical_points, zip_centroids
 from stallbook.operators.sales import seller_monthly_sales
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod
-from stallbook.plans.delivery import DELIVERY_SOURCES, export_table, fact_of, summary_table
+from stallbook.plans.delivery import (
+    DELIVERY_SOURCES,
+    centroids_table,
+    export_table,
+    fact_of,
+    rule_note,
+    summary_table,
+)
 from stallbook.plans.geography import points_table
 from stallbook.plans.sales import ledger_of, ledger_table, sales_table
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
+from stallbook.sources.scratch import staged
 from stallbook.sources.stored import StoredTable
 
 _log = logging.getLogger(__name__)
@@ -47,8 +56,16 @@ def full_refresh(
         ledger_table(outputs), dated, lambda: ledger_of(sources, sources.orders, period)
     )
     sales = _resume(sales_table(outputs), dated, lambda: seller_monthly_sales(ledger))
-    export = _resume(export_table(outputs), inputs, lambda: with_distance(fact_of(sources, points)))
-    deliveries = _resume(summary_table(outputs), inputs, lambda: seller_monthly_delivery(export))
+    with ExitStack() as stack:
+
+        @cache
+        def fact() -> DataFrame:
+            centroids = centroids_table(outputs, CityRule.FIRST).write(zip_centroids(points))
+            return stack.enter_context(staged(spark, with_distance(fact_of(sources, centroids))))
+
+        export = _resume(export_table(outputs), inputs, fact)
+        ruled = {**inputs, **rule_note(CityRule.FIRST)}
+        deliveries = _resume(summary_table(outputs), ruled, lambda: seller_monthly_delivery(fact()))
 
     report = [
         _measure("canonical_geolocation", points, None),

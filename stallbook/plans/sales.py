@@ -96,6 +96,34 @@ def seller_monthly_sales(
     return amounts_as_doubles(store_summary(outputs, stored))
 
 
+def sales_publication_changes(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff_day: str = DEFAULT_CUTOFF_DAY,
+    start_month: str = DEFAULT_START_MONTH,
+    first_cutoff_day: str = "20180827",
+    first_start_month: str = "201807",
+) -> DataFrame:
+    """Publish the ledger and its summary anew, and log the summary rows that this changes.
+
+    If nothing is published yet, the first period is published beforehand. A rerun for the same
+    cut-off day is still compared with the publication before that day.
+    """
+    period = ReportingPeriod.parse(cutoff_day, start_month)
+    first_period = ReportingPeriod.parse(first_cutoff_day, first_start_month)
+    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
+    summary, baseline = sales_table(outputs), outputs.table("sales_changes/baseline")
+    if not summary.exists():
+        store_summary(outputs, _run_ledger(sources, outputs, first_period))
+    before = {"before": period.cutoff.isoformat()}
+    old = baseline.read() if baseline.note() == before else baseline.write(summary.read(), before)
+    new = store_summary(outputs, _run_ledger(sources, outputs, period))
+    log = outputs.table(f"sales_changes/{period.cutoff}")
+    return amounts_as_doubles(log.write(sales.summary_changes(old, new)))
+
+
 def products_with_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Name each product's category in English, and offer the result to SQL under this name."""
     sources = Sources(spark, source_dir)
@@ -158,6 +186,12 @@ def seller_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return amounts_as_doubles(trends.seller_sales_growth(sources.orders, sources.items))
 
 
+def seller_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Explain each seller's change in monthly revenue by prices, units and products."""
+    sources = Sources(spark, source_dir)
+    return amounts_as_doubles(trends.seller_revenue_bridge(sources.orders, sources.items))
+
+
 def top_sellers_by_category(spark: SparkSession, source_dir: str, *, places: int = 10) -> DataFrame:
     """Rank the leading sellers of each category and month, with their market share."""
     sources = Sources(spark, source_dir)

@@ -6,6 +6,11 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Set to true for sources in which single orders hold a large share of all items.
+OUTSIZED_ORDERS = "spark.stallbook.outsizedOrders"
+# Set to true for feeds in which copies of single rows make up a large share of a batch.
+HEAVY_REPEATS = "spark.stallbook.heavyRepeats"
+
 RUNTIME_DEFAULTS = {
     # Split a join's hot partitions even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -32,6 +37,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def is_enabled(spark: SparkSession, setting: str) -> bool:
+    """Whether the session has switched on one of the library's own settings."""
+    return spark.conf.get(setting, "false").lower() == "true"
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the runtime defaults; whatever the session's owner has set stays as it is."""
     for key, value in RUNTIME_DEFAULTS.items():

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallbook.sources.stored import Snapshot, StoredTable
+from stallbook.sources.buckets import BUCKET, by_bucket, in_buckets_of, with_bucket
+from stallbook.sources.stored import StoredTable
+from stallbook.sources.versions import Versions
 
 # A keyed table is rewritten as a whole once it is spread over this many folders.
 COMPACT_AFTER = 32
@@ -19,7 +21,7 @@ class CheckpointError(RuntimeError):
     """A stream is further back than its table, so its checkpoint must have been lost."""
 
 
-def holds_batch(table: StoredTable, batch_id: int) -> bool:
+def holds_batch(table: "StoredTable | KeyedTable", batch_id: int) -> bool:
     """Whether this batch is being replayed, which only ever happens to the last one stored."""
     last = table.note().get(_BATCH, -1)
     if last > batch_id:
@@ -33,46 +35,73 @@ def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
         table.append(rows, {_BATCH: batch_id})
 
 
-def current_rows(table: StoredTable) -> DataFrame:
-    """The rows of ``table``; if a ``KeyedTable`` wrote it, just the current one of each key."""
-    rows, keys = table.read(), table.note().get("keys")
-    return KeyedTable(table, keys, rows.schema).read() if keys else rows
-
-
 class KeyedTable:
-    """A stored table with one current row per key.
+    """A table with one current row per key, kept as numbered folders of changes.
 
-    An upsert appends only the changed rows, and readers take each key from its newest batch. So
-    a batch costs what it changes, not what the table holds, apart from a compaction now and then.
+    An upsert adds only the changed rows, and readers take each key from its newest batch. So a
+    batch costs what it changes, not what the table holds, apart from a compaction now and then.
+    No file is ever moved, which lets readers go on while the stream writes.
     """
 
-    def __init__(self, table: StoredTable, keys: Sequence[str], schema: StructType | str):
-        self.stored = table
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType | str
+    ):
+        self.spark = spark
+        self.root = root
         self._keys = keys
         self._schema = schema
-
-    def upsert(self, rows: DataFrame, batch_id: int, remove_if: Column | bool = False) -> None:
+        self._versions = Versions(spark, root)
+
+    def folders(self) -> list[str]:
+        """The versions that hold the current rows."""
+        return (self._versions.current() or {}).get("folders", [])
+
+    def note(self) -> dict:
+        """The note left by the last batch."""
+        return (self._versions.current() or {}).get("note", {})
+
+    def superseded(self) -> list[str]:
+        """The paths of the versions before the last compaction, which nothing reads any more."""
+        first = min(self.folders(), default="")
+        return [f"{self.root}/{name}" for name in self._versions.names() if name < first]
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        remove_if: Column | bool = False,
+        note: dict | None = None,
+    ) -> None:
         """Store the new rows for their keys. Storing the same batch again changes nothing."""
-        is_replay = holds_batch(self.stored, batch_id)
-        if not is_replay and len(self.stored.folders()) >= COMPACT_AFTER:
-            self.stored.write(self._newest(self.stored.snapshot()), self.stored.note())
+        if not holds_batch(self, batch_id) and len(self.folders()) >= COMPACT_AFTER:
+            current = self._newest(self._versions.require_current())
+            self._add(by_bucket(current), [], self.note())
         marks = {_BATCH: F.lit(batch_id).cast("long"), _REMOVED: F.lit(remove_if)}
-        self.stored.append(rows.withColumns(marks), {_BATCH: batch_id, "keys": self._keys})
+        changes = with_bucket(rows.withColumns(marks), self._keys[0])
+        self._add(changes, self.folders(), {**(note or {}), _BATCH: batch_id})
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with ``matching`` in its key columns."""
-        snapshot = self.stored.snapshot()
-        if snapshot is None:
-            return self.stored.spark.createDataFrame([], self._schema).limit(0)
-        return self._newest(snapshot, matching).drop(_BATCH, _REMOVED)
-
-    def _newest(self, snapshot: Snapshot, matching: DataFrame | None = None) -> DataFrame:
-        rows = snapshot.rows
+        """The current rows, or those that agree with ``matching`` in the leading key columns."""
+        manifest = self._versions.current()
+        if manifest is None:
+            return self.spark.createDataFrame([], self._schema).limit(0)
+        return self._newest(manifest, matching).drop(_BATCH, _REMOVED, BUCKET)
+
+    def _add(self, rows: DataFrame, kept: list[str], note: dict) -> None:
+        version = self._versions.next_name()
+        rows.write.parquet(f"{self.root}/{version}")
+        layout = {"keys": self._keys, "schema": rows.schema.jsonValue()}
+        self._versions.publish(version, folders=[*kept, version], note=note, **layout)
+
+    def _newest(self, manifest: dict, matching: DataFrame | None = None) -> DataFrame:
+        keys, paths = manifest["keys"], [f"{self.root}/{name}" for name in manifest["folders"]]
+        rows = self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
         if matching is not None:
             wanted = matching.select(F.struct(*matching.columns).alias("wanted"))
+            rows = rows.where(in_buckets_of(matching, keys[0]))
             rows = rows.join(wanted, F.struct(*matching.columns) == F.col("wanted"), "left_semi")
-        if snapshot.n_folders > 1:
+        if len(paths) > 1:
             # A key has at most one row in each folder.
-            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH)))
+            age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_BATCH)))
             rows = rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
         return rows.where(~F.col(_REMOVED))

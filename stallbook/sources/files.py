@@ -1,10 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
@@ -32,11 +33,20 @@ def names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(target) or []]
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest path that matches a glob pattern."""
-    system, target = _resolve(spark, pattern)
-    found = system.globStatus(target)
-    return found[len(found) - 1].getPath().toString() if found else None
+def relative_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths within ``folder`` that match a glob pattern, in order."""
+    system, target = _resolve(spark, f"{folder}/{pattern}")
+    paths = (status.getPath().toString() for status in system.globStatus(target) or [])
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+
+
+def move_once(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder, unless the destination exists: an earlier try has then done so."""
+    system, target = _resolve(spark, destination)
+    if not system.exists(target):
+        system.mkdirs(target.getParent())
+        if not system.rename(_resolve(spark, source)[1], target):
+            raise OSError(f"could not move {source} to {destination}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -49,17 +59,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file so that readers see either all of it or nothing."""
+def read_text_if_intact(spark: SparkSession, path: str) -> str | None:
+    """Like ``read_text``, but None for a file that is missing or is just being rewritten."""
+    try:
+        return read_text(spark, path) if exists(spark, path) else None
+    except Py4JJavaError:
+        return None
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small UTF-8 file."""
     system, target = _resolve(spark, path)
-    draft = target.suffix(".draft")
-    stream = system.create(draft, False)
+    stream = system.create(target)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-    if not system.rename(draft, target):
-        raise OSError(f"could not publish {path}")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file so that readers see either all of it or nothing."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    write_text(spark, f"{path}.draft", text)
+    move_once(spark, f"{path}.draft", path)
 
 
 class TemporaryFolder:
@@ -73,6 +96,10 @@ class TemporaryFolder:
         self._system.mkdirs(self._target)
         self._system.deleteOnExit(self._target)
 
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._system.cancelDeleteOnExit(self._target)
+
     def remove(self) -> None:
         """Remove the folder now instead of when the application ends."""
         self._system.delete(self._target, True)

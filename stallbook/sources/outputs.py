@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stallbook.sources import files
-from stallbook.sources.batches import KeyedTable, current_rows
+from stallbook.sources.batches import KeyedTable
 from stallbook.sources.scratch import scratch_folder
 from stallbook.sources.stored import StoredTable
 
@@ -26,24 +26,34 @@ class Outputs:
         self, name: str, partition_by: str | None = None, file_format: str = "parquet"
     ) -> StoredTable:
         """The table ``name``, to be written in the given layout."""
-        return StoredTable(self.spark, self.path(name), partition_by, file_format)
+        history = self.path(f"_history/{name}")
+        return StoredTable(self.spark, self.path(name), history, partition_by, file_format)
 
-    def keyed_table(self, name: str, keys: Sequence[str], schema: StructType | str) -> KeyedTable:
-        """The table ``name``, to be kept current by a stream."""
-        return KeyedTable(self.table(name), keys, schema)
+    def keyed_table(
+        self, name: str, keys: Sequence[str] = (), schema: StructType | str = ""
+    ) -> KeyedTable:
+        """The table ``name`` that a stream keeps current. Only its writer needs keys and schema."""
+        return KeyedTable(self.spark, self.path(name), keys, schema)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of the table ``name``, whichever job wrote it."""
-        if self._is_file_sink(name):
-            return self.spark.read.parquet(self.path(name))
-        return current_rows(self.table(name))
+        rows = self._find(name)
+        if rows is None:
+            raise FileNotFoundError(f"nothing has been stored at {self.path(name)}")
+        return rows
 
     def register_views(self) -> None:
         """Make each table at the top of the folder available to SQL under its name."""
-        for name in files.names(self.spark, self.path("*")):
-            if name.isidentifier() and (self.table(name).exists() or self._is_file_sink(name)):
-                self.read(name).createOrReplaceTempView(name)
-
-    def _is_file_sink(self, name: str) -> bool:
-        """Whether Spark's own streaming sink wrote the table, keeping its own list of files."""
-        return files.exists(self.spark, self.path(f"{name}/_spark_metadata"))
+        for name in filter(str.isidentifier, files.names(self.spark, self.path("*"))):
+            if (rows := self._find(name)) is not None:
+                rows.createOrReplaceTempView(name)
+
+    def _find(self, name: str) -> DataFrame | None:
+        if self.table(name).exists():
+            return self.table(name).read()
+        if self.keyed_table(name).folders():
+            return self.keyed_table(name).read()
+        # Spark's own streaming sink keeps its own list of files.
+        if files.exists(self.spark, self.path(f"{name}/_spark_metadata")):
+            return self.spark.read.parquet(self.path(name))
+        return None

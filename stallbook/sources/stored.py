@@ -1,34 +1,32 @@
-"""Job outputs that can be rewritten safely.
+"""Job outputs as plain tables at fixed paths, which can be rewritten safely.
 
-Overwriting a Parquet folder in place leaves it broken if the job stops, and breaks whoever is
-reading it. So every write goes to a new numbered folder and ends by adding a manifest, which
-lists the folders that make up the output from then on::
+A write is drafted beside the table. Once it is complete, a manifest says what it adds and what it
+replaces, and the folders change places by renaming::
 
-    purchase_ledger/v00000001/refym=201807/part-....parquet
-    purchase_ledger/v00000001/refym=201808/part-....parquet
-    purchase_ledger/v00000001/_manifest.json
-    purchase_ledger/v00000002/refym=201808/part-....parquet
-    purchase_ledger/v00000002/_manifest.json    July from the first version, August from this one
+    purchase_ledger/refym=201807/part-....parquet                 the table, for any tool to read
+    purchase_ledger/refym=201808/part-....parquet
+    _history/purchase_ledger/v00000002/_manifest.json
+    _history/purchase_ledger/v00000002/replaced/refym=201808/...  August as it was before
 
-A folder without a manifest is a write that never finished, and is ignored. Nothing is deleted;
-``superseded`` names what a retention policy may remove. An output has one writer at a time.
+A stop before the manifest leaves the table as it was; after it, the next use finishes the renames.
+Partitions whose rows haven't changed stay as they are, so a rerun adds nothing to the history.
+What an earlier run stored is never deleted. An output has one writer at a time.
 """
 
-import json
-import logging
-from collections.abc import Iterable
-from functools import reduce
-from itertools import groupby
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallbook.sources import files
+from stallbook.sources.files import TemporaryFolder
+from stallbook.sources.versions import Versions
 
-_MANIFEST = "_manifest.json"
-_ANY_VERSION = "v" + "[0-9]" * 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WHOLE_TABLE = ""
+_SUCCESS = "_SUCCESS"
+_IN_PLACE = "_in_place"
 
 _CSV = {
     "header": True,
@@ -44,54 +42,15 @@ _WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": 1_000_000}}
 # own spelling of null is something else, so it is given one made of Unicode noncharacters.
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\ufdd0null\ufdd0"}}
 
-_log = logging.getLogger(__name__)
-
-
-class Versions:
-    """The numbered folders of one output."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def current(self) -> dict | None:
-        """The manifest of the newest finished version, if there is one."""
-        path = files.last_match(self.spark, f"{self.root}/{_ANY_VERSION}/{_MANIFEST}")
-        return json.loads(files.read_text(self.spark, path)) if path else None
-
-    def require_current(self) -> dict:
-        """The manifest of the newest finished version."""
-        manifest = self.current()
-        if manifest is None:
-            raise FileNotFoundError(f"nothing has been stored at {self.root}")
-        return manifest
-
-    def next_name(self) -> str:
-        """A folder name above all that exist, finished or not."""
-        last = files.last_match(self.spark, f"{self.root}/{_ANY_VERSION}")
-        return f"v{int(last[-8:]) + 1 if last else 1:08d}"
-
-    def publish(self, version: str, **entries) -> None:
-        """Declare ``version`` finished."""
-        manifest = json.dumps({"version": version, **entries})
-        files.publish_text(self.spark, f"{self.root}/{version}/{_MANIFEST}", manifest)
-        _log.info("stored %s/%s", self.root, version)
-
-
-class Snapshot(NamedTuple):
-    """A table's rows at one moment, and the number of folders that they lie in."""
-
-    rows: DataFrame
-    n_folders: int
-
 
 class StoredTable:
-    """A Parquet, CSV or JSON output. Each write may leave a ``note`` on how it came about."""
+    """A Parquet, CSV or JSON table at ``root``. Each write may leave a ``note`` on its origin."""
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
+        history: str,
         partition_by: str | None = None,
         file_format: str = "parquet",
     ):
@@ -99,99 +58,111 @@ class StoredTable:
         self.root = root
         self._partition_by = partition_by
         self._format = file_format
-        self._versions = Versions(spark, root)
+        self._versions = Versions(spark, history)
 
     def exists(self) -> bool:
         """Whether a write has ever finished."""
-        return self._versions.current() is not None
+        return self._settled() is not None
 
     def note(self) -> dict:
         """The note left by the last finished write."""
-        return (self._versions.current() or {}).get("note", {})
-
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows, relative to the root."""
-        return (self._versions.current() or {}).get("folders", [])
-
-    def paths(self) -> list[str]:
-        """The full paths of those folders, for tools that read the plain files themselves."""
-        return [f"{self.root}/{folder}" for folder in self.folders()]
-
-    def superseded(self) -> list[str]:
-        """The paths of the earlier versions that hold no current rows."""
-        manifest = self._versions.require_current()
-        needed = {_version_of(folder) for folder in manifest["folders"]}
-        versions = files.names(self.spark, f"{self.root}/{_ANY_VERSION}")
-        return [f"{self.root}/{v}" for v in versions if v < manifest["version"] and v not in needed]
-
-    def snapshot(self) -> Snapshot | None:
-        """The table as of one manifest, whatever its writer does meanwhile, if there is one."""
-        manifest = self._versions.current()
-        return manifest and Snapshot(self._rows_of(manifest), len(manifest["folders"]))
+        return (self._settled() or {}).get("note", {})
 
     def read(self) -> DataFrame:
         """The current rows, with the columns and types that they were written with."""
-        return self._rows_of(self._versions.require_current())
+        manifest = self._settled()
+        if manifest is None:
+            raise FileNotFoundError(f"nothing has been stored at {self.root}")
+        return self._load(self.root, manifest["layout"])
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The current rows, or none if no write has finished yet."""
         return self.read() if self.exists() else self.spark.createDataFrame([], schema).limit(0)
 
     def write(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
-        """Replace the whole table and return it as stored."""
-        self._add_version(rows, [], note)
-        return self.read()
+        """Make ``rows`` the whole table and return it as stored."""
+        before, draft, layout = self._settled(), self._draft(rows), self._layout(rows)
+        if before and before["layout"] == layout:
+            self._swap(draft, self._changed_parts(draft.path, layout), layout, note)
+        else:
+            self._swap(draft, [_WHOLE_TABLE], layout, note)
+        return self._load(self.root, layout)
 
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
         """Add rows to the table."""
-        self._add_version(rows, self.folders(), note)
+        draft, depth = self._draft(rows), "*=*/" if self._partition_by else ""
+        added = files.relative_paths(self.spark, draft.path, f"{depth}part-*")
+        self._swap(draft, added if self.exists() else [_WHOLE_TABLE], self._layout(rows), note)
 
     def replace_partitions(
         self, rows: DataFrame, values: Iterable[str | None], note: dict | None = None
     ) -> None:
-        """Replace the partitions ``values`` by ``rows`` at once; those left without rows vanish."""
-        replaced = tuple(f"/{self._partition_by}={value or _NULL_PARTITION}" for value in values)
-        kept = [folder for folder in self.folders() if not folder.endswith(replaced)]
-        self._add_version(rows, kept, note)
-
-    def _rows_of(self, manifest: dict) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-
-        def load(folders: Iterable[str], **options) -> DataFrame:
-            paths = [f"{self.root}/{folder}" for folder in folders]
-            options.update(_READ_OPTIONS.get(manifest["format"], {}))
-            return self.spark.read.load(paths, manifest["format"], schema, **options)
-
-        folders = sorted(manifest["folders"]) or [manifest["version"]]
-        if not manifest["partition_by"]:
-            return load(folders)
-        parts = [
-            load(partitions, basePath=f"{self.root}/{version}")
-            for version, partitions in groupby(folders, _version_of)
-        ]
-        return reduce(DataFrame.unionByName, parts).select(*schema.names)
-
-    def _add_version(self, rows: DataFrame, kept: list[str], note: dict | None) -> None:
-        version = self._versions.next_name()
-        path = f"{self.root}/{version}"
-        options = _WRITE_OPTIONS.get(self._format, {})
+        """Replace the partitions ``values`` by ``rows``; those left without rows vanish."""
+        self._swap(self._draft(rows), list(map(self._partition, values)), self._layout(rows), note)
+
+    def _partition(self, value: str | None) -> str:
+        return f"{self._partition_by}={value or _NULL_PARTITION}"
+
+    def _layout(self, rows: DataFrame) -> dict:
+        schema = rows.schema.toNullable().jsonValue()
+        return {"format": self._format, "partition_by": self._partition_by, "schema": schema}
+
+    def _load(self, path: str, layout: dict) -> DataFrame:
+        schema, options = StructType.fromJson(layout["schema"]), _READ_OPTIONS.get(layout["format"])
+        rows = self.spark.read.load(path, layout["format"], schema, **options or {})
+        return rows.select(*schema.names) if layout["partition_by"] else rows
+
+    def _draft(self, rows: DataFrame) -> TemporaryFolder:
+        if not self.exists() and files.exists(self.spark, self.root):
+            raise FileExistsError(f"{self.root} exists, but no job has stored a table there")
+        version = f"{self._versions.root}/{self._versions.next_name()}"
+        draft = TemporaryFolder(self.spark, f"{version}/draft")
         if self._partition_by:
             # Rebalancing gathers each partition into few files, yet splits the large ones.
-            arranged = rows.hint("rebalance", self._partition_by)
-            arranged.write.save(path, self._format, partitionBy=self._partition_by, **options)
-            added = [f"{version}/{name}" for name in files.names(self.spark, f"{path}/*=*")]
-        else:
-            rows.write.save(path, self._format, **options)
-            added = [version]
-        self._versions.publish(
-            version,
-            folders=kept + added,
-            format=self._format,
-            partition_by=self._partition_by,
-            schema=rows.schema.jsonValue(),
-            note=note or {},
-        )
+            rows = rows.hint("rebalance", self._partition_by)
+        options = _WRITE_OPTIONS.get(self._format, {})
+        rows.write.save(draft.path, self._format, "append", self._partition_by, **options)
+        return draft
+
+    def _changed_parts(self, draft: str, layout: dict) -> list[str]:
+        """The partitions, or the table as a whole, whose rows differ from those of the draft."""
+
+        def digests(path: str) -> set[tuple]:
+            rows = self._load(path, layout)
+            values = [rows[place] for place in range(len(rows.columns))]
+            digest = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(38)")
+            part = F.col(self._partition_by) if self._partition_by else F.lit(_WHOLE_TABLE)
+            return set(rows.groupBy(part).agg(F.count("*"), F.sum(digest)).collect())
 
+        changed = {part for part, _, _ in digests(self.root) ^ digests(draft)}
+        return sorted(map(self._partition, changed) if self._partition_by else changed)
 
-def _version_of(folder: str) -> str:
-    return folder.partition("/")[0]
+    def _swap(
+        self, draft: TemporaryFolder, parts: Sequence[str], layout: dict, note: dict | None
+    ) -> None:
+        """Put these parts of the draft in the place of the table's, its success marker last."""
+        if parts and _WHOLE_TABLE not in parts:
+            parts = [*parts, _SUCCESS]
+        added, replaced = (
+            [part for part in parts if files.exists(self.spark, f"{folder}/{part}")]
+            for folder in (draft.path, self.root)
+        )
+        draft.keep()
+        version, note = draft.path.split("/")[-2], note or {}
+        self._versions.publish(version, added=added, replaced=replaced, layout=layout, note=note)
+        self._settled()
+        draft.remove()
+
+    def _settled(self) -> dict | None:
+        """The newest manifest, once all that it says has been carried out."""
+        manifest = self._versions.current()
+        if manifest is None:
+            return None
+        version = f"{self._versions.root}/{manifest['version']}"
+        if not files.exists(self.spark, f"{version}/{_IN_PLACE}"):
+            for part in reversed(manifest["replaced"]):
+                files.move_once(self.spark, f"{self.root}/{part}", f"{version}/replaced/{part}")
+            for part in manifest["added"]:
+                files.move_once(self.spark, f"{version}/draft/{part}", f"{self.root}/{part}")
+            files.write_text(self.spark, f"{version}/{_IN_PLACE}", "")
+        return manifest if files.exists(self.spark, self.root) else None

@@ -10,6 +10,7 @@ from stallbook.sources.batches import append_batch
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import staged
+from stallbook.streaming.items import sellers_of
 from stallbook.streaming.repeats import without_repeats
 from stallbook.streaming.running import run
 
@@ -30,10 +31,9 @@ def late_deliveries(updates: DataFrame) -> DataFrame:
     return without_repeats(late)
 
 
-def address_to_sellers(late: DataFrame, items: DataFrame) -> DataFrame:
+def address_to_sellers(late: DataFrame, sellers: DataFrame) -> DataFrame:
     """One alert per late delivery and seller in the order; an itemless order has a null seller."""
     days_late = days_between("estimated_date", "delivered_date").alias("days_late")
-    sellers = items.join(late, "order_id", "left_semi").select("order_id", "seller_id").distinct()
     alerts = late.join(sellers, "order_id", "left")
     return alerts.select("order_id", "seller_id", "delivered_date", "estimated_date", days_late)
 
@@ -41,9 +41,9 @@ def address_to_sellers(late: DataFrame, items: DataFrame) -> DataFrame:
 def late_handovers(items: DataFrame, updates: DataFrame) -> DataFrame:
     """Each item and day of handover after its shipping limit, whichever stream is ahead.
 
-    Both sides are cut down and freed of repeats before a join has to remember them. Spark can't
-    split a hot key in a streaming join, so an order's items are dealt into blocks by their number.
-    A handover first finds its order's blocks and then meets each block's items in that one's task.
+    An item is remembered once, by its join; only the few that are late are checked for repeats.
+    Spark can't split a hot key in a streaming join, so an order's items are dealt into blocks by
+    their number. A handover finds its order's blocks and meets each block's items in its own task.
     """
     limits = items.where(F.col(LIMIT).isNotNull()).select(
         "order_id",
@@ -53,10 +53,10 @@ def late_handovers(items: DataFrame, updates: DataFrame) -> DataFrame:
         F.to_date(LIMIT).alias("limit_date"),
     )
     handovers = updates.select("order_id", F.to_date(HANDED_OVER).alias("carrier_date"))
-    return (
+    matches = (
         without_repeats(handovers.where(F.col("carrier_date").isNotNull()))
         .join(without_repeats(limits.select("order_id", "block")), "order_id")
-        .join(without_repeats(limits, "order_id", "order_item_id"), ["order_id", "block"])
+        .join(limits, ["order_id", "block"])
         .where(F.col("carrier_date") > F.col("limit_date"))
         .select(
             "order_id",
@@ -67,6 +67,7 @@ def late_handovers(items: DataFrame, updates: DataFrame) -> DataFrame:
             days_between("limit_date", "carrier_date").alias("days_late"),
         )
     )
+    return without_repeats(matches, "order_id", "order_item_id", "carrier_date")
 
 
 def stream_late_delivery_alerts(
@@ -79,12 +80,13 @@ def stream_late_delivery_alerts(
 ) -> DataFrame:
     """Put an alert into an outbox for each seller of an order that the feed shows arrived late."""
     sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
-    outbox = outputs.table("late_delivery_outbox")
+    outbox, lookup = outputs.table("late_delivery_outbox"), outputs.table("late_delivery_sellers")
 
     def notify(batch: DataFrame, batch_id: int) -> None:
         # An outer join within the stream would shuffle all items for every batch.
         with staged(spark, batch) as late:
-            append_batch(outbox, address_to_sellers(late, sources.table("order_items")), batch_id)
+            alerts = address_to_sellers(late, sellers_of(late, sources, lookup))
+            append_batch(outbox, alerts, batch_id)
 
     late_orders = late_deliveries(sources.stream("order_updates", files_per_batch))
     run(late_orders.writeStream.foreachBatch(notify), outputs, "late_delivery_outbox", interval)

@@ -16,7 +16,10 @@ _ACCOUNT = "file_path string, view_name string, n_records bigint, last_line_no b
 
 
 class LandedRecords:
-    """The stored records, one partition per view name, and the running account of each file."""
+    """The stored records and the running account of each file.
+
+    Each view's records are a plain Parquet table of their own, landed_records/view_name=<view>.
+    """
 
     def __init__(self, outputs: Outputs):
         self.records = outputs.table("landed_records", partition_by="view_name")
@@ -30,7 +33,7 @@ class LandedRecords:
 
     def add_lines(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch of lines. Records go first, so an account never claims a missing one."""
-        if holds_batch(self.accounts.stored, batch_id):
+        if holds_batch(self.accounts, batch_id):
             return
         lines = csv_lines(batch)
         records = lines.where(is_record()).withColumnRenamed("text", "record")

@@ -5,12 +5,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stallbook.session import HEAVY_REPEATS, is_enabled
+
 
 def without_repeats(stream: DataFrame, *keys: str) -> DataFrame:
     """Each row the first time it is seen. If ``keys`` identify a row, only they are remembered.
 
     A stream sends all copies of a row to one task before it drops any, and can't aggregate ahead
-    of that. So each task first drops the copies that it can see for itself.
+    of that. So with ``HEAVY_REPEATS``, each task first drops the copies that it sees for itself.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -18,4 +20,6 @@ def without_repeats(stream: DataFrame, *keys: str) -> DataFrame:
             groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys) or None)
+    if is_enabled(stream.sparkSession, HEAVY_REPEATS):
+        stream = stream.mapInArrow(thin_out, stream.schema)
+    return stream.dropDuplicates(list(keys) or None)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from stallbook.columns import PURCHASED
 from stallbook.functions.calendar import month_key
-from stallbook.functions.money import amounts_as_doubles, total
+from stallbook.functions.money import amounts_as_doubles
 from stallbook.operators.changes import SEQUENCE
 from stallbook.operators.keyed import last_by
 from stallbook.sources.batches import holds_batch
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import staged
+from stallbook.streaming.items import sellers_of
 from stallbook.streaming.running import run
 
 _GROUP = ["refym", "seller_id", "order_status"]
@@ -40,14 +41,12 @@ def order_moves(states: DataFrame, known: DataFrame) -> DataFrame:
     return versions.withColumn("advances", advances).where("advances").drop("advances")
 
 
-def summary_changes(moves: DataFrame, items: DataFrame) -> DataFrame:
+def summary_changes(moves: DataFrame, sellers: DataFrame) -> DataFrame:
     """What ``order_moves`` add to and take from each month, seller and status."""
     sign = F.col("sign")
     return (
         moves.where(F.col("refym").isNotNull())
-        .join(items, "order_id")
-        .groupBy("order_id", *_GROUP, "sign")
-        .agg(total("price").alias("amount"), total("freight_value").alias("freight"))
+        .join(sellers, "order_id")
         .groupBy(*_GROUP)
         .agg(
             F.sum(sign).alias("n_orders"),
@@ -63,6 +62,7 @@ class LiveSales:
     def __init__(self, outputs: Outputs, sources: Sources):
         self.summary = outputs.keyed_table("live_seller_sales", _GROUP, _SUMMARY)
         self.orders = outputs.keyed_table("live_seller_sales_orders", ["order_id"], _STATE)
+        self._sellers = outputs.table("live_seller_sales_sellers")
         self._sources = sources
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
@@ -71,7 +71,7 @@ class LiveSales:
         The summary is stored before the order states. After a stop between the two, the replayed
         batch finds the same moves, sees that the summary has them, and stores just the states.
         """
-        if holds_batch(self.orders.stored, batch_id):
+        if holds_batch(self.orders, batch_id):
             return
         spark = self._sources.spark
         states = updates.select(
@@ -80,14 +80,14 @@ class LiveSales:
         with staged(spark, last_by(states, ["order_id"], SEQUENCE)) as latest:
             known = self.orders.read(matching=latest.select("order_id"))
             with staged(spark, order_moves(latest, known)) as moves:
-                if not holds_batch(self.summary.stored, batch_id):
+                if not holds_batch(self.summary, batch_id):
                     self._adjust_summary(moves, batch_id)
                 self.orders.upsert(moves.where(F.col("sign") > 0).drop("sign"), batch_id)
 
     def _adjust_summary(self, moves: DataFrame, batch_id: int) -> None:
-        items = self._sources.table("order_items")
+        sellers = sellers_of(moves, self._sources, self._sellers)
         sums = [F.sum(name).cast(data_type).alias(name) for name, data_type in _MEASURES.items()]
-        with staged(self._sources.spark, summary_changes(moves, items)) as changes:
+        with staged(self._sources.spark, summary_changes(moves, sellers)) as changes:
             before = self.summary.read(matching=changes.select(*_GROUP))
             after = before.unionByName(changes).groupBy(*_GROUP).agg(*sums)
             self.summary.upsert(after, batch_id, remove_if=F.col("n_orders") == 0)

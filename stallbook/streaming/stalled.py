@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from stallbook.functions.calendar import SECONDS_PER_HOUR, seconds_between
 from stallbook.functions.status import is_delivered, is_lost
 from stallbook.operators.changes import SEQUENCE
+from stallbook.sources.batches import holds_batch
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import staged
@@ -22,8 +23,9 @@ QUIET_DAYS = 7
 
 _SILENCE = (
     "update_id bigint, order_id string, order_status string, "
-    "stalled_since timestamp_ntz, resumed_at timestamp_ntz, silent_hours bigint, is_warning boolean"
+    "stalled_since timestamp_ntz, resumed_at timestamp_ntz"
 )
+_WARNING = f"{_SILENCE}, silent_hours bigint"
 
 
 def weekly_activity(updates: DataFrame) -> DataFrame:
@@ -47,42 +49,53 @@ def open_silences(activity: DataFrame) -> DataFrame:
     ).where(~is_delivered() & ~is_lost())
 
 
-def timed_silences(silences: DataFrame, now: Column) -> DataFrame:
-    """The silences that call for a warning by ``now``, and those that still go on and yet may."""
+def long_silences(silences: DataFrame, now: Column) -> DataFrame:
+    """The silences that call for a warning by ``now``, with their length."""
     seconds = seconds_between("stalled_since", "until")
     return (
         silences.withColumn("until", F.coalesce("resumed_at", now))
+        .where(seconds > QUIET_DAYS * 24 * SECONDS_PER_HOUR)
         .withColumn("silent_hours", F.floor(seconds / SECONDS_PER_HOUR).cast("long"))
-        .withColumn("is_warning", seconds > QUIET_DAYS * 24 * SECONDS_PER_HOUR)
-        .where(F.col("is_warning") | F.col("resumed_at").isNull())
         .drop("until")
     )
 
 
 class StallWatch:
-    """The stored silences. Their clock is the latest change that the feed has shown."""
+    """The stored warnings. Their clock is the latest change that the feed has shown.
+
+    A batch writes the warnings of its own orders and ages those that are still open. A closed
+    warning is written again only if a late update reaches its order.
+    """
 
     def __init__(self, outputs: Outputs, activity_schema: StructType):
-        self.activity = outputs.keyed_table(
-            "stalled_orders_activity", ["order_id", "week"], activity_schema
-        )
-        self.silences = outputs.table("stalled_orders")
+        table = outputs.keyed_table
+        self.activity = table("stalled_orders_activity", ["order_id", "week"], activity_schema)
+        self.ongoing = table("stalled_orders_ongoing", ["order_id"], _SILENCE)
+        self.warnings = table("stalled_orders", ["order_id", "update_id"], _WARNING)
+        self._spark = outputs.spark
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Redo the silences of the orders in a batch of ``weekly_activity``, and age all others."""
-        with staged(self.silences.spark, batch) as changed:
+        """Apply a batch of ``weekly_activity``. The warnings go last, so a stop loses none."""
+        with staged(self._spark, batch) as changed:
+            if holds_batch(self.warnings, batch_id):
+                return
             self.activity.upsert(changed, batch_id)
-            clock = F.lit(self.silences.note().get("clock")).cast("timestamp_ntz")
+            clock = F.lit(self.warnings.note().get("clock")).cast("timestamp_ntz")
             (now,) = changed.agg(F.greatest(F.max("last.changed_at"), clock).cast("string")).first()
-            redone = open_silences(self.activity.read(matching=changed.select("order_id")))
-            others = self.silences.read_or_empty(_SILENCE).join(changed, "order_id", "left_anti")
-            silences = redone.unionByName(others.select(*redone.columns))
-            timed = timed_silences(silences, F.lit(now).cast("timestamp_ntz"))
-            self.silences.write(timed, {"clock": now})
-
-    def warnings(self) -> DataFrame:
-        """The current warnings; those that have ended have a ``resumed_at``."""
-        return self.silences.read_or_empty(_SILENCE).where("is_warning").drop("is_warning")
+            orders = changed.select("order_id").distinct()
+            with staged(self._spark, open_silences(self.activity.read(orders))) as redone:
+                is_ongoing = F.col("resumed_at").isNull()
+                last = orders.join(redone.where(is_ongoing), "order_id", "left")
+                self.ongoing.upsert(last, batch_id, remove_if=F.col("update_id").isNull())
+                silences = redone.where(~is_ongoing).unionByName(self.ongoing.read())
+                self._warn(silences, orders, now, batch_id)
+
+    def _warn(self, silences: DataFrame, orders: DataFrame, now: str | None, batch_id: int) -> None:
+        due = long_silences(silences, F.lit(now).cast("timestamp_ntz"))
+        earlier = self.warnings.read(orders).select("order_id", "update_id")
+        withdrawn = earlier.join(due, earlier.columns, "left_anti")
+        changes = due.unionByName(withdrawn, allowMissingColumns=True)
+        self.warnings.upsert(changes, batch_id, F.col("silent_hours").isNull(), {"clock": now})
 
 
 def stream_stalled_orders(
@@ -99,4 +112,4 @@ def stream_stalled_orders(
     watch = StallWatch(outputs, activity.schema)
     writer = activity.writeStream.outputMode("update").foreachBatch(watch.apply)
     run(writer, outputs, "stalled_orders", interval)
-    return watch.warnings()
+    return watch.warnings.read()

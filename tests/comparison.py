@@ -30,6 +30,11 @@ def exact_answer(source_dir: str, sql: str) -> list[tuple]:
         return connection.sql(expand(sql)).fetchall()
 
 
+def data_files(folder: Path | str) -> set[str]:
+    """The data files at any depth. Spark names each anew, so a rewrite shows as a difference."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows equally often, in any order; floats may differ by rounding."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

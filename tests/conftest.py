@@ -6,10 +6,10 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from stallbook.session import build_session
-from stallbook.sources.stored import Versions
+from stallbook.sources.versions import Versions
 from tests.builders import write_sources
 from tests.odd_market import odd_market
 
@@ -60,8 +60,36 @@ def as_if_large(configure) -> None:
     )
 
 
+@pytest.fixture
+def plan_of(capsys, configure) -> Callable[[DataFrame], str]:
+    """The physical plan of a DataFrame: as it ran if it has been collected, else as planned."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+
+    def explain(rows: DataFrame) -> str:
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    return explain
+
+
+@pytest.fixture
+def written_plans(monkeypatch, plan_of) -> list[str]:
+    """The plans of all the DataFrames that are written during the test, in order."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

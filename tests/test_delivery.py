@@ -121,7 +121,29 @@ def test_parcel_is_slow_once_it_outlasts_nine_in_ten_on_its_lane(spark, market):
     ]
     source_dir = market(shop_orders=orders, order_items=[item(row[0]) for row in orders])
     warnings = notifications.slow_transit_warnings(spark, source_dir)
-    assert warnings.collect() == [("slow", "s", None, None, 10, 7, 9)]
+    assert warnings.collect() == [("slow", "s", None, None, 10, 7, 9, "lane")]
+
+
+def test_parcel_on_a_thin_lane_is_judged_by_its_destination_or_the_marketplace(spark, market):
+    arrivals = [
+        order(str(n), customer="rio", handed_over="2018-07-31", arrived=f"2018-08-{n:02}")
+        for n in range(1, 11)
+    ]
+    stuck = [
+        order(to, customer=to, handed_over="2018-08-10", promised="2018-09-10")
+        for to in ("rio", "acre")
+    ]
+    source_dir = market(
+        shop_orders=arrivals + stuck,
+        order_items=[item(row[0], seller="ab"[n > 6]) for n, row in enumerate(arrivals + stuck)],
+        sellers=[("a", None, None, "SP"), ("b", None, None, "BA")],
+        shop_customers=[("rio", None, None, "RJ"), ("acre", None, None, "AC")],
+    )
+    warnings = notifications.slow_transit_warnings(spark, source_dir)
+    assert_same_rows(
+        warnings.select("order_id", "usual_days", "basis").collect(),
+        [("rio", 9, "destination"), ("acre", 9, "marketplace")],
+    )
 
 
 def test_backlog_follows_the_oldest_waiting_order(spark, market):
@@ -167,7 +189,7 @@ def test_rerun_of_the_digest_adds_messages_only_for_new_sellers(spark, market, o
     add_file(source_dir, "shop_orders", [overdue("o2")])
     add_file(source_dir, "order_items", [item("o2"), item("o2", 2, seller="t")])
     notifications.seller_alert_digest(spark, source_dir, output_dir)
-    ever_written = spark.read.json(f"{output_dir}/outbox/2018-09-03/v*")
+    ever_written = spark.read.json(f"{output_dir}/outbox/2018-09-03")
     text = "Overdue orders: 1, worth 10.00 and up to 2 days late. Look into these first: {}."
     assert_same_rows(
         ever_written.select("message_id", "message").collect(),

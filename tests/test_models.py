@@ -8,8 +8,10 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stallbook.jobs import JOBS
+from stallbook.models import clustering
 from stallbook.plans import geography, predictions
 from tests.builders import item, order, point, read_sources
 from tests.comparison import assert_same_rows, exact_answer
@@ -34,6 +36,39 @@ def test_late_orders_get_higher_risks(spark, trade_dir):
     assert _area_under_curve(labelled.was_late, labelled.risk) >= 0.65
 
 
+def test_orders_without_a_promised_day_change_no_risk(spark, market, small_dir):
+    tables = read_sources(small_dir)
+    for n, (seller, *_) in enumerate(tables["sellers"]):
+        slow = order(f"x{n}", "2018-01-01", handed_over="2018-03-01", arrived="2018-04-01")
+        tables["shop_orders"].append(slow)
+        tables["order_items"].append(item(f"x{n}", seller=seller))
+    assert_same_rows(
+        predictions.late_delivery_risk(spark, market(**tables)).collect(),
+        predictions.late_delivery_risk(spark, small_dir).collect(),
+    )
+
+
+def test_buyer_forecasts_add_up_and_find_the_valuable(spark, trade_dir):
+    buyers = predictions.customer_value_forecast(spark, trade_dir).toPandas()
+    assert buyers.expected_orders.sum() == pytest.approx(buyers.actual_orders.sum(), rel=0.25)
+    if len(buyers) >= 20_000:
+        assert buyers.expected_amount.sum() == pytest.approx(buyers.actual_amount.sum(), rel=0.25)
+        best = buyers.nlargest(len(buyers) // 10, "expected_amount")
+        assert best.actual_amount.sum() >= 0.18 * buyers.actual_amount.sum()
+
+
+def test_centres_that_have_not_settled_are_never_returned(spark, monkeypatch):
+    def centres() -> list[float]:
+        line = spark.range(1000).select(F.col("id").cast("double").alias("x"))
+        return [x for (x,) in clustering.find_centres(line, ["x"], F.lit(1), 2, 0.1)]
+
+    monkeypatch.setattr(clustering, "_FIRST_STEPS", 1)
+    assert centres() == pytest.approx([249.5, 749.5], abs=1)
+    monkeypatch.setattr(clustering, "_MAX_STARTS", 1)
+    with pytest.raises(RuntimeError, match="settled"):
+        centres()
+
+
 def test_delivery_days_beat_the_median_and_promises_hold_nine_times_in_ten(spark, trade_dir):
     ((median,),) = exact_answer(
         trade_dir,
@@ -181,6 +216,12 @@ FACTS = {
                count(*) FILTER (ahead BETWEEN 0 AND 89) = 0
         FROM (SELECT *, purchased - DATE '2018-06-01' AS ahead FROM (${shipments}))
         GROUP BY ALL HAVING recent > 0""",
+    "customer_value_forecast": """
+        SELECT customer_unique_id, count(DISTINCT order_id) FILTER (ahead BETWEEN 0 AND 89),
+               coalesce(sum(price) FILTER (ahead BETWEEN 0 AND 89), 0)::DOUBLE
+        FROM (SELECT *, purchased - DATE '2018-06-01' AS ahead FROM (${order_days}))
+        LEFT JOIN order_items USING (order_id)
+        WHERE customer_unique_id IS NOT NULL GROUP BY ALL HAVING min(ahead) < 0""",
     "seller_order_forecast": """
         WITH weeks AS (
             SELECT seller_id, DATE '2018-08-06' + unnest([0, 7, 14, 21]) AS starts
@@ -201,6 +242,8 @@ FACTS = {
 def test_every_odd_row_gets_a_usable_prediction(spark, odd_dir, as_if_large, name):
     facts, rows = exact_answer(odd_dir, FACTS[name]), JOBS[name](spark, odd_dir).collect()
     width, ceiling = len(facts[0]), 1 if name.endswith("risk") else 10_000
+    if name == "customer_value_forecast":
+        ceiling = 2 * max(amount for _, _, amount in facts)
     assert_same_rows([row[:width] for row in rows], facts)
     assert all(0 <= value <= ceiling for row in rows for value in row[width:])
 
@@ -223,6 +266,7 @@ def _without_hindsight(tables: dict, as_of: datetime, kept: tuple[int, ...]) ->
         ("delivery_days_estimate", "2018-05-01", (0, 1, 3), "actual_days"),
         ("freight_estimate", "2018-05-01", (0, 1, 3), "freight_value"),
         ("seller_churn_risk", "2018-06-01", (0,), "churned"),
+        ("customer_value_forecast", "2018-06-01", (0,), "actual_orders actual_amount"),
         ("seller_order_forecast", "2018-08-06", (0,), "actual_orders"),
         ("product_recommendations", "2018-05-01", (0,), "none"),
     ],
@@ -232,6 +276,6 @@ def test_predictions_do_not_depend_on_what_came_later(
 ):
     blind = _without_hindsight(read_sources(small_dir), datetime.fromisoformat(as_of), kept)
     assert_same_rows(
-        JOBS[name](spark, market(**blind)).drop(outcome).collect(),
-        JOBS[name](spark, small_dir).drop(outcome).collect(),
+        JOBS[name](spark, market(**blind)).drop(*outcome.split()).collect(),
+        JOBS[name](spark, small_dir).drop(*outcome.split()).collect(),
     )

@@ -1,6 +1,7 @@
 """Full and incremental refreshes: what they redo, what they leave alone, and what a stop does."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,18 +9,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from stallbook.jobs import JOBS
+from stallbook.operators.geolocation import CityRule
 from stallbook.period import PeriodError
-from stallbook.plans import incremental
+from stallbook.plans import delivery, incremental
 from stallbook.plans.refresh import full_refresh
 from stallbook.sources.catalog import SourceError, Sources
 from stallbook.sources.outputs import Outputs
 from tests.builders import add_file, item, order, read_sources, update
-from tests.comparison import assert_as_specified
+from tests.comparison import assert_as_specified, assert_same_rows, data_files
 
 
 def _finished_versions(output_dir: str) -> list[str]:
-    manifests = Path(output_dir).glob("*/v*/_manifest.json")
-    return sorted(str(path.parent.relative_to(output_dir)) for path in manifests)
+    history = Path(output_dir, "_history")
+    return sorted(str(path.parent.relative_to(history)) for path in history.glob("*/v*/*.json"))
 
 
 def test_stopped_refresh_resumes_without_redoing_finished_outputs(
@@ -86,14 +88,6 @@ def changing_market(market) -> str:
     )
 
 
-def test_replayed_feed_rewrites_no_month_of_the_orders(spark, changing_market, output_dir):
-    table = incremental.orders_table(Outputs(spark, output_dir))
-    incremental.orders_upsert(spark, changing_market, output_dir)
-    merged_once = table.folders()
-    incremental.orders_upsert(spark, changing_market, output_dir)
-    assert table.folders() == merged_once
-
-
 MERGES = [
     ("orders_upsert", "orders"),
     ("ledger_incremental_refresh", "purchase_ledger"),
@@ -102,7 +96,7 @@ MERGES = [
 
 
 @pytest.mark.parametrize(("name", "output"), MERGES)
-def test_merge_survives_a_stop_and_rewrites_only_touched_months(
+def test_merge_survives_a_stop_and_rewrites_only_touched_months_and_a_replay_none(
     spark, changing_market, output_dir, stop_before_publishing, name, output
 ):
     table = Outputs(spark, output_dir).table(output)
@@ -112,9 +106,13 @@ def test_merge_survives_a_stop_and_rewrites_only_touched_months(
     assert table.read().where("refym IN ('201802', '201804')").select("refym").collect() == [
         ("201802",)
     ]
-    for _ in range(2):
-        assert_as_specified(JOBS[name](spark, changing_market, output_dir), name, changing_market)
-        assert "v00000001/refym=201801" in table.folders()
+    january = data_files(f"{table.root}/refym=201801")
+    assert_as_specified(JOBS[name](spark, changing_market, output_dir), name, changing_market)
+    assert data_files(f"{table.root}/refym=201801") == january != set()
+
+    merged_once = data_files(table.root)
+    assert_as_specified(JOBS[name](spark, changing_market, output_dir), name, changing_market)
+    assert data_files(table.root) == merged_once
 
 
 @pytest.mark.parametrize("name", [name for name, _ in MERGES])
@@ -123,3 +121,40 @@ def test_later_merge_undoes_what_an_earlier_one_stored(spark, changing_market, o
     moved_again = update(5, order("mar", "2018-05-15"), "2018-10-03")
     add_file(changing_market, "order_updates", [moved_again])
     assert_as_specified(JOBS[name](spark, changing_market, output_dir), name, changing_market)
+
+
+@pytest.mark.parametrize(("name", "rebuild"), MERGES[1:])
+def test_merge_after_a_rebuild_applies_all_updates_again(
+    spark, changing_market, output_dir, name, rebuild
+):
+    JOBS[name](spark, changing_market, output_dir)
+    JOBS[rebuild](spark, changing_market, output_dir)
+    assert_as_specified(JOBS[name](spark, changing_market, output_dir), name, changing_market)
+
+
+@pytest.mark.parametrize(("name", "build"), MERGES[1:])
+def test_merge_reads_items_once_no_points_and_orders_by_time(
+    spark, changing_market, output_dir, written_plans, name, build
+):
+    JOBS[build](spark, changing_market, output_dir)
+    written_plans.clear()
+    JOBS[name](spark, changing_market, output_dir)
+    plans = "".join(written_plans)
+    assert plans.count("order_items.parquet") == 1
+    assert "geolocation.parquet" not in plans
+    assert re.search(r"shop_orders.*PushedFilters.*GreaterThanOrEqual\(order_purchase_time", plans)
+
+
+def test_merge_keeps_the_city_rule_of_the_stored_summary(spark, market, small_dir, output_dir):
+    delivery.seller_monthly_delivery(spark, small_dir, output_dir, city_rule=CityRule.MODAL)
+    merged = incremental.delivery_summary_upsert(spark, small_dir, output_dir)
+    orders = [row[:8] for row in incremental.orders_upsert(spark, small_dir).collect()]
+    updated_dir = market(**read_sources(small_dir) | {"shop_orders": orders})
+    fresh = delivery.seller_monthly_delivery(spark, updated_dir, city_rule=CityRule.MODAL)
+    assert_same_rows(merged.collect(), fresh.collect())
+
+
+@pytest.mark.parametrize("name", ["seller_monthly_delivery", "full_refresh"])
+def test_delivery_summary_does_not_parse_the_export(spark, changing_market, written_plans, name):
+    JOBS[name](spark, changing_market)
+    assert "dlv_time_km" in written_plans[-1] and "csv" not in written_plans[-1]

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stallbook.functions.money import amounts_as_doubles
 from stallbook.plans import analyst, sales
 from stallbook.sources.outputs import Outputs
 from tests.builders import item, order
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_as_specified, assert_same_rows, data_files
 
 DAYS = ["07-31", "08-01", "08-09", "08-10", "09-03", "09-04"]
 
@@ -70,13 +71,32 @@ def test_summary_counts_persons_and_names_states_and_categories(spark, market):
     assert_same_rows(shown.collect(), [(name, "Sao Paulo", 2, 20.0) for name in names])
 
 
-def test_rerun_replaces_the_stored_tables(spark, small_dir, output_dir):
+def test_reruns_leave_plain_tables_at_fixed_paths_and_take_no_more_room(
+    spark, small_dir, output_dir
+):
     first = sales.seller_monthly_sales(spark, small_dir, output_dir).collect()
-    ledger_rows = spark.sql("SELECT * FROM PURCHASE_LEDGER").count()
-    assert_same_rows(sales.seller_monthly_sales(spark, small_dir, output_dir).collect(), first)
-    ledger = Outputs(spark, output_dir).table("purchase_ledger")
-    assert ledger.read().count() == ledger_rows
-    assert "v00000002/refym=201808" in ledger.folders()
+    ledger_rows, stored = spark.sql("SELECT * FROM PURCHASE_LEDGER").count(), data_files(output_dir)
+    for _ in range(2):
+        assert_same_rows(sales.seller_monthly_sales(spark, small_dir, output_dir).collect(), first)
+    assert spark.read.parquet(f"{output_dir}/purchase_ledger").count() == ledger_rows
+    assert spark.read.parquet(f"{output_dir}/seller_monthly_sales").count() == len(first)
+    assert data_files(output_dir) == stored
+
+
+def test_publishing_rewrites_the_changed_months_and_repeating_it_nothing(
+    spark, small_dir, output_dir
+):
+    log = sales.sales_publication_changes(spark, small_dir, output_dir).collect()
+    replaced = data_files(f"{output_dir}/_history/purchase_ledger")
+    assert {path.split("/")[2] for path in replaced} <= {"refym=201807", "refym=201808"}
+    for name in ("purchase_ledger", "seller_monthly_sales"):
+        published = amounts_as_doubles(Outputs(spark, output_dir).read(name))
+        size = assert_as_specified(published, name, small_dir)
+        assert spark.read.parquet(f"{output_dir}/{name}").count() == size
+
+    stored = data_files(output_dir)
+    assert_same_rows(sales.sales_publication_changes(spark, small_dir, output_dir).collect(), log)
+    assert data_files(output_dir) == stored
 
 
 def test_month_to_date_stops_at_the_end_of_a_shorter_prior_month(spark, market):

@@ -1,6 +1,7 @@
 """The plans have the shape that large and skewed tables, and executors that get lost, need."""
 
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -13,23 +14,12 @@ from stallbook.operators.ordered import OrderedGroups
 from stallbook.operators.orders import shipments
 from stallbook.period import ReportingPeriod
 from stallbook.plans import delivery, layout, refresh, sales
+from stallbook.session import OUTSIZED_ORDERS
 from stallbook.sources.catalog import Sources
+from tests.builders import item, order, point
 from tests.comparison import assert_as_specified, assert_same_rows
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    """The physical plan of a DataFrame: as it ran if it has been collected, else as planned."""
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-
-    def explain(rows: DataFrame) -> str:
-        capsys.readouterr()
-        rows.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-    return explain
-
-
 @pytest.fixture
 def skewed(spark, configure, as_if_large) -> DataFrame:
     """Rows of which a third share one key, with the skew thresholds scaled down to match."""
@@ -52,7 +42,8 @@ def test_join_to_an_aggregate_splits_the_hot_key(skewed, plan_of):
 
 
 @pytest.mark.parametrize("keep_itemless", [False, True])
-def test_shipments_split_a_hot_order(spark, skewed, plan_of, keep_itemless):
+def test_shipments_split_a_hot_order(spark, skewed, plan_of, configure, keep_itemless):
+    configure({OUTSIZED_ORDERS: "true"})
     items = skewed.select(
         F.coalesce("key", F.lit(-1)).alias("order_id"),
         (F.col("n") % 3).alias("seller_id"),
@@ -84,11 +75,8 @@ def test_ordered_groups_spread_the_hot_group_and_match_plain_windows(skewed):
 def test_ledger_reads_only_the_rows_and_columns_it_needs(spark, small_dir, as_if_large, plan_of):
     sources = Sources(spark, small_dir)
     plan = plan_of(sales.ledger_of(sources, sources.orders, ReportingPeriod.parse()))
-    # Two further scans find the orders without items, and read nothing of an item but its order.
-    assert plan.count("FileScan") == 6 + 2
-    assert re.search(r"order_items\.parquet.*ReadSchema: struct<order_id:string>", plan)
-    orders_scans = re.findall(r"shop_orders\.parquet.*GreaterThanOrEqual\(order_purchase_t", plan)
-    assert len(orders_scans) == 2
+    assert plan.count("FileScan") == 6
+    assert re.search(r"shop_orders\.parquet.*GreaterThanOrEqual\(order_purchase_t", plan)
     assert "order_approved_at" not in plan and "shipping_limit_date" not in plan
     assert "Broadcast" not in plan
 
@@ -114,6 +102,33 @@ def test_delivery_table_needs_neither_python_nor_forced_broadcasts(
 ):
     plan = plan_of(delivery.delivery_by_distance_band(spark, small_dir))
     assert not re.search("Python|Broadcast|Cartesian", plan)
+    assert plan.count("order_items.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["purchase_ledger", "delivery_fact", "order_fulfilment_funnel"])
+def test_outsized_orders_change_the_plan_but_no_row(spark, odd_dir, configure, name):
+    configure({OUTSIZED_ORDERS: "true"})
+    assert_as_specified(JOBS[name](spark, odd_dir), name, odd_dir)
+
+
+def test_delivery_job_splits_a_hot_seller_and_prefix_and_keeps_its_row_count(
+    spark, market, skewed, plan_of
+):
+    ids = [sha256(bytes(str(n), "ascii")).hexdigest() for n in range(6000)]
+    keys = [str(n % 500 * (n % 3 > 0)) for n in range(len(ids))]
+    source_dir = market(
+        shop_orders=[order(name, customer=name, arrived="2018-07-09") for name in ids],
+        order_items=[item(name, seller=key) for name, key in zip(ids, keys)],
+        shop_customers=[(name, name, key, "SP") for name, key in zip(ids, keys)],
+        sellers=[(key, key, "a", "SP") for key in set(keys)],
+        geolocation=[point(key, "ab"[n % 2], -n / 1000) for n, key in enumerate(keys)],
+    )
+    fact = delivery.delivery_fact(spark, source_dir)
+    assert assert_as_specified(fact, "delivery_fact", source_dir) == len(ids)
+    split = re.findall(r"skew=true\) \[(\w+)", plan_of(fact))
+    assert {"seller_id", "customer_zip_code_prefix", "seller_zip_code_prefix"} <= set(split)
+    summary = delivery.seller_monthly_delivery(spark, source_dir)
+    assert_as_specified(summary, "seller_monthly_delivery", source_dir)
 
 
 def test_top_sellers_are_cut_down_before_they_are_shuffled(spark, small_dir, plan_of):

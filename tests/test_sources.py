@@ -101,6 +101,32 @@ def test_landing_folder_becomes_typed_views(spark, tmp_path):
     )
 
 
+def test_every_file_gets_a_view_with_all_its_data_whatever_its_header(spark, market):
+    files = {
+        "misquoted.csv": ['id,size 5"', "1,big"],
+        "unnamed.csv": ["a.b,,A.B", "1,2,3"],
+        "headless.csv": [None, "x"],
+    }
+    lines = [line for name, rows in files.items() for line in file_lines(name, *rows)]
+    inventory = ingestion.load_source_folder(spark, market(source_lines=lines)).collect()
+    assert {row.view_name: spark.table(row.view_name).first().asDict() for row in inventory} == {
+        "misquoted": {"id": "1", 'size 5"': "big"},
+        "unnamed": {"a.b": 1, "_c1": 2, "_c2": 3},
+        "headless": {"_c0": "x"},
+    }
+
+
+def test_known_table_keeps_its_types_despite_bad_lines_and_reads_only_its_files(
+    spark, sample_dir, plan_of
+):
+    ingestion.load_source_folder(spark, sample_dir)
+    revenue = spark.sql("SELECT sum(price) FROM order_items")
+    assert spark.table("order_items").schema == SCHEMAS["order_items"]
+    scans = [line for line in plan_of(revenue).split("\n") if "FileScan" in line]
+    assert scans and [s for s in scans if "StringContains(file_path,order_items)" not in s] == []
+    assert revenue.first()[0] > 0
+
+
 def test_sql_can_name_any_csv_file_of_the_folder(spark, tmp_path):
     _write(tmp_path, "acme_reviews_dataset.csv", "order_id,score\no1,5\no2,2\n")
     statement = "SELECT sum(score) FROM ACME_REVIEWS"

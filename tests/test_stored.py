@@ -9,11 +9,11 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from stallbook.sources import batches
+from stallbook.sources import batches, files
 from stallbook.sources.files import TemporaryFolder
 from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import materialize, shared_folder, staged
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, data_files
 
 
 def test_csv_round_trip_loses_nothing(spark, output_dir):
@@ -33,24 +33,70 @@ def test_replacing_partitions_leaves_the_others_in_place(spark, output_dir):
         return spark.createDataFrame(list(values), "month string, n int")
 
     table = Outputs(spark, output_dir).table("t", partition_by="month")
-    first = table.write(rows(("01", 1), ("02", 2), ("03", 3), (None, 4)))
+    table.write(rows(("01", 1), ("02", 2), ("03", 3), (None, 4)))
+    january = data_files(f"{table.root}/month=01")
     table.replace_partitions(rows(("02", 20), (None, 40), ("04", 50)), ["02", "03", "04", None])
     assert_same_rows(table.read().collect(), [("01", 1), ("02", 20), (None, 40), ("04", 50)])
-    assert "v00000001/month=01" in table.folders()
-    assert table.superseded() == []
+    assert_same_rows(table.write(rows(("01", 1), ("02", 2))).collect(), [("01", 1), ("02", 2)])
+    assert data_files(f"{table.root}/month=01") == january
 
     table.replace_partitions(rows(), ["01", "02", "04", None])
     assert table.read().collect() == []
-    assert [Path(path).name for path in table.superseded()] == ["v00000001", "v00000002"]
-    assert first.count() == 4
 
 
-def test_current_rows_are_plain_parquet_files(spark, output_dir):
+def test_a_table_is_plain_parquet_at_a_fixed_path_and_what_it_replaces_is_kept(spark, output_dir):
     table = Outputs(spark, output_dir).table("t")
     table.write(spark.range(5))
     table.write(spark.range(2))
-    (path,) = table.paths()
-    assert sorted(pq.read_table(path)["id"].to_pylist()) == [0, 1]
+    assert sorted(pq.read_table(f"{output_dir}/t")["id"].to_pylist()) == [0, 1]
+    assert pq.read_table(f"{output_dir}/_history/t/v00000002/replaced").num_rows == 5
+
+
+def test_a_folder_that_no_job_made_is_left_alone(spark, output_dir):
+    Path(output_dir, "t").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        Outputs(spark, output_dir).table("t").write(spark.range(1))
+
+
+@pytest.mark.parametrize("partition_by", [None, "month"])
+def test_a_stop_at_any_rename_leaves_the_old_rows_or_the_new(
+    spark, output_dir, monkeypatch, partition_by
+):
+    def rows(n: int):
+        return spark.sql(f"VALUES ('01', {n}), ('02', {n})").toDF("month", "n")
+
+    def move_unless_stopped(*arguments) -> None:
+        if not next(allowed, False):
+            raise InterruptedError
+        move(*arguments)
+
+    table, move = Outputs(spark, output_dir).table("t", partition_by), files.move_once
+    table.write(rows(0))
+    for stop in range(7 if partition_by else 3):
+        allowed = iter([True] * stop)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "move_once", move_unless_stopped)
+            table.write(rows(stop + 1))
+        assert [row.n for row in table.read().collect()] == [stop and stop + 1] * 2
+        assert Path(table.root, "_SUCCESS").exists()
+
+
+def test_many_appends_stay_one_scan_with_manifests_of_one_size(spark, output_dir, plan_of):
+    table = Outputs(spark, output_dir).table("t", partition_by="view")
+    for batch_id in range(50):
+        batches.append_batch(table, spark.sql(f"SELECT {batch_id} AS n, 'a' AS view"), batch_id)
+    assert plan_of(table.read()).count("FileScan") == 1
+    assert sorted(pq.read_table(f"{table.root}/view=a")["n"].to_pylist()) == list(range(50))
+    sizes = [path.stat().st_size for path in sorted(Path(output_dir).rglob("_manifest.json"))]
+    assert sizes[-1] == sizes[10]
+
+
+def test_looking_up_a_few_keys_reads_only_their_buckets(spark, output_dir, plan_of):
+    table = Outputs(spark, output_dir).keyed_table("t", ["id"], "id long")
+    table.upsert(spark.range(1000), 0)
+    found = table.read(matching=spark.range(2))
+    assert "PushedFilters: [IsNotNull(is_removed), In(key_bucket" in plan_of(found)
+    assert sorted(found.collect()) == [(0,), (1,)]
 
 
 def test_keyed_table_keeps_the_newest_row_per_key_across_compactions(
@@ -64,7 +110,8 @@ def test_keyed_table_keeps_the_newest_row_per_key_across_compactions(
         table.upsert(rows, batch_id, remove_if=rows.n == 0)
         expected = {key: n for key, n in (expected | changes).items() if n}
         assert_same_rows(outputs.read("t").collect(), expected.items())
-        assert len(table.stored.folders()) <= 2
+        assert len(table.folders()) <= 2
+    assert len(table.superseded()) == 4
 
 
 def test_unfinished_write_is_never_read(spark, output_dir, stop_before_publishing):

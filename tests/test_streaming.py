@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from stallbook import streaming
 from stallbook.jobs import JOBS
+from stallbook.session import HEAVY_REPEATS
 from stallbook.sources import batches
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
@@ -92,6 +93,32 @@ def test_warning_is_raised_by_time_alone_then_corrected_then_withdrawn(spark, ma
     assert after(5, "o", "2018-08-05") == []
 
 
+def test_closed_warning_is_not_written_again(spark, market, output_dir):
+    stalled = update(1, order("o", status="approved"), "2018-08-01")
+    source_dir = market(order_updates=[stalled, update(2, order("o"), "2018-08-20")])
+    streaming.stream_stalled_orders(spark, source_dir, output_dir)
+    add_file(source_dir, "order_updates", [update(3, order("other"), "2018-09-01")])
+    assert streaming.stream_stalled_orders(spark, source_dir, output_dir).count() == 1
+    assert spark.read.parquet(f"{output_dir}/stalled_orders/v*").count() == 1
+
+
+@pytest.mark.parametrize("name", ["stream_seller_monthly_sales", "stream_late_delivery_alerts"])
+def test_batch_reads_only_its_buckets_of_the_items(spark, market, output_dir, written_plans, name):
+    def late(number: int) -> tuple:
+        state = order(f"o{number}", arrived="2018-08-02", promised="2018-08-01")
+        return update(number, state, "2018-08-02")
+
+    source_dir = market(order_items=[item("o1"), item("o2", seller="t")], order_updates=[late(1)])
+    JOBS[name](spark, source_dir, output_dir)
+    written_plans.clear()
+    add_file(source_dir, "order_updates", [late(2)])
+    rows = JOBS[name](spark, source_dir, output_dir).collect()
+    assert sorted(row.seller_id for row in rows) == ["s", "t"]
+    scans = "".join(written_plans).splitlines()
+    assert not any("order_items.parquet" in scan for scan in scans)
+    assert {"EqualTo(key_bucket" in scan for scan in scans if "_sellers]" in scan} == {True}
+
+
 def test_order_leaves_its_group_and_an_older_update_does_not_bring_it_back(
     spark, market, output_dir
 ):
@@ -120,6 +147,8 @@ def test_landed_records_are_stored_once_under_their_view_name(spark, market, out
             ("y.csv", 2, "2", "y"),
         ],
     )
+    own_table = spark.read.parquet(f"{output_dir}/landed_records/view_name=y")
+    assert own_table.collect() == [("y.csv", 2, "2")]
 
 
 def test_files_are_loaded_as_they_land_in_a_folder(spark, tmp_path, output_dir, configure):
@@ -137,7 +166,8 @@ def test_files_are_loaded_as_they_land_in_a_folder(spark, tmp_path, output_dir,
     assert_same_rows(records.collect(), [(n, str(n)) for n in (*range(2, 1001), 3)])
 
 
-def test_copies_are_thinned_out_before_they_meet_in_one_task(spark, market, tmp_path):
+def test_copies_are_thinned_out_before_they_meet_in_one_task(spark, market, tmp_path, configure):
+    configure({HEAVY_REPEATS: "true"})
     source_dir = market(order_items=[item("copied", limit=None)] * 30_000 + [item("other")])
     once = without_repeats(Sources(spark, source_dir).stream("order_items"), "order_id")
     writer = once.writeStream.format("noop").option("checkpointLocation", str(tmp_path))
@@ -172,7 +202,7 @@ def test_stream_that_has_seen_no_file_returns_no_rows(spark, tmp_path, output_di
 
 def test_stream_with_an_interval_keeps_picking_up_files(spark, market, output_dir):
     source_dir = market(geolocation=[point("1", "a")])
-    lookup = Outputs(spark, output_dir).table("live_zip_centroids")
+    lookup = Outputs(spark, output_dir).keyed_table("live_zip_centroids")
 
     def wait_for(batch_id: int) -> None:
         deadline = time.monotonic() + 120
