@@ -1,6 +1,6 @@
 """Ragged arrays and hashes for the code that runs inside tasks."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -75,7 +75,7 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(start, end - start)
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray) -> tuple[list[str], np.ndarray, np.ndarray]:
+def split_words(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, each word as an index into them, and the bounds of each text's words.
 
     Texts are split at ASCII white space. At the ends of a text, that may leave an empty word.
@@ -84,8 +84,12 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> tuple[list[str], np.ndarra
         texts = texts.combine_chunks()
     split = pc.ascii_split_whitespace(texts.fill_null(""))
     encoded = split.flatten().dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return distinct, encoded.indices.to_numpy(), split.offsets.to_numpy()
+    return encoded.dictionary, encoded.indices.to_numpy(), split.offsets.to_numpy()
+
+
+def hashes_of(words: Collection[str]) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def word_hashes(
@@ -93,8 +97,9 @@ def word_hashes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash per word, and the bounds of each text's. Words normalised away are left out."""
     distinct, words, bounds = split_words(texts)
+    distinct = distinct.to_numpy(zero_copy_only=False).tolist()
     if normalise:
         distinct = list(map(normalise, distinct))
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[words]
+    hashes = hashes_of(distinct)[words]
     is_word = hashes != xxh3_64_intdigest("")
     return hashes[is_word], bounds_of(is_word)[bounds]

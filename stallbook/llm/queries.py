@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm.decontamination import flag_contaminated
+from stallbook.llm.encoding import Encoding
 from stallbook.llm.expressions import whole_text
 from stallbook.llm.extraction import extract_main_text
 from stallbook.llm.jaccard import jaccard_components
@@ -22,7 +23,7 @@ from stallbook.llm.secret_scan import PATTERNS, find_secrets
 from stallbook.llm.sharding import assign_shards
 from stallbook.llm.substrings import remove_repeated_substrings
 from stallbook.llm.tables import read_table
-from stallbook.llm.tokens import Encoding, read_token_records, write_token_records
+from stallbook.llm.tokens import read_token_records, write_token_records
 from stallbook.sources.scratch import scratch_folder
 
 SHARDS = 24

@@ -8,115 +8,25 @@ Tasks reach the folder through Arrow's file systems: local or mounted paths, HDF
 """
 
 import math
-import os
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import chain, compress, pairwise
+from itertools import pairwise
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from stallbook.llm.arrays import (
-    binaries,
-    bounds_of,
-    flat_bytes,
-    lists,
-    runs,
-    small_batches,
-    split_words,
-    stretches,
-)
+
+from stallbook.llm.arrays import binaries, bounds_of, lists, runs, small_batches, stretches
+from stallbook.llm.encoding import Encoder, Encoding
 from stallbook.llm.records import FRAME_BYTES, CorruptRecordError, frame, unframe
 from stallbook.llm.tables import row_key, text_bytes, workspace
 from stallbook.sources import files
 
-_MAX_CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 64
-_MARKER = "~"
 _READ_BYTES = 8 << 20
 
-_PROBE = "It's 3.14,\tsaid  Zoë \n\n (twice) — 東京 !"
-
-
-@dataclass(frozen=True)
-class Encoding:
-    """A tokenizer as the JSON of the tokenizers library, and the id that ends each document.
-
-    ``by_word`` is for tokenizers that split at white space and drop it. Their ids for a text are
-    those of its words in turn, so each distinct word is encoded once, which is far quicker.
-    """
-
-    definition: str
-    end_id: int
-    by_word: bool = False
-
-    @classmethod
-    def load(
-        cls, name: str, end_id: int, *, by_word: bool = False, folder: str | None = None
-    ) -> "Encoding":
-        """The tokenizer file ``name`` in ``folder``, by default that in $TOKENIZER_DIR."""
-        tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        whole, *words = (
-            tokenizer.encode(text, add_special_tokens=False).ids
-            for text in (_PROBE, *_PROBE.split())
-        )
-        if by_word and whole != list(chain(*words)):
-            raise ValueError(f"{name} encodes white space, so it can't be used word by word")
-        return cls(tokenizer.to_str(), end_id, by_word)
-
-
-class _Encoder:
-    """Turns texts into payloads, with ids of two bytes where the vocabulary allows, else four."""
-
-    def __init__(self, encoding: Encoding):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._by_word = Tokenizer.from_str(encoding.definition), encoding.by_word
-        highest = max(encoding.end_id, *self._tokenizer.get_vocab().values())
-        self.id_type = np.dtype("<u2" if highest < 1 << 16 else "<u4")
-        self._end = np.array([encoding.end_id], self.id_type).tobytes()
-        self._marker = self._ids(_MARKER)
-        self._known: dict[str, bytes] = {}
-
-    def payloads(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return [self._ids(text.as_py() or "").tobytes() + self._end for text in texts]
-        distinct, words, bounds = split_words(texts)
-        encoded = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
-        is_new = encoded.is_null()
-        new = list(compress(distinct, is_new.to_numpy(zero_copy_only=False).tolist()))
-        found = list(chain.from_iterable(map(self._word_ids, _batched(new, _WORDS_PER_CALL))))
-        self._known.update(zip(new[: _MAX_CACHED_WORDS - len(self._known)], found))
-        encoded = pc.replace_with_mask(encoded, is_new, pa.array(found, pa.large_binary()))
-        data, offsets = flat_bytes(encoded.take(words))
-        return [data[a:b].tobytes() + self._end for a, b in pairwise(offsets[bounds].tolist())]
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, self.id_type)
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """Encode words in one call with a marker after each, unless one holds the marker itself."""
-        ids = self._ids(f" {_MARKER} ".join([*words, ""]))
-        width, data = ids.itemsize, ids.tobytes()
-        marks = (width * np.flatnonzero(ids == self._marker[-1:])).tolist()
-        if len(self._marker) != 1 or len(marks) != len(words):
-            return [self._ids(word).tobytes() for word in words]
-        return [data[a + width : b] for a, b in pairwise([-width, *marks])]
-
-
-def _batched(values: list, size: int) -> Iterator[list]:
-    return (values[start : start + size] for start in range(0, len(values), size))
-
 
 def write_token_records(
     docs: DataFrame, folder: str, encoding: Encoding, *, text_bytes_per_file: int = 128 << 20
@@ -137,7 +47,7 @@ def write_token_records(
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(records_uri)
-        encoder, part = _Encoder(encoding), TaskContext.get().partitionId()
+        encoder, part = Encoder(encoding), TaskContext.get().partitionId()
         draft, n_ids = f"{root}/_draft-{uuid4().hex}", 0
         system.create_dir(root)
         with system.open_output_stream(draft) as output:

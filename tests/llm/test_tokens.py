@@ -1,17 +1,21 @@
 """Token records survive a round trip, in order or shuffled, and damage is noticed."""
 
 import os
+import random
 import struct
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from stallbook.llm import encoding as encoding_module
+from stallbook.llm.encoding import Encoder, Encoding
 from stallbook.llm.records import CorruptRecordError, crc32c, frame, unframe
-from stallbook.llm.tokens import Encoding, read_token_records, write_token_records
+from stallbook.llm.tokens import read_token_records, write_token_records
 from tests.llm.corpora import documents, odd_rows, prose
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -75,6 +79,16 @@ def test_round_trip_over_several_files(spark, output_dir, name, by_word, end_id)
     assert sorted(shuffled) == rows
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts(monkeypatch):
+    monkeypatch.setattr(encoding_module, "_MAX_CACHED_WORDS", 3000)
+    draw, encoder = random.Random(1), Encoder(Encoding.load(WORD_BPE, 2, by_word=True))
+    parts = [*"asT.,'1Σ  \n\xa0\u0301😀", "'ll", "<|endoftext|>"]
+    for size in (0, 1, 400, 400, 400):
+        texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(size)]
+        payloads = encoder.payloads(pa.array(texts, pa.string()))
+        assert [list(memoryview(data).cast("H")) for data in payloads] == plain_ids(WORD_BPE, texts)
+
+
 def test_a_damaged_file_fails_the_read_and_a_folder_is_written_once(spark, output_dir):
     docs, encoding = documents(spark, [prose(1)]), Encoding.load(WORD_BPE, 2)
     write_token_records(docs, output_dir, encoding)
