@@ -34,7 +34,8 @@ def write_token_records(
     """Encode each text and write its ids, in ascending ``doc_id`` order, into a new ``folder``.
 
     A task writes its file under a name of its own and renames it when complete. A task that is
-    run again writes the same bytes, so lost executors cost only the retry.
+    run again writes the same bytes, so the first complete file stands and a lost executor costs
+    only the retry.
 
     A null or empty text is the end id alone, and a long one is a single long record. Rows without
     an id come first, rows with equal ids are ordered by a hash of their text, and repeated rows are
@@ -67,7 +68,11 @@ def write_token_records(
                         "n_tokens": np.diff(starts),
                     }
                 )
-        system.move(draft, f"{root}/{_file_name(part)}")
+        path = f"{root}/{_file_name(part)}"
+        if system.get_file_info(path).is_file:
+            system.delete_file(draft)
+        else:
+            system.move(draft, path)
 
     full_files = text_bytes(docs, FRAME_BYTES) / text_bytes_per_file
     # Files may be up to eight times smaller than asked for, where that puts idle cores to work.
