@@ -27,8 +27,10 @@ Weigher = Callable[[Sequence[str | None]], Weights]
 # The quotas, one per source and shard, are worked out in one place and broadcast.
 MAX_QUOTAS = 1_000_000
 
-# Blocks shrink for a small mix, so that rounding to whole blocks stays a small part of a target.
-_MIN_BLOCKS_PER_SOURCE = 1000
+# Blocks shrink so that even the smallest target has this many, and rounding to whole blocks hardly
+# matters; but not so far that the mix as a whole has more than the second number.
+_MIN_BLOCKS_PER_SOURCE = 200
+_MAX_SHRUNK_BLOCKS = 500_000
 
 _PLAN = (
     "target double, block_words long, complete long, choices long, stride long, shift long, "
@@ -126,7 +128,8 @@ def _apportion(
 ) -> tuple[int, list[list[int]]]:
     """The block size, and for each source the blocks that it holds by the end of each shard."""
     words = sum(targets)
-    block = max(1, min(block_words, words // (_MIN_BLOCKS_PER_SOURCE * max(1, len(targets)))))
+    fine = min(filter(None, targets), default=0) // _MIN_BLOCKS_PER_SOURCE
+    block = min(block_words, max(1, fine, words // _MAX_SHRUNK_BLOCKS))
     seats, available = round(Fraction(words) / block), [cap // block for cap in caps]
     houses = [sainte_lague(targets, seats * k // shards, available) for k in range(1, shards + 1)]
     return block, [list(ends) for ends in zip(*houses, strict=True)]

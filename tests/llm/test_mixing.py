@@ -61,6 +61,12 @@ def test_sources_give_their_targets_in_equal_blocks_spread_over_the_shards(docs)
         assert whole == pytest.approx(target, rel=0.05)
 
 
+def test_a_tiny_source_gets_its_target_beside_large_ones(spark, docs):
+    tiny = documents(spark, [(5000, "just three words", "A")])
+    (row,) = plan_mix(docs.union(tiny), WEIGHTS, **OPTIONS).where("source = 'A'").collect()
+    assert (row.target, row.taken, row.copies) == (6, 6, 2)
+
+
 def test_the_seed_alone_decides(docs):
     def taken(rows, seed):
         plan = plan_mix(rows, {"a": 1, None: 1}, budget_share=0.1, seed=seed)
