@@ -56,9 +56,9 @@ class Blocks:
         return cls(rows, n_blocks, max(partitions, n_blocks // _BLOCKS_PER_BUCKET))
 
     def note(self, name: str, marked: DataFrame) -> DataFrame:
-        """A note that tells each block which of its row keys occur in ``marked``."""
+        """A note that tells each block the ids and row keys of its rows in ``marked``."""
         block, bucket = _block(self.n_blocks).alias("block"), F.lit(0).alias("bucket")
-        return marked.select(block, bucket, F.array("row_key").alias(name))
+        return marked.select(block, bucket, F.array("doc_id", "row_key").alias(name))
 
     def apply(
         self, function: Callable[[pa.Table, Notes], pa.Table], schema: str, *notes: DataFrame

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.arrays import MULTIPLIER, bounds_of, lists, scramble, small_batches, word_hashes
-from stallbook.llm.tables import row_key, without, workspace
+from stallbook.llm.tables import identity, row_key, without, workspace
 from stallbook.sources.scratch import materialize
 
 # Of any 13 words with two changed, one of these masks reads only unchanged ones.
@@ -118,15 +118,16 @@ def find_overlaps(
         item_seeds = items.select("item_key", F.explode("seeds").alias("seed"))
         seed_filter = spark.sparkContext.broadcast(_bit_filter(item_seeds))
         scanned = _with_seeds(docs.select("doc_id", row_key(), "text"), seeds, seed_filter)
-        suspects = stage(scanned.dropDuplicates(["row_key"]))
+        suspects = stage(scanned.select("*", identity()).dropDuplicates(["identity"]))
         seed_filter.unpersist()
 
-        hits = suspects.select("row_key", F.explode("seeds").alias("seed")).join(item_seeds, "seed")
         pairs = (
-            hits.select("row_key", "item_key")
+            suspects.select("identity", F.explode("seeds").alias("seed"))
+            .join(item_seeds, "seed")
+            .select("identity", "item_key")
             .distinct()
             .join(items.select("item_key", "item_id", F.col("words").alias("item")), "item_key")
-            .join(suspects, "row_key")
+            .join(suspects, "identity")
         )
         return materialize(_verified(pairs, seeds))
 
@@ -135,9 +136,10 @@ def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None
 ) -> DataFrame:
     """Per row of ``docs``, whether ``find_overlaps`` finds it ``contaminated``, and how badly."""
-    found = find_overlaps(docs, benchmark, seeds).groupBy("row_key")
+    found = find_overlaps(docs, benchmark, seeds).groupBy(identity())
     found = found.agg(F.count("*").alias("n_items"), F.max("n_equal_words").alias("n_equal_words"))
-    rows = docs.select("doc_id", row_key()).join(found, "row_key", "left")
+    keyed = docs.select("doc_id", row_key()).select("doc_id", identity())
+    rows = keyed.join(found, "identity", "left")
     flagged = F.col("n_items").isNotNull().alias("contaminated")
     counts = ["n_items", "n_equal_words"]
     return rows.select("doc_id", flagged, *counts).fillna(0, counts)

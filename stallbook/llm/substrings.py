@@ -236,7 +236,7 @@ def _ids(block: pa.Table) -> np.ndarray:
 
 
 def _is_copy(block: pa.Table, notes: Notes) -> np.ndarray:
-    return np.isin(block["row_key"].to_numpy(), notes["copies"])
+    return np.isin([_ids(block), block["row_key"].to_numpy()], notes["copies"]).all(axis=0)
 
 
 def _without_ranges(

@@ -36,7 +36,7 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
 
     A staged table outlives any executor, so the shuffle files behind it are released at once.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    before = apply_defaults(spark).conf.get(_SHUFFLE_CLEANUP)
     with ExitStack() as stack:
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
         stack.callback(spark.conf.set, _SHUFFLE_CLEANUP, before)
@@ -48,10 +48,15 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
+def identity() -> Column:
+    """The columns ``doc_id`` and ``row_key`` as one join key, in which null equals null."""
+    return F.struct("doc_id", "row_key").alias("identity")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is not among those of ``dropped``."""
-    keyed = docs.select(whole_row(), row_key())
-    return unpack(keyed.join(dropped.select("row_key"), "row_key", "left_anti"))
+    """The documents whose ``doc_id`` and ``row_key`` are not those of a row of ``dropped``."""
+    keyed = docs.select(whole_row(), "doc_id", row_key()).select("row", identity())
+    return unpack(keyed.join(dropped.select(identity()), "identity", "left_anti"))
 
 
 def whole_row() -> Column:
