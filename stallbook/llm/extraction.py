@@ -91,5 +91,9 @@ def _main_text(markup: str, winners: Sequence[str]) -> dict:
     # An article may come in several like parts. Bare tags are too common to be taken for those.
     alike = by_path[best.path] if best.label else [best]
     parts = [part for part in reversed(alike) if part.parent is best.parent]
-    text = "\n\n".join(block for part in parts for block in page.text_of(part))
-    return {"text": text, "path": best.path, "by_consensus": won is not None}
+    if best.owns_title:
+        blocks, parts = [], parts[parts.index(best) :]
+    else:
+        blocks = page.title_above(parts[0])
+    blocks += (block for part in parts for block in page.text_of(part))
+    return {"text": "\n\n".join(blocks), "path": best.path, "by_consensus": won is not None}

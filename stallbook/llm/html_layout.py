@@ -123,15 +123,18 @@ class Page:
         self.containers = self._scored_containers()
 
     def text_of(self, container: Element) -> list[str]:
-        """The blocks within a container, in page order, after any title that stands right above."""
-        blocks = list(filter(None, self._blocks[container.first : container.last]))
+        """The blocks within a container, in page order."""
+        return list(filter(None, self._blocks[container.first : container.last]))
+
+    def title_above(self, container: Element) -> list[str]:
+        """The page's title, if it stands right before the container."""
         for index in range(container.first - 1, -1, -1):
             element, text = self._pieces[index] or (None, "")
             if text.strip() and not (element.state == _KEEP and _block_of(element).tag == "h1"):
                 break
             if self._blocks[index]:
-                return [self._blocks[index], *blocks]
-        return blocks
+                return [self._blocks[index]]
+        return []
 
     def _read(self, markup: str) -> None:
         parts = _MARKUP.split(markup)
