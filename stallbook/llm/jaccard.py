@@ -25,6 +25,8 @@ from stallbook.sources.scratch import materialize
 # Each pass takes this many times more pivots per bucket than the one before.
 _PIVOT_GROWTH = 32
 
+_PIVOT = ("node", "component", "size", "reach")
+
 
 def jaccard_components(
     docs: DataFrame,
@@ -44,17 +46,38 @@ def jaccard_components(
     Rows with the same id are one document, which has the links of all of them. A row without an id
     links to nothing and has a null component. Further columns are ignored; no rows give no rows.
     """
-    if width < 1 or orders < 1 or not 0 < threshold <= 1:
-        raise ValueError("width and orders must be positive, and the threshold within (0, 1]")
-    shingling = Shingling(width, Fraction(threshold).limit_denominator(10**6), orders)
+    shingling = Shingling.of(width, threshold, orders)
     with workspace(docs.sparkSession) as stage:
         profiles = stage(shingling.profiles(Blocks.of(docs, block_bytes)))
         linkable = profiles.dropna(subset=["doc_id", "digest"])
-        sets = stage(_distinct_sets(linkable))
-        labels = _connect(sets, shingling.threshold, stage)
+        labels = _connect(stage(_distinct_sets(linkable)), shingling.threshold, stage)
         return materialize(_label_rows(profiles, linkable, labels))
 
 
+def jaccard_pairs(
+    docs: DataFrame, *, width: int = 5, threshold: float = 0.8, orders: int = 3
+) -> DataFrame:
+    """The links behind ``jaccard_components``, as ids ``a`` and ``b`` with their ``similarity``.
+
+    Of documents with equal sets, the smallest id stands for all and is paired with each of the
+    others. Every link between different sets is listed, so a group of near copies gives rows in
+    the square of its size; where classes will do, ask for those. Odd rows count as they do there.
+    """
+    shingling = Shingling.of(width, threshold, orders)
+    with workspace(docs.sparkSession) as stage:
+        linkable = stage(shingling.profiles(Blocks.of(docs)).dropna(subset=["doc_id", "digest"]))
+        sets = stage(_distinct_sets(linkable))
+        rows = linkable.select("doc_id", F.col("digest").alias("node"))
+        labels = stage(rows.groupBy("node").agg(F.min("doc_id").alias("component")))
+        members = stage(_open_buckets(_postings(sets, shingling.threshold).join(labels, "node")))
+        everyone = members.select("token", F.struct(*_PIVOT).alias("pivot"))
+        links = _links(_candidates(members, everyone), sets, shingling.threshold)
+        copies = rows.join(labels, "node").select("component", "doc_id", F.lit(1.0))
+        pairs = links.union(copies).where(F.col("a") != F.col("b"))
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        return materialize(pairs.groupBy(*ends).agg(F.max("similarity").alias("similarity")))
+
+
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row of each class of ``jaccard_components``: that with the smallest id.
 
@@ -93,7 +116,7 @@ def _connect(sets: DataFrame, threshold: Fraction, stage: Stage) -> DataFrame:
         if not most_outsiders:
             return labels
         pivots = _pivots(members, n_pivots)
-        links = stage(_links(_candidates(members, pivots), sets, threshold))
+        links = stage(_links(_candidates(members, pivots), sets, threshold).select("a", "b"))
         if not links.isEmpty():
             merged = with_component(labels, "component", links, "merged")
             labels = stage(merged.select("node", F.col("merged").alias("component")))
@@ -150,7 +173,7 @@ def _pivots(members: DataFrame, n_pivots: int) -> DataFrame:
     return (
         members.where(F.col("component") != F.col("largest"))
         .groupBy("token", draw.alias("draw"))
-        .agg(F.max(F.struct(slack, "node", "component", "size", "reach")).alias("pivot"))
+        .agg(F.max(F.struct(slack, *_PIVOT)).alias("pivot"))
         .drop("draw")
     )
 
@@ -181,4 +204,5 @@ def _links(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
     p, q = threshold.as_integer_ratio()
     compared = attach(passed.select("a", "b"), "n_shingles", "shared")
     linked = compared.where(overlap * (p + q) >= sizes * p)
-    return linked.select(F.col("a.component").alias("a"), F.col("b.component").alias("b"))
+    similarity = overlap / (sizes - overlap)
+    return linked.select("a.component", "b.component", similarity).toDF("a", "b", "similarity")

@@ -48,6 +48,13 @@ class Shingling:
     threshold: Fraction
     orders: int
 
+    @classmethod
+    def of(cls, width: int, threshold: float, orders: int) -> "Shingling":
+        """The settings once checked, with the threshold as the fraction that it was meant as."""
+        if width < 1 or orders < 1 or not 0 < threshold <= 1:
+            raise ValueError("width and orders must be positive, and the threshold within (0, 1]")
+        return cls(width, Fraction(threshold).limit_denominator(10**6), orders)
+
     def profiles(self, blocks: Blocks) -> DataFrame:
         """Per row, ``n_shingles`` and, unless it is plain that it links to nothing, its profile.
 

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from stallbook.llm import jaccard
-from stallbook.llm.jaccard import drop_near_duplicates, jaccard_components
-from tests.llm.brute_force import components
+from stallbook.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_pairs
+from tests.llm.brute_force import components, shingles
 from tests.llm.corpora import changed, documents, odd_rows, prose, words
 
 
@@ -28,6 +29,20 @@ def test_families_of_drifting_copies(spark, width, threshold, orders):
     assert found == components(rows, width, threshold)
 
 
+def test_pairs_list_every_link_between_different_sets(spark):
+    draw, original = random.Random(9), prose(9, 150)
+    edits = [draw.sample(range(150), number % 4 + 1) for number in range(60)]
+    texts = [changed(original, *places, mark=f"v{n}_") for n, places in enumerate(edits)]
+    sets = [shingles(text, 5) for text in texts]
+    expected = {
+        (a, b, len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if 5 * len(x & y) >= 4 * len(x | y)
+    }
+    found = jaccard_pairs(documents(spark, [*texts, texts[0], texts[0], None])).collect()
+    assert sorted(map(tuple, found)) == sorted(expected | {(0, 60, 1.0), (0, 61, 1.0)})
+
+
 def test_the_threshold_itself_links_and_only_ascii_case_is_folded(spark):
     run, other = words(1, 12), words(2, 11)
     texts = [run, run[:11], other, other[:10], ["Hi", "YOU"], ["hi\tyou"], ["É"], ["é"], [], []]
