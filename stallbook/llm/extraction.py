@@ -26,24 +26,32 @@ def host() -> Column:
 def winning_paths(pages: DataFrame, *, min_share: float = 0.25, min_votes: int = 2) -> DataFrame:
     """Per ``host``, the ``paths`` with ``min_votes`` and ``min_share`` of its votes, best first.
 
-    Votes are summed within tasks first, and at most ``1 / min_share`` paths can win.
+    Each comes with the label that its container most often had, numbers included, which tells
+    apart containers such as "col1" and "col2". Votes are summed within tasks first, and at most
+    ``1 / min_share`` paths can win.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be within (0, 1]")
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema(dict.fromkeys(("path", "label"), pa.string()))
         for batch in batches:
             best = (_best(Page(markup.as_py()).containers) for markup in batch["html"])
-            paths = pa.array([container and container.path for container in best], pa.string())
-            yield pa.record_batch({"host": batch["host"], "path": paths})
-
-    ballots = pages.select(host(), "html").dropna().mapInArrow(vote, "host string, path string")
-    votes = materialize(ballots.dropna().groupBy("host", "path").agg(F.count("*").alias("votes")))
-    turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))
+            chosen = [{"path": c.path, "label": c.label} if c and c.score else {} for c in best]
+            yield pa.RecordBatch.from_pylist(chosen, schema).append_column("host", batch["host"])
+
+    voters = pages.select(host(), "html").dropna()
+    ballots = voters.mapInArrow(vote, "path string, label string, host string").dropna()
+    usual_label = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
+    by_label = ballots.groupBy("host", "path", "label").count()
+    by_path = by_label.groupBy("host", "path")
+    votes = materialize(by_path.agg(F.sum("count").alias("n"), usual_label))
+    turnout = votes.groupBy("host").agg(F.sum("n").alias("turnout"))
     needed = F.greatest(F.col("turnout") * min_share, F.lit(min_votes))
-    winners = join_groups(votes, turnout, ["host"]).where(F.col("votes") >= needed)
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
-    return materialize(winners.groupBy("host").agg(ranked["path"].alias("paths")))
+    winners = join_groups(votes, turnout, ["host"]).where(F.col("n") >= needed)
+    entry = F.struct(-F.col("n"), F.struct("path", "label").alias("winner"))
+    ranked = F.sort_array(F.collect_list(entry))["winner"]
+    return materialize(winners.groupBy("host").agg(ranked.alias("paths")))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -51,8 +59,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     The text is the article's blocks, joined by empty lines, without markup, menus, headers,
     footers, sidebars, notices, adverts, forms and comments. ``by_consensus`` is false if the page
-    has no text at any of its host's ``paths``, by default the ``winning_paths`` of ``pages``, and
-    its own best container was used.
+    has none of its host's ``paths``, by default the ``winning_paths`` of ``pages``, and its own
+    best container was used.
 
     Null or empty HTML gives an empty text and no path, and long or broken HTML is read in full. A
     page without a host decides for itself. Repeated rows each vote and each get a row, and tied
@@ -79,18 +87,19 @@ def _best(containers: Sequence[Element]) -> Element | None:
     return max(containers, key=lambda container: container.merit, default=None)
 
 
-def _main_text(markup: str, winners: Sequence[str]) -> dict:
+def _main_text(markup: str, winners: Sequence[dict]) -> dict:
     page = Page(markup)
     if not page.containers:
         return {"text": "", "by_consensus": False}
     by_path: dict[str, list[Element]] = {}
     for container in page.containers:
         by_path.setdefault(container.path, []).append(container)
-    won = next((path for path in winners if path in by_path), None)
-    best = _best(by_path[won] if won else page.containers)
+    won = next((winner for winner in winners if winner["path"] in by_path), None)
+    rivals = by_path[won["path"]] if won else page.containers
+    best = _best([c for c in rivals if won and c.label == won["label"]] or rivals)
     # An article may come in several like parts. Bare tags are too common to be taken for those.
     alike = by_path[best.path] if best.label else [best]
-    parts = [part for part in reversed(alike) if part.parent is best.parent]
+    parts = [c for c in reversed(alike) if c.parent is best.parent and c.label == best.label]
     if best.owns_title:
         blocks, parts = [], parts[parts.index(best) :]
     else:

@@ -201,10 +201,15 @@ class Page:
         for element in reversed(self._elements[1:]):
             element.holds_title |= element.tag == "h1"
             element.parent.holds_title |= element.holds_title
-            if element.tag == "main" or element.holds_title and _may_be_article(element, lengths):
-                while element:
-                    element.is_noise &= element.tag in ("aside", "nav", "template")
-                    element = element.parent
+        mains = [element for element in self._elements if element.tag == "main"]
+        titled = [e for e in self._elements if e.holds_title and _may_be_article(e, lengths)]
+        # Teasers and comments may have titles too, but they lie beside the article, not around it.
+        outer = max(titled, key=lambda element: _length(element, lengths), default=None)
+        nested = [e for e in titled if outer.first <= e.first < (outer.last or len(lengths))]
+        for element in mains + nested:
+            while element:
+                element.is_noise &= element.tag in ("aside", "nav", "template")
+                element = element.parent
 
     def _mark_noise(self) -> None:
         """Decide what is left out. Of an article's own header, the title stays."""
@@ -239,12 +244,12 @@ class Page:
         """A container scores its own text in full, and half that of the containers within it.
 
         The parts of an article, bare sections and a bare div around one block count as their
-        parent's own text. The innermost containers come first.
+        parent's own text. The innermost containers come first; bare empty ones are left out.
         """
         containers = []
         for element in reversed(self._elements):
             is_container, parent = element.tag in _CONTAINERS, element.parent
-            if is_container and element.score:
+            if is_container and (element.score or element.label or element.is_article):
                 containers.append(element)
             if not parent:
                 break
@@ -263,7 +268,12 @@ def _may_be_article(element: Element, lengths: list[int]) -> bool:
     if element.is_article or not element.is_noise or element.tag == "header":
         return element.is_article
     is_named = any(_name_parts(name) <= _CONTENT_WORDS for name in element.label.split())
-    return is_named or lengths[element.last or -1] - lengths[element.first] > lengths[-1] / 2
+    return is_named or _length(element, lengths) > lengths[-1] / 2
+
+
+def _length(element: Element, lengths: list[int]) -> int:
+    """The characters within an element, given those before each piece of the page."""
+    return lengths[element.last or -1] - lengths[element.first]
 
 
 def _block_of(element: Element) -> Element:

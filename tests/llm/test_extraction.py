@@ -63,18 +63,27 @@ def test_the_host_overrules_a_page_whose_remarks_outweigh_its_article(spark):
     debated = post(8, 10, 100)
     rows += [(8, "http://example.org/8", debated), (9, "http://lone.org", debated)]
     rows += [(10, "http://example.org/about", "<main>About us</main>")]
+    rows += [(11, "http://example.org/empty", post(11, 0, 10))]
     table = pages(spark, rows)
     assert list(map(tuple, winning_paths(table).collect())) == [
-        ("example.org", ["body>div.w>div.e#.x"])
+        ("example.org", [("body>div.w>div.e#.x", "e0 x")])
     ]
     found = extract_main_text(table).orderBy("page_id").collect()
     assert [(row.text, row.by_consensus) for row in found[8:]] == [
         (prose(8, 10), True),
         (prose(-9, 100), False),
         ("About us", False),
+        ("", True),
     ]
 
 
+def test_containers_that_differ_only_in_a_number_are_told_apart(spark):
+    sizes = [(50, 10)] * 4 + [(10, 50)]
+    markup = [f"<div class=c1>{prose(1, a)}</div><div class=c2>{prose(2, b)}" for a, b in sizes]
+    found = extract_main_text(pages(spark, [(i, "a.org/x", html) for i, html in enumerate(markup)]))
+    assert [row.text for row in sorted(found.collect())] == [prose(1, a) for a, _ in sizes]
+
+
 def test_odd_rows(spark):
     blocks = [prose(seed, 20) for seed in range(5000)]
     long = "<article>" + "".join(f"<p>{block}" for block in blocks)
