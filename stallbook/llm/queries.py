@@ -135,3 +135,17 @@ def _span_report(found: DataFrame, base_kinds: Collection[str]) -> DataFrame:
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+REPORTS = (
+    main_text,
+    near_duplicate_classes,
+    quality_verdicts,
+    source_mix,
+    token_records,
+    secret_spans,
+    substring_dedup,
+    stratified_shards,
+    benchmark_contamination,
+    personal_data_spans,
+)

@@ -14,6 +14,7 @@ import pytest
 
 import corpus_pipeline
 from stallbook.llm import queries
+from stallbook.llm.__main__ import main
 from tests.llm.brute_force import PERSONAL_DATA, SECRETS, WORD, pattern_spans, quality_counts
 from tests.llm.corpora import changed, documents, odd_rows, prose, with_clashing_columns, words
 from tests.llm.test_tokens import WORD_BPE, plain_ids
@@ -116,6 +117,12 @@ def test_contaminated_documents_are_those_that_hold_an_item(spark, sample_dir, s
     assert any(expected.values())
 
 
+def test_the_command_line_keeps_the_report_and_the_token_files(spark, small_dir, output_dir):
+    main(["token_records", "--source", small_dir, "--output", output_dir])
+    stored = (pq.read_table(f"{output_dir}/{name}") for name in ("token_records", "tokens/index"))
+    assert {part.num_rows for part in stored} == {len(table(small_dir, "documents"))}
+
+
 def run_pipeline(spark, folder, docs, item: str):
     docs.write.parquet(f"{folder}/documents.parquet")
     benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
