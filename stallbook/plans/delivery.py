@@ -1,5 +1,8 @@
 """The delivery job, which exports the delivery table and stores its summary, and its reports."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.money import amounts_as_doubles
@@ -87,14 +90,17 @@ def seller_monthly_delivery(
     *,
     city_rule: CityRule = CityRule.FIRST,
 ) -> DataFrame:
-    """Export the delivery table, then store each seller's monthly lead times and totals."""
+    """Export the delivery table, and store each seller's monthly lead times and totals."""
     sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
     sources.verify(*DELIVERY_SOURCES)
     centroids = centroids_table(outputs, city_rule).write(zip_centroids(sources.points, city_rule))
-    with staged(spark, delivery.with_distance(fact_of(sources, centroids))) as deliveries:
-        _export(outputs, deliveries)
+    fact = delivery.with_distance(fact_of(sources, centroids))
+    with staged(spark, fact) as deliveries, ThreadPoolExecutor(1) as pool:
+        export = pool.submit(inheritable_thread_target(spark)(_export), outputs, deliveries)
         summary = delivery.seller_monthly_delivery(deliveries)
-        return amounts_as_doubles(summary_table(outputs).write(summary, rule_note(city_rule)))
+        stored = summary_table(outputs).write(summary, rule_note(city_rule))
+        export.result()
+    return amounts_as_doubles(stored)
 
 
 def delivery_by_distance_band(

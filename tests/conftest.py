@@ -74,12 +74,13 @@ def plan_of(capsys, configure) -> Callable[[DataFrame], str]:
 
 
 @pytest.fixture
-def written_plans(monkeypatch, plan_of) -> list[str]:
+def written_plans(monkeypatch, configure) -> list[str]:
     """The plans of all the DataFrames that are written during the test, in order."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
     plans, create = [], DataFrameWriter.__init__
 
     def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
-        plans.append(plan_of(rows))
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
         create(writer, rows)
 
     monkeypatch.setattr(DataFrameWriter, "__init__", recording)

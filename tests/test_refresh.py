@@ -157,4 +157,5 @@ def test_merge_keeps_the_city_rule_of_the_stored_summary(spark, market, small_di
 @pytest.mark.parametrize("name", ["seller_monthly_delivery", "full_refresh"])
 def test_delivery_summary_does_not_parse_the_export(spark, changing_market, written_plans, name):
     JOBS[name](spark, changing_market)
-    assert "dlv_time_km" in written_plans[-1] and "csv" not in written_plans[-1]
+    (summary,) = [plan for plan in written_plans if "dlv_time_km" in plan]
+    assert "FileScan parquet" in summary and "FileScan csv" not in summary
