@@ -41,12 +41,19 @@ def relative_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def move_once(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file or folder, unless the destination exists: an earlier try has then done so."""
+    """Rename a file or folder, unless an earlier try or another process has already done so."""
     system, target = _resolve(spark, destination)
+    if system.exists(target):
+        return
+    system.mkdirs(target.getParent())
+    cause = None
+    try:
+        if system.rename(_resolve(spark, source)[1], target):
+            return
+    except Py4JJavaError as error:
+        cause = error
     if not system.exists(target):
-        system.mkdirs(target.getParent())
-        if not system.rename(_resolve(spark, source)[1], target):
-            raise OSError(f"could not move {source} to {destination}")
+        raise OSError(f"could not move {source} to {destination}") from cause
 
 
 def read_text(spark: SparkSession, path: str) -> str:
