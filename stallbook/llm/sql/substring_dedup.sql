@@ -1,14 +1,14 @@
 -- One row per byte, written as two hex digits, with the 50 bytes that start there.
-WITH texts AS (
-    SELECT doc_id, regexp_extract_all(hex(encode(coalesce(text, ''))), '..') AS bytes FROM documents
+WITH bytes AS (
+    SELECT doc_id, unnest(digits) AS byte, unnest(range(len(digits))) AS position
+    FROM (SELECT doc_id, regexp_extract_all(hex(encode(text)), '..') AS digits FROM documents)
 ), positions AS (
-    SELECT doc_id, unnest(bytes) AS byte, unnest(range(len(bytes))) AS position,
-        unnest([CASE WHEN i + 50 <= len(bytes) THEN array_to_string(bytes[i + 1:i + 50], '') END
-                FOR i IN range(len(bytes))]) AS ahead
-    FROM texts
+    SELECT *, string_agg(byte, '') OVER (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS ahead
+    FROM bytes
 ), repeats AS (
     SELECT * EXCLUDE (ahead),
-        ahead IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY ahead) AS is_repeat
+        len(ahead) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY ahead) AS is_repeat
     FROM positions
 ), covered AS (
     SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY position ROWS 49 PRECEDING)
