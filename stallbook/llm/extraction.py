@@ -2,7 +2,8 @@
 
 A page on its own can mislead: its comments may be longer than its article. But a site's pages
 share templates. So every page votes for the path of its best container, Spark counts the votes per
-host, and the pages are read again, taking the container at a path that won.
+host, and the pages are read again, taking the container at a path that won. What a host puts on
+all its pages is found beforehand, so that it can neither win the vote nor stay within the winner.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.html_layout import Element, Page
+from stallbook.llm.furniture import marks_of, subject_of, without_furniture
+from stallbook.llm.html_layout import Page, best_of
 from stallbook.operators.keyed import join_groups
-from stallbook.sources.scratch import materialize
+from stallbook.sources.scratch import materialize, staged
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
 
@@ -23,12 +25,48 @@ def host() -> Column:
     return F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
 
 
-def winning_paths(pages: DataFrame, *, min_share: float = 0.25, min_votes: int = 2) -> DataFrame:
+def host_furniture(pages: DataFrame, *, min_share: float = 0.4, min_subjects: int = 3) -> DataFrame:
+    """Per ``host``, the marks of its ``furniture``: notices, footers and threads of comments.
+
+    A mark must be on ``min_share`` of the host's pages, so a host has at most ``1 / min_share``
+    times as many as its average page. Those pages must also have ``min_subjects`` subjects, told
+    apart by one of 64 bits each, which spares an article that the host has many copies of.
+    """
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must be within (0, 1]")
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"subject": pa.int64(), "marks": pa.list_(pa.int64())})
+        for batch in batches:
+            read = (Page(markup.as_py()) for markup in batch["html"])
+            rows = [{"subject": subject_of(page), "marks": marks_of(page)} for page in read]
+            yield pa.RecordBatch.from_pylist(rows, schema).append_column("host", batch["host"])
+
+    hosted = pages.select(host(), "html").dropna()
+    described = hosted.mapInArrow(describe, "subject long, marks array<long>, host string")
+    # Every page also bears the null mark, whose count is then the size of the host.
+    marked = described.withColumn("mark", F.explode(F.array_append("marks", None)))
+    subjects = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(subject & 63))"))).alias("subjects")
+    counting = marked.groupBy("host", "mark").agg(F.count("*").alias("n"), subjects)
+    with staged(pages.sparkSession, counting.where(F.col("subjects") >= min_subjects)) as counts:
+        sizes = counts.where(F.col("mark").isNull()).select("host", F.col("n").alias("size"))
+        common = counts.dropna().join(sizes, "host").where(F.col("n") >= F.col("size") * min_share)
+        return materialize(common.groupBy("host").agg(F.collect_list("mark").alias("furniture")))
+
+
+def winning_paths(
+    pages: DataFrame,
+    furniture: DataFrame | None = None,
+    *,
+    min_share: float = 0.25,
+    min_votes: int = 2,
+) -> DataFrame:
     """Per ``host``, the ``paths`` with ``min_votes`` and ``min_share`` of its votes, best first.
 
     Each comes with the label that its container most often had, numbers included, which tells
     apart containers such as "col1" and "col2". Votes are summed within tasks first, and at most
-    ``1 / min_share`` paths can win.
+    ``1 / min_share`` paths can win. Pages vote without their ``furniture``, by default the
+    ``host_furniture`` of ``pages``.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be within (0, 1]")
@@ -36,11 +74,12 @@ def winning_paths(pages: DataFrame, *, min_share: float = 0.25, min_votes: int =
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(dict.fromkeys(("path", "label"), pa.string()))
         for batch in batches:
-            best = (_best(Page(markup.as_py()).containers) for markup in batch["html"])
+            best = (best_of(page.containers) for page in _read(batch))
             chosen = [{"path": c.path, "label": c.label} if c and c.score else {} for c in best]
             yield pa.RecordBatch.from_pylist(chosen, schema).append_column("host", batch["host"])
 
-    voters = pages.select(host(), "html").dropna()
+    furniture = host_furniture(pages) if furniture is None else furniture
+    voters = pages.select(host(), "html").dropna().join(furniture, "host", "left")
     ballots = voters.mapInArrow(vote, "path string, label string, host string").dropna()
     usual_label = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
     by_label = ballots.groupBy("host", "path", "label").count()
@@ -54,13 +93,15 @@ def winning_paths(pages: DataFrame, *, min_share: float = 0.25, min_votes: int =
     return materialize(winners.groupBy("host").agg(ranked.alias("paths")))
 
 
-def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, paths: DataFrame | None = None, furniture: DataFrame | None = None
+) -> DataFrame:
     """Per page, ``page_id``, ``url``, the ``text``, and the ``path`` that it was taken from.
 
     The text is the article's blocks, joined by empty lines, without markup, menus, headers,
     footers, sidebars, notices, adverts, forms and comments. ``by_consensus`` is false if the page
     has none of its host's ``paths``, by default the ``winning_paths`` of ``pages``, and its own
-    best container was used.
+    best container was used. ``furniture`` is by default the ``host_furniture`` of ``pages``.
 
     Null or empty HTML gives an empty text and no path, and long or broken HTML is read in full. A
     page without a host decides for itself. Repeated rows each vote and each get a row, and tied
@@ -70,36 +111,36 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = pa.schema({"text": pa.string(), "path": pa.string(), "by_consensus": pa.bool_()})
         for batch in batches:
-            rows = zip(batch["html"], batch["paths"].to_pylist(), strict=True)
-            found = [_main_text(markup.as_py() or "", won or ()) for markup, won in rows]
+            rows = zip(_read(batch), batch["paths"].to_pylist(), strict=True)
+            found = [_main_text(page, won or ()) for page, won in rows]
             columns = batch.columns[:2] + pa.RecordBatch.from_pylist(found, types).columns
             yield pa.record_batch(columns, ["page_id", "url", *types.names])
 
-    paths = winning_paths(pages) if paths is None else paths
-    hosted = pages.select("page_id", "url", "html", host()).join(paths, "host", "left")
+    furniture = host_furniture(pages) if furniture is None else furniture
+    paths = winning_paths(pages, furniture) if paths is None else paths
+    templates = materialize(paths.join(furniture, "host", "full"))
+    hosted = pages.select("page_id", "url", "html", host()).join(templates, "host", "left")
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return hosted.select("page_id", "url", "html", "paths").mapInArrow(
+    return hosted.select("page_id", "url", "html", "paths", "furniture").mapInArrow(
         extract, f"page_id {id_type}, url string, text string, path string, by_consensus boolean"
     )
 
 
-def _best(containers: Sequence[Element]) -> Element | None:
-    return max(containers, key=lambda container: container.merit, default=None)
+def _read(batch: pa.RecordBatch) -> Iterator[Page]:
+    for markup, marks in zip(batch["html"], batch["furniture"], strict=True):
+        yield without_furniture(Page(markup.as_py() or ""), marks.as_py())
 
 
-def _main_text(markup: str, winners: Sequence[dict]) -> dict:
-    page = Page(markup)
+def _main_text(page: Page, winners: Sequence[dict]) -> dict:
     if not page.containers:
         return {"text": "", "by_consensus": False}
-    by_path: dict[str, list[Element]] = {}
-    for container in page.containers:
-        by_path.setdefault(container.path, []).append(container)
+    by_path = page.by_path()
     won = next((winner for winner in winners if winner["path"] in by_path), None)
     rivals = by_path[won["path"]] if won else page.containers
-    best = _best([c for c in rivals if won and c.label == won["label"]] or rivals)
+    best = best_of([c for c in rivals if won and c.label == won["label"]] or rivals)
     # An article may come in several like parts. Bare tags are too common to be taken for those.
-    alike = by_path[best.path] if best.label else [best]
-    parts = [c for c in reversed(alike) if c.parent is best.parent and c.label == best.label]
+    alike = [c for c in by_path[best.path] if c.label == best.label] if best.label else [best]
+    parts = [c for c in reversed(alike) if c.parent is best.parent]
     if best.owns_title:
         blocks, parts = [], parts[parts.index(best) :]
     else:

@@ -6,6 +6,7 @@ The markup is read in one forgiving pass: unclosed and stray tags are usual on t
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -27,7 +28,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+\d{8,};?|(&#)0{8,}(?=\d)")
 # Elements, by the part that they play in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("article body center div main section td".split())
-_PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS.union("blockquote p pre".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _WIDGETS = frozenset("audio button canvas datalist object select svg template video".split())
 _BLOCKS = (_CONTAINERS | _PROSE | _FURNITURE).union(
@@ -62,7 +64,9 @@ _NOISE_WORDS = frozenset(
 # A name with one of these words describes the layout or the topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_MENU_WORDS = frozenset("menu nav navbar navigation".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 
 # Deeper elements are read as part of their parent, which keeps the work per tag bounded.
 _MAX_DEPTH = 256
@@ -86,20 +90,30 @@ class Element:
     owns_title: bool = False
     n_blocks: int = 0
     in_article: bool = False
+    in_main: bool = False
     in_link: bool = False
     state: int = _KEEP
     score: float = 0.0
+    steps: tuple[str, ...] | None = None
 
     @property
     def path(self) -> str:
         """The tags and labels of the containers down to this one, without their numbers."""
-        steps, element = [], self
-        while element.parent and len(steps) < _MAX_PATH_STEPS:
-            if element.tag in _CONTAINERS:
-                names = sorted(set(_NUMBER.sub("#", element.label).split()))
-                steps.append(".".join([element.tag, *filter(_is_structural, names)]))
-            element = element.parent
-        return ">".join(["body", *reversed(steps)])
+        return ">".join(("body", *self._steps()))
+
+    def _steps(self) -> tuple[str, ...]:
+        if self.steps is None:
+            self.steps = self.parent._steps() if self.parent else ()
+            if self.parent and self.tag in _CONTAINERS:
+                names = sorted(set(_NUMBER.sub("#", self.label).split()))
+                own = ".".join([self.tag, *filter(_is_structural, names)])
+                self.steps = (*self.steps, own)[-_MAX_PATH_STEPS:]
+        return self.steps
+
+    @property
+    def is_content(self) -> bool:
+        """Whether the page itself calls this element an article, or its main content."""
+        return self.is_article or bool(_CONTENT_WORDS & _name_parts(f"{self.tag} {self.label}"))
 
     @property
     def merit(self) -> float:
@@ -118,24 +132,59 @@ class Page:
         self._pieces: list[tuple[Element, str] | None] = []
         self._read(markup)
         self._spare_wrappers()
-        self._mark_noise()
-        self._blocks = self._gather_blocks()
-        self.containers = self._scored_containers()
+        self._lay_out()
+
+    def leave_out(self, containers: Iterable[Element]) -> None:
+        """Treat these containers as noise, and score the others anew."""
+        for container in containers:
+            container.is_noise = True
+        for element in self._elements:
+            element.score, element.n_blocks, element.owns_title = 0.0, 0, False
+        self._lay_out()
+
+    def by_path(self) -> dict[str, list[Element]]:
+        """The containers at each path, the last first."""
+        found: dict[str, list[Element]] = {}
+        for container in self.containers:
+            found.setdefault(container.path, []).append(container)
+        return found
+
+    def is_heading(self, index: int) -> bool:
+        """Whether the block at this index of ``blocks`` is a heading."""
+        return _block_of(self._pieces[index][0]).tag in _HEADINGS
 
     def text_of(self, container: Element) -> list[str]:
         """The blocks within a container, in page order."""
-        return list(filter(None, self._blocks[container.first : container.last]))
+        return list(filter(None, self.blocks[container.first : container.last]))
 
     def title_above(self, container: Element) -> list[str]:
-        """The page's title, if it stands right before the container."""
+        """The container's title, if it stands before it.
+
+        That is an h1 with no text in between. Within the container's parent it may also be an h2,
+        and share buttons and the like may follow it, though not a menu.
+        """
+        parent = container.parent
+        start = parent.first if parent and parent.parent else container.first
+        is_next = True
         for index in range(container.first - 1, -1, -1):
             element, text = self._pieces[index] or (None, "")
-            if text.strip() and not (element.state == _KEEP and _block_of(element).tag == "h1"):
+            if not text.strip() and not self.blocks[index]:
+                continue
+            titles = ("h1", "h2") if index >= start else ("h1",) * is_next
+            if element.state == _KEEP and _block_of(element).tag in titles:
+                if self.blocks[index]:
+                    return [self.blocks[index]]
+            elif self.blocks[index] or index < start or _in_menu(element):
                 break
-            if self._blocks[index]:
-                return [self._blocks[index]]
+            else:
+                is_next = False
         return []
 
+    def _lay_out(self) -> None:
+        self._mark_noise()
+        self.blocks = self._gather_blocks()
+        self.containers = self._scored_containers()
+
     def _read(self, markup: str) -> None:
         parts = _MARKUP.split(markup)
         self._pieces.append((self._open[-1], parts[0].lstrip("\N{BYTE ORDER MARK}")))
@@ -217,12 +266,12 @@ class Page:
             parent = element.parent
             element.in_link |= parent.in_link
             element.in_article = parent.in_article or element.is_article and element.holds_title
+            element.in_main = parent.in_main or element.tag == "main"
             element.state = parent.state
             # By convention, an article within an article is a reader's comment.
             is_comment = element.tag == "article" and parent.in_article and not element.holds_title
             if element.is_noise or is_comment:
-                is_heading = element.in_article and "header" in f"{element.tag} {element.label}"
-                element.state = max(parent.state, _TITLE_ONLY if is_heading else _SKIP)
+                element.state = max(parent.state, _TITLE_ONLY if _heads_article(element) else _SKIP)
             if element.tag == "h1" and element.state != _SKIP:
                 element.state, element.owns_title = _KEEP, True
 
@@ -244,8 +293,11 @@ class Page:
         """A container scores its own text in full, and half that of the containers within it.
 
         The parts of an article, bare sections and a bare div around one block count as their
-        parent's own text. The innermost containers come first; bare empty ones are left out.
+        parent's own text, and so do like-named ones beside a title. The innermost containers come
+        first; bare empty ones are left out.
         """
+        titled = {e.parent for e in self._elements if e.owns_title and e.parent.parent}
+        namesakes = Counter((e.parent, e.label) for e in self._elements if e.parent in titled)
         containers = []
         for element in reversed(self._elements):
             is_container, parent = element.tag in _CONTAINERS, element.parent
@@ -254,7 +306,8 @@ class Page:
             if not parent:
                 break
             is_part = element.tag == "section" or element.tag == "div" and element.n_blocks == 1
-            if not is_container or parent.is_article or (is_part and not element.label):
+            is_part = is_part and (not element.label or namesakes[parent, element.label] > 1)
+            if not is_container or parent.is_article or is_part:
                 parent.score += element.score
                 parent.n_blocks += element.n_blocks
                 parent.owns_title |= element.owns_title
@@ -263,6 +316,26 @@ class Page:
         return containers
 
 
+def best_of(containers: Iterable[Element]) -> Element | None:
+    """The container that is most likely the article; of equals, the first."""
+    return max(containers, key=lambda container: container.merit, default=None)
+
+
+def _heads_article(element: Element) -> bool:
+    """Whether an element is the header of the article, and not that of the site."""
+    names = _name_parts(f"{element.tag} {element.label}")
+    is_within = element.in_article or element.in_main and "site" not in names
+    return "header" in names and (is_within or not _ARTICLE_WORDS.isdisjoint(names))
+
+
+def _in_menu(element: Element) -> bool:
+    while element.state != _KEEP:
+        if _MENU_WORDS & _name_parts(f"{element.tag} {element.label}"):
+            return True
+        element = element.parent
+    return False
+
+
 def _may_be_article(element: Element, lengths: list[int]) -> bool:
     """Whether an element with a title is marked as content or holds most of the page's text."""
     if element.is_article or not element.is_noise or element.tag == "header":
