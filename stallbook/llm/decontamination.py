@@ -2,7 +2,8 @@
 
 A spaced seed (Ma, Tromp and Li, "PatternHunter", 2002) hashes the words that a fixed mask picks
 and ignores the others. Documents and items that share a seed are aligned at it, and the words
-around the hit decide whether the item has leaked.
+around the hit decide whether the item has leaked. Only those words are compared, so a document that
+holds a whole benchmark costs no more than as many documents with one item each.
 """
 
 import re
@@ -14,11 +15,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.arrays import MULTIPLIER, bounds_of, lists, scramble, small_batches, word_hashes
 from stallbook.llm.tables import identity, row_key, without, workspace
+from stallbook.operators.keyed import last_by
 from stallbook.sources.scratch import materialize
 
 # Of any 13 words with two changed, one of these masks reads only unchanged ones.
@@ -31,6 +33,7 @@ _FILTER_BITS_PER_SEED = 256
 
 _NOT_A_LETTER_OR_DIGIT = re.compile(r"[\W_]+")
 
+_PAIR = ("doc_id", "row_key", "item_id", "item_key")
 _OVERLAP = pa.schema(dict.fromkeys(("start_word", "end_word", "n_equal_words"), pa.int64()))
 
 
@@ -71,30 +74,22 @@ class SpacedSeeds:
                 hashes += words[position : position + len(hashes)]
             yield len(mask), scramble(hashes)
 
-    def best_overlap(self, document: np.ndarray, item: np.ndarray) -> dict:
-        """The overlap with the most equal words among the alignments that seeds suggest."""
-        is_suggested = np.zeros(len(document) + len(item), bool)
-        for (_, found), (_, wanted) in zip(self.hashes(document), self.hashes(item), strict=True):
-            order = found.argsort()
-            lows, highs = (found.searchsorted(wanted, side, order) for side in ("left", "right"))
-            for position in np.flatnonzero(highs > lows):
-                is_suggested[order[lows[position] : highs[position]] - position + len(item)] = True
-        shifts = (np.flatnonzero(is_suggested) - len(item)).tolist()
-        overlaps = filter(None, (self._overlap(document, item, shift) for shift in shifts))
-        return max(overlaps, key=lambda overlap: overlap["n_equal_words"], default={})
-
-    def _overlap(self, document: np.ndarray, item: np.ndarray, shift: int) -> dict | None:
-        """Verify the alignment that puts the item's first word at word ``shift``."""
-        start, end = max(0, shift), min(len(document), shift + len(item))
-        equal = start + np.flatnonzero(document[start:end] == item[start - shift : end - shift])
+    def overlap(self, excerpt: np.ndarray, item: np.ndarray, shift: int) -> dict:
+        """Verify the alignment that puts the item's first word at the document's word ``shift``.
+
+        ``excerpt`` is the part of the document that then lies beside the item. The result is
+        empty if the two don't overlap.
+        """
+        beside = item[max(0, -shift) :][: len(excerpt)]
+        equal = max(0, shift) + np.flatnonzero(excerpt == beside)
         allowed = self.max_substitutions if len(item) >= self.window else 0
         if len(item) < self.min_item_words or not len(equal):
-            return None
+            return {}
         lasts = equal[self.window - self.max_substitutions - 1 :]
         is_dense = (lasts - equal[: len(lasts)] < self.window).any()
         is_passage = is_dense and equal[-1] - equal[0] + 1 >= self.window
         if not is_passage and len(equal) < len(item) - allowed:
-            return None
+            return {}
         return {"start_word": equal[0], "end_word": equal[-1] + 1, "n_equal_words": len(equal)}
 
 
@@ -115,21 +110,28 @@ def find_overlaps(
     with workspace(spark) as stage:
         keyed = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item_key"), "text")
         items = stage(_with_seeds(keyed.distinct(), seeds, None))
-        item_seeds = items.select("item_key", F.explode("seeds").alias("seed"))
+        item_seeds = items.select("item_key", _each_seed("item_position"))
         seed_filter = spark.sparkContext.broadcast(_bit_filter(item_seeds))
         scanned = _with_seeds(docs.select("doc_id", row_key(), "text"), seeds, seed_filter)
         suspects = stage(scanned.select("*", identity()).dropDuplicates(["identity"]))
         seed_filter.unpersist()
 
-        pairs = (
-            suspects.select("identity", F.explode("seeds").alias("seed"))
+        shift = F.col("shift")
+        excerpt = F.slice(
+            "words", F.greatest(shift, F.lit(0)) + 1, F.size("item") + F.least(shift, F.lit(0))
+        )
+        alignments = (
+            suspects.select("identity", _each_seed("position"))
             .join(item_seeds, "seed")
-            .select("identity", "item_key")
+            .select("identity", "item_key", F.expr("position - item_position").alias("shift"))
             .distinct()
             .join(items.select("item_key", "item_id", F.col("words").alias("item")), "item_key")
             .join(suspects, "identity")
+            .select(*_PAIR, "shift", "item", excerpt.alias("excerpt"))
         )
-        return materialize(_verified(pairs, seeds))
+        verified = _verified(alignments, seeds).withColumn("lead", -shift)
+        best = last_by(verified, _PAIR, ["n_equal_words", "lead"])
+        return materialize(best.drop("item_key", "shift", "lead"))
 
 
 def flag_contaminated(
@@ -189,34 +191,40 @@ def _passing(hashes: np.ndarray, bit_filter: np.ndarray | None) -> np.ndarray:
 
 
 def _with_seeds(rows: DataFrame, seeds: SpacedSeeds, bit_filter: Broadcast | None) -> DataFrame:
-    """Turn ``text`` into hashed ``words`` and distinct ``seeds``; drop the rows that have none."""
+    """Turn ``text`` into hashed ``words``, ``seeds`` and their ``positions``, if it has any."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words, bounds = word_hashes(batch["text"], _normalised)
-            texts, found = [], []
+            texts, found, positions = [], [], []
             for length, hashes in seeds.hashes(words):
                 starts = _passing(hashes, bit_filter and bit_filter.value)
                 text = np.searchsorted(bounds, starts, "right") - 1
                 fits = starts + length <= bounds[text + 1]
                 texts.append(text[fits])
                 found.append(hashes[starts[fits]].view(np.int64))
-            texts, found = np.concatenate(texts), np.concatenate(found)
-            counts = np.bincount(texts, minlength=len(batch))
+                positions.append((starts - bounds[text])[fits].astype(np.int32))
+            texts, found, positions = map(np.concatenate, (texts, found, positions))
+            counts, order = np.bincount(texts, minlength=len(batch)), texts.argsort(stable=True)
             yield (
                 batch.drop_columns("text")
                 .append_column("words", lists(words.view(np.int64), bounds))
-                .append_column("seeds", lists(found[texts.argsort()], bounds_of(counts)))
+                .append_column("seeds", lists(found[order], bounds_of(counts)))
+                .append_column("positions", lists(positions[order], bounds_of(counts)))
                 .filter(counts > 0)
             )
 
     hashes = F.lit(None).cast("array<long>")
-    schema = rows.drop("text").withColumns({"words": hashes, "seeds": hashes}).schema
-    return rows.mapInArrow(scan, schema).withColumn("seeds", F.array_distinct("seeds"))
+    added = {"words": hashes, "seeds": hashes, "positions": hashes.cast("array<int>")}
+    return rows.mapInArrow(scan, rows.drop("text").withColumns(added).schema)
+
+
+def _each_seed(position: str) -> Column:
+    return F.inline(F.arrays_zip("seeds", "positions")).alias("seed", position)
 
 
-def _verified(pairs: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    keys = ["doc_id", "row_key", "item_id"]
+def _verified(alignments: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    keys = [*_PAIR, "shift"]
 
     def sequences(column: pa.Array) -> Iterator[np.ndarray]:
         values = column.values.to_numpy().view(np.uint64)
@@ -224,11 +232,12 @@ def _verified(pairs: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = map(seeds.best_overlap, sequences(batch["words"]), sequences(batch["item"]))
-            overlaps = pa.RecordBatch.from_pylist(list(best), _OVERLAP).columns
+            excerpts, items = sequences(batch["excerpt"]), sequences(batch["item"])
+            results = map(seeds.overlap, excerpts, items, batch["shift"].to_pylist())
+            overlaps = pa.RecordBatch.from_pylist(list(results), _OVERLAP).columns
             yield pa.record_batch(batch.select(keys).columns + overlaps, keys + _OVERLAP.names)
 
     found = dict.fromkeys(_OVERLAP.names, F.lit(None).cast("long"))
-    schema = pairs.select(*keys).withColumns(found).schema
-    verified = pairs.select(*keys, "words", "item").mapInArrow(verify, schema)
+    schema = alignments.select(*keys).withColumns(found).schema
+    verified = alignments.select(*keys, "excerpt", "item").mapInArrow(verify, schema)
     return verified.dropna(subset=_OVERLAP.names)

@@ -55,6 +55,19 @@ def test_an_overlap_is_located(spark):
     assert (found.item_id, found.start_word, found.end_word, found.n_equal_words) == (1, 30, 70, 33)
 
 
+def test_an_item_may_reach_past_either_end_of_a_document(spark):
+    docs = documents(spark, [" ".join(part) for part in (ITEM[20:], ITEM[:15], ITEM[10:24])])
+    found = find_overlaps(docs, benchmark(spark, " ".join(ITEM))).orderBy("doc_id").collect()
+    assert [(row.start_word, row.end_word) for row in found] == [(0, 20), (0, 15), (0, 14)]
+
+
+def test_a_document_that_holds_a_whole_benchmark_twice(spark):
+    items = [" ".join(words(seed, 25)) for seed in range(4000)]
+    found = find_overlaps(documents(spark, [" ".join(items * 2)]), benchmark(spark, *items))
+    located = found.select("item_id", "start_word", "n_equal_words").collect()
+    assert sorted(map(tuple, located)) == [(n, 25 * n, 25) for n in range(len(items))]
+
+
 def test_seeds_do_not_span_documents(spark):
     halves = [" ".join(ITEM[i : i + 6]) for i in range(0, 36, 6)]
     docs = documents(spark, halves).coalesce(1)
