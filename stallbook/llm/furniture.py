@@ -75,12 +75,12 @@ def _threads(page: Page) -> Iterator[Element]:
         if container.label and container.parent.label:
             records.setdefault((container.parent, container.path), []).append(container)
     containers = set(page.containers)
-    article = blocks_of(best_of(page.containers)) if records else []
+    after_opening = blocks_of(best_of(page.containers))[2:] if records else []
     for (thread, _), members in records.items():
         if len(members) < 2 or thread not in containers or thread.is_content:
             continue
         comments = list(map(blocks_of, reversed(members)))
         blocks = [index for comment in comments for index in comment]
-        if all(map(is_signed, comments)) and article[2:][-len(blocks) :] == blocks:
+        if all(map(is_signed, comments)) and after_opening[-len(blocks) :] == blocks:
             if blocks == blocks_of(thread):
                 yield thread

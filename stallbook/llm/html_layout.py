@@ -6,13 +6,16 @@ The markup is read in one forgiving pass: unclosed and stray tags are usual on t
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
+# Elements whose content is not markup, and is never shown as text.
+_RAW = ("script", "style", "title", "textarea", "noscript", "iframe", "noembed")
+
 _MARKUP = re.compile(
-    r"""<(?:
-        (script|style|title|textarea|noscript|iframe|noembed)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+    rf"""<(?:
+        ({"|".join(_RAW)})(?=[\s/>])(?![^>]*+(?<=/)>).*?(?:</\1\s*>|\Z)
       | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
       | !--.*?(?:-->|\Z)
       | [!?/][^>]*+(?:>|\Z)
@@ -23,6 +26,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NUMBER = re.compile(r"\d+")
+_WORD = re.compile(r"[^\W\d_]+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+\d{8,};?|(&#)0{8,}(?=\d)")
 
 # Elements, by the part that they play in a page.
@@ -61,10 +65,16 @@ _NOISE_WORDS = frozenset(
     sidebar signup social sponsor sponsored subscribe teaser teasers toolbar topbar widget
     """.split()
 )
+# These also count where a name runs its words together, as in "commentbox" or "sidenav".
+_NOISE_STEMS = re.compile(
+    r"advert|announcement|breadcrumb|comment(?!ar|ed)|cookie|disclaimer|footer|newsletter"
+    r"|notification|sidebar|sponsor|^ads?(?:box|slot|unit)$|(?:menu|nav)$"
+)
 # A name with one of these words describes the layout or the topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
 _MENU_WORDS = frozenset("menu nav navbar navigation".split())
+_LAYOUT_WORDS = _MENU_WORDS.union("form rail side sidebar".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 
@@ -91,9 +101,11 @@ class Element:
     n_blocks: int = 0
     in_article: bool = False
     in_main: bool = False
+    in_menu: bool = False
     in_link: bool = False
     state: int = _KEEP
     score: float = 0.0
+    own_score: float = 0.0
     steps: tuple[str, ...] | None = None
 
     @property
@@ -110,16 +122,23 @@ class Element:
                 self.steps = (*self.steps, own)[-_MAX_PATH_STEPS:]
         return self.steps
 
+    @property
+    def names(self) -> set[str]:
+        """The tag and the words of the label."""
+        return _name_parts(self.label) | {self.tag}
+
     @property
     def is_content(self) -> bool:
         """Whether the page itself calls this element an article, or its main content."""
-        return self.is_article or bool(_CONTENT_WORDS & _name_parts(f"{self.tag} {self.label}"))
+        return self.is_article or bool(_CONTENT_WORDS & self.names)
 
     @property
     def merit(self) -> float:
         """How likely this container is to be the article: more so with text under its own title."""
         is_titled = self.owns_title and self.n_blocks > 1
-        return self.score * (2 if self.is_article else 1) * (3 if is_titled else 1)
+        if self.is_article:
+            return self.score * (20 if is_titled else 2)
+        return (self.score + 2 * self.own_score * self.is_content) * (3 if is_titled else 1)
 
 
 class Page:
@@ -133,13 +152,13 @@ class Page:
         self._read(markup)
         self._spare_wrappers()
         self._lay_out()
+        if not any(c.owns_title or c.state == _KEEP and c.is_content for c in self.containers):
+            self._uncover_content()
 
     def leave_out(self, containers: Iterable[Element]) -> None:
         """Treat these containers as noise, and score the others anew."""
         for container in containers:
             container.is_noise = True
-        for element in self._elements:
-            element.score, element.n_blocks, element.owns_title = 0.0, 0, False
         self._lay_out()
 
     def by_path(self) -> dict[str, list[Element]]:
@@ -174,13 +193,16 @@ class Page:
             if element.state == _KEEP and _block_of(element).tag in titles:
                 if self.blocks[index]:
                     return [self.blocks[index]]
-            elif self.blocks[index] or index < start or _in_menu(element):
+            elif self.blocks[index] or index < start or element.in_menu:
                 break
             else:
                 is_next = False
         return []
 
     def _lay_out(self) -> None:
+        for element in self._elements:
+            element.score = element.own_score = 0.0
+            element.n_blocks, element.owns_title = 0, False
         self._mark_noise()
         self.blocks = self._gather_blocks()
         self.containers = self._scored_containers()
@@ -216,7 +238,7 @@ class Page:
                     self._end(element.tag)
                 if element.tag in ended or element.tag in shields:
                     break
-        is_empty = tag in _VOID or tag in _WIDGETS and attributes.endswith("/")
+        is_empty = tag in _VOID or (tag in _WIDGETS or tag in _RAW) and attributes.endswith("/")
         if is_empty or len(self._open) > _MAX_DEPTH:
             return
         element = Element(tag, self._open[-1], len(self._pieces))
@@ -246,7 +268,7 @@ class Page:
 
     def _spare_wrappers(self) -> None:
         """Whatever its name, an element around the article is not noise."""
-        lengths = list(accumulate((len(p[1]) if p else 0 for p in self._pieces), initial=0))
+        lengths = self._lengths()
         for element in reversed(self._elements[1:]):
             element.holds_title |= element.tag == "h1"
             element.parent.holds_title |= element.holds_title
@@ -256,9 +278,23 @@ class Page:
         outer = max(titled, key=lambda element: _length(element, lengths), default=None)
         nested = [e for e in titled if outer.first <= e.first < (outer.last or len(lengths))]
         for element in mains + nested:
-            while element:
-                element.is_noise &= element.tag in ("aside", "nav", "template")
-                element = element.parent
+            _spare(element)
+
+    def _uncover_content(self) -> None:
+        """Spare untitled content with most of the text, if only the layout's names hid it."""
+        lengths = self._lengths()
+        for element in reversed(self._elements):
+            if element.state == _KEEP or _length(element, lengths) <= lengths[-1] / 2:
+                continue
+            is_marked = _is_named_content(element) or element.is_article and not element.is_noise
+            hiding = (wrapper for wrapper in _lineage(element.parent) if wrapper.is_noise)
+            if is_marked and all(_LAYOUT_WORDS & wrapper.names for wrapper in hiding):
+                _spare(element)
+                self._lay_out()
+                return
+
+    def _lengths(self) -> list[int]:
+        return list(accumulate((len(p[1]) if p else 0 for p in self._pieces), initial=0))
 
     def _mark_noise(self) -> None:
         """Decide what is left out. Of an article's own header, the title stays."""
@@ -267,13 +303,19 @@ class Page:
             element.in_link |= parent.in_link
             element.in_article = parent.in_article or element.is_article and element.holds_title
             element.in_main = parent.in_main or element.tag == "main"
-            element.state = parent.state
+            element.in_menu, element.state = parent.in_menu, parent.state
             # By convention, an article within an article is a reader's comment.
             is_comment = element.tag == "article" and parent.in_article and not element.holds_title
             if element.is_noise or is_comment:
+                element.in_menu |= bool(_MENU_WORDS & element.names)
                 element.state = max(parent.state, _TITLE_ONLY if _heads_article(element) else _SKIP)
             if element.tag == "h1" and element.state != _SKIP:
                 element.state, element.owns_title = _KEEP, True
+            elif element.tag == "h2" and element.state != _SKIP:
+                headed = parent if parent.state == _KEEP else parent.parent
+                if not headed.holds_title:
+                    element.state = _KEEP
+                    headed.in_article |= headed.is_article
 
     def _gather_blocks(self) -> list[str | None]:
         """Each block's text at the index of its first piece. Its element is credited with it."""
@@ -309,6 +351,7 @@ class Page:
             is_part = is_part and (not element.label or namesakes[parent, element.label] > 1)
             if not is_container or parent.is_article or is_part:
                 parent.score += element.score
+                parent.own_score += element.own_score
                 parent.n_blocks += element.n_blocks
                 parent.owns_title |= element.owns_title
             else:
@@ -323,25 +366,31 @@ def best_of(containers: Iterable[Element]) -> Element | None:
 
 def _heads_article(element: Element) -> bool:
     """Whether an element is the header of the article, and not that of the site."""
-    names = _name_parts(f"{element.tag} {element.label}")
-    is_within = element.in_article or element.in_main and "site" not in names
-    return "header" in names and (is_within or not _ARTICLE_WORDS.isdisjoint(names))
+    names = element.names
+    in_article = element.in_article or element.parent.is_article or bool(_ARTICLE_WORDS & names)
+    return "header" in names and (in_article or element.in_main and "site" not in names)
 
 
-def _in_menu(element: Element) -> bool:
-    while element.state != _KEEP:
-        if _MENU_WORDS & _name_parts(f"{element.tag} {element.label}"):
-            return True
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
         element = element.parent
-    return False
+
+
+def _spare(content: Element) -> None:
+    for element in _lineage(content):
+        element.is_noise &= element.tag in ("aside", "nav", "template")
+
+
+def _is_named_content(element: Element) -> bool:
+    return any(set() < _name_parts(name) <= _CONTENT_WORDS for name in element.label.split())
 
 
 def _may_be_article(element: Element, lengths: list[int]) -> bool:
     """Whether an element with a title is marked as content or holds most of the page's text."""
     if element.is_article or not element.is_noise or element.tag == "header":
         return element.is_article
-    is_named = any(_name_parts(name) <= _CONTENT_WORDS for name in element.label.split())
-    return is_named or _length(element, lengths) > lengths[-1] / 2
+    return _is_named_content(element) or _length(element, lengths) > lengths[-1] / 2
 
 
 def _length(element: Element, lengths: list[int]) -> int:
@@ -361,7 +410,7 @@ def _read_attributes(element: Element, source: str) -> None:
     if len(values) == element.in_link:
         return
     classes, own_id = values.get("class", ""), values.get("id", "")
-    element.label = classes or own_id
+    element.label = classes or own_id or values.get("role", "")
     element.is_article |= values.get("itemprop") == "articleBody" or values.get("role") == "article"
     # A heading's id is made of its words, and says nothing about its part in the page.
     names = classes if element.tag in _PROSE and element.tag != "p" else f"{classes} {own_id}"
@@ -383,7 +432,8 @@ def _is_structural(name: str) -> bool:
 
 
 def _is_noise_name(name: str) -> bool:
-    return not _NOISE_WORDS.isdisjoint(_name_parts(name)) and _is_structural(name)
+    is_noise = any(part in _NOISE_WORDS or _NOISE_STEMS.search(part) for part in _name_parts(name))
+    return is_noise and _is_structural(name)
 
 
 def _decoded(text: str) -> str:
@@ -397,8 +447,13 @@ def _block_text(pieces: list[tuple[Element, str]]) -> str | None:
     text = " ".join("".join([_decoded(piece) for _, piece in pieces]).split())
     owner = _block_of(pieces[0][0])
     links = [len(piece.strip()) for element, piece in pieces if element.in_link]
-    if sum(links) > 0.6 * len(text) and (owner.tag not in _PROSE or len(links) > 2):
-        return None
-    owner.score += max(len(text) - sum(links), bool(text))
+    if sum(links) > 0.6 * len(text):
+        between = " ".join(_decoded(piece) for element, piece in pieces if not element.in_link)
+        is_sentence = len(links) <= 2 or len(_WORD.findall(between)) >= len(links)
+        if owner.tag not in _PROSE or not is_sentence:
+            return None
+    credit = max(len(text) - sum(links), bool(text))
+    owner.score += credit
+    owner.own_score += credit
     owner.n_blocks += bool(text)
     return text

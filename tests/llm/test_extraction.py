@@ -1,5 +1,7 @@
 """The main text of pages, alone and by the consensus of their host. The pages are made up."""
 
+import random
+
 import pytest
 
 from stallbook.llm.extraction import extract_main_text, winning_paths
@@ -51,6 +53,19 @@ def test_pages_on_their_own(spark):
         ),
         "<form><div class=sidebar-wrap><div><h1>Hi</h1>Text</div></div></form>": "Hi\n\nText",
         "<article><h1>Hi</h1>Text<article>First!</article></article>": "Hi\n\nText",
+        "<article><h2>Hi</h2>Text<div><article>First!</article></div></article>": "Hi\n\nText",
+        "<article><header><h2>Hi</h2>Today</header>Text</article>": "Hi\n\nText",
+        "<p>See <a href=a>the first report</a> or <a href=b>the next</a> or <a href=c>both</a>": (
+            "See the first report or the next or both"
+        ),
+        "<p>Text<p>Tags: <a href=a>travel</a>, <a href=b>baking</a>, <a href=c>maps</a>": "Text",
+        "<div class=commentary>Text<p class=commentbox>No<p id=sidenav>No<p class=adbox>No": "Text",
+        "<div class=x>A longer side remark</div><div role=main>The article</div>": "The article",
+        "<script src=x /><svg><title/></svg><p>Text": "Text",
+        "<div class=sidebar-right><article>Some text</article><aside>No</aside>": "Some text",
+        "<form><div class=content>Some text</div></form>": "Some text",
+        "<article class='post comments-open'>Some text</article>": "Some text",
+        "<div id=comments><article>Only a comment</article></div>": "",
         "<nav>Only a menu</nav>": "",
         "<div>" * 50_000 + "deep": "deep",
     }
@@ -100,3 +115,22 @@ def test_no_rows(spark):
 def test_the_share_of_votes_must_bound_the_winners(spark):
     with pytest.raises(ValueError, match="min_share"):
         winning_paths(pages(spark, []), min_share=0)
+
+
+def test_tag_soup_gives_only_words_of_the_page_in_order(spark):
+    tags = "div p a b li td h1 h2 main article header nav form section table script svg".split()
+    labels = ["", " class=x", " id=post", " class=sidebar", " class=post-header", " href=x", "/"]
+
+    def soup(seed: int) -> str:
+        draw = random.Random(seed)
+        return "".join(
+            f"<{draw.choice(['', '', '/'])}{draw.choice(tags)}{draw.choice(labels)}> {number} "
+            for number in range(draw.randint(1, 40))
+        )
+
+    rows = [(seed, f"//h{seed % 200}.example", soup(seed)) for seed in range(2000)]
+    found = extract_main_text(pages(spark, rows)).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        numbers = list(map(int, row.text.split()))
+        assert numbers == sorted(set(numbers))
