@@ -19,5 +19,14 @@ def with_category(rows: DataFrame, products: DataFrame, translations: DataFrame)
     The two tables are joined one after the other because Spark knows the size of each but not of
     their join, and so can tell in advance whether ``rows`` have to be shuffled.
     """
-    categories = products.select("product_id", CATEGORY)
-    return rows.join(categories, "product_id", "left").join(translations, CATEGORY, "left")
+    return with_translation(with_category_code(rows, products), translations)
+
+
+def with_category_code(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the category of each row's product, null if unknown."""
+    return rows.join(products.select("product_id", CATEGORY), "product_id", "left")
+
+
+def with_translation(rows: DataFrame, translations: DataFrame) -> DataFrame:
+    """Add the English name of each row's category, null if unknown."""
+    return rows.join(translations, CATEGORY, "left")

@@ -20,9 +20,9 @@ from stallbook.columns import (
 from stallbook.functions.calendar import days_between, month_key
 from stallbook.functions.geo import great_circle_km
 from stallbook.functions.money import ratio
-from stallbook.operators.categories import with_category
+from stallbook.operators.categories import with_translation
 from stallbook.operators.geolocation import with_party_locations
-from stallbook.operators.orders import delivered, summarise_items, with_items
+from stallbook.operators.orders import delivered, order_lines, summarise_items
 
 # Each lead time is the signed number of calendar days from the first date to the second.
 LEAD_TIMES = {
@@ -71,13 +71,13 @@ def delivered_items(
     ``locations`` has one row per zip_prefix, so no lookup adds a row, and none drops one. An
     order without items keeps one row.
     """
-    dated = delivered(orders).withColumns({time: F.to_date(time) for time in ORDER_TIMES})
-    addressed = dated.join(customers, "customer_id", "left")
-    sold = with_items(addressed, items.withColumn(LIMIT, F.to_date(LIMIT)))
-    rows = sold.join(sellers, "seller_id", "left")
+    return _deliveries(order_lines(delivered(orders), items, sellers, customers), locations)
+
+
+def _deliveries(lines: DataFrame, locations: DataFrame) -> DataFrame:
     # Coordinates and derived columns come last, so that no join has to shuffle them.
     return (
-        with_party_locations(rows, locations)
+        with_party_locations(lines.withColumn(PURCHASED, F.to_date(PURCHASED)), locations)
         .withColumns({name: days_between(*dates) for name, dates in LEAD_TIMES.items()})
         .withColumns(
             {"refym": month_key(PURCHASED), "price2": F.col("price") + F.col("freight_value")}
@@ -86,18 +86,13 @@ def delivered_items(
     )
 
 
-def delivery_fact(
-    orders: DataFrame,
-    items: DataFrame,
-    sellers: DataFrame,
-    products: DataFrame,
-    translations: DataFrame,
-    customers: DataFrame,
-    locations: DataFrame,
-) -> DataFrame:
-    """The published delivery table: ``delivered_items`` with each product's category."""
-    described = with_category(items, products, translations)
-    return delivered_items(orders, described, sellers, customers, locations).select(*FACT_COLUMNS)
+def delivery_fact(lines: DataFrame, translations: DataFrame, locations: DataFrame) -> DataFrame:
+    """The published delivery table: ``delivered_items`` with each product's category.
+
+    ``lines`` are ``order_lines`` with their category; those not delivered are left out.
+    """
+    located = _deliveries(delivered(lines), locations)
+    return with_translation(located, translations).select(*FACT_COLUMNS)
 
 
 def seller_to_customer_km() -> Column:

@@ -1,10 +1,17 @@
 """Joining and picking by key in ways that stay parallel when one key holds most of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The rows that one task can aggregate in memory with ease.
+ROWS_PER_TASK = 250_000
+
+# Groups are counted in this many slots, so the counts stay small however many groups there are.
+_SLOTS = 4096
+
 _KEY = "_key"
 
 
@@ -28,3 +35,32 @@ def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     values = [column for column in rows.columns if column not in keys]
     picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
     return picked.select(*keys, "_last.*").select(*rows.columns)
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Bring each key's rows together, in enough tasks to aggregate ``n_rows`` rows in memory.
+
+    Adaptive execution would size the tasks by compressed bytes, whatever they have to hold.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(n_rows / ROWS_PER_TASK)), *keys)
+
+
+def aggregate_groups(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``aggregate(rows)``, for an aggregate of several steps that all group by ``keys`` or finer.
+
+    An ordinary group is shuffled once and goes through all steps in one task. Groups too large
+    for that are shuffled for each step, which spreads them. Telling the two apart reads ``rows``
+    more than once, so pass a stored table and not a long computation.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    n_rows = sum(sizes.values())
+    most = max(ROWS_PER_TASK, 4 * n_rows / _SLOTS)
+    crowded = [number for number, size in sizes.items() if size > most]
+    if not crowded:
+        return aggregate(spread_by(rows, keys, n_rows))
+    ordinary = aggregate(spread_by(rows.where(~slot.isin(crowded)), keys, n_rows))
+    return ordinary.union(aggregate(rows.where(slot.isin(crowded))))

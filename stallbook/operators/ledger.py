@@ -6,34 +6,25 @@ from pyspark.sql import functions as F
 from stallbook.columns import CATEGORY, CATEGORY_ENGLISH, PERSON, PURCHASED
 from stallbook.functions.calendar import clock_text, date_text
 from stallbook.functions.money import or_zero
-from stallbook.operators.categories import with_category
-from stallbook.operators.orders import with_items, with_person
+from stallbook.operators.categories import with_translation
 from stallbook.period import ReportingPeriod
 
 
 def purchase_ledger(
-    orders: DataFrame,
-    items: DataFrame,
-    sellers: DataFrame,
-    products: DataFrame,
-    translations: DataFrame,
-    customers: DataFrame,
-    period: ReportingPeriod,
+    lines: DataFrame, translations: DataFrame, period: ReportingPeriod
 ) -> DataFrame:
     """Delivered history plus every order of the open period, item by item.
 
-    An order without items keeps one row. Missing amounts count as 0 in the open period and stay
-    null in history. History and open period share one pass over the sources, and buyers are looked
-    up before items multiply the rows.
+    ``lines`` are ``order_lines`` with their category, so an order without items keeps one row.
+    Missing amounts count as 0 in the open period and stay null in history. History and open
+    period share one pass.
     """
-    reported = with_person(orders.where(period.is_reported()), customers)
-    sold = with_items(reported, items).join(sellers, "seller_id", "left")
     amounts = {
         name: F.when(period.is_open(), or_zero(name)).otherwise(F.col(name))
         for name in ("price", "freight_value")
     }
     return (
-        with_category(sold, products, translations)
+        with_translation(lines.where(period.is_reported()), translations)
         .withColumns({**amounts, "day": date_text(PURCHASED, "yyyyMMdd")})
         .select(
             "order_id",

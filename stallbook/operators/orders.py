@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.columns import LIMIT, PERSON, PURCHASED
+from stallbook.columns import LIMIT, ORDER_TIMES, PERSON, PURCHASED
 from stallbook.functions.money import ratio, total
 from stallbook.functions.status import DELIVERED
+from stallbook.operators.keyed import aggregate_groups
 from stallbook.session import OUTSIZED_ORDERS, is_enabled
 
 
@@ -47,6 +48,20 @@ def with_items(orders: DataFrame, items: DataFrame, keep_itemless: bool = True)
     return orders.join(items.unionByName(itemless, allowMissingColumns=True), "order_id")
 
 
+def order_lines(
+    orders: DataFrame, items: DataFrame, sellers: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """One row per order and item with its customer and seller; an itemless order keeps one.
+
+    The ledger and the delivery table are both drawn from these rows. All times but the purchase
+    are cut to dates, and customers are looked up before items multiply the rows.
+    """
+    dated = orders.withColumns({time: F.to_date(time) for time in ORDER_TIMES if time != PURCHASED})
+    addressed = dated.join(customers, "customer_id", "left")
+    sold = with_items(addressed, items.withColumn(LIMIT, F.to_date(LIMIT)))
+    return sold.join(sellers, "seller_id", "left")
+
+
 def shipments(orders: DataFrame, items: DataFrame, keep_itemless: bool = False) -> DataFrame:
     """One row per order and seller, with its ``amount``, ``freight`` and earliest shipping limit.
 
@@ -69,15 +84,20 @@ def summarise_items(
     Sums and means keep the name of their column, ignore nulls and are null without a value.
 
     Two distinct counts in one aggregate would make Spark copy every row three times. An order has
-    one buyer, so adding up each order's rows first leaves only buyers to be told apart.
+    one buyer, so adding up each order's rows first leaves only buyers to be told apart. ``rows``
+    are read more than once.
     """
-    by_order = rows.groupBy(*keys, PERSON, "order_id").agg(
-        *(F.sum(name).alias(name) for name in (*sums, *means)),
-        *(F.count(name).alias(f"{name}_count") for name in means),
-    )
-    return by_order.groupBy(*keys).agg(
-        F.count("order_id").alias("n_orders"),
-        F.count_distinct(PERSON).alias("n_customers"),
-        *(F.sum(name).alias(name) for name in sums),
-        *(ratio(F.sum(name), F.sum(f"{name}_count")).alias(name) for name in means),
-    )
+
+    def summarise(items: DataFrame) -> DataFrame:
+        by_order = items.groupBy(*keys, PERSON, "order_id").agg(
+            *(F.sum(name).alias(name) for name in (*sums, *means)),
+            *(F.count(name).alias(f"{name}_count") for name in means),
+        )
+        return by_order.groupBy(*keys).agg(
+            F.count("order_id").alias("n_orders"),
+            F.count_distinct(PERSON).alias("n_customers"),
+            *(F.sum(name).alias(name) for name in sums),
+            *(ratio(F.sum(name), F.sum(f"{name}_count")).alias(name) for name in means),
+        )
+
+    return aggregate_groups(rows, keys, summarise)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.functions.money import amounts_as_doubles
 from stallbook.operators import delivery, disruptions, fulfilment, lanes
 from stallbook.operators.geolocation import CityRule, zip_centroids
+from stallbook.operators.orders import delivered
 from stallbook.period import DEFAULT_CUTOFF_DAY, parse_day
-from stallbook.plans.sales import LEDGER_SOURCES
+from stallbook.plans.sales import LEDGER_SOURCES, lines_of
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
 from stallbook.sources.scratch import materialize, staged
@@ -28,8 +29,8 @@ def deliveries_of(
 
 def fact_of(sources: Sources, centroids: DataFrame) -> DataFrame:
     """The delivery table of ``sources``, located by ``centroids``."""
-    lookups = (sources.sellers, sources.products, sources.translations, sources.customers)
-    return delivery.delivery_fact(sources.orders, sources.items, *lookups, centroids)
+    lines = lines_of(sources, delivered(sources.orders))
+    return delivery.delivery_fact(lines, sources.translations, centroids)
 
 
 def centroids_table(outputs: Outputs, rule: CityRule) -> StoredTable:

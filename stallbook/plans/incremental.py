@@ -173,7 +173,8 @@ def delivery_summary_upsert(
         sources.verify("geolocation")
         centroids = centroids_table(outputs, CityRule.FIRST).write(zip_centroids(sources.points))
         deliveries = deliveries_of(sources, sources.orders, sources.items, centroids)
-        table.write(seller_monthly_delivery(deliveries), rule_note(CityRule.FIRST))
+        with staged(spark, deliveries) as rows:
+            table.write(seller_monthly_delivery(rows), rule_note(CityRule.FIRST))
     with _feed_for(table, outputs.table("merged_updates/seller_monthly_delivery"), sources) as feed:
         merge_delivery_summary(outputs, sources, feed)
     return amounts_as_doubles(table.read())
@@ -201,9 +202,10 @@ def merge_delivery_summary(outputs: Outputs, sources: Sources, feed: Feed) -> No
         with staged(table.spark, needed) as items:
             groups = with_items(visits, items).select(*group).distinct()
             deliveries = deliveries_of(sources, orders, items, centroids)
-            redone = seller_monthly_delivery(join_groups(deliveries, groups, group, "left_semi"))
             kept = join_groups(table.read().where(_in_months(months)), groups, group, "left_anti")
-            table.replace_partitions(kept.unionByName(redone), months, rule_note(rule) | feed.note)
+            with staged(table.spark, join_groups(deliveries, groups, group, "left_semi")) as rows:
+                merged = kept.unionByName(seller_monthly_delivery(rows))
+                table.replace_partitions(merged, months, rule_note(rule) | feed.note)
 
 
 def order_status_history(

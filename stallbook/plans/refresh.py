@@ -8,7 +8,8 @@ from functools import cache, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.operators.delivery import seller_monthly_delivery, with_distance
+from stallbook.functions.status import is_delivered
+from stallbook.operators.delivery import delivery_fact, seller_monthly_delivery, with_distance
 from stallbook.operators.geolocation import CityRule, canonical_points, zip_centroids
 from stallbook.operators.sales import seller_monthly_sales
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod
@@ -16,15 +17,19 @@ from stallbook.plans.delivery import (
     DELIVERY_SOURCES,
     centroids_table,
     export_table,
-    fact_of,
     rule_note,
     summary_table,
 )
 from stallbook.plans.geography import points_table
-from stallbook.plans.sales import ledger_of, ledger_table, sales_table
+from stallbook.plans.sales import (
+    gathered_ledger,
+    ledger_table,
+    lines_of,
+    sales_table,
+    staged_by_month,
+)
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
-from stallbook.sources.scratch import staged
 from stallbook.sources.stored import StoredTable
 
 _log = logging.getLogger(__name__)
@@ -42,7 +47,8 @@ def full_refresh(
 
     An output is stored with a note of the source files and parameters that it was built from,
     and is built again only if that note differs. So a stopped run resumes at its first unfinished
-    output, while new sources or a new period are never answered with old results.
+    output, while new sources or a new period are never answered with old results. The sources
+    are joined once, for both the ledger and the delivery table.
     """
     period = ReportingPeriod.parse(cutoff_day, start_month)
     sources = Sources(spark, source_dir)
@@ -52,17 +58,25 @@ def full_refresh(
     dated = {**inputs, **period.as_note()}
 
     points = _resume(points_table(outputs), inputs, lambda: canonical_points(sources.points))
-    ledger = _resume(
-        ledger_table(outputs), dated, lambda: ledger_of(sources, sources.orders, period)
-    )
-    sales = _resume(sales_table(outputs), dated, lambda: seller_monthly_sales(ledger))
     with ExitStack() as stack:
 
+        @cache
+        def lines() -> DataFrame:
+            orders = sources.orders.where(period.is_reported() | is_delivered())
+            return stack.enter_context(staged_by_month(lines_of(sources, orders)))
+
         @cache
         def fact() -> DataFrame:
             centroids = centroids_table(outputs, CityRule.FIRST).write(zip_centroids(points))
-            return stack.enter_context(staged(spark, with_distance(fact_of(sources, centroids))))
+            return with_distance(delivery_fact(lines(), sources.translations, centroids))
 
+        ledger = _resume(
+            ledger_table(outputs),
+            dated,
+            lambda: gathered_ledger(sources, lines(), period),
+            gathered=True,
+        )
+        sales = _resume(sales_table(outputs), dated, lambda: seller_monthly_sales(ledger))
         export = _resume(export_table(outputs), inputs, fact)
         ruled = {**inputs, **rule_note(CityRule.FIRST)}
         deliveries = _resume(summary_table(outputs), ruled, lambda: seller_monthly_delivery(fact()))
@@ -77,9 +91,11 @@ def full_refresh(
     return reduce(DataFrame.union, report)
 
 
-def _resume(table: StoredTable, note: dict, build: Callable[[], DataFrame]) -> DataFrame:
+def _resume(
+    table: StoredTable, note: dict, build: Callable[[], DataFrame], gathered: bool = False
+) -> DataFrame:
     if table.note() != note:
-        return table.write(build(), note)
+        return table.write(build(), note, gathered)
     _log.info("%s is up to date", table.root)
     return table.read()
 

@@ -1,12 +1,18 @@
 """The sales job, which stores the purchase ledger and its summary, and the sales reports."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.columns import CATEGORY, PURCHASED
+from stallbook.functions.calendar import month_key
 from stallbook.functions.money import amounts_as_doubles
 from stallbook.operators import baskets, categories, ledger, rankings, sales, trends
+from stallbook.operators.orders import order_lines
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod, parse_day
 from stallbook.sources.catalog import Sources
 from stallbook.sources.outputs import Outputs
+from stallbook.sources.scratch import staged
 from stallbook.sources.stored import StoredTable
 
 LEDGER_SOURCES = (
@@ -18,11 +24,34 @@ LEDGER_SOURCES = (
     "shop_customers",
 )
 
+# In this order a month's rows repeat their neighbours, so files and shuffles compress well.
+_ALIKE_TOGETHER = ("seller_id", CATEGORY, "order_id")
+
+
+def lines_of(sources: Sources, orders: DataFrame) -> DataFrame:
+    """The ``order_lines`` of ``orders`` with their category, from the tables of ``sources``."""
+    # Products soon outgrow a broadcast, so they are looked up while the rows are narrow.
+    items = categories.with_category_code(sources.items, sources.products)
+    return order_lines(orders, items, sources.sellers, sources.customers).drop("customer_state")
+
+
+def staged_by_month(lines: DataFrame) -> AbstractContextManager[DataFrame]:
+    """``lines`` joined once and staged in files of one purchase month each."""
+    dated = lines.withColumn("refym", month_key(PURCHASED))
+    arranged = dated.sortWithinPartitions("refym", *_ALIKE_TOGETHER)
+    return staged(lines.sparkSession, arranged, partition_by="refym")
+
 
 def ledger_of(sources: Sources, orders: DataFrame, period: ReportingPeriod) -> DataFrame:
     """The purchase ledger of ``orders``, with items and lookups from ``sources``."""
-    lookups = (sources.sellers, sources.products, sources.translations, sources.customers)
-    return ledger.purchase_ledger(orders, sources.items, *lookups, period)
+    lines = lines_of(sources, orders.where(period.is_reported()))
+    return ledger.purchase_ledger(lines, sources.translations, period)
+
+
+def gathered_ledger(sources: Sources, lines: DataFrame, period: ReportingPeriod) -> DataFrame:
+    """The purchase ledger of lines ``staged_by_month``, which can be stored without a shuffle."""
+    rows = ledger.purchase_ledger(lines, sources.translations, period)
+    return rows.sortWithinPartitions("refym", *_ALIKE_TOGETHER)
 
 
 def ledger_table(outputs: Outputs) -> StoredTable:

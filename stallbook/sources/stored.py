@@ -36,8 +36,12 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Text may hold line breaks, so one task reads a CSV file from end to end: keep the files modest.
-_WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": 1_000_000}}
+_WRITE_OPTIONS = {
+    # Text may hold line breaks, so one task reads a file from end to end: keep the files modest.
+    "csv": {**_CSV, "maxRecordsPerFile": 1_000_000},
+    # Ids make up most of a table, and Snappy hardly shrinks them.
+    "parquet": {"compression": "zstd"},
+}
 # Null is written as nothing and empty text as "". The reader keeps the two apart only if its
 # own spelling of null is something else, so it is given one made of Unicode noncharacters.
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\ufdd0null\ufdd0"}}
@@ -79,9 +83,12 @@ class StoredTable:
         """The current rows, or none if no write has finished yet."""
         return self.read() if self.exists() else self.spark.createDataFrame([], schema).limit(0)
 
-    def write(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
-        """Make ``rows`` the whole table and return it as stored."""
-        before, draft, layout = self._settled(), self._draft(rows), self._layout(rows)
+    def write(self, rows: DataFrame, note: dict | None = None, gathered: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table and return it as stored.
+
+        Rows that are already ``gathered``, each partition in few tasks, aren't shuffled again.
+        """
+        before, draft, layout = self._settled(), self._draft(rows, gathered), self._layout(rows)
         if before and before["layout"] == layout:
             self._swap(draft, self._changed_parts(draft.path, layout), layout, note)
         else:
@@ -112,12 +119,12 @@ class StoredTable:
         rows = self.spark.read.load(path, layout["format"], schema, **options or {})
         return rows.select(*schema.names) if layout["partition_by"] else rows
 
-    def _draft(self, rows: DataFrame) -> TemporaryFolder:
+    def _draft(self, rows: DataFrame, gathered: bool = False) -> TemporaryFolder:
         if not self.exists() and files.exists(self.spark, self.root):
             raise FileExistsError(f"{self.root} exists, but no job has stored a table there")
         version = f"{self._versions.root}/{self._versions.next_name()}"
         draft = TemporaryFolder(self.spark, f"{version}/draft")
-        if self._partition_by:
+        if self._partition_by and not gathered:
             # Rebalancing gathers each partition into few files, yet splits the large ones.
             rows = rows.hint("rebalance", self._partition_by)
         options = _WRITE_OPTIONS.get(self._format, {})

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from stallbook import streaming
 from stallbook.jobs import JOBS
+from stallbook.operators import keyed
 from stallbook.operators.keyed import join_groups
 from stallbook.operators.ordered import OrderedGroups
-from stallbook.operators.orders import shipments
+from stallbook.operators.orders import shipments, summarise_items
 from stallbook.period import ReportingPeriod
 from stallbook.plans import delivery, layout, refresh, sales
 from stallbook.session import OUTSIZED_ORDERS
@@ -81,6 +82,43 @@ def test_ledger_reads_only_the_rows_and_columns_it_needs(spark, small_dir, as_if
     assert "Broadcast" not in plan
 
 
+def test_refresh_joins_the_sources_once_and_shuffles_once_for_each_summary(
+    spark, market, written_plans
+):
+    source_dir = market(
+        shop_orders=[
+            order("old"),
+            order("open", "2018-08-15", "shipped"),
+            order("after the cut-off", "2018-09-10"),
+            order("undated", None),
+        ],
+        order_items=map(item, ["old", "open", "after the cut-off", "undated"]),
+    )
+    assert_as_specified(refresh.full_refresh(spark, source_dir), "full_refresh", source_dir)
+    assert "".join(written_plans).count("order_items.parquet") == 1
+    # The finished delivery summary is also gathered by month, to be stored.
+    for column, shuffles in (("pur_time", 0), ("unit_amt", 1), ("dlv_time_km", 2)):
+        (plan,) = [plan for plan in written_plans if column in plan]
+        assert plan.count(" Exchange ") == shuffles
+
+
+def test_summary_spreads_a_crowded_group_and_counts_it_exactly(skewed, plan_of, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 5000)
+    order_id = F.pmod("n", F.lit(3000))
+    rows = skewed.select(
+        "key",
+        order_id.alias("order_id"),
+        F.nullif(order_id % 700, F.lit(0)).alias("customer_unique_id"),
+        (F.col("n") % 100).alias("price"),
+    )
+    plain = rows.groupBy("key").agg(
+        F.count_distinct("order_id"), F.count_distinct("customer_unique_id"), F.sum("price")
+    )
+    summary = summarise_items(rows, ["key"], ["price"])
+    assert_same_rows(summary.collect(), plain.collect())
+    assert re.search(r"hashpartitioning\(key\S+ customer_unique_id\S+ order_id", plan_of(summary))
+
+
 def test_shipments_shuffle_each_table_once(spark, small_dir, as_if_large, plan_of):
     sources = Sources(spark, small_dir)
     assert plan_of(shipments(sources.orders, sources.items)).count("Exchange") == 2
