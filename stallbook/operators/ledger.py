@@ -9,6 +9,23 @@ from stallbook.functions.money import or_zero
 from stallbook.operators.categories import with_translation
 from stallbook.period import ReportingPeriod
 
+# The columns of the order lines that the ledger is made from.
+LINE_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "order_status",
+    PURCHASED,
+    "order_item_id",
+    "product_id",
+    "seller_id",
+    "price",
+    "freight_value",
+    "seller_city",
+    "seller_state",
+    CATEGORY,
+    PERSON,
+)
+
 
 def purchase_ledger(
     lines: DataFrame, translations: DataFrame, period: ReportingPeriod

@@ -64,9 +64,11 @@ def sales_table(outputs: Outputs) -> StoredTable:
     return outputs.table("seller_monthly_sales")
 
 
-def store_ledger(outputs: Outputs, rows: DataFrame, period: ReportingPeriod) -> DataFrame:
+def store_ledger(
+    outputs: Outputs, rows: DataFrame, period: ReportingPeriod, gathered: bool = False
+) -> DataFrame:
     """Store the ledger of ``period`` and make it available to SQL as purchase_ledger."""
-    stored = ledger_table(outputs).write(rows, period.as_note())
+    stored = ledger_table(outputs).write(rows, period.as_note(), gathered)
     stored.createOrReplaceTempView("purchase_ledger")
     return stored
 
@@ -138,17 +140,29 @@ def sales_publication_changes(
     """Publish the ledger and its summary anew, and log the summary rows that this changes.
 
     If nothing is published yet, the first period is published beforehand. A rerun for the same
-    cut-off day is still compared with the publication before that day.
+    cut-off day is still compared with the publication before that day. The sources are joined
+    once, however many periods are published.
     """
     period = ReportingPeriod.parse(cutoff_day, start_month)
     first_period = ReportingPeriod.parse(first_cutoff_day, first_start_month)
     sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
     summary, baseline = sales_table(outputs), outputs.table("sales_changes/baseline")
-    if not summary.exists():
-        store_summary(outputs, _run_ledger(sources, outputs, first_period))
-    before = {"before": period.cutoff.isoformat()}
-    old = baseline.read() if baseline.note() == before else baseline.write(summary.read(), before)
-    new = store_summary(outputs, _run_ledger(sources, outputs, period))
+    sources.verify(*LEDGER_SOURCES)
+    is_first = not summary.exists()
+    needed = period.is_reported() | first_period.is_reported() if is_first else period.is_reported()
+    joined = lines_of(sources, sources.orders.where(needed)).select(*ledger.LINE_COLUMNS)
+    with staged_by_month(joined) as lines:
+
+        def publish(reported: ReportingPeriod) -> DataFrame:
+            rows = gathered_ledger(sources, lines, reported)
+            return store_summary(outputs, store_ledger(outputs, rows, reported, gathered=True))
+
+        if is_first:
+            publish(first_period)
+        before = {"before": period.cutoff.isoformat()}
+        if baseline.note() != before:
+            baseline.write(summary.read(), before)
+        old, new = baseline.read(), publish(period)
     log = outputs.table(f"sales_changes/{period.cutoff}")
     return amounts_as_doubles(log.write(sales.summary_changes(old, new)))
 

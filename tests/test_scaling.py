@@ -102,6 +102,19 @@ def test_refresh_joins_the_sources_once_and_shuffles_once_for_each_summary(
         assert plan.count(" Exchange ") == shuffles
 
 
+def test_two_publications_join_the_sources_once_and_never_shuffle_the_ledger(
+    spark, market, written_plans
+):
+    days = ["2018-06-30", "2018-07-15", "2018-08-15", "2018-09-01"]
+    orders = [order(day + state, day, state) for day in days for state in ("delivered", "shipped")]
+    source_dir = market(shop_orders=orders, order_items=[item(name) for name, *_ in orders])
+    log = sales.sales_publication_changes(spark, source_dir)
+    assert assert_as_specified(log, "sales_publication_changes", source_dir) == 3
+    assert "".join(written_plans).count("order_items.parquet") == 1
+    ledgers = [plan for plan in written_plans if "pur_time" in plan]
+    assert [plan.count(" Exchange ") for plan in ledgers] == [0, 0]
+
+
 def test_summary_spreads_a_crowded_group_and_counts_it_exactly(skewed, plan_of, monkeypatch):
     monkeypatch.setattr(keyed, "ROWS_PER_TASK", 5000)
     order_id = F.pmod("n", F.lit(3000))
