@@ -3,9 +3,10 @@
 Sites are summarised in nested grid cells, each with the box that encloses its sites. A search
 starts at the coarsest cells and is joined to one level after the other, going on only into those
 cells whose box leaves the answer open. Dense cities and remote points are both cheap, and the
-grid only affects speed: results depend on the boxes alone.
+grid only affects speed: results depend on the boxes and the sites alone.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.geo import AXES, chord_km, great_circle_km, position
 from stallbook.functions.money import total
+from stallbook.operators.keyed import join_groups
 from stallbook.session import SHUFFLE_PARTITIONS
 from stallbook.sources.scratch import materialize
 
@@ -39,17 +41,29 @@ def nearest_site(
 
     Both inputs have finite ``lat`` and ``lng``, and no place occurs twice. Ties go to the smallest
     id. A place whose group has no site is left out.
+
+    Each cell names one of its sites. The closest of those met so far rules out all cells beyond
+    it, and does so before a shuffle, so only the few cells still in question travel.
     """
     sites = materialize(sites.groupBy(group, "lat", "lng").agg(F.min(site_id).alias(site_id)))
     same_place = Window.partitionBy(*places.columns)
-    searches = _start(places)
+    closest_member = F.array_min(F.transform("children.member", _straight_km))
+    in_question = F.col("at_least") <= F.col("surely_within") + _MARGIN_KM
+    searches = _start(places).withColumn("surely_within", F.lit(math.inf))
     for cells in _levels(sites, [group], F.lit(1), cell_degrees):
+        children = F.collect_list(F.struct("cell", "member", *_BOX)).alias("children")
+        families = cells.groupBy(group, "parent").agg(children)
         searches = (
-            searches.join(cells, [group, "parent"])
-            .select(*searches.columns, "cell", *_box_distances())
-            .withColumn("surely_within", F.min("at_most").over(same_place))
-            .where(F.col("at_least") <= F.col("surely_within") + _MARGIN_KM)
-            .select(*places.columns, *AXES, F.col("cell").alias("parent"))
+            join_groups(searches, families, [group, "parent"])
+            # A position is cheaper to compute again than to shuffle.
+            .withColumns(position("lat", "lng"))
+            .withColumn("surely_within", F.least("surely_within", closest_member))
+            .select("*", F.inline("children"))
+            .select(*places.columns, "surely_within", "cell", _box_distances()[0])
+            .where(in_question)
+            .withColumn("surely_within", F.min("surely_within").over(same_place))
+            .where(in_question)
+            .select(*places.columns, "surely_within", F.col("cell").alias("parent"))
         )
     candidates = searches.join(_leaves(sites, cell_degrees), [group, "parent"])
     candidates = candidates.withColumn("km", _site_km())
@@ -109,6 +123,10 @@ def _box_distances() -> tuple[Column, Column]:
     return _length(*nearest).alias("at_least"), _length(*farthest).alias("at_most")
 
 
+def _straight_km(point: Column) -> Column:
+    return _length(*(point[axis] - F.col(axis) for axis in AXES))
+
+
 def _length(x: Column, y: Column, z: Column) -> Column:
     return F.sqrt(x * x + y * y + z * z)
 
@@ -129,18 +147,19 @@ def _start(places: DataFrame) -> DataFrame:
 def _levels(
     sites: DataFrame, groups: Sequence[str], weight: Column, cell_degrees: Sequence[float]
 ) -> list[DataFrame]:
-    """The occupied cells of each size, with their parent, enclosing box and total weight."""
+    """The occupied cells of each size, with parent, enclosing box, total weight and one site."""
     nesting = [
         F.struct(
             F.lit(size).alias("degrees"), _cell(above).alias("parent"), _cell(size).alias("cell")
         )
         for above, size in zip((None, *cell_degrees), cell_degrees)
     ]
+    member = F.min_by(F.struct(*AXES), F.xxhash64("lat", "lng")).alias("member")
     cells = materialize(
         sites.withColumns(position("lat", "lng"))
         .select("*", F.inline(F.array(*nesting)))
         .groupBy(*groups, "degrees", "parent", "cell")
-        .agg(F.sum(weight).alias("weight"), *enclosing_box())
+        .agg(F.sum(weight).alias("weight"), member, *enclosing_box())
     )
     return [cells.where(F.col("degrees") == size).drop("degrees") for size in cell_degrees]
 

@@ -31,6 +31,20 @@ def _scatter(dice: random.Random, count: int) -> list[tuple[float, float]]:
     return [(max(-90.0, min(90.0, lat)), (lng + 180) % 360 - 180) for lat, lng in drawn]
 
 
+def _shuffle_sizes(plan, column: str) -> list[int]:
+    """The number of rows in each shuffle of an executed plan that carries ``column``."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffle_sizes(plan.executedPlan(), column)
+    if kind.endswith("QueryStageExec"):
+        return _shuffle_sizes(plan.plan(), column)
+    children = map(plan.children().apply, range(plan.children().size()))
+    sizes = [size for child in children for size in _shuffle_sizes(child, column)]
+    if kind == "ShuffleExchangeExec" and column in list(plan.schema().fieldNames()):
+        sizes.append(plan.metrics().apply("shuffleRecordsWritten").value())
+    return sizes
+
+
 def _smallest_connected(nodes, links) -> dict:
     groups = {node: {node} for node in nodes}
     for a, b in links:
@@ -71,6 +85,22 @@ def test_nearest_site_is_that_of_a_full_search(spark, as_if_large):
     assert_same_rows(found.drop("km").collect(), expected)
 
 
+def test_nearest_site_shuffles_few_cells_per_place_among_dense_sites(spark, as_if_large):
+    dice = random.Random(6)
+    points = [(n, dice.uniform(-23.5, -23), dice.uniform(-47, -46.5)) for n in range(1200)]
+    places, sites = points[:200], points[200:]
+    found = nearest_site(
+        spark.createDataFrame([("a", *row) for row in places], ["kind", "place", "lat", "lng"]),
+        spark.createDataFrame([("a", *row) for row in sites], ["kind", "site", "lat", "lng"]),
+        "kind",
+        "site",
+    )
+    expected = {n: min((round(_km(at, s[1:]), 6), s[0]) for s in sites)[1] for n, *at in places}
+    assert {row.place: row.site for row in found.collect()} == expected
+    shuffles = _shuffle_sizes(found._jdf.queryExecution().executedPlan(), "place")
+    assert max(shuffles) < 8 * len(places)
+
+
 @pytest.mark.parametrize("radius_km", [0.0, 50.0, 3000.0])
 def test_sum_within_is_that_of_a_full_search(spark, as_if_large, radius_km):
     dice = random.Random(2)
