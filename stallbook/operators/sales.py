@@ -7,12 +7,14 @@ from stallbook.columns import CATEGORY, CATEGORY_ENGLISH, PERSON, PURCHASED
 from stallbook.functions.calendar import month_key
 from stallbook.functions.money import ratio, total
 from stallbook.functions.names import category_display_name, state_name
+from stallbook.operators.keyed import spread_by
 from stallbook.operators.orders import summarise_items, with_person
 from stallbook.period import ReportingPeriod
 from stallbook.sources.scratch import materialize
 
 # The dimensions of the cube, and what each adds to rolled_up when it is left out.
 _DIMENSION_BITS = {"refym": 4, "seller_state": 2, CATEGORY: 1}
+_SUBSETS = 2 ** len(_DIMENSION_BITS)
 
 
 def seller_monthly_sales(ledger: DataFrame) -> DataFrame:
@@ -94,16 +96,17 @@ def sales_cube(
     amounts = rows.groupBy(*_DIMENSION_BITS).agg(
         F.sum("price").alias("amount"), F.sum("freight_value").alias("freight")
     )
-    parts = _under_every_subset(amounts)
+    parts, n_rows = _under_every_subset(amounts), rows.count()
     for name, column in counted.items():
-        parts = parts.unionByName(_distinct_counts(rows, column, name), allowMissingColumns=True)
+        counts = _distinct_counts(rows, n_rows, column, name)
+        parts = parts.unionByName(counts, allowMissingColumns=True)
     measures = [total(name).alias(name) for name in (*counted, "amount", "freight")]
     return parts.groupBy("rolled_up", *_DIMENSION_BITS).agg(*measures)
 
 
 def _under_every_subset(rows: DataFrame) -> DataFrame:
     """Each row once for every value of ``rolled_up``, with the dimensions left out set to null."""
-    copies = rows.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_DIMENSION_BITS))))))
+    copies = rows.withColumn("rolled_up", F.explode(F.lit(list(range(_SUBSETS)))))
     return copies.withColumns(
         {
             name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
@@ -112,13 +115,14 @@ def _under_every_subset(rows: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_counts(rows: DataFrame, column: str, name: str) -> DataFrame:
+def _distinct_counts(rows: DataFrame, n_rows: int, column: str, name: str) -> DataFrame:
     """The number of distinct values of ``column`` in each cell of the cube.
 
     Spark's own cube would shuffle all eight copies of a row. Here a value's cells are brought
     together first, so the copies are made and counted within one task. However many rows a value
-    has, it has no more cells than there are months, states and categories.
+    has, it has no more cells than there are months, states and categories. A task holds the copies
+    in memory, so there are as many tasks as the copies of ``n_rows`` rows need.
     """
-    cells = rows.select(*_DIMENSION_BITS, column).distinct().repartition(column)
+    cells = spread_by(rows.select(*_DIMENSION_BITS, column).distinct(), [column], _SUBSETS * n_rows)
     once_per_cell = _under_every_subset(cells).distinct()
     return once_per_cell.groupBy("rolled_up", *_DIMENSION_BITS).agg(F.count(column).alias(name))

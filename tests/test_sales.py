@@ -1,9 +1,12 @@
 """The purchase ledger and the sales reports, on rows with known answers."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import amounts_as_doubles
+from stallbook.operators import keyed
 from stallbook.plans import analyst, sales
 from stallbook.sources.outputs import Outputs
 from tests.builders import item, order
@@ -112,6 +115,23 @@ def test_every_level_of_the_cube_adds_up_to_the_ledger(spark, small_dir):
     assert_same_rows(levels.collect(), [(level, total) for level in range(8)])
 
 
+@pytest.mark.parametrize(("n_orders", "tasks"), [(125, "10"), (250, "20")])
+def test_the_cube_takes_more_tasks_for_more_rows(
+    spark, market, plan_of, monkeypatch, n_orders, tasks
+):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    names = [str(n) for n in range(n_orders)]
+    source_dir = market(
+        shop_orders=[order(name, f"2018-0{len(name)}-15", customer=name) for name in names],
+        order_items=[item(name, seller=name[0]) for name in names],
+        shop_customers=[(name, name[-1], None, None) for name in names],
+    )
+    cube = sales.sales_cube(spark, source_dir)
+    assert_as_specified(cube, "sales_cube", source_dir)
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(cube)) == [tasks] * 3
+
+
 def test_prices_are_compared_with_the_other_sellers_alone(spark, market):
     prices = [("a", "10"), ("a", "20"), ("a", None), ("b", "30"), ("c", "60"), ("gift", "0")]
     items = [item("o", n, seller=seller, price=price) for n, (seller, price) in enumerate(prices)]
