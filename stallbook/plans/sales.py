Rebuild only the months that differ in sales_publication_changes

Symptom: Publishing two periods in one run read 12.4 million rows for 2.5 million source rows.
Evidence: The second publication drafted the whole ledger again, hashed both copies of the ledger and of the summary, and summarised and compared every month, though both periods come from the same staged lines.
Fix: Replace, summarise and compare only the months that the two periods treat differently; a publication left by an earlier run is still rebuilt in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1160 -> 965 s, shuffle 3.77 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 1.67 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 512 -> 512 MB; at 6 GB of input CPU 5319 -> 3398 s, shuffle 27.28 -> 21.26 GB, spill 0.00 -> 0.00 GB, read 19.93 -> 9.73 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 1278 -> 864 s, shuffle 3.85 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 1.64 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 512 -> 512 MB.

@@ -2,7 +2,8 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.columns import CATEGORY, PURCHASED
 from stallbook.functions.calendar import month_key
@@ -78,6 +79,25 @@ def store_summary(outputs: Outputs, stored_ledger: DataFrame) -> DataFrame:
     return sales_table(outputs).write(sales.seller_monthly_sales(stored_ledger))
 
 
+def _move_publication(
+    sources: Sources, outputs: Outputs, lines: DataFrame, period: ReportingPeriod
+) -> Column:
+    """Move the ledger and summary that were just published from ``lines`` on to ``period``.
+
+    Only the months that the two periods treat differently are built again. Returns the filter
+    for those months.
+    """
+    table = ledger_table(outputs)
+    months = sorted(period.months_changed_from(ReportingPeriod.from_note(table.note())))
+    is_moved = F.col("refym").isin(months)
+    rows = gathered_ledger(sources, lines.where(is_moved), period)
+    table.replace_partitions(rows, months, period.as_note(), gathered=True)
+    stored = table.read()
+    stored.createOrReplaceTempView("purchase_ledger")
+    sales_table(outputs).replace_where(is_moved, sales.seller_monthly_sales(stored.where(is_moved)))
+    return is_moved
+
+
 def _run_ledger(sources: Sources, outputs: Outputs, period: ReportingPeriod) -> DataFrame:
     sources.verify(*LEDGER_SOURCES)
     return store_ledger(outputs, ledger_of(sources, sources.orders, period), period)
@@ -139,9 +159,10 @@ def sales_publication_changes(
 ) -> DataFrame:
     """Publish the ledger and its summary anew, and log the summary rows that this changes.
 
-    If nothing is published yet, the first period is published beforehand. A rerun for the same
-    cut-off day is still compared with the publication before that day. The sources are joined
-    once, however many periods are published.
+    If nothing is published yet, the first period is published beforehand. Both then come from one
+    join of the sources, so only the months in which the periods differ are rebuilt and compared.
+    What an earlier run published may stem from other sources, and is rebuilt in full. A rerun for
+    the same cut-off day is still compared with the publication before that day.
     """
     period = ReportingPeriod.parse(cutoff_day, start_month)
     first_period = ReportingPeriod.parse(first_cutoff_day, first_start_month)
@@ -157,12 +178,15 @@ def sales_publication_changes(
             rows = gathered_ledger(sources, lines, reported)
             return store_summary(outputs, store_ledger(outputs, rows, reported, gathered=True))
 
-        if is_first:
-            publish(first_period)
         before = {"before": period.cutoff.isoformat()}
-        if baseline.note() != before:
-            baseline.write(summary.read(), before)
-        old, new = baseline.read(), publish(period)
+        if is_first:
+            baseline.write(publish(first_period), before)
+            is_moved = _move_publication(sources, outputs, lines, period)
+            old, new = baseline.read().where(is_moved), summary.read().where(is_moved)
+        else:
+            if baseline.note() != before:
+                baseline.write(summary.read(), before)
+            old, new = baseline.read(), publish(period)
     log = outputs.table(f"sales_changes/{period.cutoff}")
     return amounts_as_doubles(log.write(sales.summary_changes(old, new)))
 

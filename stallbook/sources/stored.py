@@ -15,7 +15,7 @@ What an earlier run stored is never deleted. An output has one writer at a time.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -102,10 +102,20 @@ class StoredTable:
         self._swap(draft, added if self.exists() else [_WHOLE_TABLE], self._layout(rows), note)
 
     def replace_partitions(
-        self, rows: DataFrame, values: Iterable[str | None], note: dict | None = None
+        self,
+        rows: DataFrame,
+        values: Iterable[str | None],
+        note: dict | None = None,
+        gathered: bool = False,
     ) -> None:
         """Replace the partitions ``values`` by ``rows``; those left without rows vanish."""
-        self._swap(self._draft(rows), list(map(self._partition, values)), self._layout(rows), note)
+        parts = list(map(self._partition, values))
+        self._swap(self._draft(rows, gathered), parts, self._layout(rows), note)
+
+    def replace_where(self, condition: Column, rows: DataFrame, note: dict | None = None) -> None:
+        """Replace the rows that meet ``condition`` by ``rows``, copying all the others."""
+        merged = self.read().where(~condition.eqNullSafe(True)).unionByName(rows)
+        self._swap(self._draft(merged), [_WHOLE_TABLE], self._layout(merged), note)
 
     def _partition(self, value: str | None) -> str:
         return f"{self._partition_by}={value or _NULL_PARTITION}"

@@ -87,6 +87,21 @@ def written_plans(monkeypatch, configure) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def collected_plans(spark, monkeypatch, configure) -> list[str]:
+    """The plans of all the DataFrames that are collected during the test, in order."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    frame = type(spark.range(0))
+    plans, collect = [], frame.collect
+
+    def recording(rows: DataFrame) -> list:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

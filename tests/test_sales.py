@@ -9,7 +9,7 @@ from stallbook.functions.money import amounts_as_doubles
 from stallbook.operators import keyed
 from stallbook.plans import analyst, sales
 from stallbook.sources.outputs import Outputs
-from tests.builders import item, order
+from tests.builders import add_file, item, order
 from tests.comparison import assert_as_specified, assert_same_rows, data_files
 
 DAYS = ["07-31", "08-01", "08-09", "08-10", "09-03", "09-04"]
@@ -102,6 +102,41 @@ def test_publishing_rewrites_the_changed_months_and_repeating_it_nothing(
     assert data_files(output_dir) == stored
 
 
+@pytest.mark.parametrize(
+    ("start", "cutoff"), [("201801", "20180215"), ("201809", "20181020"), ("201808", "20180903")]
+)
+def test_two_publications_in_one_run_equal_two_whole_runs(spark, market, tmp_path, start, cutoff):
+    days = ["2017-12-31", "2018-02-15", "2018-02-16", "2018-08-01", "2018-09-04", "2018-10-01"]
+    states = ["delivered", "shipped", None]
+    orders = [order(f"{day} {state}", day, state) for day in (*days, None) for state in states]
+    sold = [item(name) for name, *_ in orders]
+    unpriced = [item(name, 2, seller=None, price=None, freight=None) for name, *_ in orders]
+    source_dir = market(
+        shop_orders=[*orders, orders[3], order("itemless", "2018-02-01")],
+        order_items=[*sold, *sold, *unpriced],
+    )
+
+    def published(folder: str) -> list[list]:
+        log = sales.sales_publication_changes(
+            spark, source_dir, folder, first_start_month=start, first_cutoff_day=cutoff
+        )
+        stored = map(Outputs(spark, folder).read, ["purchase_ledger", "seller_monthly_sales"])
+        return [rows.collect() for rows in (log, spark.table("purchase_ledger"), *stored)]
+
+    together, apart = str(tmp_path / "together"), str(tmp_path / "apart")
+    sales.seller_monthly_sales(spark, source_dir, apart, start_month=start, cutoff_day=cutoff)
+    for rows, expected in zip(published(together), published(apart)):
+        assert_same_rows(rows, expected)
+
+
+def test_a_later_publication_shows_new_rows_of_a_closed_month(spark, market, output_dir):
+    source_dir = market(shop_orders=[order("o", "2018-01-15")], order_items=[item("o")])
+    assert sales.sales_publication_changes(spark, source_dir, output_dir).collect() == []
+    add_file(source_dir, "order_items", [item("o", 2)])
+    log = sales.sales_publication_changes(spark, source_dir, output_dir, cutoff_day="20180904")
+    assert log.select("refym", "old_amt_1", "amt_1").collect() == [("201801", 10.0, 20.0)]
+
+
 def test_month_to_date_stops_at_the_end_of_a_shorter_prior_month(spark, market):
     days = ["2018-01-31", "2018-02-28", "2018-03-01", "2018-03-31", "2018-04-01"]
     source_dir = market(shop_orders=[order(d, d) for d in days], order_items=map(item, days))

@@ -115,6 +115,22 @@ def test_two_publications_join_the_sources_once_and_never_shuffle_the_ledger(
     assert [plan.count(" Exchange ") for plan in ledgers] == [0, 0]
 
 
+def test_second_publication_reads_only_the_months_in_which_the_periods_differ(
+    spark, market, written_plans, collected_plans
+):
+    days = ["2018-01-15", "2018-07-15", "2018-09-01"]
+    source_dir = market(shop_orders=[order(d, d) for d in days], order_items=map(item, days))
+    sales.sales_publication_changes(spark, source_dir)
+    in_months = r"refym#\d+ IN \(201807,201808,201809\)"
+    for column in ("pur_time", "AS unit_amt"):
+        plans = [plan for plan in written_plans if column in plan]
+        pruned = [bool(re.search(rf"PartitionFilters: \[{in_months}", plan)) for plan in plans]
+        assert pruned == [False, True]
+    assert len(re.findall(rf"DataFilters: \[{in_months}", written_plans[-1])) == 2
+    # Each summary counts its groups beforehand; no table is read to be compared with its draft.
+    assert len(collected_plans) == 2
+
+
 def test_summary_spreads_a_crowded_group_and_counts_it_exactly(skewed, plan_of, monkeypatch):
     monkeypatch.setattr(keyed, "ROWS_PER_TASK", 5000)
     order_id = F.pmod("n", F.lit(3000))
