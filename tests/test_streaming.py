@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 
 from stallbook import streaming
@@ -178,6 +179,21 @@ def test_copies_are_thinned_out_before_they_meet_in_one_task(spark, market, tmp_
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_state_stores_reserve_no_disk_ahead_of_their_rows(spark, market, tmp_path):
+    local_dir = Path(SparkFiles.getRootDirectory()).parent
+    earlier = set(local_dir.glob("StateStoreId*"))
+    items = Sources(spark, market(order_items=[item("o")])).stream("order_items")
+    writer = without_repeats(items).writeStream.format("noop")
+    query = writer.option("checkpointLocation", str(tmp_path)).start()
+    try:
+        query.processAllAvailable()
+        stores = set(local_dir.glob("StateStoreId*")) - earlier
+        taken = [sum(path.stat().st_blocks * 512 for path in store.rglob("*")) for store in stores]
+    finally:
+        query.stop()
+    assert max(taken) < 1_000_000
+
+
 def test_unconfigured_local_session_keeps_one_state_store_per_core(spark, market, output_dir):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
