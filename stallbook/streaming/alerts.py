@@ -43,7 +43,8 @@ def late_handovers(items: DataFrame, updates: DataFrame) -> DataFrame:
 
     An item is remembered once, by its join; only the few that are late are checked for repeats.
     Spark can't split a hot key in a streaming join, so an order's items are dealt into blocks by
-    their number. A handover finds its order's blocks and meets each block's items in its own task.
+    their number, and a handover meets each block's items in its own task. It goes straight to
+    block 0, which holds all items of an ordinary order; only further blocks have to be looked up.
     """
     limits = items.where(F.col(LIMIT).isNotNull()).select(
         "order_id",
@@ -52,10 +53,14 @@ def late_handovers(items: DataFrame, updates: DataFrame) -> DataFrame:
         "seller_id",
         F.to_date(LIMIT).alias("limit_date"),
     )
-    handovers = updates.select("order_id", F.to_date(HANDED_OVER).alias("carrier_date"))
+    # Unlike the block, the item number lets the scan skip row groups.
+    overflow = limits.where(~F.col("order_item_id").between(0, ITEMS_PER_BLOCK - 1))
+    further_blocks = without_repeats(overflow.select("order_id", "block"))
+    dated = updates.select("order_id", F.to_date(HANDED_OVER).alias("carrier_date"))
+    handovers = without_repeats(dated.where(F.col("carrier_date").isNotNull()))
     matches = (
-        without_repeats(handovers.where(F.col("carrier_date").isNotNull()))
-        .join(without_repeats(limits.select("order_id", "block")), "order_id")
+        handovers.withColumn("block", F.lit(0))
+        .unionByName(handovers.join(further_blocks, "order_id"))
         .join(limits, ["order_id", "block"])
         .where(F.col("carrier_date") > F.col("limit_date"))
         .select(

@@ -80,6 +80,38 @@ def test_handovers_match_whichever_stream_is_ahead(spark, market, odd_dir, outpu
     assert_same_rows(Outputs(spark, output_dir).read("late_handovers").collect(), matches.collect())
 
 
+def test_an_item_of_an_ordinary_order_takes_one_row_of_state(spark, market, tmp_path):
+    sold = [item(str(n), limit="2018-08-01") for n in range(100)]
+    sources = Sources(spark, market(order_items=sold))
+    late = streaming.alerts.late_handovers(*map(sources.stream, ["order_items", "order_updates"]))
+    writer = late.writeStream.format("noop").option("checkpointLocation", str(tmp_path))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(state.numRowsUpdated for state in query.lastProgress.stateOperators) == len(sold)
+
+
+@pytest.mark.parametrize("ahead", ["order_items", "order_updates"])
+def test_handovers_reach_every_block_once_and_nulls_match_nothing(spark, market, output_dir, ahead):
+    size = streaming.alerts.ITEMS_PER_BLOCK
+    numbers, names = [-1, 0, size - 1, size, 7 * size], ["o", None]
+    sold = [item(name, n, limit="2018-08-01") for name in names for n in (*numbers, None)]
+    days = [None, "2018-08-01 23:00", "2018-08-02", "2018-08-02 09:00", "2018-08-04"]
+    states = [order(name, handed_over=day) for name in names for day in days]
+    tables = {
+        "order_items": [*sold, item("o", 2, limit=None)],
+        "order_updates": [update(n, state, "2018-08-05") for n, state in enumerate(states)],
+    }
+    source_dir = market(**{ahead: tables[ahead]})
+    assert streaming.stream_late_handovers(spark, source_dir, output_dir).collect() == []
+    for table, rows in tables.items():
+        add_file(source_dir, table, rows * 2)
+    late = streaming.stream_late_handovers(spark, source_dir, output_dir)
+    assert_same_rows(
+        late.select("order_id", "order_item_id", "days_late").collect(),
+        [("o", n, days_late) for n in numbers for days_late in (1, 3)],
+    )
+
+
 def test_warning_is_raised_by_time_alone_then_corrected_then_withdrawn(spark, market, output_dir):
     source_dir = market(order_updates=[update(1, order("o", status="approved"), "2018-08-01")])
 
