@@ -22,6 +22,7 @@ from stallbook.functions.geo import great_circle_km
 from stallbook.functions.money import ratio
 from stallbook.operators.categories import with_translation
 from stallbook.operators.geolocation import with_party_locations
+from stallbook.operators.keyed import SlotSizes
 from stallbook.operators.orders import delivered, order_lines, summarise_items
 
 # Each lead time is the signed number of calendar days from the first date to the second.
@@ -58,6 +59,9 @@ FACT_COLUMNS = (
     "seller_lng",
 )
 
+# The columns that ``seller_monthly_delivery`` groups by.
+DELIVERY_GROUP = ("refym", "seller_state", "seller_city", "seller_id")
+
 
 def delivered_items(
     orders: DataFrame,
@@ -106,20 +110,21 @@ def with_distance(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("dlv_km", seller_to_customer_km())
 
 
-def seller_monthly_delivery(deliveries: DataFrame) -> DataFrame:
+def seller_monthly_delivery(deliveries: DataFrame, sizes: SlotSizes | None = None) -> DataFrame:
     """Each seller's mean lead times and totals per purchase month, from rows with distances.
 
     Means are taken over item rows. Days per km and per unit of freight are means of each row's
     own ratio, and a row whose divisor is 0 or unknown is left out of them.
+    ``sizes``, if known, are those of the deliveries by ``DELIVERY_GROUP``.
     """
-    keys = ["refym", "seller_state", "seller_city", "seller_id"]
     paces = {
         "dlv_time_km": ratio("dlv_time", "dlv_km"),
         "dlv_time_fv": ratio("dlv_time", "freight_value"),
     }
     amounts, means = ["price", "price2", "freight_value"], [*LEAD_TIMES, *paces]
-    return summarise_items(deliveries.withColumns(paces), keys, amounts, means).select(
-        *keys,
+    groups = summarise_items(deliveries.withColumns(paces), DELIVERY_GROUP, amounts, means, sizes)
+    return groups.select(
+        *DELIVERY_GROUP,
         *means,
         F.col("n_customers").alias("cnt_cust"),
         F.col("n_orders").alias("cnt_ord"),

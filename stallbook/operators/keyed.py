@@ -1,9 +1,9 @@
 """Joining and picking by key in ways that stay parallel when one key holds most of the rows."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The rows that one task can aggregate in memory with ease.
@@ -12,6 +12,9 @@ ROWS_PER_TASK = 250_000
 # Groups are counted in this many slots, so the counts stay small however many groups there are.
 _SLOTS = 4096
 
+# The number of rows in each ``slot_of`` a table's groups.
+SlotSizes = Mapping[int, int]
+
 _KEY = "_key"
 
 
@@ -46,17 +49,27 @@ def spread_by(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     return rows.repartition(max(cores, math.ceil(n_rows / ROWS_PER_TASK)), *keys)
 
 
+def slot_of(keys: Sequence[str]) -> Column:
+    """The slot in which a row's group is counted."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+
+
 def aggregate_groups(
-    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    sizes: SlotSizes | None = None,
 ) -> DataFrame:
     """``aggregate(rows)``, for an aggregate of several steps that all group by ``keys`` or finer.
 
     An ordinary group is shuffled once and goes through all steps in one task. Groups too large
     for that are shuffled for each step, which spreads them. Telling the two apart reads ``rows``
-    more than once, so pass a stored table and not a long computation.
+    more than once, so pass a stored table and not a long computation. A caller that has already
+    counted the ``sizes`` of the slots saves one read.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
-    sizes = dict(rows.groupBy(slot).count().collect())
+    slot = slot_of(keys)
+    if sizes is None:
+        sizes = dict(rows.groupBy(slot).count().collect())
     n_rows = sum(sizes.values())
     most = max(ROWS_PER_TASK, 4 * n_rows / _SLOTS)
     crowded = [number for number, size in sizes.items() if size > most]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.columns import LIMIT, ORDER_TIMES, PERSON, PURCHASED
 from stallbook.functions.money import ratio, total
 from stallbook.functions.status import DELIVERED
-from stallbook.operators.keyed import aggregate_groups
+from stallbook.operators.keyed import SlotSizes, aggregate_groups
 from stallbook.session import OUTSIZED_ORDERS, is_enabled
 
 
@@ -77,7 +77,11 @@ def shipments(orders: DataFrame, items: DataFrame, keep_itemless: bool = False)
 
 
 def summarise_items(
-    rows: DataFrame, keys: Sequence[str], sums: Sequence[str], means: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    sums: Sequence[str],
+    means: Sequence[str] = (),
+    sizes: SlotSizes | None = None,
 ) -> DataFrame:
     """Per group of item rows: distinct ``n_orders`` and ``n_customers``, with sums and means.
 
@@ -85,7 +89,7 @@ def summarise_items(
 
     Two distinct counts in one aggregate would make Spark copy every row three times. An order has
     one buyer, so adding up each order's rows first leaves only buyers to be told apart. ``rows``
-    are read more than once.
+    are read more than once; see ``aggregate_groups`` for ``sizes``.
     """
 
     def summarise(items: DataFrame) -> DataFrame:
@@ -100,4 +104,4 @@ def summarise_items(
             *(ratio(F.sum(name), F.sum(f"{name}_count")).alias(name) for name in means),
         )
 
-    return aggregate_groups(rows, keys, summarise)
+    return aggregate_groups(rows, keys, summarise, sizes)

@@ -7,29 +7,40 @@ from stallbook.columns import CATEGORY, CATEGORY_ENGLISH, PERSON, PURCHASED
 from stallbook.functions.calendar import month_key
 from stallbook.functions.money import ratio, total
 from stallbook.functions.names import category_display_name, state_name
-from stallbook.operators.keyed import spread_by
+from stallbook.operators.keyed import SlotSizes, spread_by
 from stallbook.operators.orders import summarise_items, with_person
 from stallbook.period import ReportingPeriod
 from stallbook.sources.scratch import materialize
 
+# The ledger columns that ``seller_monthly_sales`` groups by.
+SALES_GROUP = (
+    "refym",
+    "seller_id",
+    "order_status",
+    "seller_state",
+    "seller_city",
+    CATEGORY,
+    CATEGORY_ENGLISH,
+)
+
 # The dimensions of the cube, and what each adds to rolled_up when it is left out.
 _DIMENSION_BITS = {"refym": 4, "seller_state": 2, CATEGORY: 1}
 _SUBSETS = 2 ** len(_DIMENSION_BITS)
 
 
-def seller_monthly_sales(ledger: DataFrame) -> DataFrame:
+def seller_monthly_sales(ledger: DataFrame, sizes: SlotSizes | None = None) -> DataFrame:
     """Each seller's orders, customers and revenue by month, status and category.
 
     Groups without revenue are left out. An order may span categories and a buyer may span
     months, so ``cnt_order`` and ``cnt_cust`` can't be added up across rows; ``sales_cube`` has
     those subtotals. Canceled orders of the open period show under their own status.
+    ``sizes``, if known, are those of the ledger by ``SALES_GROUP``.
     """
-    keys = ["refym", "seller_id", "order_status", "seller_state", "seller_city", CATEGORY]
     amounts = ["price", "price2", "freight_value"]
-    groups = summarise_items(ledger, [*keys, CATEGORY_ENGLISH], sums=amounts)
-    return groups.where(F.col("price") > 0).select(
-        *keys,
-        category_display_name().alias(CATEGORY_ENGLISH),
+    groups = summarise_items(ledger, SALES_GROUP, sums=amounts, sizes=sizes)
+    named = groups.withColumn(CATEGORY_ENGLISH, category_display_name())
+    return named.where(F.col("price") > 0).select(
+        *SALES_GROUP,
         state_name("seller_state").alias("id"),
         F.col("n_orders").alias("cnt_order"),
         F.col("n_customers").alias("cnt_cust"),

@@ -1,7 +1,7 @@
 """The nightly refresh: the geolocation, sales and delivery jobs as one run that can be resumed."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from functools import cache, reduce
 
@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.status import is_delivered
-from stallbook.operators.delivery import delivery_fact, seller_monthly_delivery, with_distance
+from stallbook.operators.delivery import (
+    DELIVERY_GROUP,
+    delivery_fact,
+    seller_monthly_delivery,
+    with_distance,
+)
 from stallbook.operators.geolocation import CityRule, canonical_points, zip_centroids
-from stallbook.operators.sales import seller_monthly_sales
+from stallbook.operators.keyed import SlotSizes, slot_of
+from stallbook.operators.sales import SALES_GROUP, seller_monthly_sales
 from stallbook.period import DEFAULT_CUTOFF_DAY, DEFAULT_START_MONTH, ReportingPeriod
 from stallbook.plans.delivery import (
     DELIVERY_SOURCES,
@@ -48,7 +54,8 @@ def full_refresh(
     An output is stored with a note of the source files and parameters that it was built from,
     and is built again only if that note differs. So a stopped run resumes at its first unfinished
     output, while new sources or a new period are never answered with old results. The sources
-    are joined once, for both the ledger and the delivery table.
+    are joined once, for both the ledger and the delivery table. Each of the two is counted once as
+    stored, both for the report and to size the tasks of its summary.
     """
     period = ReportingPeriod.parse(cutoff_day, start_month)
     sources = Sources(spark, source_dir)
@@ -76,16 +83,24 @@ def full_refresh(
             lambda: gathered_ledger(sources, lines(), period),
             gathered=True,
         )
-        sales = _resume(sales_table(outputs), dated, lambda: seller_monthly_sales(ledger))
+        ledger_report, ledger_sizes = _measure_items("purchase_ledger", ledger, SALES_GROUP)
+        sales = _resume(
+            sales_table(outputs), dated, lambda: seller_monthly_sales(ledger, ledger_sizes)
+        )
         export = _resume(export_table(outputs), inputs, fact)
+        export_report, export_sizes = _measure_items(
+            "delivery_distance_export", export, DELIVERY_GROUP
+        )
         ruled = {**inputs, **rule_note(CityRule.FIRST)}
-        deliveries = _resume(summary_table(outputs), ruled, lambda: seller_monthly_delivery(fact()))
+        deliveries = _resume(
+            summary_table(outputs), ruled, lambda: seller_monthly_delivery(fact(), export_sizes)
+        )
 
     report = [
         _measure("canonical_geolocation", points, None),
-        _measure("purchase_ledger", ledger, "price"),
+        ledger_report,
         _measure("seller_monthly_sales", sales, "amt_1"),
-        _measure("delivery_distance_export", export, "price"),
+        export_report,
         _measure("seller_monthly_delivery", deliveries, "sum_amt"),
     ]
     return reduce(DataFrame.union, report)
@@ -106,3 +121,18 @@ def _measure(name: str, stored: DataFrame, amount: str | None) -> DataFrame:
         F.count("*").alias("n_rows"),
         (F.sum(amount) if amount else F.lit(None)).cast("double").alias("amount"),
     )
+
+
+def _measure_items(
+    name: str, stored: DataFrame, group: Sequence[str]
+) -> tuple[DataFrame, SlotSizes]:
+    """The report's row for a table of items and its sizes by ``group``, from one read."""
+    slots = stored.groupBy(slot_of(group)).agg(F.count("*"), F.sum("price")).collect()
+    sizes = {slot: size for slot, size, _ in slots}
+    amounts = [amount for _, _, amount in slots if amount is not None]
+    report = stored.sparkSession.range(1, numPartitions=1).select(
+        F.lit(name).alias("output_name"),
+        F.lit(sum(sizes.values())).cast("long").alias("n_rows"),
+        F.lit(sum(amounts) if amounts else None).cast("double").alias("amount"),
+    )
+    return report, sizes

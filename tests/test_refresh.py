@@ -50,6 +50,15 @@ def test_refresh_redoes_what_a_new_period_or_new_sources_affect(spark, market, o
     assert_as_specified(full_refresh(spark, source_dir, output_dir), "full_refresh", source_dir)
 
 
+@pytest.mark.parametrize(("prices", "amount"), [([None], None), ([None, "0.1", "0.2", "-0.3"], 0)])
+def test_report_counts_repeats_and_tells_no_amount_from_zero(spark, market, prices, amount):
+    sold = [item("o", n, seller=price, price=price) for n, price in enumerate(prices)] * 2
+    source_dir = market(shop_orders=[order("o"), order("undated", None)], order_items=sold)
+    report = {name: figures for name, *figures in full_refresh(spark, source_dir).collect()}
+    assert report["purchase_ledger"] == [len(sold), amount]
+    assert report["delivery_distance_export"] == [len(sold) + 1, amount]
+
+
 def test_refresh_writes_nothing_if_parameters_or_sources_are_wrong(spark, market, output_dir):
     source_dir = market()
     with pytest.raises(PeriodError):

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from stallbook import streaming
 from stallbook.jobs import JOBS
 from stallbook.operators import keyed
+from stallbook.operators.delivery import DELIVERY_GROUP
 from stallbook.operators.keyed import join_groups
 from stallbook.operators.ordered import OrderedGroups
 from stallbook.operators.orders import shipments, summarise_items
+from stallbook.operators.sales import SALES_GROUP
 from stallbook.period import ReportingPeriod
 from stallbook.plans import delivery, layout, refresh, sales
 from stallbook.session import OUTSIZED_ORDERS
 from stallbook.sources.catalog import Sources
+from stallbook.sources.outputs import Outputs
 from tests.builders import item, order, point
 from tests.comparison import assert_as_specified, assert_same_rows
 
@@ -102,6 +105,37 @@ def test_refresh_joins_the_sources_once_and_shuffles_once_for_each_summary(
         assert plan.count(" Exchange ") == shuffles
 
 
+def test_refresh_counts_the_ledger_and_the_deliveries_once_each(
+    spark, market, output_dir, written_plans, collected_plans
+):
+    source_dir = market(shop_orders=[order("o")], order_items=[item("o")])
+    refresh.full_refresh(spark, source_dir, output_dir).collect()
+    plans = "".join(written_plans + collected_plans)
+    # The ledger is read once more for its summary.
+    assert plans.count("/purchase_ledger]") == 2
+    assert plans.count("/delivery_distance_export]") == 1
+    # The staged lines are translated for the ledger, the export and the delivery summary.
+    assert len(re.findall(r"FileScan parquet.*category_translation", plans)) == 3
+
+
+def test_refresh_spreads_a_crowded_group_in_both_summaries(
+    spark, market, output_dir, written_plans, monkeypatch
+):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 10)
+    source_dir = market(
+        shop_orders=[order(str(n)) for n in range(30)],
+        order_items=[item(str(n), seller="hot" if n % 2 else str(n)) for n in range(30)],
+        sellers=[("hot", None, "", None)],
+    )
+    report = refresh.full_refresh(spark, source_dir, output_dir)
+    assert_as_specified(report, "full_refresh", source_dir)
+    hot = Outputs(spark, output_dir).read("purchase_ledger").where("seller_id = 'hot'")
+    for column, group in (("unit_amt", SALES_GROUP), ("dlv_time_km", DELIVERY_GROUP)):
+        (plan,) = [plan for plan in written_plans if column in plan]
+        (slot,) = hot.select(keyed.slot_of(group)).first()
+        assert set(re.findall(r"pmod\(xxhash64\(.*?\) = (\d+)\)", plan)) == {str(slot)}
+
+
 def test_two_publications_join_the_sources_once_and_never_shuffle_the_ledger(
     spark, market, written_plans
 ):
